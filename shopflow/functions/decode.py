@@ -46,7 +46,11 @@ def _variant_schema(schema: T.StructType) -> T.StructType:
 
 
 def _field(raw: Column, data_type: T.DataType) -> tuple[Column, Column]:
-    """Return (typed value, accepted) for one declared field held as a VARIANT."""
+    """Return (typed value, absent) for one declared field held as a VARIANT.
+
+    The field is acceptable when it is absent (missing or JSON null) or its
+    typed value is non-null.
+    """
     kind = F.schema_of_variant(raw)
     absent = raw.isNull() | (kind == F.lit("VOID"))
     as_text = F.try_variant_get(raw, "$", "string")
@@ -54,18 +58,17 @@ def _field(raw: Column, data_type: T.DataType) -> tuple[Column, Column]:
         from_number = F.try_variant_get(raw, "$", "int")
         from_text = F.when(as_text.rlike(_SIGNED_DIGITS), as_text.try_cast("int"))
         value = F.when(kind == "BIGINT", from_number).when(kind == "STRING", from_text)
-        return value, absent | value.isNotNull()
-    if isinstance(data_type, T.DoubleType):
+    elif isinstance(data_type, T.DoubleType):
         is_number = kind.isin("BIGINT", "DOUBLE", "FLOAT") | kind.startswith("DECIMAL")
         from_text = F.when(as_text.rlike(_JSON_NUMBER), as_text.try_cast("double"))
         value = F.when(is_number, F.try_variant_get(raw, "$", "double")).when(
             kind == "STRING", from_text
         )
-        return value, absent | value.isNotNull()
-    if isinstance(data_type, T.StringType):
+    elif isinstance(data_type, T.StringType):
         value = F.when(kind == "STRING", as_text)
-        return value, absent | (kind == "STRING")
-    raise TypeError(f"unsupported message field type: {data_type.simpleString()}")
+    else:
+        raise TypeError(f"unsupported message field type: {data_type.simpleString()}")
+    return value.cast(data_type), absent
 
 
 def decode_messages(messages: DataFrame, schema: T.StructType, value_col: str = "value") -> DataFrame:
@@ -73,6 +76,11 @@ def decode_messages(messages: DataFrame, schema: T.StructType, value_col: str =
 
     ``outcome`` is ``skipped``, ``rejected`` or ``kept``; decoded fields are null
     unless the message is kept. All input columns are carried through.
+
+    The parse and the typed values are each produced by a one-row generator.
+    A generator is a barrier to predicate push-down, so a later filter on
+    ``outcome`` cannot be rewritten into a predicate that re-parses the JSON or
+    re-casts a field once per mention; each message is parsed and cast once.
     """
     value = F.col(value_col)
     parsed = F.from_json(
@@ -80,26 +88,30 @@ def decode_messages(messages: DataFrame, schema: T.StructType, value_col: str =
         _variant_schema(schema),
         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT},
     )
-    tmp = "__parsed"
-    df = messages.withColumn(tmp, parsed)
-    values, checks = [], []
-    for field in schema.fields:
-        typed, ok = _field(F.col(tmp)[field.name], field.dataType)
-        values.append((field.name, typed))
-        checks.append(ok)
+    tmp, rec = "__parsed", "__typed"
+    df = messages.select(*messages.columns, F.explode(F.array(parsed)).alias(tmp))
+    parts = [(F.col(tmp).isNotNull() & F.col(tmp)[_CORRUPT].isNull()).alias("__well_formed")]
+    for i, field in enumerate(schema.fields):
+        typed, absent = _field(F.col(tmp)[field.name], field.dataType)
+        parts += [typed.alias(f"v{i}"), absent.alias(f"a{i}")]
+    df = df.select(*messages.columns, F.explode(F.array(F.struct(*parts))).alias(rec))
+    checks = [
+        F.col(f"{rec}.a{i}") | F.col(f"{rec}.v{i}").isNotNull() for i in range(len(schema.fields))
+    ]
+    all_ok = reduce(lambda a, b: a & b, checks, F.col(f"{rec}.__well_formed"))
     skipped = value.isNull() | (value == F.lit(""))
-    well_formed = F.col(tmp).isNotNull() & F.col(tmp)[_CORRUPT].isNull()
-    all_ok = reduce(lambda a, b: a & b, checks, F.lit(True))
     outcome = (
         F.when(skipped, F.lit(SKIPPED))
-        .when(well_formed & F.coalesce(all_ok, F.lit(False)), F.lit(KEPT))
+        .when(F.coalesce(all_ok, F.lit(False)), F.lit(KEPT))
         .otherwise(F.lit(REJECTED))
     )
     df = df.withColumn("outcome", outcome)
     kept = F.col("outcome") == F.lit(KEPT)
-    for name, typed in values:
-        df = df.withColumn(name, F.when(kept, typed).cast(schema[name].dataType))
-    return df.drop(tmp)
+    return df.select(
+        *messages.columns,
+        "outcome",
+        *[F.when(kept, F.col(f"{rec}.v{i}")).alias(f.name) for i, f in enumerate(schema.fields)],
+    )
 
 
 def drop_empty_messages(messages: DataFrame, value_col: str = "value") -> DataFrame:
