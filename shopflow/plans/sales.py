@@ -12,9 +12,10 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopflow.operators.dimensions import product_table, user_table, user_versions as _user_versions
+from shopflow.operators.dimensions import user_versions as _user_versions
 from shopflow.operators.lookup import lookup_as_of, lookup_join
 from shopflow.operators.ordering import latest_per_key
+from shopflow.operators.totals import bind_result_schema as bind_to_record
 from shopflow.operators.totals import label_collisions as _label_collisions
 from shopflow.operators.totals import sales_totals, with_label
 from shopflow.plans.shop import ShopData
@@ -157,14 +158,12 @@ def order_totals_decimal(spark: SparkSession, data_dir: str) -> DataFrame:
 def bind_result_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals fitted to the typed result record, columns bound by name.
 
-    The groups are produced here in a scrambled column order on purpose of the
-    binding: the result must not depend on the order the query emits them in.
+    The query below emits its columns in an order of its own; binding by name
+    puts each one in its place of the record whatever that order is.
     """
     totals = order_totals_batch(spark, data_dir)
-    scrambled = totals.select("totalMoney", "productName", "buyDate", "productCount", "userName", "productType")
-    from shopflow.operators.totals import bind_result_schema as bind
-
-    return bind(scrambled)
+    emitted = totals.select("totalMoney", "productName", "buyDate", "productCount", "userName", "productType")
+    return bind_to_record(emitted)
 
 
 def composite_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -253,8 +252,3 @@ def unmatched_orders(spark: SparkSession, data_dir: str) -> DataFrame:
         "partition", "offset", "orderID", "userID", "productID", reason.alias("reason")
     )
 
-
-__all__ = [
-    "product_table",
-    "user_table",
-]

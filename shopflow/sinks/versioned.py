@@ -1,0 +1,173 @@
+"""A keyed Parquet table that batches upsert into without rewriting it whole.
+
+Layout under ``path``::
+
+    data/batch=<id>/bucket=<b>/part-*.parquet   rows of bucket b as of batch <id>
+    commits/batch=<id>/part-*.json               one record per bucket batch <id> wrote
+
+Rows are spread over ``buckets`` hash buckets of their key. A batch reads the
+current version of the buckets its changes touch, merges, and writes those
+buckets under its own batch folder; untouched buckets are not read or written.
+Only then does it write its commit record. Readers take, for every bucket,
+the newest committed version, so they never see a half-written batch, and a
+version that readers may be using is never overwritten.
+
+A batch id is written at most once: committing an id that is already
+committed does nothing, which makes replays of a micro-batch harmless. A
+*replace* commit marks every bucket it does not write as empty, so the table
+can also be swapped whole (a backfill) without readers seeing a partial table.
+
+Without a table format such as Delta Lake or Iceberg on the cluster, this is
+the smallest layout with these guarantees; where one is available, ``MERGE INTO``
+on it does the same job.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+_BUCKET = "bucket"
+
+_COMMIT_SCHEMA = T.StructType(
+    [
+        T.StructField("batch", T.LongType()),
+        T.StructField("bucket", T.IntegerType()),
+        T.StructField("replace", T.BooleanType()),
+    ]
+)
+
+# merge(old_rows, changes) -> new rows of the touched buckets
+MergeFn = Callable[[DataFrame, DataFrame], DataFrame]
+
+
+def _path_exists(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.format("text").load(path).limit(1).count()
+        return True
+    except Exception:
+        return False
+
+
+class VersionedKeyedTable:
+    """Keyed Parquet table with per-bucket versions and idempotent batch commits."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: T.StructType,
+        key_cols: Sequence[str],
+        buckets: int = 16,
+    ):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = schema
+        self.key_cols = list(key_cols)
+        self.buckets = buckets
+
+    # Reading -------------------------------------------------------------------
+    def _commits(self) -> DataFrame:
+        path = f"{self.path}/commits"
+        if not _path_exists(self.spark, path):
+            return self.spark.createDataFrame([], _COMMIT_SCHEMA)
+        with_dir = T.StructType(_COMMIT_SCHEMA.fields + [T.StructField("batch_dir", T.LongType())])
+        return self.spark.read.schema(with_dir).json(path).drop("batch_dir")
+
+    def committed_batches(self, before: int | None = None) -> list[int]:
+        commits = self._commits().select("batch").distinct()
+        if before is not None:
+            commits = commits.where(F.col("batch") < before)
+        return sorted(r["batch"] for r in commits.collect())
+
+    def is_committed(self, batch_id: int) -> bool:
+        return self._commits().where(F.col("batch") == batch_id).limit(1).count() > 0
+
+    def _versions(self, before: int | None = None) -> list[tuple[int, int]]:
+        """(bucket, batch) of each bucket's newest committed version before ``before``."""
+        commits = self._commits()
+        if before is not None:
+            commits = commits.where(F.col("batch") < before)
+        rows = commits.collect()  # one small record per (batch, bucket written)
+        last_replace = max((r["batch"] for r in rows if r["replace"]), default=None)
+        newest: dict[int, int] = {}
+        for r in rows:
+            if r["bucket"] is None or (last_replace is not None and r["batch"] < last_replace):
+                continue
+            newest[r["bucket"]] = max(newest.get(r["bucket"], -1), r["batch"])
+        return sorted(newest.items())
+
+    def read(self, before: int | None = None, buckets: Sequence[int] | None = None) -> DataFrame:
+        """The table as of the newest commit (or the newest before batch ``before``)."""
+        versions = self._versions(before)
+        if buckets is not None:
+            wanted = set(buckets)
+            versions = [(b, v) for b, v in versions if b in wanted]
+        if not versions:
+            return self.spark.createDataFrame([], self.schema)
+        paths = [f"{self.path}/data/batch={v}/bucket={b}" for b, v in versions]
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    # Writing -------------------------------------------------------------------
+    def bucket_of(self, df: DataFrame) -> Column:
+        return F.pmod(F.xxhash64(*[df[k] for k in self.key_cols]), F.lit(self.buckets)).cast("int")
+
+    def commit(self, batch_id: int, changes: DataFrame, merge: MergeFn, replace: bool = False) -> bool:
+        """Merge ``changes`` into the table as batch ``batch_id``; False if already committed.
+
+        With ``replace`` the previous content is ignored and every bucket the
+        changes do not touch becomes empty.
+        """
+        if self.is_committed(batch_id):
+            return False
+        changes = changes.select(*[f.name for f in self.schema.fields])
+        keyed = changes.withColumn(_BUCKET, self.bucket_of(changes))
+        touched = [r[_BUCKET] for r in keyed.select(_BUCKET).distinct().collect()]  # at most `buckets`
+        if replace:
+            old = self.spark.createDataFrame([], self.schema)
+        else:
+            old = self.read(before=batch_id, buckets=touched)
+        merged = merge(old, changes).select(*[f.name for f in self.schema.fields])
+        out = merged.withColumn(_BUCKET, self.bucket_of(merged))
+        (
+            out.repartition(_BUCKET)
+            .write.mode("overwrite")
+            .partitionBy(_BUCKET)
+            .parquet(f"{self.path}/data/batch={batch_id}")
+        )
+        records = [(batch_id, b, replace) for b in touched] or [(batch_id, None, replace)]
+        (
+            self.spark.createDataFrame(records, _COMMIT_SCHEMA)
+            .coalesce(1)
+            .write.mode("overwrite")
+            .json(f"{self.path}/commits/batch_dir={batch_id}")
+        )
+        return True
+
+
+def replace_by_key(key_cols: Sequence[str]) -> MergeFn:
+    """Merge where a change replaces every old row with the same key (null equals null)."""
+
+    def merge(old: DataFrame, changes: DataFrame) -> DataFrame:
+        cond = F.lit(True)
+        for k in key_cols:
+            cond = cond & old[k].eqNullSafe(changes[k])
+        kept = old.join(changes, cond, "left_anti")
+        return kept.unionByName(changes)
+
+    return merge
+
+
+def latest_by_arrival(key_cols: Sequence[str], arrival_col: str) -> MergeFn:
+    """Merge where, per key, the row with the greatest ``arrival_col`` wins, old or new."""
+
+    def merge(old: DataFrame, changes: DataFrame) -> DataFrame:
+        both = old.unionByName(changes)
+        cols = [c for c in both.columns if c not in key_cols]
+        latest = F.max_by(F.struct(*cols), F.col(arrival_col)).alias("__row")
+        return both.groupBy(*key_cols).agg(latest).select(*key_cols, "__row.*")
+
+    return merge

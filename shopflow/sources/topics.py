@@ -13,6 +13,8 @@ Exports may hold a message more than once (a replayed read).
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,10 +42,18 @@ def read_topic_export(spark: SparkSession, path: str) -> DataFrame:
 def read_topic_stream(
     spark: SparkSession, path: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Exported messages of one topic as a stream; each new file is read once."""
+    """Exported messages of one topic as a stream; each new file is read once.
+
+    ``path`` is a folder that export files land in, or a single export file
+    (then its folder is watched for files of exactly that name).
+    """
     reader = spark.readStream.schema(ENVELOPE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    local = path[len("file:"):] if path.startswith("file:") else path
+    if "://" not in local and os.path.isfile(local):
+        folder, name = os.path.split(path.rstrip("/"))
+        return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
 
 
