@@ -39,8 +39,6 @@ from shopflow.schemas import MESSAGE_SCHEMAS, TOTALS, TOTALS_KEYS
 from shopflow.sinks.result_store import add_totals, result_store
 from shopflow.sinks.keyed import keyed_dimension_table
 
-log = logging.getLogger(__name__)
-
 # Processing-time interval at which live totals are flushed to the result store.
 FLUSH_INTERVAL = "10 seconds"
 
@@ -52,15 +50,26 @@ def _trigger(writer, trigger: dict | None):
     return writer.trigger(**(trigger or {"availableNow": True}))
 
 
+def _log_partition(rows) -> None:
+    """Log each rejected payload from the executor that holds it."""
+    logger = logging.getLogger("shopflow.rejects")
+    for row in rows:
+        logger.warning("rejected message %s/%s/%s: %r", row["topic"], row["partition"], row["offset"], row["value"])
+
+
 def _write_rejects(batch: DataFrame, batch_id: int, rejects_path: str | None) -> None:
-    """Write a batch's rejected messages under its batch id and log each payload."""
-    rejected = batch.where(F.col("outcome") == REJECTED).select("topic", "partition", "offset", "value")
+    """Write a batch's rejected messages under its batch id, then log each payload.
+
+    The rejects table is written per batch id (a replay overwrites its own,
+    uncommitted output); logging runs on the executors, so no payload travels
+    to the driver.
+    """
     if rejects_path is None:
         return
-    rejected.write.mode("overwrite").parquet(f"{rejects_path}/batch={batch_id}")
-    if log.isEnabledFor(logging.WARNING):
-        for row in rejected.limit(100).toLocalIterator():
-            log.warning("rejected message %s/%s/%s: %r", row["topic"], row["partition"], row["offset"], row["value"])
+    rejected = batch.where(F.col("outcome") == REJECTED).select("topic", "partition", "offset", "value")
+    out = f"{rejects_path}/batch={batch_id}"
+    rejected.write.mode("overwrite").parquet(out)
+    batch.sparkSession.read.parquet(out).foreachPartition(_log_partition)
 
 
 # Quarantine ------------------------------------------------------------------
