@@ -293,23 +293,3 @@ def lookup_join_cached(spark: SparkSession, data_dir: str, ttl_seconds: int = CA
     return enriched.where(F.col("__user").isNotNull()).select(
         "partition", "offset", "userID", F.col("__user.uname").alias("uname")
     )
-
-
-def append_sink_run(spark: SparkSession, data_dir: str, out: str, stop_after_batches: int | None = None):
-    """Run (or resume) the browse append stream over the landing folder ``{out}/landing``."""
-    shop = ShopData(spark, data_dir)
-    stream = read_topic_stream(spark, f"{out}/landing", max_files_per_trigger=1)
-    return jobs.start_browse_stream(
-        stream, shop.browse_users(), shop.browse_products(), f"{out}/events", f"{out}/checkpoint",
-        trigger={"processingTime": "0 seconds"} if stop_after_batches else None,
-    )
-
-
-def append_sink(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Enriched browse events appended to a folder; exact across a stop and restart."""
-    return browse_enrichment(spark, data_dir)
-
-
-def resume_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Totals after a stop and a restart from the checkpoint; equal to an uninterrupted run."""
-    return order_totals(spark, data_dir)

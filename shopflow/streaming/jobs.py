@@ -174,7 +174,11 @@ def start_totals_stream(
     def apply(batch: DataFrame, batch_id: int) -> None:
         if on_batch is not None:
             on_batch(batch, batch_id)
-        store.upsert(batch_id, batch)
+        if not store.upsert(batch_id, batch):
+            # A replay of a batch the store already holds: the store must not
+            # change, but the batch still has to run so that the aggregation's
+            # state stores commit this batch's version.
+            batch.write.format("noop").mode("overwrite").save()
         if after_store_write is not None:
             after_store_write(batch_id)
 
