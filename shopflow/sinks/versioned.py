@@ -2,8 +2,9 @@
 
 Layout under ``path``::
 
-    data/batch=<id>/bucket=<b>/part-*.parquet   rows of bucket b as of batch <id>
-    commits/batch=<id>/part-*.json               one record per bucket batch <id> wrote
+    staging/batch=<id>/bucket=<b>/part-*.parquet  the changes of batch <id>, written once
+    data/batch=<id>/bucket=<b>/part-*.parquet     rows of bucket b as of batch <id>
+    commits/batch_dir=<id>/part-*.json            one record per bucket batch <id> wrote
 
 Rows are spread over ``buckets`` hash buckets of their key. A batch reads the
 current version of the buckets its changes touch, merges, and writes those
@@ -115,29 +116,42 @@ class VersionedKeyedTable:
     def bucket_of(self, df: DataFrame) -> Column:
         return F.pmod(F.xxhash64(*[df[k] for k in self.key_cols]), F.lit(self.buckets)).cast("int")
 
+    def _buckets_in(self, df: DataFrame) -> list[int]:
+        """Bucket values of a folder written ``partitionBy(bucket)``, from its file listing."""
+        found = set()
+        for f in df.inputFiles():
+            for part in f.split("/"):
+                if part.startswith(f"{_BUCKET}="):
+                    found.add(int(part.split("=", 1)[1]))
+        return sorted(found)
+
+    def _write_buckets(self, df: DataFrame, path: str) -> None:
+        out = df.withColumn(_BUCKET, self.bucket_of(df))
+        out.repartition(_BUCKET).write.mode("overwrite").partitionBy(_BUCKET).parquet(path)
+
     def commit(self, batch_id: int, changes: DataFrame, merge: MergeFn, replace: bool = False) -> bool:
         """Merge ``changes`` into the table as batch ``batch_id``; False if already committed.
 
-        With ``replace`` the previous content is ignored and every bucket the
-        changes do not touch becomes empty.
+        ``changes`` is computed exactly once: it is staged under the batch's
+        folder, split by bucket, and the touched buckets are read off the
+        staged files. With ``replace`` the staged rows are the new table and
+        every bucket they do not touch becomes empty.
         """
         if self.is_committed(batch_id):
             return False
-        changes = changes.select(*[f.name for f in self.schema.fields])
-        keyed = changes.withColumn(_BUCKET, self.bucket_of(changes))
-        touched = [r[_BUCKET] for r in keyed.select(_BUCKET).distinct().collect()]  # at most `buckets`
+        columns = [f.name for f in self.schema.fields]
+        data_dir = f"{self.path}/data/batch={batch_id}"
         if replace:
-            old = self.spark.createDataFrame([], self.schema)
+            self._write_buckets(changes.select(*columns), data_dir)
+            touched = self._buckets_in(self.spark.read.parquet(data_dir))
         else:
+            staging = f"{self.path}/staging/batch={batch_id}"
+            self._write_buckets(changes.select(*columns), staging)
+            staged = self.spark.read.parquet(staging).select(*columns)
+            touched = self._buckets_in(self.spark.read.parquet(staging))
             old = self.read(before=batch_id, buckets=touched)
-        merged = merge(old, changes).select(*[f.name for f in self.schema.fields])
-        out = merged.withColumn(_BUCKET, self.bucket_of(merged))
-        (
-            out.repartition(_BUCKET)
-            .write.mode("overwrite")
-            .partitionBy(_BUCKET)
-            .parquet(f"{self.path}/data/batch={batch_id}")
-        )
+            merged = merge(old, staged).select(*columns)
+            self._write_buckets(merged, data_dir)
         records = [(batch_id, b, replace) for b in touched] or [(batch_id, None, replace)]
         (
             self.spark.createDataFrame(records, _COMMIT_SCHEMA)
