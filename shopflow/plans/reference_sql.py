@@ -155,3 +155,330 @@ SELECT "partition", "offset", "eventTime",
             AS "eventTimeTimestamp"
 FROM ({records_sql('browse_topic')})
 """
+
+# Topics and decoding ----------------------------------------------------------
+
+_TOPIC_TABLES = ("user_topic", "product_topic", "order_topic", "browse_topic")
+
+_ALL_MESSAGES = " UNION ALL ".join(
+    f'SELECT value, "topic", "partition", "offset", "timestamp" FROM {t}' for t in _TOPIC_TABLES
+)
+
+TOPIC_SOURCE_SQL = f"SELECT DISTINCT * FROM ({_ALL_MESSAGES})"
+
+DROP_EMPTY_MESSAGES_SQL = f"""
+SELECT DISTINCT "topic", "partition", "offset", "timestamp", value
+FROM ({_ALL_MESSAGES}) WHERE value IS NOT NULL AND value <> ''
+"""
+
+REJECT_BAD_RECORDS_SQL = " UNION ALL ".join(
+    f"""SELECT "topic", "partition", "offset", value FROM ({outcomes_sql(t)}) WHERE outcome = 'rejected'"""
+    for t in _TOPIC_TABLES
+)
+
+REPLAYED_MESSAGES_SQL = f"""
+SELECT "topic", "partition", "offset", count(*) AS copies
+FROM ({_ALL_MESSAGES}) GROUP BY ALL HAVING count(*) >= 2
+"""
+
+
+def _decoded_sql(table: str) -> str:
+    names = ", ".join(f'"{n}"' for n, _ in _FIELDS[table])
+    return f'SELECT "partition", "offset", "timestamp", {names} FROM ({records_sql(table)})'
+
+
+DECODE_JSON_RECORDS_SQL = _decoded_sql("user_topic")
+DECODE_PRODUCTS_SQL = _decoded_sql("product_topic")
+DECODE_ORDERS_SQL = _decoded_sql("order_topic")
+DECODE_BROWSE_EVENTS_SQL = _decoded_sql("browse_topic")
+
+NORMALIZE_ATTRIBUTES_SQL = f"""
+WITH {USER_TABLE_CTE}
+SELECT "partition", "offset", uid, uname, sex, address FROM users
+"""
+
+_ORDERS_CTE = f"orders AS (SELECT * FROM ({records_sql('order_topic')}))"
+
+RESENT_ORDERS_SQL = f"""
+WITH {_ORDERS_CTE}
+SELECT "orderID", count(*) AS messages FROM orders WHERE "orderID" IS NOT NULL
+GROUP BY ALL HAVING count(*) >= 2
+"""
+
+LATEST_PER_KEY_SQL = f"""
+WITH {_ORDERS_CTE}
+SELECT "orderID", "partition", "offset", "userID", "productID", "productCount", money, "buyDate" FROM (
+  SELECT *, row_number() OVER (PARTITION BY "orderID" ORDER BY {_ARRIVAL_DESC}) AS rn
+  FROM orders WHERE "orderID" IS NOT NULL
+) WHERE rn = 1
+"""
+
+TIME_FORMAT_SQL = """
+SELECT DISTINCT "partition", "offset", "timestamp",
+       strftime(timezone('UTC', "timestamp"), '%Y-%m-%d %H:%M:%S') AS formatted
+FROM order_topic
+"""
+
+SQL_SCALAR_FUNCTION_SQL = """
+SELECT DISTINCT "partition", "offset",
+       CASE WHEN "partition" % 2 = 0 THEN strftime(timezone('UTC', "timestamp"), '%Y-%m-%d')
+            ELSE strftime(timezone('UTC', "timestamp"), '%H:%M') END AS formatted
+FROM order_topic
+"""
+
+TUMBLING_WINDOW_SQL = """
+SELECT to_timestamp(w * 10) AS window_start, to_timestamp(w * 10 + 10) AS window_end, count(*) AS messages
+FROM (SELECT DISTINCT "partition", "offset", CAST(floor(epoch("timestamp") / 10) AS BIGINT) AS w FROM order_topic)
+GROUP BY w
+"""
+
+# Lookups ----------------------------------------------------------------------
+
+LOOKUP_JOIN_KEYED_SQL = f"""
+WITH {USER_TABLE_CTE}, {_ORDERS_CTE}
+SELECT o."partition", o."offset", o."orderID", o."userID", u.uname, u.sex, u.address
+FROM orders o JOIN user_dim u ON o."userID" = u.uid
+"""
+
+LOOKUP_JOIN_STAR_SQL = f"""
+WITH {USER_TABLE_CTE}, {PRODUCT_TABLE_CTE}, {_ORDERS_CTE}
+SELECT o."partition", o."offset", o."orderID", o."buyDate", o."productCount", o.money, u.uname, p.pname, p.pt
+FROM orders o JOIN user_dim u ON o."userID" = u.uid JOIN product_dim p ON o."productID" = p.pid
+"""
+
+FILTER_MATCHING_KEYS_SQL = f"""
+WITH {USER_TABLE_CTE}, {PRODUCT_TABLE_CTE}, {_ORDERS_CTE}
+SELECT o."partition", o."offset", o."orderID", o."userID", o."productID", u.uid, p.pid
+FROM orders o JOIN user_dim u ON o."userID" = u.uid JOIN product_dim p ON o."productID" = p.pid
+"""
+
+LOOKUP_JOIN_JDBC_SQL = f"""
+SELECT e."partition", e."offset", e."productID", p."productName", p."productCategory", p."updatedAt"
+FROM ({records_sql('browse_topic')}) e JOIN browse_products p ON e."productID" = p.pid
+"""
+
+USER_DIMENSION_AS_OF_SQL = USER_DIMENSION_SQL.replace(
+    'WHERE "userID" IS NOT NULL', "WHERE \"userID\" IS NOT NULL AND \"timestamp\" <= TIMESTAMPTZ '2026-05-07 00:00:00+00'"
+)
+
+USER_VERSIONS_SQL = f"""
+WITH {USER_TABLE_CTE}
+SELECT uid AS "userID", "partition", "offset", "timestamp" AS valid_from,
+       lead("timestamp") OVER (PARTITION BY uid ORDER BY "timestamp", "partition", "offset") AS valid_to,
+       uname, sex, address
+FROM users
+"""
+
+_ASOF_USERS = f"""
+WITH {USER_TABLE_CTE}, {_ORDERS_CTE},
+seq AS (
+  SELECT uid AS k, "timestamp", 0 AS rnk, "partition", "offset", uname, sex, address,
+         NULL::INTEGER AS "orderID" , false AS is_order
+  FROM users
+  UNION ALL
+  SELECT "userID", "timestamp", 2, "partition", "offset", NULL, NULL, NULL, "orderID", true
+  FROM orders WHERE "userID" IS NOT NULL
+),
+filled AS (
+  SELECT *,
+    last_value(uname IGNORE NULLS) OVER w AS f_uname,
+    last_value(sex IGNORE NULLS) OVER w AS f_sex,
+    last_value(address IGNORE NULLS) OVER w AS f_address
+  FROM seq
+  WINDOW w AS (PARTITION BY k ORDER BY "timestamp", rnk, "partition", "offset"
+               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+)"""
+
+LOOKUP_JOIN_ASOF_SQL = f"""{_ASOF_USERS}
+SELECT "partition", "offset", k AS "userID", f_uname AS uname, f_sex AS sex, f_address AS address
+FROM filled WHERE is_order AND f_uname IS NOT NULL
+"""
+
+# Orders meeting the dimensions as they stood on arrival (users rank 0, products 1, orders 2).
+_LIVE_CTE = f"""
+WITH {USER_TABLE_CTE}, {PRODUCT_TABLE_CTE}, {_ORDERS_CTE},
+useq AS (
+  SELECT uid AS k, "timestamp", 0 AS rnk, "partition", "offset", uname, false AS is_order FROM users
+  UNION ALL
+  SELECT "userID", "timestamp", 2, "partition", "offset", NULL, true FROM orders WHERE "userID" IS NOT NULL
+),
+uf AS (
+  SELECT "partition", "offset", last_value(uname IGNORE NULLS) OVER (
+    PARTITION BY k ORDER BY "timestamp", rnk, "partition", "offset"
+    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS a_uname, is_order
+  FROM useq
+),
+pseq AS (
+  SELECT pid AS k, "timestamp", 1 AS rnk, "partition", "offset", pname, pt, false AS is_order FROM products
+  UNION ALL
+  SELECT "productID", "timestamp", 2, "partition", "offset", NULL, NULL, true FROM orders WHERE "productID" IS NOT NULL
+),
+pf AS (
+  SELECT "partition", "offset", is_order,
+    last_value(pname IGNORE NULLS) OVER w AS a_pname, last_value(pt IGNORE NULLS) OVER w AS a_pt
+  FROM pseq
+  WINDOW w AS (PARTITION BY k ORDER BY "timestamp", rnk, "partition", "offset"
+               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+),
+arrived AS (
+  SELECT o.*, uf.a_uname, pf.a_pname, pf.a_pt
+  FROM orders o
+  LEFT JOIN (SELECT * FROM uf WHERE is_order) uf ON o."partition" = uf."partition" AND o."offset" = uf."offset"
+  LEFT JOIN (SELECT * FROM pf WHERE is_order) pf ON o."partition" = pf."partition" AND o."offset" = pf."offset"
+)"""
+
+LIVE_SALES_SQL = f"""{_LIVE_CTE}
+SELECT a_uname AS "userName", a_pt AS "productType", a_pname AS "productName", "buyDate",
+       CAST(sum("productCount") AS BIGINT) AS "productCount", sum(money * "productCount") AS "totalMoney"
+FROM arrived WHERE a_uname IS NOT NULL AND a_pname IS NOT NULL
+GROUP BY ALL
+"""
+
+UNMATCHED_ORDERS_SQL = f"""{_LIVE_CTE}
+SELECT "partition", "offset", "orderID", "userID", "productID",
+  CASE WHEN "userID" IS NULL OR "userID" NOT IN (SELECT uid FROM users) THEN 'user_missing'
+       WHEN a_uname IS NULL THEN 'user_late'
+       WHEN "productID" IS NULL OR "productID" NOT IN (SELECT pid FROM products) THEN 'product_missing'
+       ELSE 'product_late' END AS reason
+FROM arrived WHERE a_uname IS NULL OR a_pname IS NULL
+"""
+
+# Browse -----------------------------------------------------------------------
+
+KEYED_TABLE_SCAN_SQL = "SELECT uid, f1 FROM browse_users"
+JDBC_TABLE_SCAN_SQL = 'SELECT pid, "productName", "productCategory", "updatedAt" FROM browse_products'
+PROJECT_NESTED_FIELDS_SQL = 'SELECT uid, f1.name AS "userName", f1.age AS "userAge" FROM browse_users'
+
+PRODUCT_KEY_FANOUT_SQL = """
+SELECT pid, CAST(sum(n) AS BIGINT) AS rows, count(*) AS distinct_rows
+FROM (SELECT pid, "productName", "productCategory", "updatedAt", count(*) AS n
+      FROM browse_products WHERE pid IS NOT NULL GROUP BY ALL)
+GROUP BY pid HAVING sum(n) >= 2
+"""
+
+STREAM_SQL_VIEW_SQL = f"""
+SELECT "userID", "eventTime", "eventTimeTimestamp", "eventType", "productID", "productPrice"
+FROM ({EVENT_TIME_MILLIS_SQL.replace('SELECT "partition", "offset", "eventTime",', 'SELECT *,')})
+WHERE "eventTimeTimestamp" IS NOT NULL
+"""
+
+BROWSE_ARRIVAL_LAG_SQL = f"""
+SELECT "partition", "offset", (epoch_us("timestamp") // 1000) - "eventTimeTimestamp" AS lag_ms
+FROM ({EVENT_TIME_MILLIS_SQL.replace('SELECT "partition", "offset", "eventTime",', 'SELECT "partition", "offset", "timestamp", "eventTime",')})
+WHERE "eventTimeTimestamp" IS NOT NULL
+"""
+
+UNMATCHED_BROWSE_EVENTS_SQL = f"""
+SELECT "partition", "offset", "userID", "productID",
+  CASE WHEN NOT coalesce({_VALID_EVENT_TIME}, false) THEN 'bad_time'
+       WHEN "userID" IS NULL OR "userID" NOT IN (SELECT uid FROM browse_users) THEN 'user_missing'
+       ELSE 'product_missing' END AS reason
+FROM ({records_sql('browse_topic')})
+WHERE NOT coalesce({_VALID_EVENT_TIME}, false)
+   OR "userID" IS NULL OR "userID" NOT IN (SELECT uid FROM browse_users)
+   OR "productID" IS NULL OR "productID" NOT IN (SELECT pid FROM browse_products WHERE pid IS NOT NULL)
+"""
+
+# Totals variants --------------------------------------------------------------
+
+_KEYS = '"userName", "productType", "productName", "buyDate"'
+
+RUNNING_QUANTITY_SQL = f'SELECT {_KEYS}, "productCount" FROM ({ORDER_TOTALS_SQL})'
+RUNNING_REVENUE_SQL = f'SELECT {_KEYS}, "totalMoney" FROM ({ORDER_TOTALS_SQL})'
+
+COMPOSITE_KEY_SQL = f"""
+SELECT {_KEYS}, concat_ws(':', coalesce("userName", 'null'), coalesce("productType", 'null'),
+       coalesce("productName", 'null'), coalesce("buyDate", 'null')) AS label
+FROM ({ORDER_TOTALS_SQL})
+"""
+
+LABEL_COLLISIONS_SQL = f"SELECT label, count(*) AS groups FROM ({COMPOSITE_KEY_SQL}) GROUP BY label HAVING count(*) >= 2"
+
+TOTALS_AS_OF_SQL = (
+    ORDER_TOTALS_SQL.replace(
+        'WHERE "userID" IS NOT NULL', "WHERE \"userID\" IS NOT NULL AND \"timestamp\" <= TIMESTAMPTZ '2026-05-07 12:00:00+00'"
+    )
+    .replace(
+        'WHERE "productID" IS NOT NULL',
+        "WHERE \"productID\" IS NOT NULL AND \"timestamp\" <= TIMESTAMPTZ '2026-05-07 12:00:00+00'",
+    )
+    .replace(
+        f"orders AS (SELECT * FROM ({records_sql('order_topic')}))",
+        f"orders AS (SELECT * FROM ({records_sql('order_topic')}) WHERE \"timestamp\" <= TIMESTAMPTZ '2026-05-07 12:00:00+00')",
+    )
+)
+
+ORDER_TOTALS_DECIMAL_SQL = ORDER_TOTALS_SQL.replace(
+    'sum(o.money * o."productCount") AS "totalMoney"',
+    'CAST(sum(round(CAST(CAST(o.money AS VARCHAR) AS DECIMAL(38,20)), 2) * o."productCount") AS DOUBLE) AS "totalMoney"',
+)
+
+JDBC_UPSERT_SQL = f"""
+WITH new AS ({ORDER_TOTALS_SQL})
+SELECT s.* FROM saved_totals s
+WHERE NOT EXISTS (
+  SELECT 1 FROM new n WHERE n."userName" IS NOT DISTINCT FROM s."userName"
+    AND n."productType" IS NOT DISTINCT FROM s."productType"
+    AND n."productName" IS NOT DISTINCT FROM s."productName"
+    AND n."buyDate" IS NOT DISTINCT FROM s."buyDate")
+UNION ALL
+SELECT * FROM new
+"""
+
+MERGED_ARRIVALS_SQL = """
+SELECT "topic", "partition", "offset", "timestamp",
+       row_number() OVER (ORDER BY "timestamp", rnk, "partition", "offset") AS seq
+FROM (
+  SELECT DISTINCT "topic", "partition", "offset", "timestamp", 0 AS rnk FROM user_topic
+  UNION ALL SELECT DISTINCT "topic", "partition", "offset", "timestamp", 1 FROM product_topic
+  UNION ALL SELECT DISTINCT "topic", "partition", "offset", "timestamp", 2 FROM order_topic
+)
+"""
+
+# Changelog --------------------------------------------------------------------
+
+_CHANGES_CTE = f"""
+WITH {USER_TABLE_CTE}, {PRODUCT_TABLE_CTE}, {_ORDERS_CTE},
+matched AS (
+  SELECT o."partition", o."offset", o."timestamp", u.uname AS "userName", p.pt AS "productType",
+         p.pname AS "productName", o."buyDate", CAST(o."productCount" AS BIGINT) AS q, o.money * o."productCount" AS m
+  FROM orders o JOIN user_dim u ON o."userID" = u.uid JOIN product_dim p ON o."productID" = p.pid
+),
+running AS (
+  SELECT *,
+    sum(q) OVER w AS new_q, sum(m) OVER w AS new_m,
+    sum(q) OVER wb AS old_q, sum(m) OVER wb AS old_m,
+    count(*) OVER wb AS before_n
+  FROM matched
+  WINDOW w AS (PARTITION BY {_KEYS} ORDER BY "timestamp", "partition", "offset"
+               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+         wb AS (PARTITION BY {_KEYS} ORDER BY "timestamp", "partition", "offset"
+               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+),
+changes AS (
+  SELECT * FROM running
+  WHERE before_n = 0 OR new_q IS DISTINCT FROM old_q OR new_m IS DISTINCT FROM old_m
+),
+changelog AS (
+  SELECT "partition", "offset", "timestamp", true AS is_add, {_KEYS}, new_q AS "productCount", new_m AS "totalMoney"
+  FROM changes
+  UNION ALL
+  SELECT "partition", "offset", "timestamp", false, {_KEYS}, old_q, old_m FROM changes WHERE before_n > 0
+)"""
+
+RETRACT_CHANGELOG_SQL = f"""{_CHANGES_CTE}
+SELECT "partition", "offset", is_add, {_KEYS}, "productCount", "totalMoney" FROM changelog
+"""
+
+CHANGELOG_UPSERTS_SQL = f"""{_CHANGES_CTE}
+SELECT "partition", "offset", {_KEYS}, "productCount", "totalMoney" FROM changelog WHERE is_add
+"""
+
+WINDOW_COMPACTION_SQL = f"""{_CHANGES_CTE}
+SELECT window_start, {_KEYS}, "productCount", "totalMoney" FROM (
+  SELECT to_timestamp(CAST(floor(epoch("timestamp") / 10) AS BIGINT) * 10) AS window_start, *,
+         row_number() OVER (PARTITION BY CAST(floor(epoch("timestamp") / 10) AS BIGINT), {_KEYS}
+                            ORDER BY "timestamp" DESC, "partition" DESC, "offset" DESC) AS rn
+  FROM changelog WHERE is_add
+) WHERE rn = 1
+"""

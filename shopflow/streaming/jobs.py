@@ -33,11 +33,11 @@ from shopflow.operators.dimensions import (
 )
 from shopflow.operators.lookup import lookup_as_of, lookup_join
 from shopflow.operators.ordering import latest_per_key
-from shopflow.operators.totals import bind_result_schema, matched_order_sums, order_measures, sum_measures
+from shopflow.operators.totals import bind_result_schema, order_measures, sum_measures
 from shopflow.plans.browse import enrich_browse_events
-from shopflow.schemas import MESSAGE_SCHEMAS, TOTALS, TOTALS_KEYS
-from shopflow.sinks.result_store import add_totals, result_store
+from shopflow.schemas import MESSAGE_SCHEMAS
 from shopflow.sinks.keyed import keyed_dimension_table
+from shopflow.sinks.result_store import result_store
 
 # Processing-time interval at which live totals are flushed to the result store.
 FLUSH_INTERVAL = "10 seconds"
@@ -78,12 +78,22 @@ def _write_rejects(batch: DataFrame, batch_id: int, rejects_path: str | None) ->
 def start_rejects_stream(
     messages: DataFrame, topic: str, rejects_path: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Quarantine a topic's undecodable messages, payload unchanged; rejects never stop the job."""
+    """Quarantine a topic's undecodable messages, payload unchanged, and log each one.
+
+    Rejects never stop the job. Each micro-batch's rejects are written under
+    ``rejects_path/batch=<id>`` (a replayed batch rewrites only its own,
+    uncommitted folder); copies of a message are dropped with streaming
+    de-duplication on the message id.
+    """
     decoded = decode_messages(messages, MESSAGE_SCHEMAS[topic])
-    rejected = decoded.where(F.col("outcome") == REJECTED).select("topic", "partition", "offset", "value")
+    rejected = decoded.where(F.col("outcome") == REJECTED).select("topic", "partition", "offset", "value", "outcome")
     deduped = rejected.dropDuplicates(["topic", "partition", "offset"])
-    writer = deduped.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
-    return _trigger(writer, trigger).start(rejects_path)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        _write_rejects(batch, batch_id, rejects_path)
+
+    writer = deduped.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
+    return _trigger(writer, trigger).start()
 
 
 # Dimensions ------------------------------------------------------------------
@@ -306,14 +316,10 @@ def start_live_sales(
 
 __all__ = [
     "FLUSH_INTERVAL",
-    "add_totals",
-    "matched_order_sums",
     "start_browse_stream",
     "start_dimension_stream",
     "start_live_sales",
     "start_rejects_stream",
     "start_totals_stream",
     "streaming_totals",
-    "TOTALS",
-    "TOTALS_KEYS",
 ]
