@@ -8,12 +8,49 @@ from compare import diff, multiset
 from shopflow.plans import browse, changelog, messages, reference_sql as ref, sales, streams
 
 CHECKS = {
+    "decode_json_records": (messages.decode_json_records, ref.DECODE_JSON_RECORDS_SQL),
+    "decode_products": (messages.decode_products, ref.DECODE_PRODUCTS_SQL),
+    "decode_orders": (messages.decode_orders, ref.DECODE_ORDERS_SQL),
+    "decode_browse_events": (messages.decode_browse_events, ref.DECODE_BROWSE_EVENTS_SQL),
+    "drop_empty_messages": (messages.drop_empty_messages, ref.DROP_EMPTY_MESSAGES_SQL),
+    "reject_bad_records": (streams.reject_bad_records, ref.REJECT_BAD_RECORDS_SQL),
+    "topic_source": (streams.topic_source, ref.TOPIC_SOURCE_SQL),
+    "replayed_messages": (messages.replayed_messages, ref.REPLAYED_MESSAGES_SQL),
+    "message_outcomes": (messages.message_outcomes, ref.MESSAGE_OUTCOMES_SQL),
+    "merged_arrivals": (messages.merged_arrivals, ref.MERGED_ARRIVALS_SQL),
+    "tumbling_window": (messages.tumbling_window, ref.TUMBLING_WINDOW_SQL),
+    "time_format": (messages.time_format, ref.TIME_FORMAT_SQL),
+    "sql_scalar_function": (streams.sql_scalar_function, ref.SQL_SCALAR_FUNCTION_SQL),
+    "event_time_millis": (messages.event_time_millis, ref.EVENT_TIME_MILLIS_SQL),
+    "browse_arrival_lag": (messages.browse_arrival_lag, ref.BROWSE_ARRIVAL_LAG_SQL),
+    "normalize_attributes": (sales.normalize_attributes, ref.NORMALIZE_ATTRIBUTES_SQL),
     "user_dimension": (sales.user_dimension, ref.USER_DIMENSION_SQL),
     "product_dimension": (sales.product_dimension, ref.PRODUCT_DIMENSION_SQL),
+    "user_dimension_as_of": (sales.user_dimension_as_of, ref.USER_DIMENSION_AS_OF_SQL),
+    "user_versions": (sales.user_versions, ref.USER_VERSIONS_SQL),
+    "latest_per_key": (sales.latest_order_per_id, ref.LATEST_PER_KEY_SQL),
+    "resent_orders": (sales.resent_orders, ref.RESENT_ORDERS_SQL),
+    "lookup_join_keyed": (sales.lookup_join_keyed, ref.LOOKUP_JOIN_KEYED_SQL),
+    "lookup_join_star": (sales.lookup_join_star, ref.LOOKUP_JOIN_STAR_SQL),
+    "filter_matching_keys": (sales.filter_matching_keys, ref.FILTER_MATCHING_KEYS_SQL),
+    "lookup_join_asof": (sales.lookup_join_asof, ref.LOOKUP_JOIN_ASOF_SQL),
     "order_totals": (sales.order_totals_batch, ref.ORDER_TOTALS_SQL),
-    "message_outcomes": (messages.message_outcomes, ref.MESSAGE_OUTCOMES_SQL),
+    "order_totals_decimal": (sales.order_totals_decimal, ref.ORDER_TOTALS_DECIMAL_SQL),
+    "totals_as_of": (sales.totals_as_of, ref.TOTALS_AS_OF_SQL),
+    "composite_key": (sales.composite_key, ref.COMPOSITE_KEY_SQL),
+    "label_collisions": (sales.label_collisions, ref.LABEL_COLLISIONS_SQL),
+    "live_sales": (sales.live_sales, ref.LIVE_SALES_SQL),
+    "unmatched_orders": (sales.unmatched_orders, ref.UNMATCHED_ORDERS_SQL),
+    "retract_changelog": (changelog.retract_changelog, ref.RETRACT_CHANGELOG_SQL),
+    "changelog_upserts": (changelog.changelog_upserts, ref.CHANGELOG_UPSERTS_SQL),
+    "window_compaction": (changelog.window_compaction, ref.WINDOW_COMPACTION_SQL),
     "browse_enrichment": (browse.browse_enrichment, ref.BROWSE_ENRICHMENT_SQL),
-    "event_time_millis": (messages.event_time_millis, ref.EVENT_TIME_MILLIS_SQL),
+    "stream_sql_view": (streams.stream_sql_view, ref.STREAM_SQL_VIEW_SQL),
+    "lookup_join_jdbc": (browse.lookup_join_jdbc, ref.LOOKUP_JOIN_JDBC_SQL),
+    "product_key_fanout": (browse.product_key_fanout, ref.PRODUCT_KEY_FANOUT_SQL),
+    "unmatched_browse_events": (browse.unmatched_browse_events, ref.UNMATCHED_BROWSE_EVENTS_SQL),
+    "project_nested_fields": (browse.project_nested_fields, ref.PROJECT_NESTED_FIELDS_SQL),
+    "jdbc_upsert": (streams.jdbc_upsert, ref.JDBC_UPSERT_SQL),
 }
 
 
