@@ -25,23 +25,26 @@ from pyspark.sql import functions as F
 DEFAULT_BUCKET_SECONDS = 60
 
 _BUCKET = "__bucket"
+_KEY = "__key"
 
 
-def _with_bucket(df: DataFrame, ts_col: str, bucket_seconds: int) -> DataFrame:
+def _with_bucket(df: DataFrame, keys: Sequence[str], ts_col: str, bucket_seconds: int) -> DataFrame:
+    """Add the time bucket and the key packed into one struct column.
+
+    A struct compares equal when its fields do, null fields included, so plain
+    equality on the struct matches null keys to null keys. Windows, summaries
+    and the join back all use ``(struct, bucket)``: the join back then finds
+    the rows already partitioned by its keys and shuffles only the summaries.
+    """
     width = int(bucket_seconds) * 1_000_000
-    return df.withColumn(_BUCKET, F.floor(F.unix_micros(F.col(ts_col)) / F.lit(width)))
+    return df.withColumn(_BUCKET, F.floor(F.unix_micros(F.col(ts_col)) / F.lit(width))).withColumn(
+        _KEY, F.struct(*[F.col(k) for k in keys]) if keys else F.lit(0)
+    )
 
 
-def _join_back(rows: DataFrame, chunks: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left-join per-(key, bucket) summaries back to rows; null keys match null keys."""
-    renamed = chunks
-    for k in keys:
-        renamed = renamed.withColumnRenamed(k, f"__k_{k}")
-    cond = rows[_BUCKET] == renamed[_BUCKET]
-    for k in keys:
-        cond = cond & rows[k].eqNullSafe(renamed[f"__k_{k}"])
-    joined = rows.join(renamed, cond, "left").drop(renamed[_BUCKET])
-    return joined.drop(*[f"__k_{k}" for k in keys])
+def _join_back(rows: DataFrame, chunks: DataFrame) -> DataFrame:
+    """Left-join per-(key, bucket) summaries back to their rows."""
+    return rows.join(chunks, on=[_KEY, _BUCKET], how="left").drop(_KEY, _BUCKET)
 
 
 def latest_per_key(
@@ -74,27 +77,21 @@ def carry_latest(
     when their times tie.
     """
     src = F.when(is_source, F.struct(*value_cols))
-    b = _with_bucket(df, ts_col, bucket_seconds).withColumn("__src", src)
+    b = _with_bucket(df, keys, ts_col, bucket_seconds).withColumn("__src", src)
     w_in = (
-        Window.partitionBy(*keys, _BUCKET)
+        Window.partitionBy(_KEY, _BUCKET)
         .orderBy(*order_cols)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     b = b.withColumn("__in_bucket", F.last("__src", ignorenulls=True).over(w_in))
     # Latest source of each non-empty (key, bucket), then carried across buckets.
-    chunks = b.groupBy(*keys, _BUCKET).agg(
+    chunks = b.groupBy(_KEY, _BUCKET).agg(
         F.max_by("__src", F.when(F.col("__src").isNotNull(), F.struct(*order_cols))).alias("__last")
     )
-    w_chunks = (
-        Window.partitionBy(*keys).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    )
-    chunks = chunks.select(
-        *keys, _BUCKET, F.last("__last", ignorenulls=True).over(w_chunks).alias("__carry")
-    )
-    joined = _join_back(b, chunks, keys)
-    return joined.withColumn(out, F.coalesce("__in_bucket", "__carry")).drop(
-        "__src", "__in_bucket", "__carry", _BUCKET
-    )
+    w_chunks = Window.partitionBy(_KEY).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    chunks = chunks.select(_KEY, _BUCKET, F.last("__last", ignorenulls=True).over(w_chunks).alias("__carry"))
+    joined = _join_back(b, chunks)
+    return joined.withColumn(out, F.coalesce("__in_bucket", "__carry")).drop("__src", "__in_bucket", "__carry")
 
 
 def _add_nullable(a: Column, b: Column) -> Column:
@@ -118,30 +115,28 @@ def running_sums(
     The sum through row *i* and the sum before row *i+1* add the same values in
     the same order, so they are bit-identical even for doubles.
     """
-    b = _with_bucket(df, ts_col, bucket_seconds)
+    b = _with_bucket(df, keys, ts_col, bucket_seconds)
     for name, expr in measures.items():
         b = b.withColumn(f"__x_{name}", expr)
-    w_base = Window.partitionBy(*keys, _BUCKET).orderBy(*order_cols)
+    w_base = Window.partitionBy(_KEY, _BUCKET).orderBy(*order_cols)
     w_through = w_base.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     w_before = w_base.rowsBetween(Window.unboundedPreceding, -1)
     for name in measures:
         b = b.withColumn(f"__t_{name}", F.sum(f"__x_{name}").over(w_through))
         b = b.withColumn(f"__b_{name}", F.sum(f"__x_{name}").over(w_before))
     chunk_sums = [F.sum(f"__x_{name}").alias(f"__s_{name}") for name in measures]
-    chunks = b.groupBy(*keys, _BUCKET).agg(*chunk_sums)
-    w_chunks = Window.partitionBy(*keys).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    chunks = b.groupBy(_KEY, _BUCKET).agg(*chunk_sums)
+    w_chunks = Window.partitionBy(_KEY).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     chunks = chunks.select(
-        *keys,
-        _BUCKET,
-        *[F.sum(f"__s_{name}").over(w_chunks).alias(f"__c_{name}") for name in measures],
+        _KEY, _BUCKET, *[F.sum(f"__s_{name}").over(w_chunks).alias(f"__c_{name}") for name in measures]
     )
-    out = _join_back(b, chunks, keys)
+    out = _join_back(b, chunks)
     for name in measures:
         carry = F.col(f"__c_{name}")
         out = out.withColumn(name, _add_nullable(carry, F.col(f"__t_{name}")))
         out = out.withColumn(f"{name}_before", _add_nullable(carry, F.col(f"__b_{name}")))
     drop = [f"__{p}_{name}" for name in measures for p in ("x", "t", "b", "c")]
-    return out.drop(*drop, _BUCKET)
+    return out.drop(*drop)
 
 
 def next_in_order(
@@ -154,16 +149,14 @@ def next_in_order(
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
 ) -> DataFrame:
     """Add column ``out``: ``value_col`` of the next row of the same key in order, or null."""
-    b = _with_bucket(df, ts_col, bucket_seconds)
-    w_in = Window.partitionBy(*keys, _BUCKET).orderBy(*order_cols)
+    b = _with_bucket(df, keys, ts_col, bucket_seconds)
+    w_in = Window.partitionBy(_KEY, _BUCKET).orderBy(*order_cols)
     b = b.withColumn("__next_in", F.lead(value_col).over(w_in))
     b = b.withColumn("__last_in", F.lead(F.lit(1)).over(w_in).isNull())
-    chunks = b.groupBy(*keys, _BUCKET).agg(
-        F.min_by(value_col, F.struct(*order_cols)).alias("__first")
-    )
-    w_chunks = Window.partitionBy(*keys).orderBy(_BUCKET)
-    chunks = chunks.select(*keys, _BUCKET, F.lead("__first").over(w_chunks).alias("__next_chunk"))
-    out_df = _join_back(b, chunks, keys)
+    chunks = b.groupBy(_KEY, _BUCKET).agg(F.min_by(value_col, F.struct(*order_cols)).alias("__first"))
+    w_chunks = Window.partitionBy(_KEY).orderBy(_BUCKET)
+    chunks = chunks.select(_KEY, _BUCKET, F.lead("__first").over(w_chunks).alias("__next_chunk"))
+    out_df = _join_back(b, chunks)
     return out_df.withColumn(
         out, F.when(F.col("__last_in"), F.col("__next_chunk")).otherwise(F.col("__next_in"))
-    ).drop("__next_in", "__last_in", "__next_chunk", _BUCKET)
+    ).drop("__next_in", "__last_in", "__next_chunk")

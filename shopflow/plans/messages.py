@@ -12,6 +12,7 @@ from shopflow.functions.times import event_time_millis as _event_time_millis
 from shopflow.functions.times import time_format as _time_format
 from shopflow.plans.sales import TOPIC_RANK
 from shopflow.plans.shop import ShopData
+from shopflow.session import shared_dir
 
 TOPICS = ["user", "product", "order", "browse"]
 
@@ -111,11 +112,15 @@ def merged_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 def _number_in_order(df: DataFrame, order: list[str], out: str) -> DataFrame:
     """Add a 1-based position in ``order`` without a single-partition window.
 
-    Rows are range-partitioned and sorted; each partition's offset is the sum of
-    the sizes of the partitions before it (a per-partition count, tiny), and
-    rows are numbered within their partition.
+    Rows are range-partitioned on ``order`` (a burst of equal times still
+    spreads over tasks) and checkpointed, so the per-partition counts and the
+    numbering read the very same partitions. Each partition starts after the
+    rows of the partitions before it (a sum over one small row per partition),
+    and rows are numbered within their partition.
     """
-    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    shared_dir(df.sparkSession)  # checkpoints go to the cluster's shared folder
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    ranged = df.repartitionByRange(parts, *order).checkpoint(eager=True)
     with_pid = ranged.withColumn("__pid", F.spark_partition_id())
     counts = with_pid.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"))
     starts = counts.select(

@@ -99,11 +99,22 @@ def product_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     return _dimension(spark, data_dir, "product")
 
 
+def fixed_dimensions(spark: SparkSession, data_dir: str, out: str) -> tuple[DataFrame, DataFrame]:
+    """The final user and product tables, written once under ``out`` and read back.
+
+    A stream-static join evaluates its static side in every micro-batch;
+    writing the tables first means each batch reads two small tables instead
+    of re-decoding both topics.
+    """
+    shop = ShopData(spark, data_dir)
+    shop.user_table().write.mode("overwrite").parquet(f"{out}/dims/users")
+    shop.product_table().write.mode("overwrite").parquet(f"{out}/dims/products")
+    return spark.read.parquet(f"{out}/dims/users"), spark.read.parquet(f"{out}/dims/products")
+
+
 def run_order_totals(spark: SparkSession, data_dir: str, out: str, trigger: dict | None = None, **kwargs):
     """Start the order totals stream (and its quarantine) against the final dimensions."""
-    shop = ShopData(spark, data_dir)
-    users = shop.user_table()
-    products = shop.product_table()
+    users, products = fixed_dimensions(spark, data_dir, out)
     orders = _stream(spark, data_dir, "order")
     totals = jobs.start_totals_stream(
         orders, users, products, f"{out}/store", f"{out}/checkpoint/totals", trigger=trigger, **kwargs

@@ -121,12 +121,17 @@ def start_dimension_stream(
     attrs = list((USER_ATTRIBUTES if topic == "user" else PRODUCT_ATTRIBUTES).values())
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        decoded = decode_messages(batch, MESSAGE_SCHEMAS[topic])
-        _write_rejects(decoded, batch_id, rejects_path)
-        kept = decoded.where(F.col("outcome") == KEPT).drop("outcome", "value").distinct()
-        accepted = accept(kept).withColumn("__arrival", F.struct("timestamp", "partition", "offset"))
-        latest = latest_per_key(accepted, [key], ["__arrival"], [*attrs, "__arrival"])
-        table.upsert(batch_id, latest)
+        # The batch feeds both the rejects and the upsert; read its source once.
+        batch.persist()
+        try:
+            decoded = decode_messages(batch, MESSAGE_SCHEMAS[topic])
+            _write_rejects(decoded, batch_id, rejects_path)
+            kept = decoded.where(F.col("outcome") == KEPT).drop("outcome", "value").distinct()
+            accepted = accept(kept).withColumn("__arrival", F.struct("timestamp", "partition", "offset"))
+            latest = latest_per_key(accepted, [key], ["__arrival"], [*attrs, "__arrival"])
+            table.upsert(batch_id, latest)
+        finally:
+            batch.unpersist()
 
     writer = messages.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     return _trigger(writer, trigger).start()
@@ -262,6 +267,13 @@ def start_live_sales(
     store = result_store(spark, store_path)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            _apply(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def _apply(batch: DataFrame, batch_id: int) -> None:
         by_topic = {}
         for topic in ("user", "product", "order"):
             part = batch.where(F.col("__source") == topic).drop("__source")
