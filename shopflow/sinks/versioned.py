@@ -69,36 +69,40 @@ class VersionedKeyedTable:
         self.schema = schema
         self.key_cols = list(key_cols)
         self.buckets = buckets
+        self._log: list[tuple[int, int | None, bool]] | None = None
 
     # Reading -------------------------------------------------------------------
-    def _commits(self) -> DataFrame:
-        path = f"{self.path}/commits"
-        if not _path_exists(self.spark, path):
-            return self.spark.createDataFrame([], _COMMIT_SCHEMA)
-        with_dir = T.StructType(_COMMIT_SCHEMA.fields + [T.StructField("batch_dir", T.LongType())])
-        return self.spark.read.schema(with_dir).json(path).drop("batch_dir")
+    def _commit_records(self) -> list[tuple[int, int | None, bool]]:
+        """(batch, bucket, replace) of every commit; read once, then kept by this writer.
+
+        A table has one writer, so the records it has read plus the ones it
+        has written since are the whole log; a new process reads it afresh.
+        """
+        if self._log is None:
+            path = f"{self.path}/commits"
+            if _path_exists(self.spark, path):
+                with_dir = T.StructType(_COMMIT_SCHEMA.fields + [T.StructField("batch_dir", T.LongType())])
+                rows = self.spark.read.schema(with_dir).json(path).collect()  # one row per bucket written
+                self._log = [(r["batch"], r["bucket"], bool(r["replace"])) for r in rows]
+            else:
+                self._log = []
+        return self._log
 
     def committed_batches(self, before: int | None = None) -> list[int]:
-        commits = self._commits().select("batch").distinct()
-        if before is not None:
-            commits = commits.where(F.col("batch") < before)
-        return sorted(r["batch"] for r in commits.collect())
+        return sorted({b for b, _, _ in self._commit_records() if before is None or b < before})
 
     def is_committed(self, batch_id: int) -> bool:
-        return self._commits().where(F.col("batch") == batch_id).limit(1).count() > 0
+        return any(b == batch_id for b, _, _ in self._commit_records())
 
     def _versions(self, before: int | None = None) -> list[tuple[int, int]]:
         """(bucket, batch) of each bucket's newest committed version before ``before``."""
-        commits = self._commits()
-        if before is not None:
-            commits = commits.where(F.col("batch") < before)
-        rows = commits.collect()  # one small record per (batch, bucket written)
-        last_replace = max((r["batch"] for r in rows if r["replace"]), default=None)
+        rows = [r for r in self._commit_records() if before is None or r[0] < before]
+        last_replace = max((b for b, _, replace in rows if replace), default=None)
         newest: dict[int, int] = {}
-        for r in rows:
-            if r["bucket"] is None or (last_replace is not None and r["batch"] < last_replace):
+        for batch, bucket, _ in rows:
+            if bucket is None or (last_replace is not None and batch < last_replace):
                 continue
-            newest[r["bucket"]] = max(newest.get(r["bucket"], -1), r["batch"])
+            newest[bucket] = max(newest.get(bucket, -1), batch)
         return sorted(newest.items())
 
     def read(self, before: int | None = None, buckets: Sequence[int] | None = None) -> DataFrame:
@@ -159,6 +163,7 @@ class VersionedKeyedTable:
             .write.mode("overwrite")
             .json(f"{self.path}/commits/batch_dir={batch_id}")
         )
+        self._commit_records().extend(records)
         return True
 
 
