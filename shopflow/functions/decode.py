@@ -3,9 +3,10 @@
 Rules, applied to each message independently:
 
 * A null or empty ``value`` is *skipped* (blank text is not trimmed away).
-* Any other value must be one JSON object, else the message is *rejected*:
-  blank text, ``null``, arrays, truncated text, HTML and a leading byte-order
-  mark all fail. Text after a complete object is ignored.
+* Any other value must be one standard JSON object, else the message is
+  *rejected*: blank text, ``null``, arrays, truncated text, HTML, single
+  quotes, ``NaN`` and a leading byte-order mark all fail. Whitespace around the
+  object and text after it are ignored.
 * Field names match exactly; unknown fields are ignored; a missing or JSON-null
   field gives null.
 * An INT field takes a JSON integer, or a string of an optional sign and
@@ -86,7 +87,13 @@ def decode_messages(messages: DataFrame, schema: T.StructType, value_col: str =
     parsed = F.from_json(
         value,
         _variant_schema(schema),
-        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT},
+        {
+            "mode": "PERMISSIVE",
+            "columnNameOfCorruptRecord": _CORRUPT,
+            # Only standard JSON: no single-quoted names or strings, no NaN or Infinity.
+            "allowSingleQuotes": "false",
+            "allowNonNumericNumbers": "false",
+        },
     )
     tmp, rec = "__parsed", "__typed"
     df = messages.select(*messages.columns, F.explode(F.array(parsed)).alias(tmp))
