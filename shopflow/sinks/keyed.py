@@ -57,9 +57,18 @@ class KeyedDimensionTable:
         """Apply rows (key, attributes, ``__arrival``) as batch ``batch_id``; idempotent."""
         return self.table.commit(batch_id, rows, latest_by_arrival([self.key], "__arrival"))
 
-    def read_before(self, batch_id: int) -> DataFrame:
-        """Stored rows as left by the batches before ``batch_id``."""
-        return self.table.read(before=batch_id)
+    def read_before(self, batch_id: int, keys: DataFrame | None = None) -> DataFrame:
+        """Stored rows as left by the batches before ``batch_id``.
+
+        With ``keys`` (one column of ids), only the rows of those ids: only the
+        buckets holding them are read, then a semi-join keeps the ids' rows.
+        """
+        if keys is None:
+            return self.table.read(before=batch_id)
+        ids = keys.toDF(self.key).where(F.col(self.key).isNotNull()).distinct()
+        buckets = [r[0] for r in ids.select(self.table.bucket_of(ids)).distinct().collect()]  # at most `buckets`
+        rows = self.table.read(before=batch_id, buckets=buckets)
+        return rows.join(ids, self.key, "left_semi")
 
     def stored(self) -> DataFrame:
         return self.table.read()

@@ -145,17 +145,19 @@ class VersionedKeyedTable:
             return False
         columns = [f.name for f in self.schema.fields]
         data_dir = f"{self.path}/data/batch={batch_id}"
+        with_bucket = T.StructType(self.schema.fields + [T.StructField(_BUCKET, T.IntegerType())])
         if replace:
             self._write_buckets(changes.select(*columns), data_dir)
-            touched = self._buckets_in(self.spark.read.parquet(data_dir))
+            touched = self._buckets_in(self.spark.read.schema(with_bucket).parquet(data_dir))
         else:
             staging = f"{self.path}/staging/batch={batch_id}"
             self._write_buckets(changes.select(*columns), staging)
-            staged = self.spark.read.parquet(staging).select(*columns)
-            touched = self._buckets_in(self.spark.read.parquet(staging))
-            old = self.read(before=batch_id, buckets=touched)
-            merged = merge(old, staged).select(*columns)
-            self._write_buckets(merged, data_dir)
+            staged = self.spark.read.schema(with_bucket).parquet(staging)
+            touched = self._buckets_in(staged)
+            if touched:
+                old = self.read(before=batch_id, buckets=touched)
+                merged = merge(old, staged.select(*columns)).select(*columns)
+                self._write_buckets(merged, data_dir)
         records = [(batch_id, b, replace) for b in touched] or [(batch_id, None, replace)]
         (
             self.spark.createDataFrame(records, _COMMIT_SCHEMA)

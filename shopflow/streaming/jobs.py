@@ -285,8 +285,9 @@ def start_live_sales(
             "__arrival", F.struct("timestamp", "partition", "offset")
         )
         orders = by_topic["order"]
-        before_users = users_table.read_before(batch_id)
-        before_products = products_table.read_before(batch_id)
+        # Only the ids this batch's orders name need their earlier versions.
+        before_users = users_table.read_before(batch_id, orders.select("userID"))
+        before_products = products_table.read_before(batch_id, orders.select("productID"))
         user_versions = before_users.select("uid", "uname", "__arrival").unionByName(
             users.select("uid", "uname", "__arrival")
         )
