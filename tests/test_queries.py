@@ -133,9 +133,14 @@ def test_sql_lookup_function_equals_keyed_join(spark, folder):
     )
 
 
-def test_no_cartesian_or_python_in_batch_plans(spark, folder):
-    for job in (sales.order_totals_batch, changelog.retract_changelog, sales.lookup_join_asof, browse.browse_enrichment):
-        plan = job(spark, folder)._jdf.queryExecution().executedPlan().toString()
-        assert "CartesianProduct" not in plan
-        assert "BroadcastNestedLoopJoin" not in plan
-        assert "EvalPython" not in plan
+BATCH_JOBS = {name: job for name, (job, _) in CHECKS.items() if job.__module__ != streams.__name__}
+
+
+@pytest.mark.parametrize("name", sorted(BATCH_JOBS))
+def test_batch_plans_stay_parallel_and_in_the_jvm(spark, small_dir, name):
+    plan = BATCH_JOBS[name](spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" not in plan
+    assert "BroadcastNestedLoopJoin" not in plan
+    assert "EvalPython" not in plan
+    if name != "merged_arrivals":  # its only single-partition step sums one row per partition
+        assert "SinglePartition" not in plan
