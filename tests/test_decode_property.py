@@ -24,7 +24,7 @@ def _reject_constant(name):
     raise ValueError(name)
 
 
-def reference(value):
+def decode_by_rules(value):
     """(outcome, decoded fields) by the decoding rules, without Spark."""
     if value is None or value == "":
         return "skipped", None
@@ -111,7 +111,7 @@ def test_decoding_matches_the_rules(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "value string")
     rows = decode_messages(df, ORDER_MESSAGE).collect()
     for value, row in zip(values, rows):
-        outcome, fields = reference(value)
+        outcome, fields = decode_by_rules(value)
         got = tuple(row[n] for n, _ in FIELDS) if row.outcome == "kept" else None
         assert row.outcome == outcome, value
         assert _same(got, fields), (value, got, fields)
