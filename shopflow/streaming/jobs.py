@@ -275,11 +275,19 @@ def start_live_sales(
 
     def _apply(batch: DataFrame, batch_id: int) -> None:
         by_topic = {}
-        for topic in ("user", "product", "order"):
-            part = batch.where(F.col("__source") == topic).drop("__source")
-            decoded = decode_messages(part, MESSAGE_SCHEMAS[topic])
-            _write_rejects(decoded, batch_id, f"{rejects_path}/{topic}" if rejects_path else None)
-            by_topic[topic] = decoded.where(F.col("outcome") == KEPT).drop("outcome", "value").distinct()
+        try:
+            for topic in ("user", "product", "order"):
+                part = batch.where(F.col("__source") == topic).drop("__source")
+                decoded = decode_messages(part, MESSAGE_SCHEMAS[topic])
+                _write_rejects(decoded, batch_id, f"{rejects_path}/{topic}" if rejects_path else None)
+                # Decoded once per batch: the records feed lookups, upserts and sums.
+                by_topic[topic] = decoded.where(F.col("outcome") == KEPT).drop("outcome", "value").distinct().persist()
+            _apply_records(by_topic, batch_id)
+        finally:
+            for records in by_topic.values():
+                records.unpersist()
+
+    def _apply_records(by_topic: dict[str, DataFrame], batch_id: int) -> None:
         users = accepted_users(by_topic["user"]).withColumn("__arrival", F.struct("timestamp", "partition", "offset"))
         products = accepted_products(by_topic["product"]).withColumn(
             "__arrival", F.struct("timestamp", "partition", "offset")
