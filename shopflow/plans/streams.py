@@ -51,14 +51,16 @@ def _await(query) -> None:
 def topic_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each topic read as a stream from its first message to its end; copies dropped."""
     out = run_dir(spark, "topic_source")
+    queries = []
     for topic in TOPICS:
         unique = _stream(spark, data_dir, topic).dropDuplicates(["topic", "partition", "offset"])
-        q = (
+        queries.append(
             unique.writeStream.format("parquet")
             .option("checkpointLocation", f"{out}/checkpoint/{topic}")
             .trigger(availableNow=True)
             .start(f"{out}/messages/{topic}")
         )
+    for q in queries:  # the four topics are read concurrently
         _await(q)
     parts = [spark.read.parquet(f"{out}/messages/{t}") for t in TOPICS]
     return reduce(lambda a, b: a.unionByName(b), parts).select("value", "topic", "partition", "offset", "timestamp")
@@ -67,10 +69,13 @@ def topic_source(spark: SparkSession, data_dir: str) -> DataFrame:
 def reject_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Undecodable messages of every topic, quarantined by a stream with their raw value."""
     out = run_dir(spark, "rejects")
-    for topic in TOPICS:
-        q = jobs.start_rejects_stream(
+    queries = [
+        jobs.start_rejects_stream(
             _stream(spark, data_dir, topic), topic, f"{out}/rejects/{topic}", f"{out}/checkpoint/{topic}"
         )
+        for topic in TOPICS
+    ]
+    for q in queries:  # the four topics are quarantined concurrently
         _await(q)
     parts = [spark.read.parquet(f"{out}/rejects/{t}") for t in TOPICS]
     return reduce(lambda a, b: a.unionByName(b), parts)
