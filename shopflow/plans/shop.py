@@ -9,25 +9,31 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from shopflow.functions.decode import decode_messages, decoded_records
+from shopflow.functions.decode import KEPT, REJECTED, decode_messages
 from shopflow.operators.dimensions import (
     accepted_products,
     accepted_users,
     product_table,
     user_table,
 )
-from shopflow.schemas import MESSAGE_SCHEMAS
+from shopflow.schemas import ENVELOPE, MESSAGE_SCHEMAS
 from shopflow.sources.stores import keyed_table_scan, parquet_table_scan, result_store_scan, table_path
 from shopflow.sources.topics import distinct_messages, read_topic_export, topic_path
 
 
 class ShopData:
-    """Tables of one shop folder, read lazily; nothing runs until an action."""
+    """Tables of one shop folder, read lazily; nothing runs until an action.
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    ``decoded`` optionally maps topics to already decoded messages (see
+    :func:`stage_decoded`); those topics are then not parsed again.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, decoded: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.data_dir = data_dir
+        self._decoded = dict(decoded or {})
 
     # Raw messages -------------------------------------------------------
     def messages(self, topic: str) -> DataFrame:
@@ -38,10 +44,15 @@ class ShopData:
         """One row per message of the topic."""
         return distinct_messages(self.messages(topic))
 
+    def decoded(self, topic: str) -> DataFrame:
+        """Every message, copies included, with its ``outcome`` and decoded fields."""
+        if topic in self._decoded:
+            return self._decoded[topic]
+        return decode_messages(self.messages(topic), MESSAGE_SCHEMAS[topic])
+
     def outcomes(self, topic: str) -> DataFrame:
         """Every distinct message with its decoding ``outcome`` and decoded fields."""
-        decoded = decode_messages(self.messages(topic), MESSAGE_SCHEMAS[topic])
-        return distinct_messages(decoded)
+        return distinct_messages(self.decoded(topic))
 
     def records(self, topic: str) -> DataFrame:
         """Kept messages of the topic, decoded: envelope position plus typed fields.
@@ -49,7 +60,7 @@ class ShopData:
         Decoding runs before the de-duplicating shuffle, so only the typed
         columns travel over the network.
         """
-        kept = decoded_records(self.messages(topic), MESSAGE_SCHEMAS[topic])
+        kept = self.decoded(topic).where(F.col("outcome") == KEPT).drop("outcome", "value")
         return distinct_messages(kept)
 
     # Accepted records and dimensions -------------------------------------
@@ -84,3 +95,24 @@ class ShopData:
 
     def saved_totals(self) -> DataFrame:
         return result_store_scan(self.spark, table_path(self.data_dir, "saved_totals"))
+
+
+def stage_decoded(shop: ShopData, topics: list[str], folder: str) -> ShopData:
+    """Decode each topic once into a Parquet table under ``folder`` and read it back.
+
+    Jobs that need both the rejects and the records of a topic (a backfill)
+    then parse every message once, and the written table cuts the lineage: a
+    lost executor re-reads staged rows instead of re-parsing JSON. Rows are
+    partitioned by outcome; only rejects keep their raw payload.
+    """
+    staged = {}
+    for topic in topics:
+        schema = MESSAGE_SCHEMAS[topic]
+        path = f"{folder}/{topic}"
+        decoded = shop.decoded(topic)
+        decoded.withColumn("value", F.when(F.col("outcome") == REJECTED, F.col("value"))).write.mode(
+            "overwrite"
+        ).partitionBy("outcome").parquet(path)
+        columns = T.StructType(ENVELOPE.fields + schema.fields + [T.StructField("outcome", T.StringType())])
+        staged[topic] = shop.spark.read.schema(columns).parquet(path).select(*decoded.columns)
+    return ShopData(shop.spark, shop.data_dir, {**shop._decoded, **staged})

@@ -22,7 +22,7 @@ from shopflow.functions.sql import register_time_format
 from shopflow.functions.times import event_time_millis
 from shopflow.operators.lookup import lookup_as_of
 from shopflow.operators.totals import sales_totals
-from shopflow.plans.shop import ShopData
+from shopflow.plans.shop import ShopData, stage_decoded
 from shopflow.schemas import MESSAGE_SCHEMAS, TOTALS
 from shopflow.session import run_dir
 from shopflow.sinks.keyed import KeyedDimensionTable
@@ -168,7 +168,7 @@ def live_flush(spark: SparkSession, data_dir: str) -> DataFrame:
 def totals_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals recomputed in batch from the whole history, replacing the result store whole."""
     out = run_dir(spark, "totals_backfill")
-    shop = ShopData(spark, data_dir)
+    shop = stage_decoded(ShopData(spark, data_dir), ["user", "product", "order"], f"{out}/decoded")
     rejects = reduce(
         lambda a, b: a.unionByName(b),
         [
