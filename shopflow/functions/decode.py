@@ -31,6 +31,10 @@ SKIPPED = "skipped"
 REJECTED = "rejected"
 KEPT = "kept"
 
+# Reason given to a rejected message that is not one standard JSON object; a
+# well-formed object is instead blamed on its first declared field that fails.
+MALFORMED = "malformed"
+
 # Name of the parser's corrupt-record column; it cannot clash with a declared field.
 _CORRUPT = "__corrupt_record"
 
@@ -72,11 +76,16 @@ def _field(raw: Column, data_type: T.DataType) -> tuple[Column, Column]:
     return value.cast(data_type), absent
 
 
-def decode_messages(messages: DataFrame, schema: T.StructType, value_col: str = "value") -> DataFrame:
+def decode_messages(
+    messages: DataFrame, schema: T.StructType, value_col: str = "value", with_reason: bool = False
+) -> DataFrame:
     """Add an ``outcome`` column and the decoded fields of ``schema`` to every message.
 
     ``outcome`` is ``skipped``, ``rejected`` or ``kept``; decoded fields are null
-    unless the message is kept. All input columns are carried through.
+    unless the message is kept. All input columns are carried through. With
+    ``with_reason`` a ``reason`` column follows ``outcome``: null unless the
+    message is rejected, else ``malformed`` or ``field:<name>`` for the first
+    declared field (in schema order) whose value does not fit its type.
 
     The parse and the typed values are each produced by a one-row generator.
     A generator is a barrier to predicate push-down, so a later filter on
@@ -114,9 +123,22 @@ def decode_messages(messages: DataFrame, schema: T.StructType, value_col: str =
     )
     df = df.withColumn("outcome", outcome)
     kept = F.col("outcome") == F.lit(KEPT)
+    extra = []
+    if with_reason:
+        first_bad = F.coalesce(
+            *[F.when(~check, F.lit(f"field:{f.name}")) for check, f in zip(checks, schema.fields)],
+            F.lit(MALFORMED),
+        )
+        well_formed = F.col(f"{rec}.__well_formed")
+        reason = F.when(
+            F.col("outcome") == F.lit(REJECTED),
+            F.when(well_formed, first_bad).otherwise(F.lit(MALFORMED)),
+        )
+        extra = [reason.alias("reason")]
     return df.select(
         *messages.columns,
         "outcome",
+        *extra,
         *[F.when(kept, F.col(f"{rec}.v{i}")).alias(f.name) for i, f in enumerate(schema.fields)],
     )
 

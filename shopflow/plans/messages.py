@@ -7,11 +7,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shopflow.functions.decode import KEPT, REJECTED, SKIPPED, drop_empty_messages as _drop_empty
+from shopflow.functions.decode import KEPT, REJECTED, SKIPPED, decode_messages
+from shopflow.functions.decode import drop_empty_messages as _drop_empty
 from shopflow.functions.times import event_time_millis as _event_time_millis
 from shopflow.functions.times import time_format as _time_format
 from shopflow.plans.sales import TOPIC_RANK
 from shopflow.plans.shop import ShopData
+from shopflow.schemas import MESSAGE_SCHEMAS
 from shopflow.session import shared_dir
 
 TOPICS = ["user", "product", "order", "browse"]
@@ -81,6 +83,29 @@ def message_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def rejects_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected messages per topic, UTC day of arrival and cause, for data-quality reporting.
+
+    The cause is ``malformed`` (not one standard JSON object) or
+    ``field:<name>``, the first declared field whose value does not fit its
+    type. Copies of a message count once. Only rejects reach the de-duplicating
+    shuffle, and the count is a partial (map-side) aggregate, so a day or topic
+    holding most of the rejects still spreads over all tasks.
+    """
+    shop = ShopData(spark, data_dir)
+
+    def rejected(topic: str) -> DataFrame:
+        decoded = decode_messages(shop.messages(topic), MESSAGE_SCHEMAS[topic], with_reason=True)
+        return decoded.where(F.col("outcome") == REJECTED).select(
+            "topic", "partition", "offset", "timestamp", "value", "reason"
+        )
+
+    distinct = _all_topics(shop, rejected).distinct()
+    # Whole days since the epoch, independent of the session time zone.
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("timestamp") / 86400).cast("int"))
+    return distinct.groupBy("topic", day.alias("day"), "reason").agg(F.count(F.lit(1)).alias("rejected"))
+
+
 def replayed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages that stand more than once in their topic export, with the number of copies."""
     shop = ShopData(spark, data_dir)

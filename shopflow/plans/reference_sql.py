@@ -70,6 +70,19 @@ def outcomes_sql(table: str) -> str:
     )"""
 
 
+def reasons_sql(table: str) -> str:
+    """Every distinct rejected message of ``table`` with the cause of its rejection."""
+    fields = _FIELDS[table]
+    blame = " ".join(f"WHEN NOT {_typed(n, k)[1]} THEN 'field:{n}'" for n, k in fields)
+    return f"""
+    SELECT *, CASE WHEN j IS NULL OR json_type(j) <> 'OBJECT' THEN 'malformed' {blame} ELSE 'malformed' END AS reason
+    FROM (
+      SELECT DISTINCT "topic", "partition", "offset", "timestamp", "value",
+             CASE WHEN json_valid(value) THEN value END AS j
+      FROM ({outcomes_sql(table)}) WHERE outcome = 'rejected'
+    )"""
+
+
 def records_sql(table: str) -> str:
     """Kept messages of ``table``, one row per message, with envelope and fields."""
     names = ", ".join(f'"{n}"' for n, _ in _FIELDS[table])
@@ -482,3 +495,10 @@ SELECT window_start, {_KEYS}, "productCount", "totalMoney" FROM (
   FROM changelog WHERE is_add
 ) WHERE rn = 1
 """
+
+REJECTS_BY_REASON_SQL = f"""
+SELECT "topic", DATE '1970-01-01' + CAST(floor(epoch("timestamp") / 86400) AS INTEGER) AS day, reason,
+       count(*) AS rejected
+FROM ({" UNION ALL ".join(reasons_sql(t) for t in ("user_topic", "product_topic", "order_topic", "browse_topic"))})
+GROUP BY ALL
+"""

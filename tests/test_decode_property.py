@@ -25,15 +25,15 @@ def _reject_constant(name):
 
 
 def decode_by_rules(value):
-    """(outcome, decoded fields) by the decoding rules, without Spark."""
+    """(outcome, decoded fields, reject reason) by the decoding rules, without Spark."""
     if value is None or value == "":
-        return "skipped", None
+        return "skipped", None, None
     try:
         obj, _ = json.JSONDecoder(parse_constant=_reject_constant).raw_decode(value.lstrip(WS))
     except ValueError:
-        return "rejected", None
+        return "rejected", None, "malformed"
     if not isinstance(obj, dict):
-        return "rejected", None
+        return "rejected", None, "malformed"
     out = []
     for name, kind in FIELDS:
         v = obj.get(name)
@@ -42,30 +42,30 @@ def decode_by_rules(value):
             continue
         if kind == "int":
             if isinstance(v, bool):
-                return "rejected", None
+                return "rejected", None, f"field:{name}"
             if isinstance(v, int):
                 n = v
             elif isinstance(v, str) and INT_TEXT.fullmatch(v):
                 n = int(v)
             else:
-                return "rejected", None
+                return "rejected", None, f"field:{name}"
             if not -(2**31) <= n < 2**31:
-                return "rejected", None
+                return "rejected", None, f"field:{name}"
             out.append(n)
         elif kind == "double":
             if isinstance(v, bool):
-                return "rejected", None
+                return "rejected", None, f"field:{name}"
             if isinstance(v, (int, float)):
                 out.append(float(v))
             elif isinstance(v, str) and NUMBER_TEXT.fullmatch(v):
                 out.append(float(v))
             else:
-                return "rejected", None
+                return "rejected", None, f"field:{name}"
         else:
             if not isinstance(v, str):
-                return "rejected", None
+                return "rejected", None, f"field:{name}"
             out.append(v)
-    return "kept", tuple(out)
+    return "kept", tuple(out), None
 
 
 scalar = st.one_of(
@@ -109,9 +109,10 @@ def _same(a, b):
 @given(st.lists(messages, min_size=40, max_size=40))
 def test_decoding_matches_the_rules(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "value string")
-    rows = decode_messages(df, ORDER_MESSAGE).collect()
+    rows = decode_messages(df, ORDER_MESSAGE, with_reason=True).collect()
     for value, row in zip(values, rows):
-        outcome, fields = decode_by_rules(value)
+        outcome, fields, reason = decode_by_rules(value)
         got = tuple(row[n] for n, _ in FIELDS) if row.outcome == "kept" else None
         assert row.outcome == outcome, value
         assert _same(got, fields), (value, got, fields)
+        assert row.reason == reason, (value, row.reason, reason)

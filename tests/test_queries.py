@@ -17,6 +17,7 @@ CHECKS = {
     "topic_source": (streams.topic_source, ref.TOPIC_SOURCE_SQL),
     "replayed_messages": (messages.replayed_messages, ref.REPLAYED_MESSAGES_SQL),
     "message_outcomes": (messages.message_outcomes, ref.MESSAGE_OUTCOMES_SQL),
+    "rejects_by_reason": (messages.rejects_by_reason, ref.REJECTS_BY_REASON_SQL),
     "merged_arrivals": (messages.merged_arrivals, ref.MERGED_ARRIVALS_SQL),
     "tumbling_window": (messages.tumbling_window, ref.TUMBLING_WINDOW_SQL),
     "time_format": (messages.time_format, ref.TIME_FORMAT_SQL),
@@ -71,6 +72,14 @@ def test_outcomes_account_for_every_message(spark, folder):
         assert r.messages == r.skipped + r.rejected + r.kept
 
 
+def test_reject_causes_add_up_to_rejects(spark, folder):
+    per_topic = {r.topic: r.rejected for r in messages.message_outcomes(spark, folder).collect()}
+    by_cause = {}
+    for r in messages.rejects_by_reason(spark, folder).collect():
+        by_cause[r.topic] = by_cause.get(r.topic, 0) + r.rejected
+    assert by_cause == {t: n for t, n in per_topic.items() if n}
+
+
 def test_stream_totals_equal_batch(spark, small_dir):
     only_a, only_b = diff_frames(streams.order_totals(spark, small_dir), sales.order_totals_batch(spark, small_dir))
     assert not only_a and not only_b
