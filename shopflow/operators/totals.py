@@ -122,9 +122,27 @@ def label_collisions(totals: DataFrame) -> DataFrame:
     )
 
 
+def conflicting_keys(records: DataFrame, key: str, content: list[str]) -> DataFrame:
+    """Keys whose records carry two or more different ``content`` tuples.
+
+    Returns the key, its number of records (``messages``) and of distinct
+    contents (``versions``); null keys are left out, null content values
+    compare equal. Both steps are partial (map-side) aggregates, first per
+    (key, content), then per key, so a much-repeated key is never one task's work.
+    """
+    keyed = records.where(F.col(key).isNotNull())
+    variants = keyed.groupBy(key, *content).agg(F.count(F.lit(1)).alias("__n"))
+    return (
+        variants.groupBy(key)
+        .agg(F.sum("__n").alias("messages"), F.count(F.lit(1)).alias("versions"))
+        .where(F.col("versions") >= 2)
+    )
+
+
 __all__ = [
     "bind_result_schema",
     "bounded_broadcast",
+    "conflicting_keys",
     "group_totals",
     "label_collisions",
     "matched_order_sums",

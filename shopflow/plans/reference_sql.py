@@ -502,3 +502,10 @@ SELECT "topic", DATE '1970-01-01' + CAST(floor(epoch("timestamp") / 86400) AS IN
 FROM ({" UNION ALL ".join(reasons_sql(t) for t in ("user_topic", "product_topic", "order_topic", "browse_topic"))})
 GROUP BY ALL
 """
+
+ORDER_ID_CONFLICTS_SQL = f"""WITH {_ORDERS_CTE}
+SELECT "orderID", sum(n) AS messages, count(*) AS versions
+FROM (SELECT "orderID", "userID", "productID", "productCount", money, "buyDate", count(*) AS n
+      FROM orders WHERE "orderID" IS NOT NULL GROUP BY ALL)
+GROUP BY "orderID" HAVING count(*) >= 2
+"""

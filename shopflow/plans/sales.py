@@ -17,7 +17,7 @@ from shopflow.operators.lookup import lookup_as_of, lookup_join
 from shopflow.operators.ordering import latest_per_key
 from shopflow.operators.totals import bind_result_schema as bind_to_record
 from shopflow.operators.totals import label_collisions as _label_collisions
-from shopflow.operators.totals import sales_totals, with_label
+from shopflow.operators.totals import conflicting_keys, sales_totals, with_label
 from shopflow.plans.shop import ShopData
 from shopflow.schemas import ARRIVAL_ORDER, TOTALS_KEYS
 
@@ -79,6 +79,17 @@ def resent_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def order_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order ids accepted with two or more different contents (user, product, quantity, price or date).
+
+    Totals count every accepted message, so such an id adds to the totals once
+    per message; this lists each with its number of distinct accepted messages
+    and of distinct contents.
+    """
+    content = ["userID", "productID", "productCount", "money", "buyDate"]
+    return conflicting_keys(ShopData(spark, data_dir).orders(), "orderID", content)
+
+
 def lookup_join_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each accepted order with its user's stored attributes; a miss drops the order."""
     shop = ShopData(spark, data_dir)

@@ -31,6 +31,7 @@ CHECKS = {
     "user_versions": (sales.user_versions, ref.USER_VERSIONS_SQL),
     "latest_per_key": (sales.latest_order_per_id, ref.LATEST_PER_KEY_SQL),
     "resent_orders": (sales.resent_orders, ref.RESENT_ORDERS_SQL),
+    "order_id_conflicts": (sales.order_id_conflicts, ref.ORDER_ID_CONFLICTS_SQL),
     "lookup_join_keyed": (sales.lookup_join_keyed, ref.LOOKUP_JOIN_KEYED_SQL),
     "lookup_join_star": (sales.lookup_join_star, ref.LOOKUP_JOIN_STAR_SQL),
     "filter_matching_keys": (sales.filter_matching_keys, ref.FILTER_MATCHING_KEYS_SQL),

@@ -4,7 +4,7 @@ from shop_rows import EXPECTED_TOTALS, frame, order_messages, product_messages,
 from shopflow.functions.decode import decoded_records
 from shopflow.operators import changelog as cl
 from shopflow.operators.dimensions import accepted_products, accepted_users, product_table, user_table
-from shopflow.operators.totals import label_collisions, sales_totals
+from shopflow.operators.totals import conflicting_keys, label_collisions, sales_totals
 from shopflow.schemas import ORDER_MESSAGE, PRODUCT_MESSAGE, TOTALS_KEYS, USER_MESSAGE
 from shopflow.sources.topics import distinct_messages
 
@@ -94,3 +94,18 @@ def test_window_compaction(spark):
         (30, "Ann", "b:c", 1, 2.0),
         (30, "Ann", "pen", 4, 6.5),
     ])
+
+
+def test_conflicting_keys_against_brute_force(spark):
+    # Made-up order rows: a hot id with many identical copies and one differing
+    # copy, nulls in the key and in the content, and 0.0 against -0.0.
+    rows = [(1, 10, 2.5)] * 50 + [(1, 10, 3.0), (2, 20, None), (2, 20, None), (2, None, None)]
+    rows += [(3, 30, 0.0), (3, 30, -0.0), (None, 1, 1.0), (None, 2, 1.0), (4, 40, 1.0)]
+    df = spark.createDataFrame(rows, "orderID int, userID int, money double")
+    got = {r.orderID: (r.messages, r.versions) for r in conflicting_keys(df, "orderID", ["userID", "money"]).collect()}
+    expected = {}
+    for key in {r[0] for r in rows if r[0] is not None}:
+        mine = [r[1:] for r in rows if r[0] == key]
+        if len(set(mine)) >= 2:
+            expected[key] = (len(mine), len(set(mine)))
+    assert got == expected == {1: (51, 2), 2: (3, 2)}
