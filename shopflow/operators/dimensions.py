@@ -8,6 +8,8 @@ every attribute, so an earlier address never survives a record without one.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -77,3 +79,22 @@ def user_versions(accepted: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECO
         "sex",
         "address",
     )
+
+
+def attribute_changes(
+    accepted: DataFrame, key: str, attributes: list[str], bucket_seconds: int = DEFAULT_BUCKET_SECONDS
+) -> DataFrame:
+    """Accepted records whose stored attributes differ from the previous record of the same key.
+
+    A key's first record is not a change, nor is a record equal to the one
+    before it. Returns the key and the changing record's ``partition``,
+    ``offset`` and ``timestamp``. Each record is paired with the next one of
+    its key by the time-bucketed scan, so a key with a long history is spread
+    over many tasks.
+    """
+    position = ["partition", "offset", "timestamp"]
+    rows = accepted.withColumn("__rec", F.struct(*position, *attributes))
+    paired = next_in_order(rows, [key], ARRIVAL_ORDER, "__rec", "__next", bucket_seconds=bucket_seconds)
+    differs = [~F.col(f"__next.{a}").eqNullSafe(F.col(a)) for a in attributes]
+    changed = paired.where(F.col("__next").isNotNull() & reduce(lambda x, y: x | y, differs))
+    return changed.select(key, *[F.col(f"__next.{c}").alias(c) for c in position])

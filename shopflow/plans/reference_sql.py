@@ -509,3 +509,16 @@ FROM (SELECT "orderID", "userID", "productID", "productCount", money, "buyDate",
       FROM orders WHERE "orderID" IS NOT NULL GROUP BY ALL)
 GROUP BY "orderID" HAVING count(*) >= 2
 """
+
+DIMENSION_CHURN_SQL = f"""
+WITH {USER_TABLE_CTE},
+ordered AS (
+  SELECT *, lag(struct_pack(uname, sex, address)) OVER (PARTITION BY uid ORDER BY "timestamp", "partition", "offset") AS prev
+  FROM users
+)
+SELECT DATE '1970-01-01' + CAST(floor(epoch("timestamp") / 86400) AS INTEGER) AS day,
+       count(DISTINCT uid) AS changed_users, count(*) AS changes
+FROM ordered
+WHERE prev IS NOT NULL AND (prev.uname <> uname OR prev.sex <> sex OR prev.address <> address)
+GROUP BY ALL
+"""

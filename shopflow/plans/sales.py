@@ -12,6 +12,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopflow.operators.dimensions import USER_ATTRIBUTES, attribute_changes
 from shopflow.operators.dimensions import user_versions as _user_versions
 from shopflow.operators.lookup import lookup_as_of, lookup_join
 from shopflow.operators.ordering import latest_per_key
@@ -59,6 +60,23 @@ def user_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return _user_versions(ShopData(spark, data_dir).accepted_users())
 
 
+def dimension_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC day: user ids whose stored name, sex or address changed, and the number of changes.
+
+    A change is an accepted user record that differs from the same id's
+    previous record in arrival order; it is counted on the day it arrived. Each
+    rename splits that user's later sales into new totals groups, so this sizes
+    how often groups split.
+    """
+    changes = attribute_changes(ShopData(spark, data_dir).accepted_users(), "uid", list(USER_ATTRIBUTES.values()))
+    # Whole days since the epoch, independent of the session time zone.
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("timestamp") / 86400).cast("int"))
+    per_user = changes.groupBy(day.alias("day"), "uid").agg(F.count(F.lit(1)).alias("__n"))
+    return per_user.groupBy("day").agg(
+        F.count(F.lit(1)).alias("changed_users"), F.sum("__n").alias("changes")
+    )
+
+
 # Order lookups -------------------------------------------------------------
 
 

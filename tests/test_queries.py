@@ -29,6 +29,7 @@ CHECKS = {
     "product_dimension": (sales.product_dimension, ref.PRODUCT_DIMENSION_SQL),
     "user_dimension_as_of": (sales.user_dimension_as_of, ref.USER_DIMENSION_AS_OF_SQL),
     "user_versions": (sales.user_versions, ref.USER_VERSIONS_SQL),
+    "dimension_churn": (sales.dimension_churn, ref.DIMENSION_CHURN_SQL),
     "latest_per_key": (sales.latest_order_per_id, ref.LATEST_PER_KEY_SQL),
     "resent_orders": (sales.resent_orders, ref.RESENT_ORDERS_SQL),
     "order_id_conflicts": (sales.order_id_conflicts, ref.ORDER_ID_CONFLICTS_SQL),

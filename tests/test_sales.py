@@ -3,7 +3,13 @@ from pyspark.sql import functions as F
 from shop_rows import EXPECTED_TOTALS, frame, order_messages, product_messages, user_messages
 from shopflow.functions.decode import decoded_records
 from shopflow.operators import changelog as cl
-from shopflow.operators.dimensions import accepted_products, accepted_users, product_table, user_table
+from shopflow.operators.dimensions import (
+    accepted_products,
+    accepted_users,
+    attribute_changes,
+    product_table,
+    user_table,
+)
 from shopflow.operators.totals import conflicting_keys, label_collisions, sales_totals
 from shopflow.schemas import ORDER_MESSAGE, PRODUCT_MESSAGE, TOTALS_KEYS, USER_MESSAGE
 from shopflow.sources.topics import distinct_messages
@@ -109,3 +115,26 @@ def test_conflicting_keys_against_brute_force(spark):
         if len(set(mine)) >= 2:
             expected[key] = (len(mine), len(set(mine)))
     assert got == expected == {1: (51, 2), 2: (3, 2)}
+
+
+def test_attribute_changes_against_brute_force(spark):
+    # Made-up user records: one busy user whose history spans many time
+    # buckets (some records repeat the one before), a user with one record,
+    # null attributes, and a null-to-null repeat that is not a change.
+    from datetime import datetime, timedelta, timezone
+
+    t0 = datetime(2026, 5, 4, tzinfo=timezone.utc)
+    rows = []
+    for i in range(60):
+        name = ["Ann", "Ann", "Anna", None][i % 4] if i % 7 else "Ann"
+        rows.append((1, 0, i, t0 + timedelta(seconds=3 * i), name, "F", "Hefei" if i < 30 else "Xian"))
+    rows += [(2, 1, 0, t0, "Bob", "M", None)]
+    rows += [(3, 1, 1, t0, None, None, None), (3, 1, 2, t0 + timedelta(seconds=1), None, None, None)]
+    schema = "uid int, partition int, offset long, timestamp timestamp, uname string, sex string, address string"
+    df = spark.createDataFrame(rows, schema)
+    got = sorted((r.uid, r.offset) for r in attribute_changes(df, "uid", ["uname", "sex", "address"], 5).collect())
+    expected = []
+    for uid in {r[0] for r in rows}:
+        mine = sorted((r for r in rows if r[0] == uid), key=lambda r: (r[3], r[1], r[2]))
+        expected += [(uid, b[2]) for a, b in zip(mine, mine[1:]) if a[4:] != b[4:]]
+    assert got == sorted(expected) and len(expected) > 20
