@@ -108,6 +108,21 @@ def unmatched_browse_events(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def browse_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per browsed product and event type (as sent): distinct events and distinct users.
+
+    Copies of a message count once; a null product, type or user stays its own
+    value (a null user is not counted as a user). Both steps are partial
+    (map-side) aggregates, first per (product, type, user), then per
+    (product, type), so a product most users look at never lands in one task.
+    """
+    events = ShopData(spark, data_dir).records("browse")
+    per_user = events.groupBy("productID", "eventType", "userID").agg(F.count(F.lit(1)).alias("__n"))
+    return per_user.groupBy("productID", "eventType").agg(
+        F.sum("__n").alias("events"), F.count("userID").alias("users")
+    )
+
+
 def stream_sql_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validly timed browse events named as a six-field view and selected with SQL."""
     events = valid_browse_events(ShopData(spark, data_dir))

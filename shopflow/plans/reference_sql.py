@@ -522,3 +522,9 @@ FROM ordered
 WHERE prev IS NOT NULL AND (prev.uname <> uname OR prev.sex <> sex OR prev.address <> address)
 GROUP BY ALL
 """
+
+BROWSE_ACTIVITY_SQL = f"""
+SELECT "productID", "eventType", count(*) AS events, count(DISTINCT "userID") AS users
+FROM ({records_sql('browse_topic')})
+GROUP BY ALL
+"""

@@ -48,6 +48,7 @@ CHECKS = {
     "changelog_upserts": (changelog.changelog_upserts, ref.CHANGELOG_UPSERTS_SQL),
     "window_compaction": (changelog.window_compaction, ref.WINDOW_COMPACTION_SQL),
     "browse_enrichment": (browse.browse_enrichment, ref.BROWSE_ENRICHMENT_SQL),
+    "browse_activity": (browse.browse_activity, ref.BROWSE_ACTIVITY_SQL),
     "stream_sql_view": (streams.stream_sql_view, ref.STREAM_SQL_VIEW_SQL),
     "lookup_join_jdbc": (browse.lookup_join_jdbc, ref.LOOKUP_JOIN_JDBC_SQL),
     "product_key_fanout": (browse.product_key_fanout, ref.PRODUCT_KEY_FANOUT_SQL),
