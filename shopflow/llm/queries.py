@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopflow.llm.mixing import mix_sources
+from shopflow.llm.packing import pack_documents
 from shopflow.llm.simhash import simhash_groups
+from shopflow.llm.urls import UrlRule, filter_urls, page_aliases
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -16,3 +19,34 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group near-duplicate documents by SimHash of four-word shingles, at most 4 bits apart."""
     groups = simhash_groups(_table(spark, data_dir, "documents"), shingle_words=4, max_bits=4)
     return groups.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+URL_RULES = [
+    UrlRule("block", "net", "/"),
+    UrlRule("allow", "example.net", "/en/"),
+    UrlRule("block", "example.com", "/de/"),
+    UrlRule("allow", "org", "/fr/"),
+]
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge every page's URL by host and path rules and by its redirect and canonical aliases."""
+    pages = _table(spark, data_dir, "pages")
+    return filter_urls(pages, URL_RULES, page_aliases(pages))
+
+
+SOURCE_WEIGHTS = [5.0, 2.0, 1.0]
+
+
+def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take 150% of all words, shared 5:2:1 in turn over the sources, none more than twice."""
+    mix = mix_sources(_table(spark, data_dir, "documents"), SOURCE_WEIGHTS, budget_share=1.5, max_epochs=2.0)
+    return mix.select("doc_id", "size", "source_size", "target", "taken")
+
+
+SEQUENCE_LENGTHS = [512, 1024, 2048, 4096, 8192]
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pack all documents into training sequences of 512 to 8,192 tokens."""
+    return pack_documents(_table(spark, data_dir, "documents"), SEQUENCE_LENGTHS)
