@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from shopflow.llm.mixing import mix_sources
 from shopflow.llm.packing import pack_documents
+from shopflow.llm.quality_model import fit_quality_model, score_quality
+from shopflow.llm.quality_rules import apply_quality_rules, ngram_log_ratios
+from shopflow.llm.secrets import find_secrets, identifier_samples, random_string_ratios, span_list
 from shopflow.llm.simhash import simhash_groups
 from shopflow.llm.urls import UrlRule, filter_urls, page_aliases
 
@@ -50,3 +53,44 @@ SEQUENCE_LENGTHS = [512, 1024, 2048, 4096, 8192]
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into training sequences of 512 to 8,192 tokens."""
     return pack_documents(_table(spark, data_dir, "documents"), SEQUENCE_LENGTHS)
+
+
+KEPT_SCORE = 0.3
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability that a document is of good quality, learned without a held-out fifth of the ids."""
+    docs, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(5)) == 0
+    model = fit_quality_model(docs, labels.where(~held_out))
+    return score_quality(docs.select("doc_id", "text"), model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= KEPT_SCORE).cast("int").alias("predicted"),
+    )
+
+
+TRUSTED_RATIO = -0.5
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repetition counts of every document and whether it reads like the documents labelled good."""
+    docs, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
+    good = docs.select("doc_id", "text").join(labels.where("quality = 1").select("doc_id"), "doc_id", "left_semi")
+    return apply_quality_rules(docs, ngram_log_ratios(docs, good), TRUSTED_RATIO).drop("log_ratio")
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find credentials in every document, by pattern and by how random a string looks."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    found = find_secrets(docs, random_string_ratios(identifier_samples(docs)))
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+    return found.select(
+        "doc_id",
+        count("assign").alias("n_assign"),
+        count("access").alias("n_access"),
+        count("hex").alias("n_hex"),
+        F.sha2(span_list(F.filter("spans", lambda s: s["kind"] != "random")), 256).alias("base_sha256"),
+        span_list(F.col("spans")).alias("spans"),
+    )
