@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopflow.llm.embeddings import embedding_groups
 from shopflow.llm.mixing import mix_sources
 from shopflow.llm.packing import pack_documents
 from shopflow.llm.quality_model import fit_quality_model, score_quality
@@ -94,3 +95,8 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(span_list(F.filter("spans", lambda s: s["kind"] != "random")), 256).alias("base_sha256"),
         span_list(F.col("spans")).alias("spans"),
     )
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group embeddings of equal label with a cosine of at least 0.98."""
+    return embedding_groups(_table(spark, data_dir, "embeddings"), threshold=0.98)
