@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.llm.embeddings import embedding_groups
+from shopflow.llm.html_text import extract_main_text
 from shopflow.llm.mixing import mix_sources
 from shopflow.llm.packing import pack_documents
 from shopflow.llm.quality_model import fit_quality_model, score_quality
@@ -100,3 +101,8 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group embeddings of equal label with a cosine of at least 0.98."""
     return embedding_groups(_table(spark, data_dir, "embeddings"), threshold=0.98)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page, without what surrounds the article."""
+    return extract_main_text(_table(spark, data_dir, "pages"))
