@@ -11,6 +11,7 @@ from shopflow.llm.mixing import mix_sources
 from shopflow.llm.packing import pack_documents
 from shopflow.llm.quality_model import fit_quality_model, score_quality
 from shopflow.llm.quality_rules import apply_quality_rules, ngram_log_ratios
+from shopflow.llm.repeats import remove_repeated_passages
 from shopflow.llm.secrets import find_secrets, identifier_samples, random_string_ratios, span_list
 from shopflow.llm.simhash import simhash_groups
 from shopflow.llm.urls import UrlRule, filter_urls, page_aliases
@@ -106,3 +107,8 @@ def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every web page, without what surrounds the article."""
     return extract_main_text(_table(spark, data_dir, "pages"))
+
+
+def unrepeated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove from every document the 50-byte strings that stand in an earlier one."""
+    return remove_repeated_passages(_table(spark, data_dir, "documents"), length=50).drop("kept")
