@@ -20,10 +20,18 @@ from pyspark.sql import functions as F
 
 from shopflow.llm.suffix_array import shares_prefix, suffix_array, words_at
 
-ANCHOR_BYTES = 12
+ANCHOR_BYTES = 8
 SHARD_BYTES = 8 << 20  # text per shard; its passages take about four times as much
 _CHUNK_BYTES = 2 << 20  # text whose windows are filed together
-_FIELDS = (("doc", np.int64), ("start", np.int32), ("size", np.uint32), ("anchor", np.uint32))
+_FIELDS = (("doc", np.int64), ("start", np.int32), ("size", np.uint16), ("anchor", np.uint16))
+
+
+def _all_words(data: np.ndarray) -> np.ndarray:
+    """Eight bytes from every position that has as many."""
+    wide = data.astype(np.uint64)
+    for shift in (1, 2, 4):
+        wide = wide[:-shift] << np.uint64(8 * shift) | wide[shift:]
+    return wide
 
 
 def _hash(words: np.ndarray) -> np.ndarray:
@@ -45,8 +53,7 @@ def passages(data: np.ndarray, doc_ends: np.ndarray, length: int) -> tuple[np.nd
     """
     if len(data) < length:
         return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64),)
-    words = words_at(data)
-    grams = _hash(words[: -(ANCHOR_BYTES - 8)] ^ _hash(words[ANCHOR_BYTES - 8 :]))[: len(data) - ANCHOR_BYTES + 1]
+    grams = _hash(_all_words(data))
     # The position in the low bits makes the least value name the leftmost anchor.
     ranked = (grams >> np.uint64(32) << np.uint64(32)) | np.arange(len(grams), dtype=np.uint64)
     least = _sliding_least(ranked, length - ANCHOR_BYTES + 1)
@@ -70,7 +77,7 @@ def _gather(data: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarray
 
 def _file_passages(batches: Iterator[pd.DataFrame], length: int, shards: int) -> Iterator[pd.DataFrame]:
     """Rows ``(shard, passages)``: compressed columns and bytes of a chunk's passages for one shard."""
-    pack = zstandard.ZstdCompressor(level=1).compress
+    pack = zstandard.ZstdCompressor(level=3).compress
 
     def file(docs: list[tuple[int, bytes]]) -> pd.DataFrame:
         data = np.frombuffer(b"".join(text for _, text in docs), np.uint8)
@@ -121,7 +128,6 @@ def _may_repeat(found: dict[str, np.ndarray], data: np.ndarray, length: int) ->
 
     Two passages that share a window share at least that much before or after the anchor.
     """
-    words = words_at(data)
     first = np.cumsum(found["size"]) - found["size"]
     anchor, end = first + found["anchor"], first + found["size"]
     reach = ANCHOR_BYTES + (length - ANCHOR_BYTES) // 2
@@ -130,7 +136,7 @@ def _may_repeat(found: dict[str, np.ndarray], data: np.ndarray, length: int) ->
         usable = np.flatnonzero((start >= first) & (start + reach <= end))
         key = np.full(len(usable), side, np.uint64)
         for at in [*range(0, reach - 8, 8), reach - 8]:
-            key = _hash(key ^ words[start[usable] + at])
+            key = _hash(key ^ words_at(data, start[usable] + at))
         order = np.argsort(key, kind="stable")
         key, doc = key[order], found["doc"][usable][order]
         if len(key):
@@ -140,6 +146,26 @@ def _may_repeat(found: dict[str, np.ndarray], data: np.ndarray, length: int) ->
     return candidates
 
 
+def _whole_copies(found: dict[str, np.ndarray], data: np.ndarray, kept: np.ndarray) -> np.ndarray:
+    """True for the passages in ``kept`` that stand as a whole in a smaller document."""
+    start = (np.cumsum(found["size"]) - found["size"])[kept]
+    doc, size = found["doc"][kept], found["size"][kept]
+    steps = range(0, int(size.max()), 8)
+    word = lambda at: words_at(data, start + np.minimum(at, size - 8))  # the last words of a passage overlap
+    key = _hash(size.astype(np.uint64))
+    for at in steps:
+        key = _hash(key ^ word(at))
+    order = np.lexsort((doc, key))
+    group = np.concatenate(([True], key[order][1:] != key[order][:-1]))
+    first = np.zeros(len(kept), np.int64)
+    first[order] = order[np.flatnonzero(group)][np.cumsum(group) - 1]
+    copies = (doc > doc[first]) & (size == size[first])
+    for at in steps:
+        words = word(at)
+        copies &= words == words[first]
+    return copies
+
+
 def repeated_windows(doc: np.ndarray, size: np.ndarray, data: np.ndarray, length: int) -> np.ndarray:
     """Text positions (passages ended by a zero each) whose window starts in a smaller document, too."""
     order = suffix_array(data, length)
@@ -158,27 +184,33 @@ def _shard_repeats(rows: pd.DataFrame, length: int) -> pd.DataFrame:
     """Byte ranges ``(doc, first, last)`` of one shard that stand in a smaller document."""
     found, data = _unpack(rows)
     kept = np.flatnonzero(_may_repeat(found, data, length))
-    result = {"doc": np.zeros(0, np.int64), "begin": np.zeros(0, np.int64), "end": np.zeros(0, np.int64)}
-    if len(kept):
-        first = (np.cumsum(found["size"]) - found["size"])[kept]
-        doc, start, size = (found[name][kept] for name in ("doc", "start", "size"))
-        # UTF-8 never holds byte 255, so adding one leaves zero free to end each passage.
-        ended = np.zeros(int(size.sum()) + len(size), np.uint8)
-        text_at = np.repeat(np.arange(len(size)), size) + np.arange(int(size.sum()))
-        ended[text_at] = _gather(data, first, size) + 1
-        hit = repeated_windows(doc, size + 1, ended, length)
-        edges = np.flatnonzero(np.diff(hit.astype(np.int8), prepend=0, append=0))
-        begin, end = edges[::2], edges[1::2]
-        passage_at = np.cumsum(size + 1) - size - 1
-        owner = np.searchsorted(passage_at, begin, side="right") - 1
-        shift = start[owner] - passage_at[owner]
-        result = {"doc": doc[owner], "begin": begin + shift, "end": end + shift + length - 1}
-    return pd.DataFrame(result)
-
-
-def keep_first_passages(text: str | None, begins, ends) -> tuple[int, int, int, bytes]:
+    if not len(kept):
+        return pd.DataFrame({name: np.zeros(0, np.int64) for name in ("doc", "begin", "end")})
+    copies = _whole_copies(found, data, kept)
+    whole, kept = kept[copies], kept[~copies]
+    first = (np.cumsum(found["size"]) - found["size"])[kept]
+    doc, start, size = (found[name][kept] for name in ("doc", "start", "size"))
+    # UTF-8 never holds byte 255, so adding one leaves zero free to end each passage.
+    ended = np.zeros(int(size.sum()) + len(size), np.uint8)
+    ended[np.repeat(np.arange(len(size)), size) + np.arange(int(size.sum()))] = _gather(data, first, size) + 1
+    hit = repeated_windows(doc, size + 1, ended, length)
+    edges = np.flatnonzero(np.diff(hit.astype(np.int8), prepend=0, append=0))
+    begin, end = edges[::2], edges[1::2]
+    passage_at = np.cumsum(size + 1) - size - 1
+    owner = np.searchsorted(passage_at, begin, side="right") - 1
+    shift = start[owner] - passage_at[owner]
+    whole_doc, whole_start, whole_size = (found[name][whole] for name in ("doc", "start", "size"))
+    return pd.DataFrame(
+        {
+            "doc": np.concatenate((doc[owner], whole_doc)),
+            "begin": np.concatenate((begin + shift, whole_start)),
+            "end": np.concatenate((end + shift + length - 1, whole_start + whole_size)),
+        }
+    )
+
+
+def keep_first_passages(data: bytes, begins, ends) -> tuple[int, int, int, bytes]:
     """Bytes, removed bytes, removed runs and what is left of a text without the given byte ranges."""
-    data = (text or "").encode("utf-8", "replace")
     if begins is None or not len(begins):
         return len(data), 0, 0, data
     edges = np.zeros(len(data) + 1, np.int64)
@@ -216,14 +248,22 @@ def remove_repeated_passages(
         .agg(F.collect_list("begin").alias("begins"), F.collect_list("end").alias("ends"))
     )
 
+    @F.pandas_udf("binary")
+    def pack(texts: pd.Series) -> pd.Series:
+        compress = zstandard.ZstdCompressor(level=1).compress
+        return texts.map(lambda text: compress((text or "").encode("utf-8", "replace")))
+
     @F.pandas_udf("n_bytes long, n_removed long, n_spans long, kept binary, kept_sha256 string")
-    def remove(texts: pd.Series, begins: pd.Series, ends: pd.Series) -> pd.DataFrame:
-        out = [keep_first_passages(*row) for row in zip(texts, begins, ends)]
+    def remove(packed: pd.Series, begins: pd.Series, ends: pd.Series) -> pd.DataFrame:
+        unpack = zstandard.ZstdDecompressor().decompress
+        out = [keep_first_passages(unpack(text), *found) for text, *found in zip(packed, begins, ends)]
         frame = pd.DataFrame(out, columns=["n_bytes", "n_removed", "n_spans", "kept"])
         return frame.assign(kept_sha256=[hashlib.sha256(kept).hexdigest() for kept in frame["kept"]])
 
+    # Texts travel compressed: they are the larger part of what this join shuffles.
     return (
-        rows.join(ranges, "doc", "left")
-        .select(F.col("doc").alias(id_col), remove("text", "begins", "ends").alias("found"))
+        rows.select("doc", pack("text").alias("packed"))
+        .join(ranges, "doc", "left")
+        .select(F.col("doc").alias(id_col), remove("packed", "begins", "ends").alias("found"))
         .select(id_col, "found.*")
     )

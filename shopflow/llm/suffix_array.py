@@ -7,12 +7,19 @@ import numpy as np
 _WORD = 8
 
 
-def words_at(data: np.ndarray) -> np.ndarray:
-    """The eight bytes from every position as one big-endian number; zeros follow the end."""
-    wide = np.concatenate((data, np.zeros(_WORD, np.uint8))).astype(np.uint64)
-    for shift in (1, 2, 4):
-        wide = wide[:-shift] << np.uint64(8 * shift) | wide[shift:]
-    return wide[: len(data)]
+def words_at(data: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    """Eight bytes from each position as one big-endian number; zeros follow the end."""
+    whole = len(data) - _WORD
+    words = np.zeros(len(positions), np.uint64)
+    inner = positions <= whole
+    if whole >= 0:
+        octets = np.lib.stride_tricks.sliding_window_view(data, _WORD)[positions[inner]]
+        words[inner] = octets.view(">u8")[:, 0]
+    rest = np.concatenate((data[max(whole + 1, 0) :], np.zeros(_WORD, np.uint8)))
+    for i in np.flatnonzero(~inner & (positions < len(data))).tolist():
+        at = positions[i] - max(whole + 1, 0)
+        words[i] = int.from_bytes(rest[at : at + _WORD].tobytes(), "big")
+    return words
 
 
 def classify(data: np.ndarray) -> np.ndarray:
@@ -26,11 +33,11 @@ def classify(data: np.ndarray) -> np.ndarray:
     return smaller
 
 
-def _sort_leftmost(starts: np.ndarray, words: np.ndarray, depth: int) -> np.ndarray:
+def _sort_leftmost(starts: np.ndarray, data: np.ndarray, depth: int) -> np.ndarray:
     """Sort suffixes by their first ``depth`` bytes: ties of one word are sorted by the next one."""
-    order = np.argsort(words[starts], kind="stable")
-    starts = starts[order]
-    key = words[starts]
+    key = words_at(data, starts)
+    order = np.argsort(key, kind="stable")
+    starts, key = starts[order], key[order]
     same = np.concatenate(([False], key[1:] == key[:-1]))
     for ahead in range(_WORD, depth, _WORD):
         tied = np.flatnonzero(same | np.concatenate((same[1:], [False])))
@@ -38,7 +45,7 @@ def _sort_leftmost(starts: np.ndarray, words: np.ndarray, depth: int) -> np.ndar
             break
         group = np.cumsum(~same)[tied]
         at = starts[tied]
-        key = np.where(at + ahead < len(words), words[np.minimum(at + ahead, len(words) - 1)], 0)
+        key = words_at(data, at + ahead)
         order = np.lexsort((key, group))
         starts[tied], key = at[order], key[order]
         again = np.concatenate(([False], (key[1:] == key[:-1]) & (group[1:] == group[:-1])))
@@ -91,7 +98,7 @@ def suffix_array(data: np.ndarray, depth: int) -> np.ndarray:
     """
     smaller = classify(data)
     leftmost = np.flatnonzero(smaller[1:] & ~smaller[:-1]) + 1
-    leftmost = np.concatenate(([len(data) - 1], _sort_leftmost(leftmost, words_at(data), depth + _WORD)))
+    leftmost = np.concatenate(([len(data) - 1], _sort_leftmost(leftmost, data, depth + _WORD)))
     seeds = _by_first_byte(data, leftmost)
     larger = _induce(data, seeds, ~smaller, upwards=True)
     lower = _induce(data, larger, smaller, upwards=False)
@@ -112,9 +119,8 @@ def shares_prefix(data: np.ndarray, order: np.ndarray, length: int) -> np.ndarra
     here = np.flatnonzero((previous >= 0) & (np.arange(len(data)) + length <= len(data)))
     there = previous[here]
     here, there = here[there + length <= len(data)], there[there + length <= len(data)]
-    words = words_at(data)
     for at in [*range(0, length - _WORD, _WORD), length - _WORD]:
-        equal = words[here + at] == words[there + at]
+        equal = words_at(data, here + at) == words_at(data, there + at)
         here, there = here[equal], there[equal]
     shared = np.zeros(len(data), bool)
     shared[here] = True
