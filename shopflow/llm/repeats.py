@@ -120,7 +120,7 @@ def _unpack(rows: pd.DataFrame) -> tuple[dict[str, np.ndarray], np.ndarray]:
             columns[name].append(np.frombuffer(raw, kind, n, at))
             at += n * np.dtype(kind).itemsize
         texts.append(np.frombuffer(raw, np.uint8, offset=at))
-    return {name: np.concatenate(parts).astype(np.int64) for name, parts in columns.items()}, np.concatenate(texts)
+    return {name: np.concatenate(parts).astype(np.int64) for name, parts in columns.items()}, np.concatenate([*texts, np.zeros(1, np.uint8)])
 
 
 def _may_repeat(found: dict[str, np.ndarray], data: np.ndarray, length: int) -> np.ndarray:
@@ -170,14 +170,17 @@ def repeated_windows(doc: np.ndarray, size: np.ndarray, data: np.ndarray, length
     """Text positions (passages ended by a zero each) whose window starts in a smaller document, too."""
     order = suffix_array(data, length)
     shared = shares_prefix(data, order, length)[order]
-    owner = np.repeat(doc, size)[order]
-    groups = np.flatnonzero(~shared)
-    smallest = np.repeat(np.minimum.reduceat(owner, groups), np.diff(np.append(groups, len(order))))
+    grouped = shared | np.append(shared[1:], False)
+    order, groups = order[grouped], np.flatnonzero(~shared[grouped])
     repeated = np.zeros(len(data), bool)
-    repeated[order[smallest < owner]] = True
-    last = np.cumsum(size)
-    window_ends = np.arange(len(data)) + length < np.repeat(last, size)
-    return repeated & window_ends
+    if not len(order):
+        return repeated
+    ends = np.cumsum(size)
+    passage = np.searchsorted(ends, order, side="right")
+    owner = doc[passage]
+    smallest = np.repeat(np.minimum.reduceat(owner, groups), np.diff(np.append(groups, len(order))))
+    repeated[order[(smallest < owner) & (order + length < ends[passage])]] = True
+    return repeated
 
 
 def _shard_repeats(rows: pd.DataFrame, length: int) -> pd.DataFrame:
@@ -191,12 +194,12 @@ def _shard_repeats(rows: pd.DataFrame, length: int) -> pd.DataFrame:
     first = (np.cumsum(found["size"]) - found["size"])[kept]
     doc, start, size = (found[name][kept] for name in ("doc", "start", "size"))
     # UTF-8 never holds byte 255, so adding one leaves zero free to end each passage.
-    ended = np.zeros(int(size.sum()) + len(size), np.uint8)
-    ended[np.repeat(np.arange(len(size)), size) + np.arange(int(size.sum()))] = _gather(data, first, size) + 1
+    passage_at = np.cumsum(size + 1) - size - 1
+    ended = _gather(data, first, size + 1) + np.uint8(1)
+    ended[passage_at + size] = 0
     hit = repeated_windows(doc, size + 1, ended, length)
     edges = np.flatnonzero(np.diff(hit.astype(np.int8), prepend=0, append=0))
     begin, end = edges[::2], edges[1::2]
-    passage_at = np.cumsum(size + 1) - size - 1
     owner = np.searchsorted(passage_at, begin, side="right") - 1
     shift = start[owner] - passage_at[owner]
     whole_doc, whole_start, whole_size = (found[name][whole] for name in ("doc", "start", "size"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 
 _WORD = 8
+_BLOCK = 1 << 18  # suffixes compared at once
 
 
 def words_at(data: np.ndarray, positions: np.ndarray) -> np.ndarray:
@@ -114,14 +115,13 @@ def _by_first_byte(data: np.ndarray, suffixes: np.ndarray) -> list[np.ndarray]:
 
 def shares_prefix(data: np.ndarray, order: np.ndarray, length: int) -> np.ndarray:
     """Per text position: whether its first ``length`` bytes equal those of the suffix before it in ``order``."""
-    previous = np.full(len(data), -1, np.int64)
-    previous[order[1:]] = order[:-1]
-    here = np.flatnonzero((previous >= 0) & (np.arange(len(data)) + length <= len(data)))
-    there = previous[here]
-    here, there = here[there + length <= len(data)], there[there + length <= len(data)]
-    for at in [*range(0, length - _WORD, _WORD), length - _WORD]:
-        equal = words_at(data, here + at) == words_at(data, there + at)
-        here, there = here[equal], there[equal]
     shared = np.zeros(len(data), bool)
-    shared[here] = True
+    for at in range(1, len(order), _BLOCK):
+        here, there = order[at : at + _BLOCK], order[at - 1 : at - 1 + _BLOCK][: len(order) - at]
+        whole = np.maximum(here, there) + length <= len(data)
+        here, there = here[whole], there[whole]
+        for ahead in [*range(0, length - _WORD, _WORD), length - _WORD]:
+            equal = words_at(data, here + ahead) == words_at(data, there + ahead)
+            here, there = here[equal], there[equal]
+        shared[here] = True
     return shared
