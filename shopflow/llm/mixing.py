@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopflow.llm.components import cut_lineage
+
 WORD = r"[^\x20\x09-\x0D]+"
 _BUCKET_ROWS = 20_000  # documents whose order is resolved together
 
@@ -82,11 +84,13 @@ def mix_sources(
     ``taken`` (size times copies).
     """
     text = F.col(text_col)
-    sized = docs.select(
-        F.col(id_col).alias("id"),
-        F.col(source_col).alias("source"),
-        word_count(text).alias("size"),
-        text_quality(text, word_count(text)).alias("quality"),
+    sized = cut_lineage(
+        docs.select(
+            F.col(id_col).alias("id"),
+            F.col(source_col).alias("source"),
+            word_count(text).alias("size"),
+            text_quality(text, word_count(text)).alias("quality"),
+        )
     )
     totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("n_docs"))
     targets = source_targets(totals, weights, budget_share, max_epochs).withColumnRenamed("source", "of_source")
