@@ -80,7 +80,9 @@ TRUSTED_RATIO = -0.5
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repetition counts of every document and whether it reads like the documents labelled good."""
     docs, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
-    good = docs.select("doc_id", "text").join(labels.where("quality = 1").select("doc_id"), "doc_id", "left_semi")
+    # Labels grow with the corpus, so they are never broadcast.
+    good = labels.where("quality = 1").select("doc_id").hint("merge")
+    good = docs.select("doc_id", "text").join(good, "doc_id", "left_semi")
     return apply_quality_rules(docs, ngram_log_ratios(docs, good), TRUSTED_RATIO).drop("log_ratio")
 
 
