@@ -27,6 +27,7 @@ CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{20,}"
 WORD = r"[A-Za-z0-9_]{4,}"
 ALPHABET = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789"
 _STATES = len(ALPHABET) + 1  # all other characters are one state
+_BACK_OFF = 20  # weight of a character's overall share, in pairs
 _SPAN = "array<struct<start:int,kind_no:int,end:int,kind:string,value:string>>"
 
 
@@ -85,7 +86,7 @@ def _state(character: Column) -> Column:
 def random_string_ratios(samples: DataFrame) -> list[float]:
     """Log-likelihood ratio (random against ordinary) of every pair of neighbouring characters.
 
-    ``samples`` has ``value`` and ``is_random``. Counts are smoothed, so unseen
+    ``samples`` has ``value`` and ``is_random``. Probabilities are smoothed, so unseen
     pairs, and a table without samples, give defined ratios. The list has one
     entry per pair of states, however many samples there are.
     """
@@ -97,14 +98,18 @@ def random_string_ratios(samples: DataFrame) -> list[float]:
         .count()
         .collect()
     )
-    models = {label: [[0.5] * _STATES for _ in range(_STATES)] for label in (True, False)}
+    pairs_seen = {label: [[0.0] * _STATES for _ in range(_STATES)] for label in (True, False)}
     for row in counts:
-        models[row["is_random"]][row["a"]][row["b"]] += row["count"]
-    return [
-        math.log(likely / sum(models[True][a])) - math.log(models[False][a][b] / sum(models[False][a]))
-        for a in range(_STATES)
-        for b, likely in enumerate(models[True][a])
-    ]
+        pairs_seen[row["is_random"]][row["a"]][row["b"]] += row["count"]
+    likely, ordinary = (_log_transitions(pairs_seen[label]) for label in (True, False))
+    return [r - o for rows in zip(likely, ordinary) for r, o in zip(*rows)]
+
+
+def _log_transitions(pairs: list[list[float]]) -> list[list[float]]:
+    """Log probability of each next character; characters rarely seen before it back off to their overall share."""
+    overall = [sum(column) + 0.5 for column in zip(*pairs)]
+    share = [n / sum(overall) for n in overall]
+    return [[math.log((n + _BACK_OFF * s) / (sum(row) + _BACK_OFF)) for n, s in zip(row, share)] for row in pairs]
 
 
 def randomness(value: Column, ratios: list[float]) -> Column:
