@@ -39,9 +39,9 @@ MALFORMED = "malformed"
 _CORRUPT = "__corrupt_record"
 
 # A JSON number, as the only content of a quoted DOUBLE value.
-_JSON_NUMBER = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+_JSON_NUMBER = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 # An optional sign and decimal digits, as the only content of a quoted INT value.
-_SIGNED_DIGITS = r"^[+-]?[0-9]+$"
+_SIGNED_DIGITS = r"^[+-]?[0-9]+\z"
 
 
 def _variant_schema(schema: T.StructType) -> T.StructType:

@@ -14,6 +14,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shopflow.functions.times import SKIPPED_TIME
+
 # Fields of the browse view, in order.
 BROWSE_VIEW_FIELDS = ["userID", "eventTime", "eventTimeTimestamp", "eventType", "productID", "productPrice"]
 
@@ -32,13 +34,15 @@ def register_time_format(spark: SparkSession, zone: str = "UTC", name: str = "ti
     Writes ``ts`` as wall-clock text in ``zone`` with a per-row pattern; null in, null out.
     """
     zone_literal = zone.replace("'", "''")
+    wall = f"from_utc_timestamp(ts, '{zone_literal}')"
+    shown = f"to_utc_timestamp({wall}, current_timezone())"
+    shown_again = f"from_utc_timestamp({shown}, current_timezone())"
     spark.sql(
         f"""
         CREATE OR REPLACE TEMPORARY FUNCTION {name}(ts TIMESTAMP, pattern STRING)
         RETURNS STRING
-        RETURN date_format(
-            to_utc_timestamp(from_utc_timestamp(ts, '{zone_literal}'), current_timezone()),
-            pattern)
+        RETURN CASE WHEN {shown_again} != {wall} THEN raise_error('{SKIPPED_TIME}')
+            ELSE date_format({shown}, pattern) END
         """
     )
 

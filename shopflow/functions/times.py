@@ -26,15 +26,23 @@ def event_time_millis(event_time: Column | str, offset: str = SHOP_OFFSET) -> Co
     return F.when(text.rlike(_EVENT_TIME_SHAPE), F.unix_millis(parsed)).cast("bigint")
 
 
+SKIPPED_TIME = "the session time zone skips this wall-clock time; use a zone with a fixed offset such as UTC"
+
+
 def time_format(ts: Column | str, pattern: Column | str, zone: str = "UTC") -> Column:
     """Write timestamp ``ts`` as wall-clock text in ``zone`` with a date-time pattern.
 
     ``pattern`` may be a literal string or a column, so each row can carry its own.
     A null timestamp or pattern gives null. The result does not depend on the
     session time zone: the instant is shifted so that rendering it in the
-    session zone shows the wall clock of ``zone``.
+    session zone shows the wall clock of ``zone``. Where the session zone skips
+    that wall clock (the hour lost to daylight time), an error says so.
     """
     ts_col = F.col(ts) if isinstance(ts, str) else ts
     pattern_col = F.lit(pattern) if isinstance(pattern, str) else pattern
-    in_zone = F.to_utc_timestamp(F.from_utc_timestamp(ts_col, zone), F.current_timezone())
-    return F.call_function("date_format", in_zone, pattern_col)
+    wall = F.from_utc_timestamp(ts_col, zone)
+    shown = F.to_utc_timestamp(wall, F.current_timezone())
+    skipped = F.from_utc_timestamp(shown, F.current_timezone()) != wall
+    return F.when(skipped, F.raise_error(F.lit(SKIPPED_TIME))).otherwise(
+        F.call_function("date_format", shown, pattern_col)
+    )

@@ -1,10 +1,9 @@
 """Lookup joins: enrich a stream of facts with dimension rows.
 
-A lookup is an inner equi-join of facts to a dimension. The dimension side is
-broadcast only when a bounded probe proves it small; otherwise the join
-shuffles both sides on the key, and adaptive execution splits a hot key's
-partition (``spark.sql.adaptive.skewJoin.enabled``) and may still switch to a
-broadcast once it has measured the dimension at run time.
+A lookup is an inner equi-join of facts to a dimension. Spark broadcasts the
+dimension when file sizes, or sizes measured at run time, prove it small;
+otherwise the join shuffles both sides on the key, and adaptive execution
+splits a hot key's partition (``spark.sql.adaptive.skewJoin.enabled``).
 """
 
 from __future__ import annotations
@@ -16,29 +15,6 @@ from pyspark.sql import functions as F
 
 from shopflow.operators.ordering import DEFAULT_BUCKET_SECONDS, carry_latest
 
-# Bounds a dimension must stay within to be broadcast to every task.
-BROADCAST_MAX_ROWS = 2_000_000
-BROADCAST_MAX_BYTES = 64 * 1024 * 1024
-
-
-def bounded_broadcast(
-    dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES
-) -> DataFrame:
-    """``broadcast(dim)`` if it has at most ``max_rows`` rows and about ``max_bytes``
-    bytes of JSON-encoded content, else ``dim`` unchanged.
-
-    The probe reads at most ``max_rows + 1`` rows, so its cost is bounded too.
-    """
-    probe = dim.limit(max_rows + 1).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.coalesce(F.sum(F.octet_length(F.to_json(F.struct(*dim.columns)))), F.lit(0)).alias("b"),
-    )
-    row = probe.first()
-    if row is not None and row["n"] <= max_rows and row["b"] <= max_bytes:
-        return F.broadcast(dim)
-    return dim
-
-
 def lookup_join(
     facts: DataFrame,
     dim: DataFrame,
@@ -49,15 +25,9 @@ def lookup_join(
     """Inner join of each fact to the dimension rows whose key equals its key.
 
     A miss drops the fact; a repeated dimension key fans the fact out; null keys
-    never match. ``broadcast=None`` probes the dimension's size first,
-    ``True``/``False`` force the choice.
+    never match. ``broadcast=True`` forces a broadcast; otherwise Spark decides.
     """
-    if broadcast is None:
-        side = bounded_broadcast(dim)
-    elif broadcast:
-        side = F.broadcast(dim)
-    else:
-        side = dim
+    side = F.broadcast(dim) if broadcast else dim
     return facts.join(side, facts[fact_key] == side[dim_key], "inner")
 
 

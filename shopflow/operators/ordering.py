@@ -124,7 +124,8 @@ def running_sums(
     for name in measures:
         b = b.withColumn(f"__t_{name}", F.sum(f"__x_{name}").over(w_through))
         b = b.withColumn(f"__b_{name}", F.sum(f"__x_{name}").over(w_before))
-    chunk_sums = [F.sum(f"__x_{name}").alias(f"__s_{name}") for name in measures]
+    # A bucket's total is its last running value: summing again could differ in the last bits.
+    chunk_sums = [F.max_by(f"__t_{name}", F.struct(*order_cols)).alias(f"__s_{name}") for name in measures]
     chunks = b.groupBy(_KEY, _BUCKET).agg(*chunk_sums)
     w_chunks = Window.partitionBy(_KEY).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     chunks = chunks.select(

@@ -19,21 +19,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopflow.functions.attributes import composite_key
-from shopflow.operators.lookup import bounded_broadcast, lookup_join
+from shopflow.operators.lookup import lookup_join
 from shopflow.schemas import TOTALS, TOTALS_KEYS
 
 # Decimal type money is rounded into for exact revenue: 2 places, wide integer part.
 CENTS = "decimal(38,2)"
-# Scale at which a double's decimal form is held before rounding to cents; wide
-# enough that rounding to cents never rounds twice.
-_EXACT = "decimal(38,20)"
 
 
 def order_measures(orders: DataFrame, exact_cents: bool = False) -> DataFrame:
     """Add the per-order measures ``__qty`` (BIGINT) and ``__rev`` (revenue)."""
     qty = F.col("productCount").cast("bigint")
     if exact_cents:
-        cents = F.round(F.col("money").try_cast(_EXACT), 2).cast(CENTS)
+        cents = F.col("money").cast(CENTS)  # raises where a price has no room, never drops it
         rev = (cents * F.col("productCount").cast("decimal(10,0)")).cast(CENTS)
     else:
         rev = F.col("money") * F.col("productCount")
@@ -141,7 +138,6 @@ def conflicting_keys(records: DataFrame, key: str, content: list[str]) -> DataFr
 
 __all__ = [
     "bind_result_schema",
-    "bounded_broadcast",
     "conflicting_keys",
     "group_totals",
     "label_collisions",

@@ -78,7 +78,7 @@ def reject_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
     for q in queries:  # the four topics are quarantined concurrently
         _await(q)
     parts = [spark.read.parquet(f"{out}/rejects/{t}") for t in TOPICS]
-    return reduce(lambda a, b: a.unionByName(b), parts)
+    return reduce(lambda a, b: a.unionByName(b), parts).select("topic", "partition", "offset", "value")
 
 
 def _dimension(spark: SparkSession, data_dir: str, topic: str) -> DataFrame:
@@ -179,7 +179,7 @@ def totals_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     rejects.write.mode("overwrite").parquet(f"{out}/rejects")
     store = ResultStore(spark, f"{out}/store")
     totals = sales_totals(shop.orders(), shop.user_table(), shop.product_table())
-    store.replace(0, totals)
+    store.replace(totals)
     return store.read()
 
 
@@ -188,7 +188,7 @@ def jdbc_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_dir(spark, "jdbc_upsert")
     shop = ShopData(spark, data_dir)
     store = ResultStore(spark, f"{out}/store")
-    store.replace(0, shop.saved_totals())
+    store.replace(shop.saved_totals())
     new = sales_totals(shop.orders(), shop.user_table(), shop.product_table())
     store.upsert(1, new)
     return store.read()

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shopflow.sinks.versioned import VersionedKeyedTable, latest_by_arrival
+from shopflow.sinks.versioned import VersionedKeyedTable, keep_all, latest_by_arrival
 
 _ARRIVAL = T.StructType(
     [
@@ -46,28 +46,33 @@ _LAYOUT = {"user": ("uid", STORED_USERS), "product": ("pid", STORED_PRODUCTS)}
 
 
 class KeyedDimensionTable:
-    """A user or product table: one row per id, last arrival wins."""
+    """A user or product table: one row per id, last arrival wins.
 
-    def __init__(self, spark: SparkSession, path: str, topic: str, buckets: int = 16):
+    With ``history`` it keeps every record of an id, so that facts arriving late
+    still find the record before them.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, topic: str, buckets: int = 16, history: bool = False):
         self.key, schema = _LAYOUT[topic]
         self.attributes = [f.name for f in schema.fields if f.name not in (self.key, "__arrival")]
         self.table = VersionedKeyedTable(spark, path, schema, [self.key], buckets)
+        self.merge = keep_all if history else latest_by_arrival([self.key], "__arrival")
 
-    def upsert(self, batch_id: int, rows: DataFrame) -> bool:
+    def upsert(self, batch_id: int, rows: DataFrame, stream: str = "") -> bool:
         """Apply rows (key, attributes, ``__arrival``) as batch ``batch_id``; idempotent."""
-        return self.table.commit(batch_id, rows, latest_by_arrival([self.key], "__arrival"))
+        return self.table.commit(batch_id, rows, self.merge, stream=stream)
 
-    def read_before(self, batch_id: int, keys: DataFrame | None = None) -> DataFrame:
+    def read_before(self, batch_id: int, keys: DataFrame | None = None, stream: str = "") -> DataFrame:
         """Stored rows as left by the batches before ``batch_id``.
 
         With ``keys`` (one column of ids), only the rows of those ids: only the
         buckets holding them are read, then a semi-join keeps the ids' rows.
         """
         if keys is None:
-            return self.table.read(before=batch_id)
+            return self.table.read_before(batch_id, stream)
         ids = keys.toDF(self.key).where(F.col(self.key).isNotNull()).distinct()
         buckets = [r[0] for r in ids.select(self.table.bucket_of(ids)).distinct().collect()]  # at most `buckets`
-        rows = self.table.read(before=batch_id, buckets=buckets)
+        rows = self.table.read_before(batch_id, stream, buckets)
         return rows.join(ids, self.key, "left_semi")
 
     def stored(self) -> DataFrame:
@@ -82,5 +87,5 @@ class KeyedDimensionTable:
         )
 
 
-def keyed_dimension_table(spark: SparkSession, path: str, topic: str) -> KeyedDimensionTable:
-    return KeyedDimensionTable(spark, path, topic)
+def keyed_dimension_table(spark: SparkSession, path: str, topic: str, history: bool = False) -> KeyedDimensionTable:
+    return KeyedDimensionTable(spark, path, topic, history=history)

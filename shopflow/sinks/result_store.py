@@ -13,6 +13,7 @@ Two back ends:
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,17 +52,17 @@ class ResultStore:
     def __init__(self, spark: SparkSession, path: str, buckets: int = 16):
         self.table = VersionedKeyedTable(spark, path, TOTALS, TOTALS_KEYS, buckets)
 
-    def upsert(self, batch_id: int, rows: DataFrame) -> bool:
+    def upsert(self, batch_id: int, rows: DataFrame, stream: str = "") -> bool:
         """Replace both measures of every stored row of each group in ``rows``; insert new groups."""
-        return self.table.commit(batch_id, rows, replace_by_key(TOTALS_KEYS))
+        return self.table.commit(batch_id, rows, replace_by_key(TOTALS_KEYS), stream=stream)
 
-    def add(self, batch_id: int, sums: DataFrame) -> bool:
+    def add(self, batch_id: int, sums: DataFrame, stream: str = "") -> bool:
         """Add a batch's per-group sums to the stored totals."""
-        return self.table.commit(batch_id, sums, add_totals(TOTALS_KEYS))
+        return self.table.commit(batch_id, sums, add_totals(TOTALS_KEYS), stream=stream)
 
-    def replace(self, batch_id: int, rows: DataFrame) -> bool:
+    def replace(self, rows: DataFrame) -> None:
         """Swap the whole store for ``rows``; readers see the old or the new store, never a mix."""
-        return self.table.commit(batch_id, rows, lambda old, new: new, replace=True)
+        self.table.commit(0, rows, lambda old, new: new, replace=True, stream=f"replace-{uuid.uuid4().hex}")
 
     def read(self) -> DataFrame:
         return self.table.read()

@@ -2,19 +2,20 @@
 
 Layout under ``path``::
 
-    staging/batch=<id>/bucket=<b>/part-*.parquet  the changes of batch <id>, written once
-    data/batch=<id>/bucket=<b>/part-*.parquet     rows of bucket b as of batch <id>
-    commits/batch_dir=<id>/part-*.json            one record per bucket batch <id> wrote
+    staging/version=<n>/bucket=<b>/part-*.parquet  the changes of version n, written once
+    data/version=<n>/bucket=<b>/part-*.parquet     rows of bucket b as of version n
+    commits/version_dir=<n>/part-*.json            one record per bucket that version n wrote
 
 Rows are spread over ``buckets`` hash buckets of their key. A batch reads the
 current version of the buckets its changes touch, merges, and writes those
-buckets under its own batch folder; untouched buckets are not read or written.
+buckets under the folder of the next version; untouched buckets are not read or written.
 Only then does it write its commit record. Readers take, for every bucket,
 the newest committed version, so they never see a half-written batch, and a
 version that readers may be using is never overwritten.
 
-A batch id is written at most once: committing an id that is already
-committed does nothing, which makes replays of a micro-batch harmless. A
+A batch is named by the stream it belongs to and its id there. Committing one
+that is already committed does nothing, which makes replays of a micro-batch
+harmless, while a new stream starts its own ids on the same table. A
 *replace* commit marks every bucket it does not write as empty, so the table
 can also be swapped whole (a backfill) without readers seeing a partial table.
 
@@ -27,6 +28,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,6 +37,8 @@ _BUCKET = "bucket"
 
 _COMMIT_SCHEMA = T.StructType(
     [
+        T.StructField("version", T.LongType()),
+        T.StructField("stream", T.StringType()),
         T.StructField("batch", T.LongType()),
         T.StructField("bucket", T.IntegerType()),
         T.StructField("replace", T.BooleanType()),
@@ -45,12 +49,19 @@ _COMMIT_SCHEMA = T.StructType(
 MergeFn = Callable[[DataFrame, DataFrame], DataFrame]
 
 
+# (version, stream, batch, bucket, replace) of one commit record
+_Record = tuple[int, str, int, int | None, bool]
+
+
 def _path_exists(spark: SparkSession, path: str) -> bool:
+    """False only for a missing path; every other read error is raised."""
     try:
-        spark.read.format("text").load(path).limit(1).count()
+        spark.read.format("text").load(path)
         return True
-    except Exception:
-        return False
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
 
 
 class VersionedKeyedTable:
@@ -69,51 +80,49 @@ class VersionedKeyedTable:
         self.schema = schema
         self.key_cols = list(key_cols)
         self.buckets = buckets
-        self._log: list[tuple[int, int | None, bool]] | None = None
+        self._log: list[_Record] | None = None
 
     # Reading -------------------------------------------------------------------
-    def _commit_records(self) -> list[tuple[int, int | None, bool]]:
-        """(batch, bucket, replace) of every commit; read once, then kept by this writer.
-
-        A table has one writer, so the records it has read plus the ones it
-        has written since are the whole log; a new process reads it afresh.
-        """
+    def _commit_records(self) -> list[_Record]:
+        """Every commit record; a writer reads them once and adds its own."""
         if self._log is None:
             path = f"{self.path}/commits"
             if _path_exists(self.spark, path):
-                with_dir = T.StructType(_COMMIT_SCHEMA.fields + [T.StructField("batch_dir", T.LongType())])
+                with_dir = T.StructType(_COMMIT_SCHEMA.fields + [T.StructField("version_dir", T.LongType())])
                 rows = self.spark.read.schema(with_dir).json(path).collect()  # one row per bucket written
-                self._log = [(r["batch"], r["bucket"], bool(r["replace"])) for r in rows]
+                self._log = [(r["version"], r["stream"], r["batch"], r["bucket"], bool(r["replace"])) for r in rows]
             else:
                 self._log = []
         return self._log
 
-    def committed_batches(self, before: int | None = None) -> list[int]:
-        return sorted({b for b, _, _ in self._commit_records() if before is None or b < before})
-
-    def is_committed(self, batch_id: int) -> bool:
-        return any(b == batch_id for b, _, _ in self._commit_records())
+    def version_of(self, batch_id: int, stream: str = "") -> int | None:
+        """The version a batch was committed as, or None."""
+        return next((v for v, s, b, _, _ in self._commit_records() if (s, b) == (stream, batch_id)), None)
 
     def _versions(self, before: int | None = None) -> list[tuple[int, int]]:
-        """(bucket, batch) of each bucket's newest committed version before ``before``."""
+        """(bucket, version) of each bucket's newest commit before version ``before``."""
         rows = [r for r in self._commit_records() if before is None or r[0] < before]
-        last_replace = max((b for b, _, replace in rows if replace), default=None)
+        last_replace = max((r[0] for r in rows if r[4]), default=-1)
         newest: dict[int, int] = {}
-        for batch, bucket, _ in rows:
-            if bucket is None or (last_replace is not None and batch < last_replace):
-                continue
-            newest[bucket] = max(newest.get(bucket, -1), batch)
+        for version, _, _, bucket, _ in rows:
+            if bucket is not None and version >= last_replace:
+                newest[bucket] = max(newest.get(bucket, -1), version)
         return sorted(newest.items())
 
-    def read(self, before: int | None = None, buckets: Sequence[int] | None = None) -> DataFrame:
-        """The table as of the newest commit (or the newest before batch ``before``)."""
-        versions = self._versions(before)
-        if buckets is not None:
-            wanted = set(buckets)
-            versions = [(b, v) for b, v in versions if b in wanted]
+    def read(self) -> DataFrame:
+        """The table as of the newest commit of any process."""
+        self._log = None
+        return self._read(self._versions())
+
+    def read_before(self, batch_id: int, stream: str = "", buckets: Sequence[int] | None = None) -> DataFrame:
+        """The table as a batch finds it: without that batch and what came after it."""
+        versions = self._versions(self.version_of(batch_id, stream))
+        return self._read([(b, v) for b, v in versions if buckets is None or b in set(buckets)])
+
+    def _read(self, versions: list[tuple[int, int]]) -> DataFrame:
         if not versions:
             return self.spark.createDataFrame([], self.schema)
-        paths = [f"{self.path}/data/batch={v}/bucket={b}" for b, v in versions]
+        paths = [f"{self.path}/data/version={v}/bucket={b}" for b, v in versions]
         return self.spark.read.schema(self.schema).parquet(*paths)
 
     # Writing -------------------------------------------------------------------
@@ -133,37 +142,40 @@ class VersionedKeyedTable:
         out = df.withColumn(_BUCKET, self.bucket_of(df))
         out.repartition(_BUCKET).write.mode("overwrite").partitionBy(_BUCKET).parquet(path)
 
-    def commit(self, batch_id: int, changes: DataFrame, merge: MergeFn, replace: bool = False) -> bool:
-        """Merge ``changes`` into the table as batch ``batch_id``; False if already committed.
+    def commit(
+        self, batch_id: int, changes: DataFrame, merge: MergeFn, replace: bool = False, stream: str = ""
+    ) -> bool:
+        """Merge ``changes`` into the table as batch ``batch_id`` of ``stream``; False if already committed.
 
-        ``changes`` is computed exactly once: it is staged under the batch's
+        ``changes`` is computed exactly once: it is staged under the version's
         folder, split by bucket, and the touched buckets are read off the
         staged files. With ``replace`` the staged rows are the new table and
         every bucket they do not touch becomes empty.
         """
-        if self.is_committed(batch_id):
+        if self.version_of(batch_id, stream) is not None:
             return False
+        version = max((r[0] for r in self._commit_records()), default=-1) + 1
         columns = [f.name for f in self.schema.fields]
-        data_dir = f"{self.path}/data/batch={batch_id}"
+        data_dir = f"{self.path}/data/version={version}"
         with_bucket = T.StructType(self.schema.fields + [T.StructField(_BUCKET, T.IntegerType())])
         if replace:
             self._write_buckets(changes.select(*columns), data_dir)
             touched = self._buckets_in(self.spark.read.schema(with_bucket).parquet(data_dir))
         else:
-            staging = f"{self.path}/staging/batch={batch_id}"
+            staging = f"{self.path}/staging/version={version}"
             self._write_buckets(changes.select(*columns), staging)
             staged = self.spark.read.schema(with_bucket).parquet(staging)
             touched = self._buckets_in(staged)
             if touched:
-                old = self.read(before=batch_id, buckets=touched)
+                old = self.read_before(batch_id, stream, touched)
                 merged = merge(old, staged.select(*columns)).select(*columns)
                 self._write_buckets(merged, data_dir)
-        records = [(batch_id, b, replace) for b in touched] or [(batch_id, None, replace)]
+        records = [(version, stream, batch_id, b, replace) for b in touched or [None]]
         (
             self.spark.createDataFrame(records, _COMMIT_SCHEMA)
             .coalesce(1)
             .write.mode("overwrite")
-            .json(f"{self.path}/commits/batch_dir={batch_id}")
+            .json(f"{self.path}/commits/version_dir={version}")
         )
         self._commit_records().extend(records)
         return True
@@ -192,3 +204,8 @@ def latest_by_arrival(key_cols: Sequence[str], arrival_col: str) -> MergeFn:
         return both.groupBy(*key_cols).agg(latest).select(*key_cols, "__row.*")
 
     return merge
+
+
+def keep_all(old: DataFrame, changes: DataFrame) -> DataFrame:
+    """Merge that keeps every distinct row, old and new."""
+    return old.unionByName(changes).distinct()

@@ -129,7 +129,7 @@ def start_dimension_stream(
             kept = decoded.where(F.col("outcome") == KEPT).drop("outcome", "value").distinct()
             accepted = accept(kept).withColumn("__arrival", F.struct("timestamp", "partition", "offset"))
             latest = latest_per_key(accepted, [key], ["__arrival"], [*attrs, "__arrival"])
-            table.upsert(batch_id, latest)
+            table.upsert(batch_id, latest, checkpoint)
         finally:
             batch.unpersist()
 
@@ -189,7 +189,7 @@ def start_totals_stream(
     def apply(batch: DataFrame, batch_id: int) -> None:
         if on_batch is not None:
             on_batch(batch, batch_id)
-        if not store.upsert(batch_id, batch):
+        if not store.upsert(batch_id, batch, checkpoint):
             # A replay of a batch the store already holds: the store must not
             # change, but the batch still has to run so that the aggregation's
             # state stores commit this batch's version.
@@ -252,8 +252,7 @@ def start_live_sales(
 
     1. decodes the batch and quarantines rejects;
     2. gives each order the user and product records current when it arrived:
-       the tables as left by the previous batch plus the batch's own earlier
-       records (users and products before orders on equal timestamps);
+       all records of the previous batches plus the batch's own earlier ones (users and products before orders on equal timestamps);
     3. upserts the batch's records into both keyed tables;
     4. adds the batch's sums to the stored totals of the touched groups and
        upserts those absolute totals into the result store.
@@ -262,13 +261,15 @@ def start_live_sales(
     Orders whose user or product came before nothing are dropped for good.
     """
     spark = messages.sparkSession
-    users_table = keyed_dimension_table(spark, user_table_path, "user")
-    products_table = keyed_dimension_table(spark, product_table_path, "product")
+    users_table = keyed_dimension_table(spark, user_table_path, "user", history=True)
+    products_table = keyed_dimension_table(spark, product_table_path, "product", history=True)
     store = result_store(spark, store_path)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
+            # Runs every partition, so a replayed batch also commits the state of the de-duplication.
+            batch.write.format("noop").mode("overwrite").save()
             _apply(batch, batch_id)
         finally:
             batch.unpersist()
@@ -294,8 +295,8 @@ def start_live_sales(
         )
         orders = by_topic["order"]
         # Only the ids this batch's orders name need their earlier versions.
-        before_users = users_table.read_before(batch_id, orders.select("userID"))
-        before_products = products_table.read_before(batch_id, orders.select("productID"))
+        before_users = users_table.read_before(batch_id, orders.select("userID"), checkpoint)
+        before_products = products_table.read_before(batch_id, orders.select("productID"), checkpoint)
         user_versions = before_users.select("uid", "uname", "__arrival").unionByName(
             users.select("uid", "uname", "__arrival")
         )
@@ -327,11 +328,13 @@ def start_live_sales(
             .withColumnRenamed("__qty", "productCount")
             .withColumnRenamed("__rev", "totalMoney")
         )
-        users_table.upsert(batch_id, latest_per_key(users, ["uid"], ["__arrival"], ["uname", "sex", "address", "__arrival"]))
-        products_table.upsert(batch_id, latest_per_key(products, ["pid"], ["__arrival"], ["pname", "pt", "__arrival"]))
-        store.add(batch_id, bind_result_schema(sums))
+        users_table.upsert(batch_id, users, checkpoint)
+        products_table.upsert(batch_id, products, checkpoint)
+        store.add(batch_id, bind_result_schema(sums), checkpoint)
 
-    writer = messages.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
+    # Copies of a message count once, also when they come in different batches.
+    once = messages.dropDuplicates(["topic", "partition", "offset"])
+    writer = once.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     return _trigger(writer, trigger).start()
 
 
