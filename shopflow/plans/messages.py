@@ -59,6 +59,12 @@ def decode_browse_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return ShopData(spark, data_dir).records("browse").drop("topic")
 
 
+def event_type_normalization(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every browse event with its type in lower case, so that click and CLICK count as one type."""
+    events = ShopData(spark, data_dir).records("browse")
+    return events.select("partition", "offset", "eventType", F.lower("eventType").alias("normalizedType"))
+
+
 def reject_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct messages no decoder keeps and that are not skipped, with the raw value."""
     shop = ShopData(spark, data_dir)

@@ -138,3 +138,9 @@ def test_attribute_changes_against_brute_force(spark):
         mine = sorted((r for r in rows if r[0] == uid), key=lambda r: (r[3], r[1], r[2]))
         expected += [(uid, b[2]) for a, b in zip(mine, mine[1:]) if a[4:] != b[4:]]
     assert got == sorted(expected) and len(expected) > 20
+
+
+def test_event_types_differ_by_more_than_case(spark, small_dir):
+    rows = messages.event_type_normalization(spark, small_dir).collect()
+    assert len({(r.partition, r.offset) for r in rows}) == len(rows) > 0
+    assert all(r.normalizedType == (r.eventType and r.eventType.lower()) for r in rows)
