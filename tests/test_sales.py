@@ -13,6 +13,7 @@ from shopflow.operators.dimensions import (
 from shopflow.operators.totals import conflicting_keys, label_collisions, sales_totals
 from shopflow.schemas import ORDER_MESSAGE, PRODUCT_MESSAGE, TOTALS_KEYS, USER_MESSAGE
 from shopflow.sources.topics import distinct_messages
+from shopflow.plans import messages
 
 
 def _inputs(spark, copies=1):
