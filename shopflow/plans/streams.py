@@ -190,7 +190,7 @@ def jdbc_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     store = ResultStore(spark, f"{out}/store")
     store.replace(shop.saved_totals())
     new = sales_totals(shop.orders(), shop.user_table(), shop.product_table())
-    store.upsert(1, new)
+    store.write(1, new)
     return store.read()
 
 
@@ -241,7 +241,7 @@ def live_sales(spark: SparkSession, data_dir: str) -> DataFrame:
         rejects_path=f"{out}/rejects",
     )
     _await(q)
-    return ResultStore(spark, f"{out}/store").read()
+    return ResultStore(spark, f"{out}/store", additive=True).read()
 
 
 def stream_sql_view(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Keyed dimension tables (users, products) kept current by upserts.
 
 Stored rows carry, besides the attributes, the arrival position of the record
-they came from (``__arrival``: timestamp, partition, offset). An upsert keeps,
-per key, whichever of the stored and the new row arrived later, so the last
+they came from (``__arrival``: timestamp, partition, offset). Per key, the table
+shows whichever stored row arrived last, so the last
 write in arrival order wins however the records were cut into batches, and
 nothing is ever deleted.
 """
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shopflow.sinks.versioned import VersionedKeyedTable, keep_all, latest_by_arrival
+from shopflow.sinks.versioned import VersionedKeyedTable, distinct_rows, latest_by_arrival
 
 _ARRIVAL = T.StructType(
     [
@@ -52,28 +52,19 @@ class KeyedDimensionTable:
     still find the record before them.
     """
 
-    def __init__(self, spark: SparkSession, path: str, topic: str, buckets: int = 16, history: bool = False):
+    def __init__(self, spark: SparkSession, path: str, topic: str, history: bool = False):
         self.key, schema = _LAYOUT[topic]
         self.attributes = [f.name for f in schema.fields if f.name not in (self.key, "__arrival")]
-        self.table = VersionedKeyedTable(spark, path, schema, [self.key], buckets)
-        self.merge = keep_all if history else latest_by_arrival([self.key], "__arrival")
+        rule = distinct_rows if history else latest_by_arrival(self.key, "__arrival")
+        self.table = VersionedKeyedTable(spark, path, schema, rule)
 
     def upsert(self, batch_id: int, rows: DataFrame, stream: str = "") -> bool:
         """Apply rows (key, attributes, ``__arrival``) as batch ``batch_id``; idempotent."""
-        return self.table.commit(batch_id, rows, self.merge, stream=stream)
+        return self.table.commit(batch_id, rows, stream)
 
-    def read_before(self, batch_id: int, keys: DataFrame | None = None, stream: str = "") -> DataFrame:
-        """Stored rows as left by the batches before ``batch_id``.
-
-        With ``keys`` (one column of ids), only the rows of those ids: only the
-        buckets holding them are read, then a semi-join keeps the ids' rows.
-        """
-        if keys is None:
-            return self.table.read_before(batch_id, stream)
-        ids = keys.toDF(self.key).where(F.col(self.key).isNotNull()).distinct()
-        buckets = [r[0] for r in ids.select(self.table.bucket_of(ids)).distinct().collect()]  # at most `buckets`
-        rows = self.table.read_before(batch_id, stream, buckets)
-        return rows.join(ids, self.key, "left_semi")
+    def read_before(self, batch_id: int, keys: DataFrame, stream: str = "") -> DataFrame:
+        """Stored rows of the ids in ``keys`` (one column), as left by the batches before ``batch_id``."""
+        return self.table.read_before(batch_id, stream).join(keys.toDF(self.key), self.key, "left_semi")
 
     def stored(self) -> DataFrame:
         return self.table.read()
@@ -85,7 +76,3 @@ class KeyedDimensionTable:
             F.col(self.key).alias("rowKey"),
             F.struct(F.col(self.key), *[F.col(a) for a in self.attributes]).alias("f"),
         )
-
-
-def keyed_dimension_table(spark: SparkSession, path: str, topic: str, history: bool = False) -> KeyedDimensionTable:
-    return KeyedDimensionTable(spark, path, topic, history=history)

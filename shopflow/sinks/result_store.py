@@ -3,9 +3,7 @@
 Two back ends:
 
 * :class:`ResultStore` keeps the store as a versioned keyed Parquet table in the
-  cluster's shared folder. ``upsert`` replaces both measures of matching groups
-  (null matches null, text compared exactly), ``add`` adds a batch's sums to
-  the stored totals, ``replace`` swaps the whole store at once.
+  cluster's shared folder.
 * :func:`jdbc_upsert` stages rows in a database table in parallel, then merges
   them with one set-based statement, run by a caller-supplied function in one
   transaction.
@@ -13,65 +11,47 @@ Two back ends:
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shopflow.schemas import TOTALS, TOTALS_KEYS
-from shopflow.sinks.versioned import MergeFn, VersionedKeyedTable, replace_by_key
+from shopflow.sinks.versioned import VersionedKeyedTable, newest_rows, summed
 
 MEASURES = ["productCount", "totalMoney"]
 
 
-def _plus(a, b):
-    """a + b where null means "nothing yet": null only if both are null."""
-    return F.when(a.isNull() & b.isNull(), F.lit(None)).otherwise(F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0)))
-
-
-def add_totals(key_cols: Sequence[str] = tuple(TOTALS_KEYS)) -> MergeFn:
-    """Merge that adds new sums to the stored totals of the same group (null-safe keys)."""
-
-    def merge(old: DataFrame, changes: DataFrame) -> DataFrame:
-        o = old.select(*[F.col(c).alias(f"__o_{c}") for c in old.columns])
-        cond = F.lit(True)
-        for k in key_cols:
-            cond = cond & o[f"__o_{k}"].eqNullSafe(changes[k])
-        joined = o.join(changes, cond, "full_outer")
-        # Matched keys are equal (null-safe), so either side's value will do.
-        out_keys = [F.coalesce(F.col(f"__o_{k}"), F.col(k)).alias(k) for k in key_cols]
-        return joined.select(*out_keys, *[_plus(F.col(f"__o_{m}"), F.col(m)).alias(m) for m in MEASURES])
-
-    return merge
-
-
 class ResultStore:
-    """Sales totals keyed by the four group columns, upserted per batch."""
+    """Sales totals keyed by the four group columns, changed per batch.
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = 16):
-        self.table = VersionedKeyedTable(spark, path, TOTALS, TOTALS_KEYS, buckets)
+    A store is either *upserted* with absolute totals or, with ``additive``,
+    *added to*: then every batch brings sums and readers see their totals.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, additive: bool = False):
+        rule = summed(TOTALS_KEYS) if additive else newest_rows(TOTALS_KEYS)
+        self.table = VersionedKeyedTable(spark, path, TOTALS, rule)
 
-    def upsert(self, batch_id: int, rows: DataFrame, stream: str = "") -> bool:
-        """Replace both measures of every stored row of each group in ``rows``; insert new groups."""
-        return self.table.commit(batch_id, rows, replace_by_key(TOTALS_KEYS), stream=stream)
+    def write(self, batch_id: int, rows: DataFrame, stream: str = "") -> bool:
+        """Apply a batch; False if the store already holds it.
 
-    def add(self, batch_id: int, sums: DataFrame, stream: str = "") -> bool:
-        """Add a batch's per-group sums to the stored totals."""
-        return self.table.commit(batch_id, sums, add_totals(TOTALS_KEYS), stream=stream)
+        Totals replace both measures of every stored row of their group
+        (null matches null); in an additive store they are added to them.
+        """
+        return self.table.commit(batch_id, rows, stream)
 
     def replace(self, rows: DataFrame) -> None:
-        """Swap the whole store for ``rows``; readers see the old or the new store, never a mix."""
-        self.table.commit(0, rows, lambda old, new: new, replace=True, stream=f"replace-{uuid.uuid4().hex}")
+        """Swap the whole store for ``rows``."""
+        self.table.replace(rows)
+
+    def read_before(self, batch_id: int, stream: str = "") -> DataFrame:
+        """The totals as a batch finds them."""
+        return self.table.read_before(batch_id, stream)
 
     def read(self) -> DataFrame:
         return self.table.read()
 
 
-def result_store(spark: SparkSession, path: str) -> ResultStore:
-    return ResultStore(spark, path)
-
-
 def merge_statement(target: str, staging: str, keys: Sequence[str] = tuple(TOTALS_KEYS)) -> str:
     """Standard SQL ``MERGE`` replacing both measures of matching groups, null-safe.
 

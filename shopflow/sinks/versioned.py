@@ -1,56 +1,51 @@
-"""A keyed Parquet table that batches upsert into without rewriting it whole.
+"""A keyed Parquet table that batches change by appending only their own rows.
 
 Layout under ``path``::
 
-    staging/version=<n>/bucket=<b>/part-*.parquet  the changes of version n, written once
-    data/version=<n>/bucket=<b>/part-*.parquet     rows of bucket b as of version n
-    commits/version_dir=<n>/part-*.json            one record per bucket that version n wrote
-
-Rows are spread over ``buckets`` hash buckets of their key. A batch reads the
-current version of the buckets its changes touch, merges, and writes those
-buckets under the folder of the next version; untouched buckets are not read or written.
-Only then does it write its commit record. Readers take, for every bucket,
-the newest committed version, so they never see a half-written batch, and a
-version that readers may be using is never overwritten.
-
-A batch is named by the stream it belongs to and its id there. Committing one
-that is already committed does nothing, which makes replays of a micro-batch
-harmless, while a new stream starts its own ids on the same table. A
-*replace* commit marks every bucket it does not write as empty, so the table
-can also be swapped whole (a backfill) without readers seeing a partial table.
-
-Without a table format such as Delta Lake or Iceberg on the cluster, this is
-the smallest layout with these guarantees; where one is available, ``MERGE INTO``
-on it does the same job.
+    data/version=<n>/part-*.parquet    the rows that version n added, written once
+    commits/version=<n>/part-*.json    what makes up the table as of version n
+
+A batch writes its rows under the next version's folder and then its commit
+record, so readers never see half a batch, and no version that they may be
+using is overwritten. A record lists the versions to read and the last batch of every
+stream; only the newest record is ever read. Readers combine the rows of the
+listed versions with the table's *rule*, for example the newest row per key.
+Every ``compact_after`` commits the combined rows become a version of their own.
+
+A batch is named by the stream it belongs to and its id there, which rises.
+Committing one that is already committed does nothing, which makes replays of
+a micro-batch harmless. A *replace* commit lists only its own version. A table
+takes one writer at a time. Versions no longer listed stay on disk for readers
+that began earlier; remove them when no job uses them.
+
+Where a table format such as Delta Lake or Iceberg is available, ``MERGE INTO`` on it
+does the same job.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_BUCKET = "bucket"
+VERSION = "version"
 
-_COMMIT_SCHEMA = T.StructType(
-    [
-        T.StructField("version", T.LongType()),
-        T.StructField("stream", T.StringType()),
-        T.StructField("batch", T.LongType()),
-        T.StructField("bucket", T.IntegerType()),
-        T.StructField("replace", T.BooleanType()),
-    ]
-)
+_COMMIT_SCHEMA = "versions array<bigint>, streams map<string, struct<batch: bigint, version: bigint>>"
 
-# merge(old_rows, changes) -> new rows of the touched buckets
-MergeFn = Callable[[DataFrame, DataFrame], DataFrame]
+# Combines the rows of all versions, which carry their ``version``, into the table's rows.
+Rule = Callable[[DataFrame], DataFrame]
 
 
-# (version, stream, batch, bucket, replace) of one commit record
-_Record = tuple[int, str, int, int | None, bool]
+@dataclass
+class _Commit:
+    version: int = -1
+    versions: list[int] = field(default_factory=list)
+    streams: dict[str, tuple[int, int]] = field(default_factory=dict)  # last batch and its version
 
 
 def _path_exists(spark: SparkSession, path: str) -> bool:
@@ -65,147 +60,100 @@ def _path_exists(spark: SparkSession, path: str) -> bool:
 
 
 class VersionedKeyedTable:
-    """Keyed Parquet table with per-bucket versions and idempotent batch commits."""
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: T.StructType,
-        key_cols: Sequence[str],
-        buckets: int = 16,
-    ):
+    """Keyed Parquet table with idempotent batch commits."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, rule: Rule, compact_after: int = 50):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
-        self.key_cols = list(key_cols)
-        self.buckets = buckets
-        self._log: list[_Record] | None = None
+        self.rule = rule
+        self.compact_after = compact_after
 
     # Reading -------------------------------------------------------------------
-    def _commit_records(self) -> list[_Record]:
-        """Every commit record; a writer reads them once and adds its own."""
-        if self._log is None:
-            path = f"{self.path}/commits"
-            if _path_exists(self.spark, path):
-                with_dir = T.StructType(_COMMIT_SCHEMA.fields + [T.StructField("version_dir", T.LongType())])
-                rows = self.spark.read.schema(with_dir).json(path).collect()  # one row per bucket written
-                self._log = [(r["version"], r["stream"], r["batch"], r["bucket"], bool(r["replace"])) for r in rows]
-            else:
-                self._log = []
-        return self._log
-
-    def version_of(self, batch_id: int, stream: str = "") -> int | None:
-        """The version a batch was committed as, or None."""
-        return next((v for v, s, b, _, _ in self._commit_records() if (s, b) == (stream, batch_id)), None)
-
-    def _versions(self, before: int | None = None) -> list[tuple[int, int]]:
-        """(bucket, version) of each bucket's newest commit before version ``before``."""
-        rows = [r for r in self._commit_records() if before is None or r[0] < before]
-        last_replace = max((r[0] for r in rows if r[4]), default=-1)
-        newest: dict[int, int] = {}
-        for version, _, _, bucket, _ in rows:
-            if bucket is not None and version >= last_replace:
-                newest[bucket] = max(newest.get(bucket, -1), version)
-        return sorted(newest.items())
+    def _newest(self) -> _Commit:
+        commits = f"{self.path}/commits"
+        if not _path_exists(self.spark, commits):
+            return _Commit()
+        files = self.spark.read.schema(_COMMIT_SCHEMA).json(commits).inputFiles()
+        return self._commit(max((int(re.search(r"/version=(\d+)/", f)[1]) for f in files), default=-1))
+
+    def _commit(self, version: int) -> _Commit:
+        if version < 0:
+            return _Commit()
+        row = self.spark.read.schema(_COMMIT_SCHEMA).json(f"{self.path}/commits/version={version}").first()
+        return _Commit(version, list(row["versions"]), {s: tuple(last) for s, last in row["streams"].items()})
 
     def read(self) -> DataFrame:
         """The table as of the newest commit of any process."""
-        self._log = None
-        return self._read(self._versions())
+        return self._read(self._newest())
 
-    def read_before(self, batch_id: int, stream: str = "", buckets: Sequence[int] | None = None) -> DataFrame:
-        """The table as a batch finds it: without that batch and what came after it."""
-        versions = self._versions(self.version_of(batch_id, stream))
-        return self._read([(b, v) for b, v in versions if buckets is None or b in set(buckets)])
+    def read_before(self, batch_id: int, stream: str = "") -> DataFrame:
+        """The table as a batch finds it: when it is replayed, without itself and what came after it."""
+        newest = self._newest()
+        last, version = newest.streams.get(stream, (-1, -1))
+        return self._read(self._commit(version - 1) if last >= batch_id else newest)
 
-    def _read(self, versions: list[tuple[int, int]]) -> DataFrame:
-        if not versions:
+    def _read(self, commit: _Commit) -> DataFrame:
+        names = self.schema.fieldNames()
+        if not commit.versions:
             return self.spark.createDataFrame([], self.schema)
-        paths = [f"{self.path}/data/version={v}/bucket={b}" for b, v in versions]
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        rows = (
+            self.spark.read.schema(T.StructType([*self.schema.fields, T.StructField(VERSION, T.LongType())]))
+            .option("basePath", f"{self.path}/data")
+            .parquet(*[f"{self.path}/data/version={v}" for v in commit.versions])
+        )
+        return self.rule(rows).select(*names)
 
     # Writing -------------------------------------------------------------------
-    def bucket_of(self, df: DataFrame) -> Column:
-        return F.pmod(F.xxhash64(*[df[k] for k in self.key_cols]), F.lit(self.buckets)).cast("int")
-
-    def _buckets_in(self, df: DataFrame) -> list[int]:
-        """Bucket values of a folder written ``partitionBy(bucket)``, from its file listing."""
-        found = set()
-        for f in df.inputFiles():
-            for part in f.split("/"):
-                if part.startswith(f"{_BUCKET}="):
-                    found.add(int(part.split("=", 1)[1]))
-        return sorted(found)
-
-    def _write_buckets(self, df: DataFrame, path: str) -> None:
-        out = df.withColumn(_BUCKET, self.bucket_of(df))
-        out.repartition(_BUCKET).write.mode("overwrite").partitionBy(_BUCKET).parquet(path)
-
-    def commit(
-        self, batch_id: int, changes: DataFrame, merge: MergeFn, replace: bool = False, stream: str = ""
-    ) -> bool:
-        """Merge ``changes`` into the table as batch ``batch_id`` of ``stream``; False if already committed.
-
-        ``changes`` is computed exactly once: it is staged under the version's
-        folder, split by bucket, and the touched buckets are read off the
-        staged files. With ``replace`` the staged rows are the new table and
-        every bucket they do not touch becomes empty.
-        """
-        if self.version_of(batch_id, stream) is not None:
+    def commit(self, batch_id: int, rows: DataFrame, stream: str = "") -> bool:
+        """Add ``rows`` as batch ``batch_id`` of ``stream``; False if already committed."""
+        newest = self._newest()
+        if newest.streams.get(stream, (-1, -1))[0] >= batch_id:
             return False
-        version = max((r[0] for r in self._commit_records()), default=-1) + 1
-        columns = [f.name for f in self.schema.fields]
-        data_dir = f"{self.path}/data/version={version}"
-        with_bucket = T.StructType(self.schema.fields + [T.StructField(_BUCKET, T.IntegerType())])
-        if replace:
-            self._write_buckets(changes.select(*columns), data_dir)
-            touched = self._buckets_in(self.spark.read.schema(with_bucket).parquet(data_dir))
-        else:
-            staging = f"{self.path}/staging/version={version}"
-            self._write_buckets(changes.select(*columns), staging)
-            staged = self.spark.read.schema(with_bucket).parquet(staging)
-            touched = self._buckets_in(staged)
-            if touched:
-                old = self.read_before(batch_id, stream, touched)
-                merged = merge(old, staged.select(*columns)).select(*columns)
-                self._write_buckets(merged, data_dir)
-        records = [(version, stream, batch_id, b, replace) for b in touched or [None]]
-        (
-            self.spark.createDataFrame(records, _COMMIT_SCHEMA)
-            .coalesce(1)
-            .write.mode("overwrite")
-            .json(f"{self.path}/commits/version_dir={version}")
-        )
-        self._commit_records().extend(records)
+        version = newest.version + 1
+        streams = {**newest.streams, stream: (batch_id, version)}
+        commit = self._write(rows, _Commit(version, [*newest.versions, version], streams))
+        if len(commit.versions) > self.compact_after:
+            self._write(self._read(commit), _Commit(version + 1, [version + 1], streams))
         return True
 
+    def replace(self, rows: DataFrame) -> None:
+        """Swap the whole table for ``rows``; readers see the old or the new one, never a mix."""
+        newest = self._newest()
+        version = newest.version + 1
+        self._write(rows, _Commit(version, [version], newest.streams))
+
+    def _write(self, rows: DataFrame, commit: _Commit) -> _Commit:
+        rows.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(f"{self.path}/data/version={commit.version}")
+        record = self.spark.createDataFrame([(commit.versions, commit.streams)], _COMMIT_SCHEMA)
+        record.coalesce(1).write.mode("overwrite").json(f"{self.path}/commits/version={commit.version}")
+        return commit
+
 
-def replace_by_key(key_cols: Sequence[str]) -> MergeFn:
-    """Merge where a change replaces every old row with the same key (null equals null)."""
+def newest_rows(keys: Sequence[str]) -> Rule:
+    """All rows that the newest version holding a key has for it (null equals null)."""
+    latest = F.max(VERSION).over(Window.partitionBy(*keys))
+    return lambda rows: rows.withColumn("__latest", latest).where(F.col(VERSION) == F.col("__latest"))
 
-    def merge(old: DataFrame, changes: DataFrame) -> DataFrame:
-        cond = F.lit(True)
-        for k in key_cols:
-            cond = cond & old[k].eqNullSafe(changes[k])
-        kept = old.join(changes, cond, "left_anti")
-        return kept.unionByName(changes)
 
-    return merge
+def summed(keys: Sequence[str]) -> Rule:
+    """One row per key with the sums of all other columns; a sum without any value is null."""
+    return lambda rows: rows.groupBy(*keys).agg(
+        *[F.sum(c).alias(c) for c in rows.columns if c not in keys and c != VERSION]
+    )
 
 
-def latest_by_arrival(key_cols: Sequence[str], arrival_col: str) -> MergeFn:
-    """Merge where, per key, the row with the greatest ``arrival_col`` wins, old or new."""
+def latest_by_arrival(key: str, arrival: str) -> Rule:
+    """Per key, the row with the greatest ``arrival``, whichever version it came in."""
 
-    def merge(old: DataFrame, changes: DataFrame) -> DataFrame:
-        both = old.unionByName(changes)
-        cols = [c for c in both.columns if c not in key_cols]
-        latest = F.max_by(F.struct(*cols), F.col(arrival_col)).alias("__row")
-        return both.groupBy(*key_cols).agg(latest).select(*key_cols, "__row.*")
+    def rule(rows: DataFrame) -> DataFrame:
+        others = [c for c in rows.columns if c not in (key, VERSION)]
+        latest = F.max_by(F.struct(*others), arrival).alias("__row")
+        return rows.groupBy(key).agg(latest).select(key, "__row.*")
 
-    return merge
+    return rule
 
 
-def keep_all(old: DataFrame, changes: DataFrame) -> DataFrame:
-    """Merge that keeps every distinct row, old and new."""
-    return old.unionByName(changes).distinct()
+def distinct_rows(rows: DataFrame) -> DataFrame:
+    """Every different row once."""
+    return rows.drop(VERSION).distinct()

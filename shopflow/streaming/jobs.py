@@ -36,8 +36,8 @@ from shopflow.operators.ordering import latest_per_key
 from shopflow.operators.totals import bind_result_schema, order_measures, sum_measures
 from shopflow.plans.browse import enrich_browse_events
 from shopflow.schemas import MESSAGE_SCHEMAS
-from shopflow.sinks.keyed import keyed_dimension_table
-from shopflow.sinks.result_store import result_store
+from shopflow.sinks.keyed import KeyedDimensionTable
+from shopflow.sinks.result_store import ResultStore
 
 # Processing-time interval at which live totals are flushed to the result store.
 FLUSH_INTERVAL = "10 seconds"
@@ -115,7 +115,7 @@ def start_dimension_stream(
     was cut into batches; replaying a committed batch is a no-op.
     """
     spark = messages.sparkSession
-    table = keyed_dimension_table(spark, table_path, topic)
+    table = KeyedDimensionTable(spark, table_path, topic)
     accept = accepted_users if topic == "user" else accepted_products
     key = "uid" if topic == "user" else "pid"
     attrs = list((USER_ATTRIBUTES if topic == "user" else PRODUCT_ATTRIBUTES).values())
@@ -183,17 +183,21 @@ def start_totals_stream(
     batch, before Spark records the batch as done.
     """
     spark = orders.sparkSession
-    store = result_store(spark, store_path)
+    store = ResultStore(spark, store_path)
     totals = streaming_totals(orders, users, products)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if on_batch is not None:
-            on_batch(batch, batch_id)
-        if not store.upsert(batch_id, batch, checkpoint):
-            # A replay of a batch the store already holds: the store must not
-            # change, but the batch still has to run so that the aggregation's
-            # state stores commit this batch's version.
-            batch.write.format("noop").mode("overwrite").save()
+        batch.persist()
+        try:
+            if on_batch is not None:
+                on_batch(batch, batch_id)
+            if not store.write(batch_id, batch, checkpoint):
+                # A replay of a batch the store already holds: the store must not
+                # change, but the batch still has to run so that the aggregation's
+                # state stores commit this batch's version.
+                batch.write.format("noop").mode("overwrite").save()
+        finally:
+            batch.unpersist()
         if after_store_write is not None:
             after_store_write(batch_id)
 
@@ -254,16 +258,15 @@ def start_live_sales(
     2. gives each order the user and product records current when it arrived:
        all records of the previous batches plus the batch's own earlier ones (users and products before orders on equal timestamps);
     3. upserts the batch's records into both keyed tables;
-    4. adds the batch's sums to the stored totals of the touched groups and
-       upserts those absolute totals into the result store.
+    4. adds the batch's sums to the result store, whose readers see each group's total.
 
     Every write is keyed by the batch id, so a replayed batch changes nothing.
     Orders whose user or product came before nothing are dropped for good.
     """
     spark = messages.sparkSession
-    users_table = keyed_dimension_table(spark, user_table_path, "user", history=True)
-    products_table = keyed_dimension_table(spark, product_table_path, "product", history=True)
-    store = result_store(spark, store_path)
+    users_table = KeyedDimensionTable(spark, user_table_path, "user", history=True)
+    products_table = KeyedDimensionTable(spark, product_table_path, "product", history=True)
+    store = ResultStore(spark, store_path, additive=True)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -330,7 +333,7 @@ def start_live_sales(
         )
         users_table.upsert(batch_id, users, checkpoint)
         products_table.upsert(batch_id, products, checkpoint)
-        store.add(batch_id, bind_result_schema(sums), checkpoint)
+        store.write(batch_id, bind_result_schema(sums), checkpoint)
 
     # Copies of a message count once, also when they come in different batches.
     once = messages.dropDuplicates(["topic", "partition", "offset"])

@@ -46,7 +46,7 @@ def test_live_sales_over_three_batches_equals_replay(spark, small_dir):
     )
     q.awaitTermination()
     assert len(q.recentProgress) == 3
-    got = ResultStore(spark, os.path.join(work, "store")).read().collect()
+    got = ResultStore(spark, os.path.join(work, "store"), additive=True).read().collect()
     expected = sales.live_sales(spark, small_dir).collect()
     only_got, only_expected = diff_rows(got, expected)
     assert not only_got and not only_expected, (only_got[:3], only_expected[:3])

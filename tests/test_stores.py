@@ -26,32 +26,48 @@ def totals(spark, count):
 
 
 def stored(path, spark):
-    return [r.productCount for r in ResultStore(spark, path).read().collect()]
+    return [r.productCount for r in ResultStore(spark, path, additive=True).read().collect()]
 
 
 def test_batches_are_named_by_their_stream(spark):
     path = tempfile.mkdtemp(prefix="store-test-")
-    store = ResultStore(spark, path)
-    assert store.add(0, totals(spark, 5), "first") and not store.add(0, totals(spark, 5), "first")
+    store = ResultStore(spark, path, additive=True)
+    assert store.write(0, totals(spark, 5), "first") and not store.write(0, totals(spark, 5), "first")
     assert stored(path, spark) == [5]
-    assert store.add(0, totals(spark, 1), "second")
+    assert store.write(0, totals(spark, 1), "second")
     assert stored(path, spark) == [6]
     store.replace(totals(spark, 2))
     assert stored(path, spark) == [2]
-    assert store.add(1, totals(spark, 3), "first")
+    assert store.write(1, totals(spark, 3), "first")
     assert stored(path, spark) == [5]
 
 
+def test_a_batch_writes_only_its_own_rows(spark):
+    path = tempfile.mkdtemp(prefix="store-test-")
+    rows = [(f"u{i}", "t", None, "d", i, 1.0) for i in range(100)]
+    store = ResultStore(spark, path)
+    store.replace(spark.createDataFrame(rows + rows[:1], TOTALS))
+    for batch in range(3):
+        store.table.compact_after = 3 if batch < 2 else 2
+        before = sorted(store.read().collect(), key=str)
+        assert store.write(batch, spark.createDataFrame([("u0", "t", None, "d", 1000 + batch, None)], TOTALS))
+        assert spark.read.parquet(f"{path}/data/version={batch + 1}").count() == 1
+        assert sorted(store.read_before(batch).collect(), key=str) == before
+    found = {r.userName: r.productCount for r in store.read().collect()}
+    assert found == {f"u{i}": i or 1002 for i in range(100)}
+    assert store.read().count() == spark.read.parquet(f"{path}/data/version=4").count() == 100  # compacted
+
+
 def test_read_errors_do_not_pass_for_an_empty_store(spark, monkeypatch):
     path = tempfile.mkdtemp(prefix="store-test-")
-    ResultStore(spark, path).add(0, totals(spark, 5))
+    ResultStore(spark, path, additive=True).write(0, totals(spark, 5))
 
     def broken(*args, **kwargs):
         raise OSError("storage is away")
 
     monkeypatch.setattr("pyspark.sql.readwriter.DataFrameReader.load", broken)
     with pytest.raises(OSError):
-        ResultStore(spark, path).add(1, totals(spark, 1))
+        ResultStore(spark, path, additive=True).write(1, totals(spark, 1))
 
 
 def test_live_sales_with_repeated_and_lagging_orders(spark):
@@ -79,7 +95,7 @@ def test_live_sales_with_repeated_and_lagging_orders(spark):
     merged = reduce(lambda a, b: a.unionByName(b), streams)
     paths = [os.path.join(work, name) for name in ("users", "products", "store", "checkpoint")]
     jobs.start_live_sales(merged, *paths).awaitTermination()
-    found = ResultStore(spark, paths[2]).read().collect()
+    found = ResultStore(spark, paths[2], additive=True).read().collect()
     assert [(r.userName, r.productCount, r.totalMoney) for r in found] == [("old", 4, 12.0)]
 
 
