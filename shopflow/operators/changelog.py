@@ -16,6 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopflow.operators.lookup import null_safe_keys
 from shopflow.operators.ordering import DEFAULT_BUCKET_SECONDS, running_sums
 from shopflow.schemas import ARRIVAL_ORDER, TOTALS_KEYS
 
@@ -64,6 +65,15 @@ def retract_changelog(
     )
 
 
+def batch_changelog(before: DataFrame, after: DataFrame, keys: Sequence[str] = tuple(TOTALS_KEYS)) -> DataFrame:
+    """Changelog of one batch: retractions of the totals it replaces, and adds of the new ones.
+
+    ``after`` holds the new totals of the groups that changed, ``before`` the stored totals.
+    """
+    replaced = before.join(after, null_safe_keys(before, after, keys), "left_semi")
+    return replaced.withColumn("is_add", F.lit(False)).unionByName(after.withColumn("is_add", F.lit(True)))
+
+
 def changelog_upserts(changelog: DataFrame) -> DataFrame:
     """The add rows only: an upsert stream of each group's new totals."""
     return changelog.where(F.col("is_add")).drop("is_add")

@@ -47,12 +47,12 @@ def lookup_as_of(
     Facts and versions are merged into one sequence ordered by
     ``(timestamp, rank, partition, offset)``; on equal timestamps the lower rank
     comes first (versions before the facts they feed). ``out`` is a struct of
-    ``value_cols``, null when no version came before. Later versions never
-    revise a fact. A hot key is split by time bucket, never sent to one task.
+    ``value_cols``, null when no version came before or the fact has no key. Later
+    versions never revise a fact. A hot key is split by time bucket, never sent to one task.
     """
     fact_cols = facts.columns
     f = facts.withColumn("__rank", F.lit(fact_rank)).withColumn("__key", F.col(fact_key))
-    v = versions.select(
+    v = versions.where(F.col(version_key).isNotNull()).select(
         F.col(version_key).alias("__key"),
         "timestamp",
         "partition",
@@ -64,7 +64,7 @@ def lookup_as_of(
     )
     order = ["timestamp", "__rank", "partition", "offset"]
     filled = carry_latest(
-        merged.where(F.col("__key").isNotNull()),
+        merged,
         ["__key"],
         order,
         ~F.col("__is_fact"),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopflow.functions.sql import BROWSE_VIEW_QUERY, register_browse_view
@@ -123,6 +123,54 @@ def browse_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# Longest pause between two events of one visit.
+SESSION_GAP_MINUTES = 30
+
+
+def browse_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
+    """Each user's visits: runs of events with no pause longer than the gap.
+
+    Events of one user within one clock interval as wide as the gap always
+    belong together. They are reduced to one row per interval first, so
+    visits are found in a few rows per user and day however busy the user is.
+    """
+    gap = gap_minutes * 60_000
+    slot = ["userID", "slot"]
+    per_product = (
+        valid_browse_events(ShopData(spark, data_dir))
+        .where(F.col("userID").isNotNull())
+        .withColumn("slot", F.floor(F.col("eventTimeTimestamp") / gap))
+        .groupBy(*slot, "productID")
+        .agg(
+            F.min("eventTimeTimestamp").alias("first"),
+            F.max("eventTimeTimestamp").alias("last"),
+            F.count(F.lit(1)).alias("events"),
+            F.count(F.when(F.lower("eventType") == "purchase", 1)).alias("purchases"),
+        )
+    )
+    by_time = Window.partitionBy("userID").orderBy("slot")
+    starts_visit = F.coalesce(F.col("first") - F.lag("last").over(by_time) > gap, F.lit(True))
+    visits = (
+        per_product.groupBy(*slot)
+        .agg(F.min("first").alias("first"), F.max("last").alias("last"))
+        .withColumn("start", F.when(starts_visit, F.col("first")))
+        .select(*slot, F.last("start", ignorenulls=True).over(by_time).alias("start"))
+    )
+    return (
+        per_product.join(visits, slot)
+        .groupBy("userID", "start", "productID")
+        .agg(F.max("last").alias("last"), F.sum("events").alias("events"), F.sum("purchases").alias("purchases"))
+        .groupBy("userID", "start")
+        .agg(
+            F.timestamp_millis(F.max("last")).alias("session_end"),
+            F.sum("events").alias("events"),
+            F.count("productID").alias("products"),
+            F.sum("purchases").alias("purchases"),
+        )
+        .select("userID", F.timestamp_millis("start").alias("session_start"), "session_end", "events", "products", "purchases")
+    )
+
+
 def stream_sql_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validly timed browse events named as a six-field view and selected with SQL."""
     events = valid_browse_events(ShopData(spark, data_dir))

@@ -528,3 +528,71 @@ SELECT "productID", "eventType", count(*) AS events, count(DISTINCT "userID") AS
 FROM ({records_sql('browse_topic')})
 GROUP BY ALL
 """
+
+_TIMED_EVENTS = f"""
+events AS (
+  SELECT *, make_timestamptz((epoch_ms(try_strptime("eventTime", '%Y-%m-%d %H:%M:%S')) - 8 * 3600 * 1000) * 1000) AS instant
+  FROM ({records_sql('browse_topic')}) WHERE {_VALID_EVENT_TIME}
+)"""
+
+BROWSE_SESSIONS_SQL = f"""
+WITH {_TIMED_EVENTS},
+marked AS (
+  SELECT *, coalesce(instant - lag(instant) OVER (PARTITION BY "userID" ORDER BY instant) > INTERVAL 30 MINUTE, true) AS begins
+  FROM events WHERE "userID" IS NOT NULL
+),
+numbered AS (
+  SELECT *, sum(begins::INT) OVER (PARTITION BY "userID" ORDER BY instant) AS visit FROM marked
+)
+SELECT "userID", min(instant) AS session_start, max(instant) AS session_end, count(*) AS events,
+       count(DISTINCT "productID") AS products, count(*) FILTER (WHERE lower("eventType") = 'purchase') AS purchases
+FROM numbered GROUP BY "userID", visit
+"""
+
+CUSTOMER_SUMMARY_SQL = f"""
+WITH {USER_TABLE_CTE}, {PRODUCT_TABLE_CTE}, {_ORDERS_CTE}, {_TIMED_EVENTS},
+bought AS (
+  SELECT "userID", count(*) AS orders, CAST(sum("productCount") AS BIGINT) AS quantity,
+         sum(money * "productCount") AS revenue, max(orders."timestamp") AS last_order
+  FROM orders WHERE "productID" IN (SELECT pid FROM product_dim) GROUP BY "userID"
+),
+browsed AS (SELECT "userID" AS browser, count(*) AS n, max(instant) AS last_browse FROM events GROUP BY ALL)
+SELECT uid AS "userID", uname, sex, address, coalesce(orders, 0) AS orders, quantity AS "productCount",
+       revenue AS "totalMoney", last_order, coalesce(n, 0) AS browse_events, last_browse
+FROM user_dim LEFT JOIN bought ON uid = bought."userID" LEFT JOIN browsed ON browser = 'user_' || uid
+"""
+
+BROWSE_ORDER_LINK_SQL = f"""
+WITH {_ORDERS_CTE}, {_TIMED_EVENTS}
+SELECT o."partition", o."offset", o."userID", o."productID", count(*) AS events,
+       count(*) FILTER (WHERE instant <= o."timestamp") AS events_before,
+       last(e."partition" ORDER BY instant, e."partition", e."offset") FILTER (WHERE instant <= o."timestamp") AS last_partition,
+       last(e."offset" ORDER BY instant, e."partition", e."offset") FILTER (WHERE instant <= o."timestamp") AS last_offset,
+       last(e."eventType" ORDER BY instant, e."partition", e."offset") FILTER (WHERE instant <= o."timestamp") AS last_type
+FROM orders o JOIN events e ON e."userID" = 'user_' || o."userID" AND e."productID" = 'product_' || o."productID"
+GROUP BY ALL
+"""
+
+DAILY_TYPE_SALES_SQL = f"""
+SELECT "productType", "buyDate", CAST(sum("productCount") AS BIGINT) AS "productCount",
+       sum("totalMoney") AS "totalMoney", count(DISTINCT "userName") AS buyers
+FROM ({ORDER_TOTALS_SQL}) GROUP BY ALL
+"""
+
+LIVE_SALES_EXACT_SQL = LIVE_SALES_SQL.replace(
+    'sum(money * "productCount") AS "totalMoney"',
+    'CAST(sum(round(CAST(CAST(money AS VARCHAR) AS DECIMAL(38,20)), 2) * "productCount") AS DOUBLE) AS "totalMoney"',
+)
+
+TOTALS_RECONCILIATION_SQL = f"""
+WITH live AS ({LIVE_SALES_EXACT_SQL}), again AS ({ORDER_TOTALS_DECIMAL_SQL})
+SELECT coalesce(l."userName", a."userName") AS "userName", coalesce(l."productType", a."productType") AS "productType",
+       coalesce(l."productName", a."productName") AS "productName", coalesce(l."buyDate", a."buyDate") AS "buyDate",
+       CASE WHEN a."userName" IS NULL THEN 'live_only' WHEN l."userName" IS NULL THEN 'recomputed_only' ELSE 'changed' END AS status,
+       l."productCount" AS live_count, l."totalMoney" AS live_money,
+       a."productCount" AS recomputed_count, a."totalMoney" AS recomputed_money
+FROM live l FULL JOIN again a ON l."userName" = a."userName" AND l."productType" = a."productType"
+  AND l."productName" = a."productName" AND l."buyDate" IS NOT DISTINCT FROM a."buyDate"
+WHERE l."userName" IS NULL OR a."userName" IS NULL
+   OR l."productCount" IS DISTINCT FROM a."productCount" OR l."totalMoney" IS DISTINCT FROM a."totalMoney"
+"""

@@ -18,7 +18,14 @@ from shopflow.operators.lookup import lookup_as_of, lookup_join
 from shopflow.operators.ordering import latest_per_key
 from shopflow.operators.totals import bind_result_schema as bind_to_record
 from shopflow.operators.totals import label_collisions as _label_collisions
-from shopflow.operators.totals import conflicting_keys, sales_totals, with_label
+from shopflow.operators.totals import (
+    conflicting_keys,
+    group_totals,
+    matched_order_sums,
+    order_measures,
+    sales_totals,
+    with_label,
+)
 from shopflow.plans.shop import ShopData
 from shopflow.schemas import ARRIVAL_ORDER, TOTALS_KEYS
 
@@ -221,45 +228,60 @@ def orders_as_they_arrived(shop: ShopData) -> DataFrame:
     Adds struct columns ``__user`` (uname) and ``__product`` (pname, pt); a
     struct is null when no record of the id came before the order.
     """
-    orders = shop.orders()
-    users = shop.accepted_users()
-    products = shop.accepted_products()
     with_user = lookup_as_of(
-        orders, users, "userID", "uid", ["uname"], "__user",
+        shop.orders(), shop.accepted_users(), "userID", "uid", ["uname"], "__user",
         fact_rank=TOPIC_RANK["order"], version_rank=TOPIC_RANK["user"],
     )
-    # Orders with a null user id get no user but must still be accounted for.
-    no_user = orders.where(F.col("userID").isNull()).withColumn(
-        "__user", F.lit(None).cast("struct<uname:string>")
-    )
-    all_orders = with_user.unionByName(no_user)
-    with_product = lookup_as_of(
-        all_orders, products, "productID", "pid", ["pname", "pt"], "__product",
+    return lookup_as_of(
+        with_user, shop.accepted_products(), "productID", "pid", ["pname", "pt"], "__product",
         fact_rank=TOPIC_RANK["order"], version_rank=TOPIC_RANK["product"],
     )
-    no_product = all_orders.where(F.col("productID").isNull()).withColumn(
-        "__product", F.lit(None).cast("struct<pname:string,pt:string>")
+
+
+def live_order_sums(shop: ShopData, exact_cents: bool = False) -> DataFrame:
+    """Measures of the orders that met a user and a product on arrival, with their group columns."""
+    arrived = orders_as_they_arrived(shop)
+    matched = arrived.where(F.col("__user").isNotNull() & F.col("__product").isNotNull())
+    return order_measures(matched, exact_cents).select(
+        "__user.uname", "__product.pt", "__product.pname", "buyDate", "__qty", "__rev"
     )
-    return with_product.unionByName(no_product)
 
 
 def live_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals where each order meets the dimensions as they stood when it arrived."""
-    from shopflow.operators.totals import group_totals, order_measures, sum_measures
+    return group_totals(live_order_sums(ShopData(spark, data_dir)))
 
-    arrived = orders_as_they_arrived(ShopData(spark, data_dir))
-    matched = arrived.where(F.col("__user").isNotNull() & F.col("__product").isNotNull())
-    sums = (
-        order_measures(matched)
-        .groupBy(
-            F.col("__user.uname").alias("uname"),
-            F.col("__product.pt").alias("pt"),
-            F.col("__product.pname").alias("pname"),
-            "buyDate",
-        )
-        .agg(*sum_measures())
+
+def totals_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups whose live totals differ from a full recomputation, to decide when a backfill is due.
+
+    Revenue is compared in exact cents. Both sides are summed in one aggregation,
+    where null group values meet like any other.
+    """
+    shop = ShopData(spark, data_dir)
+    live = live_order_sums(shop, exact_cents=True).withColumn("live", F.lit(True))
+    recomputed = matched_order_sums(shop.orders(), shop.user_table(), shop.product_table(), exact_cents=True)
+    keys = {"uname": "userName", "pt": "productType", "pname": "productName", "buyDate": "buyDate"}
+    sides = {"live": F.col("live"), "recomputed": ~F.col("live")}
+    sums = []
+    for side, mine in sides.items():
+        sums += [
+            F.count(F.when(mine, 1)).alias(f"{side}_rows"),
+            F.sum(F.when(mine, F.col("__qty"))).alias(f"{side}_count"),
+            F.sum(F.when(mine, F.col("__rev"))).alias(f"{side}_money"),
+        ]
+    both = live.unionByName(recomputed.withColumn("live", F.lit(False))).groupBy(*keys).agg(*sums)
+    same = F.col("live_count").eqNullSafe(F.col("recomputed_count")) & F.col("live_money").eqNullSafe(F.col("recomputed_money"))
+    status = (
+        F.when(F.col("recomputed_rows") == 0, "live_only")
+        .when(F.col("live_rows") == 0, "recomputed_only")
+        .when(~same, "changed")
+    )
+    return both.withColumn("status", status).where("status is not null").select(
+        *[F.col(c).alias(name) for c, name in keys.items()],
+        "status",
+        *[F.col(f"{side}_{m}").cast(t).alias(f"{side}_{m}") for side in sides for m, t in (("count", "long"), ("money", "double"))],
     )
-    return group_totals(sums)
 
 
 def unmatched_orders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,6 +25,7 @@ from shopflow.operators.totals import sales_totals
 from shopflow.plans.shop import ShopData, stage_decoded
 from shopflow.schemas import MESSAGE_SCHEMAS, TOTALS
 from shopflow.session import run_dir
+from shopflow.sinks.daily_sales import DailySales
 from shopflow.sinks.keyed import KeyedDimensionTable
 from shopflow.sinks.result_store import ResultStore
 from shopflow.sources.topics import read_topic_stream, topic_path
@@ -138,6 +139,17 @@ def order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return ResultStore(spark, f"{out}/store").read()
 
 
+def daily_type_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales per product type and purchase day, kept current while the order topic streams in."""
+    out = run_dir(spark, "daily_type_sales")
+    users, products = fixed_dimensions(spark, data_dir, out)
+    orders = _stream(spark, data_dir, "order")
+    _await(
+        jobs.start_daily_sales_stream(orders, users, products, f"{out}/store", f"{out}/summary", f"{out}/checkpoint")
+    )
+    return DailySales(spark, f"{out}/summary").read()
+
+
 def update_mode_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each micro-batch's changed group totals as the streaming query emitted them."""
     out = run_dir(spark, "update_mode_totals")

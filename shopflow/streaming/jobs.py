@@ -25,6 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shopflow.functions.decode import KEPT, REJECTED, decode_messages
 from shopflow.functions.times import event_time_millis
+from shopflow.operators.changelog import batch_changelog
 from shopflow.operators.dimensions import (
     PRODUCT_ATTRIBUTES,
     USER_ATTRIBUTES,
@@ -36,6 +37,7 @@ from shopflow.operators.ordering import latest_per_key
 from shopflow.operators.totals import bind_result_schema, order_measures, sum_measures
 from shopflow.plans.browse import enrich_browse_events
 from shopflow.schemas import MESSAGE_SCHEMAS
+from shopflow.sinks.daily_sales import DailySales
 from shopflow.sinks.keyed import KeyedDimensionTable
 from shopflow.sinks.result_store import ResultStore
 
@@ -209,6 +211,28 @@ def start_totals_stream(
     return _trigger(writer, trigger).start()
 
 
+def start_daily_sales_stream(
+    orders: DataFrame,
+    users: DataFrame,
+    products: DataFrame,
+    store_path: str,
+    summary_path: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Keep the totals and, from their adds and retractions, the sales per product type and day.
+
+    Both tables know their last batch, so a stop between the two writes neither loses nor repeats a change.
+    """
+    store = ResultStore(orders.sparkSession, store_path)
+    summary = DailySales(orders.sparkSession, summary_path)
+
+    def summarize(batch: DataFrame, batch_id: int) -> None:
+        summary.apply(batch_id, batch_changelog(store.read_before(batch_id, checkpoint), batch), checkpoint)
+
+    return start_totals_stream(orders, users, products, store_path, checkpoint, trigger, on_batch=summarize)
+
+
 # Browse ----------------------------------------------------------------------
 
 
@@ -344,6 +368,7 @@ def start_live_sales(
 __all__ = [
     "FLUSH_INTERVAL",
     "start_browse_stream",
+    "start_daily_sales_stream",
     "start_dimension_stream",
     "start_live_sales",
     "start_rejects_stream",

@@ -83,5 +83,6 @@ def diff_rows(got, expected, rel: float = 1e-9) -> tuple[list, list]:
 def diff(spark_df, data_dir: str, sql: str, rel: float = 1e-9) -> tuple[list, list]:
     """(rows only Spark returns, rows only DuckDB returns)."""
     cols, expected = duck_rows(data_dir, sql)
+    assert sorted(spark_df.columns) == sorted(cols)
     got = spark_df.select(*cols).collect()
     return diff_rows(got, expected, rel)

@@ -5,7 +5,7 @@ import os
 import pytest
 
 from compare import diff, multiset
-from shopflow.plans import browse, changelog, messages, reference_sql as ref, sales, streams
+from shopflow.plans import browse, changelog, customers, messages, reference_sql as ref, sales, streams
 
 CHECKS = {
     "decode_json_records": (messages.decode_json_records, ref.DECODE_JSON_RECORDS_SQL),
@@ -55,6 +55,11 @@ CHECKS = {
     "unmatched_browse_events": (browse.unmatched_browse_events, ref.UNMATCHED_BROWSE_EVENTS_SQL),
     "project_nested_fields": (browse.project_nested_fields, ref.PROJECT_NESTED_FIELDS_SQL),
     "jdbc_upsert": (streams.jdbc_upsert, ref.JDBC_UPSERT_SQL),
+    "browse_sessions": (browse.browse_sessions, ref.BROWSE_SESSIONS_SQL),
+    "customer_summary": (customers.customer_summary, ref.CUSTOMER_SUMMARY_SQL),
+    "browse_order_link": (customers.browse_order_link, ref.BROWSE_ORDER_LINK_SQL),
+    "totals_reconciliation": (sales.totals_reconciliation, ref.TOTALS_RECONCILIATION_SQL),
+    "daily_type_sales": (streams.daily_type_sales, ref.DAILY_TYPE_SALES_SQL),
 }
 
 
