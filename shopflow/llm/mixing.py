@@ -17,9 +17,9 @@ def word_count(text: Column) -> Column:
 
 
 def text_quality(text: Column, words: Column) -> Column:
-    """Sampling weight from 0 to 1: lower the more symbols a text has per word."""
+    """Sampling weight from 1/16 to 1, in steps of 1/16: lower the more symbols a text has per word."""
     symbols = F.coalesce(F.regexp_count(text, F.lit(r"[#*$%&|<>{}!\\]")), F.lit(0))
-    return F.lit(1.0) / (1.0 + symbols / F.greatest(words, F.lit(1)))
+    return F.ceil(F.lit(16.0) / (1.0 + symbols / F.greatest(words, F.lit(1)))) / 16
 
 
 def source_targets(
@@ -27,7 +27,7 @@ def source_targets(
 ) -> DataFrame:
     """Words to take from each source.
 
-    ``sizes`` has one row per source: ``source``, ``source_size``, ``n_docs``.
+    ``sizes`` has one row per source with ``source`` and ``source_size``; its columns are kept.
     Sources in code-point order, null last, take ``weights`` in turn and share
     ``budget_share`` of all words by weight. No target exceeds ``max_epochs``
     times its source; what is over is shared again among the others.
@@ -58,7 +58,7 @@ def source_targets(
         .withColumn("common", F.min(F.when(F.col("open"), F.struct("fills_at", "level"))).over(every)["level"])
     )
     target = F.least("limit", F.coalesce(F.col("common") * F.col("weight"), F.col("limit")))
-    return share.select("source", "source_size", "n_docs", target.alias("target"))
+    return share.select(*sizes.columns, target.alias("target"))
 
 
 def mix_sources(
@@ -92,17 +92,29 @@ def mix_sources(
             text_quality(text, word_count(text)).alias("quality"),
         )
     )
-    totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("n_docs"))
+    totals = (
+        sized.groupBy("source", "quality")
+        .agg(F.sum("size").alias("words"), F.count(F.lit(1)).alias("n"))
+        .groupBy("source")
+        .agg(
+            F.sum("words").alias("source_size"),
+            F.sum("n").alias("n_docs"),
+            F.collect_list(F.struct("quality", "n")).alias("qualities"),  # at most 16
+        )
+    )
     targets = source_targets(totals, weights, budget_share, max_epochs).withColumnRenamed("source", "of_source")
     uniform = (F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(1 << 40)) + 0.5) / float(1 << 40)
-    # Keys are cut into ranges that hold a bounded share of a source. Words are summed per
-    # range first, so no task ever orders a whole source.
+    # Keys are cut where the source is expected to have equally many documents, whatever
+    # their quality. Words are summed per range first, so no task ever orders a whole source.
+    rank = F.aggregate(
+        "qualities", F.lit(0.0), lambda total, q: total + q["n"] * (1 - F.exp(-F.col("key") * q["quality"]))
+    )
     keyed = (
         sized.withColumn("key", -F.log(uniform) / F.col("quality"))
         .join(targets, F.col("source").eqNullSafe(F.col("of_source")))
         .withColumn("n_ranges", F.ceil(F.col("n_docs") / _BUCKET_ROWS) * 4)
-        .withColumn("range", F.floor((1 - F.exp(-F.col("key"))) * F.col("n_ranges")))
-        .drop("of_source")
+        .withColumn("range", F.floor(rank / F.col("n_docs") * F.col("n_ranges")))
+        .drop("of_source", "qualities")
     )
     ranges = keyed.groupBy("source", "range").agg(F.sum("size").alias("words"))
     up_to = Window.partitionBy("source").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)

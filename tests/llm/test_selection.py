@@ -36,6 +36,7 @@ def test_url_verdicts(spark):
 def test_source_mixing(spark):
     rng = random.Random(1)
     rows = [(i, "w " * rng.randrange(40), rng.choice(["a", "b", "b", "c", None])) for i in range(3000)]
+    rows[::3] = [(i, text + "{} # <>" * rng.randrange(4), source) for i, text, source in rows[::3]]
     rows += [(5000, None, "d"), (5001, "", "d")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
     found = mix_sources(docs, [5.0, 2.0, 1.0]).collect()
