@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shopflow.llm.mixing import word_count
 
 SHARD_TOKENS = 50_000_000  # tokens that one task packs on its own
+SHARD_DOCUMENTS = 1_000_000  # and documents, where they are short
 SEQUENCE_OVERHEAD = 16  # tokens that a sequence costs beside its length
 
 
@@ -65,7 +66,7 @@ def pack_documents(
 
     Words count as tokens. A document longer than the largest capacity is cut
     into pieces of that capacity and a rest. Pieces are dealt at random (by a
-    hash) into shards of about ``shard_tokens``; each shard is packed on its own, so only
+    hash) into shards of at most about ``shard_tokens``; each shard is packed on its own, so only
     its last bins can be poorly filled. Documents without words, null texts
     included, give one row with null bin columns; repeated documents are packed
     as often as they occur.
@@ -75,8 +76,8 @@ def pack_documents(
     """
     largest = max(capacities)
     sized = docs.select(F.col(id_col).alias("id"), word_count(F.col(text_col)).alias("size"))
-    total = sized.agg(F.sum("size")).first()[0] or 0
-    shards = int(total // shard_tokens) + 1
+    tokens, documents = sized.agg(F.coalesce(F.sum("size"), F.lit(0)), F.count(F.lit(1))).first()
+    shards = max(tokens // shard_tokens, documents // SHARD_DOCUMENTS) + 1
     pieces = sized.select(
         "id", "size", F.explode(F.sequence(F.lit(0), F.greatest(F.ceil(F.col("size") / largest) - 1, F.lit(0)))).alias("piece")
     ).select(
