@@ -15,20 +15,29 @@ from pyspark.sql import functions as F
 
 from shopflow.operators.ordering import DEFAULT_BUCKET_SECONDS, carry_latest
 
+
 def lookup_join(
     facts: DataFrame,
     dim: DataFrame,
     fact_key: str,
     dim_key: str = "rowKey",
     broadcast: bool | None = None,
+    salts: int = 1,
 ) -> DataFrame:
     """Inner join of each fact to the dimension rows whose key equals its key.
 
     A miss drops the fact; a repeated dimension key fans the fact out; null keys
     never match. ``broadcast=True`` forces a broadcast; otherwise Spark decides.
+    ``salts`` deals each key's facts over that many tasks and repeats the dimension as
+    often; streams need it for hot keys, since adaptive execution does not split theirs.
     """
     side = F.broadcast(dim) if broadcast else dim
-    return facts.join(side, facts[fact_key] == side[dim_key], "inner")
+    if salts == 1:
+        return facts.join(side, facts[fact_key] == side[dim_key], "inner")
+    dealt = facts.withColumn("__salt", F.pmod(F.xxhash64(*facts.columns), F.lit(salts)).cast("int"))
+    side = side.withColumn("__dim_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    same = (dealt[fact_key] == side[dim_key]) & (dealt["__salt"] == side["__dim_salt"])
+    return dealt.join(side, same, "inner").drop("__salt", "__dim_salt")
 
 
 def lookup_as_of(

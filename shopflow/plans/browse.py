@@ -45,12 +45,11 @@ def valid_browse_events(shop: ShopData) -> DataFrame:
     return events.where(F.col("eventTimeTimestamp").isNotNull())
 
 
-def enrich_browse_events(events: DataFrame, users: DataFrame, products: DataFrame) -> DataFrame:
+def enrich_browse_events(events: DataFrame, users: DataFrame, products: DataFrame, user_salts: int = 1) -> DataFrame:
     """Join events to the user store (one row per key) and every matching product row.
 
     Repeated product keys fan an event out; misses drop it; null keys never match.
-    The product table grows only with the catalog and is broadcast when its probe
-    proves it small; the user store grows with traffic and is joined by shuffle.
+    ``user_salts`` deals a busy user's events over that many tasks.
     """
     user_side = users.select(
         F.col("uid").alias("__uid"), F.col("f1.name").alias("userName"), F.col("f1.age").alias("userAge")
@@ -59,7 +58,7 @@ def enrich_browse_events(events: DataFrame, users: DataFrame, products: DataFram
         F.col("pid").alias("__pid"), "productName", "productCategory"
     )
     with_product = lookup_join(events, product_side, "productID", "__pid")
-    with_user = lookup_join(with_product, user_side, "userID", "__uid", broadcast=False)
+    with_user = lookup_join(with_product, user_side, "userID", "__uid", salts=user_salts)
     return with_user.select(*ENRICHED_COLUMNS)
 
 

@@ -44,6 +44,9 @@ from shopflow.sinks.result_store import ResultStore
 # Processing-time interval at which live totals are flushed to the result store.
 FLUSH_INTERVAL = "10 seconds"
 
+# Tasks over which a stream deals the facts of one user when it looks up the user.
+USER_SALTS = 4
+
 # Topic rank in a merged stream: on equal timestamps users, then products, then orders.
 TOPIC_RANK = {"user": 0, "product": 1, "order": 2}
 
@@ -154,7 +157,7 @@ def streaming_totals(orders: DataFrame, users: DataFrame, products: DataFrame) -
     keyed = unique.where(F.col("userID").isNotNull() & F.col("productID").isNotNull())
     prod = products.select(F.col("rowKey").alias("__pkey"), "f.pname", "f.pt")
     user = users.select(F.col("rowKey").alias("__ukey"), "f.uname")
-    joined = lookup_join(lookup_join(keyed, prod, "productID", "__pkey"), user, "userID", "__ukey")
+    joined = lookup_join(lookup_join(keyed, prod, "productID", "__pkey"), user, "userID", "__ukey", salts=USER_SALTS)
     measured = order_measures(joined)
     grouped = measured.groupBy(
         F.col("uname").alias("userName"),
@@ -253,7 +256,7 @@ def start_browse_stream(
     kept = decoded.where(F.col("outcome") == KEPT).drop("outcome", "value")
     unique = kept.dropDuplicates(["topic", "partition", "offset"])
     timed = unique.where(event_time_millis("eventTime").isNotNull())
-    enriched = enrich_browse_events(timed, users, products)
+    enriched = enrich_browse_events(timed, users, products, user_salts=USER_SALTS)
     writer = (
         enriched.writeStream.format("parquet")
         .outputMode("append")

@@ -7,8 +7,11 @@ from functools import reduce
 
 from pyspark.sql import functions as F
 
-from compare import diff_rows
+from compare import diff, diff_rows
 from shopflow.plans import sales
+from shopflow.plans.reference_sql import DAILY_TYPE_SALES_SQL
+from shopflow.plans.shop import ShopData
+from shopflow.sinks.daily_sales import DailySales
 from shopflow.sinks.result_store import ResultStore
 from shopflow.sources.topics import read_topic_stream
 from shopflow.streaming import jobs
@@ -69,3 +72,20 @@ def test_dimension_stream_over_three_batches_equals_batch(spark, small_dir):
     assert len(q.recentProgress) == 3
     got = KeyedDimensionTable(spark, os.path.join(work, "table"), "user").keyed_rows().collect()
     assert multiset(got) == multiset(sales.user_dimension(spark, small_dir).collect())
+
+
+def test_daily_sales_over_three_batches_equal_summed_totals(spark, small_dir):
+    work = tempfile.mkdtemp(prefix="daily-test-")
+    _land(spark, small_dir, work, "order_topic")
+    shop = ShopData(spark, small_dir)
+    q = jobs.start_daily_sales_stream(
+        read_topic_stream(spark, os.path.join(work, "order_topic"), max_files_per_trigger=1),
+        shop.user_table(),
+        shop.product_table(),
+        *[os.path.join(work, name) for name in ("store", "summary", "checkpoint")],
+    )
+    q.awaitTermination()
+    assert len(q.recentProgress) == 3
+    got = DailySales(spark, os.path.join(work, "summary")).read()
+    only_spark, only_sql = diff(got, small_dir, DAILY_TYPE_SALES_SQL)
+    assert not only_spark and not only_sql, (only_spark[:3], only_sql[:3])

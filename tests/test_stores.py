@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from shopflow.functions.decode import decode_messages
 from shopflow.functions.times import time_format
+from shopflow.operators.lookup import lookup_join
 from shopflow.operators.ordering import running_sums
 from shopflow.operators.totals import order_measures
 from shopflow.schemas import MESSAGE_SCHEMAS, TOTALS
@@ -99,6 +100,21 @@ def test_live_sales_with_repeated_and_lagging_orders(spark):
     assert [(r.userName, r.productCount, r.totalMoney) for r in found] == [("old", 4, 12.0)]
 
 
+def test_salts_spread_a_hot_key(spark):
+    facts = spark.range(2000).select(F.when(F.col("id") < 1000, 7).otherwise(F.col("id")).alias("k"), "id")
+    dim = spark.range(1500).select(F.col("id").alias("rowKey"), (F.col("id") * 2).alias("twice"))
+    joined = lookup_join(facts, dim.hint("merge"), "k", salts=4)
+    assert joined.columns == ["k", "id", "rowKey", "twice"]
+    plain = lookup_join(facts, dim, "k")
+    assert sorted(joined.collect()) == sorted(plain.collect())
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        hot = lookup_join(facts, dim.hint("merge"), "k", salts=4).where("k = 7")
+        assert hot.select(F.spark_partition_id()).distinct().count() > 1
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
 def test_running_sums_carry_over_exactly(spark):
     rows = [(i % 3, START + timedelta(seconds=i), i, 0.1 * (i % 7)) for i in range(3000)]
     df = spark.createDataFrame(rows, "k int, timestamp timestamp, offset long, x double").repartition(5)
