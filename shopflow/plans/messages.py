@@ -70,7 +70,7 @@ def reject_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
     shop = ShopData(spark, data_dir)
     rejected = _all_topics(
         shop,
-        lambda t: shop.outcomes(t).where(F.col("outcome") == REJECTED).select(
+        lambda t: shop.outcomes(t, "value").where(F.col("outcome") == REJECTED).select(
             "topic", "partition", "offset", "value"
         ),
     )
@@ -132,7 +132,7 @@ def merged_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     shop = ShopData(spark, data_dir)
     parts = [
-        shop.distinct(t).select("topic", "partition", "offset", "timestamp", F.lit(TOPIC_RANK[t]).alias("__rank"))
+        shop.distinct(t, "timestamp").withColumn("__rank", F.lit(TOPIC_RANK[t]))
         for t in ("user", "product", "order")
     ]
     merged = reduce(lambda a, b: a.unionByName(b), parts)
@@ -168,7 +168,7 @@ def _number_in_order(df: DataFrame, order: list[str], out: str) -> DataFrame:
 
 def tumbling_window(spark: SparkSession, data_dir: str, seconds: int = WINDOW_SECONDS) -> DataFrame:
     """Distinct order messages counted per fixed window of arrival time; empty windows absent."""
-    orders = ShopData(spark, data_dir).distinct("order")
+    orders = ShopData(spark, data_dir).distinct("order", "timestamp")
     w = F.window("timestamp", f"{seconds} seconds")
     return orders.groupBy(w.alias("w")).agg(F.count(F.lit(1)).alias("messages")).select(
         F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "messages"
@@ -196,7 +196,7 @@ def time_format(
     spark: SparkSession, data_dir: str, pattern: str = "yyyy-MM-dd HH:mm:ss", zone: str = "UTC"
 ) -> DataFrame:
     """Each distinct order message's timestamp written with ``pattern`` in ``zone``."""
-    orders = ShopData(spark, data_dir).distinct("order")
+    orders = ShopData(spark, data_dir).distinct("order", "timestamp")
     return orders.select(
         "partition", "offset", "timestamp", _time_format("timestamp", pattern, zone).alias("formatted")
     )

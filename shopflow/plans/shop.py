@@ -22,6 +22,9 @@ from shopflow.schemas import ENVELOPE, MESSAGE_SCHEMAS
 from shopflow.sources.stores import keyed_table_scan, parquet_table_scan, result_store_scan, table_path
 from shopflow.sources.topics import distinct_messages, read_topic_export, topic_path
 
+# Names a message; copies are equal in every other column, too.
+MESSAGE_ID = ["topic", "partition", "offset"]
+
 
 class ShopData:
     """Tables of one shop folder, read lazily; nothing runs until an action.
@@ -40,9 +43,13 @@ class ShopData:
         """The topic export as delivered, copies included."""
         return read_topic_export(self.spark, topic_path(self.data_dir, topic))
 
-    def distinct(self, topic: str) -> DataFrame:
-        """One row per message of the topic."""
-        return distinct_messages(self.messages(topic))
+    def distinct(self, topic: str, *columns: str) -> DataFrame:
+        """One row per message of the topic.
+
+        With ``columns``, only the message's position and these travel through the shuffle.
+        """
+        messages = self.messages(topic)
+        return distinct_messages(messages.select(*MESSAGE_ID, *columns) if columns else messages)
 
     def decoded(self, topic: str) -> DataFrame:
         """Every message, copies included, with its ``outcome`` and decoded fields."""
@@ -50,9 +57,9 @@ class ShopData:
             return self._decoded[topic]
         return decode_messages(self.messages(topic), MESSAGE_SCHEMAS[topic])
 
-    def outcomes(self, topic: str) -> DataFrame:
-        """Every distinct message with its decoding ``outcome`` and decoded fields."""
-        return distinct_messages(self.decoded(topic))
+    def outcomes(self, topic: str, *columns: str) -> DataFrame:
+        """Every distinct message's position and decoding ``outcome``, with the given columns."""
+        return distinct_messages(self.decoded(topic).select(*MESSAGE_ID, "outcome", *columns))
 
     def records(self, topic: str) -> DataFrame:
         """Kept messages of the topic, decoded: envelope position plus typed fields.

@@ -184,7 +184,7 @@ def totals_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     rejects = reduce(
         lambda a, b: a.unionByName(b),
         [
-            shop.outcomes(t).where(F.col("outcome") == "rejected").select("topic", "partition", "offset", "value")
+            shop.outcomes(t, "value").where(F.col("outcome") == "rejected").select("topic", "partition", "offset", "value")
             for t in ("user", "product", "order")
         ],
     )
@@ -292,7 +292,7 @@ def sql_lookup_function(spark: SparkSession, data_dir: str) -> DataFrame:
 def sql_scalar_function(spark: SparkSession, data_dir: str) -> DataFrame:
     """``time_format`` called from SQL with a per-row pattern: date on even partitions, time on odd."""
     register_time_format(spark, zone="UTC")
-    ShopData(spark, data_dir).distinct("order").createOrReplaceTempView("order_messages")
+    ShopData(spark, data_dir).distinct("order", "timestamp").createOrReplaceTempView("order_messages")
     return spark.sql(
         "SELECT partition, offset, time_format(timestamp, "
         "CASE WHEN partition % 2 = 0 THEN 'yyyy-MM-dd' ELSE 'HH:mm' END) AS formatted "

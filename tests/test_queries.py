@@ -1,11 +1,14 @@
 """Registered jobs on the smallest shop folder and the odd-rows folder, against reference SQL."""
 
 import os
+from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from compare import diff, multiset
 from shopflow.plans import browse, changelog, customers, messages, reference_sql as ref, sales, streams
+from shopflow.plans.shop import ShopData
 
 CHECKS = {
     "decode_json_records": (messages.decode_json_records, ref.DECODE_JSON_RECORDS_SQL),
@@ -60,6 +63,15 @@ CHECKS = {
     "browse_order_link": (customers.browse_order_link, ref.BROWSE_ORDER_LINK_SQL),
     "totals_reconciliation": (sales.totals_reconciliation, ref.TOTALS_RECONCILIATION_SQL),
     "daily_type_sales": (streams.daily_type_sales, ref.DAILY_TYPE_SALES_SQL),
+    "keyed_table_scan": (browse.keyed_table_scan, ref.KEYED_TABLE_SCAN_SQL),
+    "jdbc_table_scan": (browse.jdbc_table_scan, ref.JDBC_TABLE_SCAN_SQL),
+    "running_quantity": (sales.running_quantity, ref.RUNNING_QUANTITY_SQL),
+    "running_revenue": (sales.running_revenue, ref.RUNNING_REVENUE_SQL),
+    "bind_result_schema": (sales.bind_result_schema, ref.ORDER_TOTALS_SQL),
+    "totals_backfill": (streams.totals_backfill, ref.ORDER_TOTALS_SQL),
+    "product_dimension_stream": (streams.product_dimension, ref.PRODUCT_DIMENSION_SQL),
+    "browse_enrichment_stream": (streams.browse_enrichment, ref.BROWSE_ENRICHMENT_SQL),
+    "live_flush": (streams.live_flush, ref.ORDER_TOTALS_SQL),
 }
 
 
@@ -150,6 +162,29 @@ def test_sql_lookup_function_equals_keyed_join(spark, folder):
     )
 
 
+def test_last_emitted_totals_equal_batch(spark, folder):
+    groups = ["userName", "productType", "productName", "buyDate"]
+    emitted = streams.update_mode_totals(spark, folder)
+    last = emitted.groupBy(*groups).agg(F.max_by(F.struct("productCount", "totalMoney"), "batch_id").alias("t"))
+    only_a, only_b = diff_frames(last.select(*groups, "t.*"), sales.order_totals_batch(spark, folder))
+    assert not only_a and not only_b
+
+
+def test_cached_lookup_is_at_most_its_lifetime_stale(spark, folder):
+    versions = {}
+    for r in ShopData(spark, folder).accepted_users().orderBy("timestamp", "partition", "offset").collect():
+        versions.setdefault(r.uid, []).append((r.timestamp, r.uname))
+    found = {(r.partition, r.offset): r for r in streams.lookup_join_cached(spark, folder).collect()}
+    lifetime = timedelta(seconds=streams.CACHE_TTL_SECONDS)
+    for order in ShopData(spark, folder).orders().where("userID is not null").collect():
+        known = versions.get(order.userID, [])
+        before = [name for at, name in known if at <= order.timestamp - lifetime]
+        since = [name for at, name in known if order.timestamp - lifetime < at <= order.timestamp]
+        row = found.pop((order.partition, order.offset), None)
+        assert row.uname in before[-1:] + since if row else not before
+    assert not found
+
+
 BATCH_JOBS = {name: job for name, (job, _) in CHECKS.items() if job.__module__ != streams.__name__}
 
 
