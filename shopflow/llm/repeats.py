@@ -1,10 +1,14 @@
 """Remove passages that repeat across documents, exactly and at byte level.
 
 Every window of ``length`` bytes is filed under its anchor: the short byte
-string in it with the smallest hash. Equal windows have equal anchors, so they
-meet in one shard, wherever they stand. Neighbouring windows with the same
-anchor travel as one passage. Each shard finds its repeated windows with a
-suffix array.
+string in it with the smallest hash, the more frequent ones last. Equal windows have
+equal anchors, so they meet in one shard, wherever they stand. Neighbouring
+windows with the same anchor travel as one passage. Each shard finds its
+repeated windows with a suffix array.
+
+A passage that a large part of the corpus shares does not fill one shard:
+windows that reach beyond it are anchored in what surrounds it, and of those
+within it each chunk of text sends one copy.
 """
 
 from __future__ import annotations
@@ -24,6 +28,8 @@ ANCHOR_BYTES = 8
 SHARD_BYTES = 8 << 20  # text per shard; its passages take about four times as much
 _CHUNK_BYTES = 2 << 20  # text whose windows are filed together
 _FIELDS = (("doc", np.int64), ("start", np.int32), ("size", np.uint16), ("anchor", np.uint16))
+_KNOWN_COPY = np.iinfo(np.uint16).max  # in place of an anchor: a repeated passage that travels without its bytes
+_GRAM_BITS = 22  # frequent strings are known by so many bits of their hash
 
 
 def _all_words(data: np.ndarray) -> np.ndarray:
@@ -46,23 +52,52 @@ def _sliding_least(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[: len(values) - (width - done)], values[width - done :])
 
 
-def passages(data: np.ndarray, doc_ends: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+def frequent_strings(docs: DataFrame, n_docs: int, fit_docs: int = 1_000, share: float = 0.01) -> pd.DataFrame:
+    """Short strings that stand in at least a ``share`` of about ``fit_docs`` documents.
+
+    Returns their hash ``bucket`` and a ``level`` from 1 to 7 that rises by one as the share doubles.
+    ``docs`` has ``doc`` and ``text``. The sample, taken by a hash of the id, only
+    decides which strings serve as anchors, never what counts as repeated.
+    """
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            texts = [np.frombuffer((text or "").encode("utf-8", "replace"), np.uint8) for text in batch["text"]]
+            found = [np.unique(_bucket(_hash(_all_words(data)))) for data in texts if len(data) >= ANCHOR_BYTES]
+            if found:
+                bucket, n = np.unique(np.concatenate(found), return_counts=True)
+                yield pd.DataFrame({"bucket": bucket, "n": n})
+
+    sample = docs.where(F.pmod(F.xxhash64("doc"), F.lit(max(n_docs // fit_docs, 1))) == 0)
+    counts = sample.mapInPandas(count, "bucket int, n long").groupBy("bucket").agg(F.sum("n").alias("n"))
+    least = max(share * min(n_docs, fit_docs), 2)
+    level = F.least(F.floor(F.log2(F.col("n") / least)) + 1, F.lit(7)).cast("int")
+    return counts.where(F.col("n") >= least).select("bucket", level.alias("level")).toPandas()
+
+
+def _bucket(grams: np.ndarray) -> np.ndarray:
+    return (grams >> np.uint64(64 - _GRAM_BITS)).astype(np.int32)
+
+
+def passages(data: np.ndarray, doc_ends: np.ndarray, length: int, levels: np.ndarray) -> tuple[np.ndarray, ...]:
     """Runs of windows with one anchor: start, number of bytes, anchor offset and anchor hash.
 
     ``data`` holds whole documents one after the other; no window crosses ``doc_ends``.
+    ``levels`` has a number from 0 to 7 per hash bucket; strings of the lowest level in a window come first.
     """
     if len(data) < length:
         return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64),)
     grams = _hash(_all_words(data))
     # The position in the low bits makes the least value name the leftmost anchor.
-    ranked = (grams >> np.uint64(32) << np.uint64(32)) | np.arange(len(grams), dtype=np.uint64)
+    ranked = grams >> np.uint64(3) | levels[_bucket(grams)].astype(np.uint64) << np.uint64(61)
+    ranked = (ranked >> np.uint64(32) << np.uint64(32)) | np.arange(len(grams), dtype=np.uint64)
     least = _sliding_least(ranked, length - ANCHOR_BYTES + 1)
     inside = np.ones(len(least), bool)
     for end in doc_ends.tolist():
         inside[max(end - length + 1, 0) : end] = False
     windows = np.flatnonzero(inside)
     if not len(windows):
-        return passages(data[:0], doc_ends, length)
+        return passages(data[:0], doc_ends, length, levels)
     least = least[windows]
     first = np.flatnonzero(np.concatenate(([True], (least[1:] != least[:-1]) | (np.diff(windows) > 1))))
     last = np.append(first[1:], len(windows)) - 1
@@ -75,26 +110,37 @@ def _gather(data: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarray
     return data[np.repeat(start - offset, size) + np.arange(int(size.sum()))]
 
 
-def _file_passages(batches: Iterator[pd.DataFrame], length: int, shards: int) -> Iterator[pd.DataFrame]:
-    """Rows ``(shard, passages)``: compressed columns and bytes of a chunk's passages for one shard."""
+def _file_passages(
+    batches: Iterator[pd.DataFrame], length: int, shards: int, frequent: pd.DataFrame
+) -> Iterator[pd.DataFrame]:
+    """Rows ``(shard, n, passages)``: compressed columns and bytes of a chunk's passages for one shard.
+
+    A passage that stands as a whole in a smaller document of the chunk is known to
+    be a copy. It needs no comparison, so it goes to any shard, without its bytes.
+    """
     pack = zstandard.ZstdCompressor(level=3).compress
+    levels = np.zeros(1 << _GRAM_BITS, np.uint8)
+    levels[frequent["bucket"].to_numpy(np.int64)] = frequent["level"]
 
     def file(docs: list[tuple[int, bytes]]) -> pd.DataFrame:
         data = np.frombuffer(b"".join(text for _, text in docs), np.uint8)
         sizes = np.array([len(text) for _, text in docs], np.int64)
         ends = np.cumsum(sizes)
-        start, size, anchor, gram = passages(data, ends, length)
-        shard = (gram % np.uint64(shards)).astype(np.int64)
-        order = np.argsort(shard, kind="stable")
-        start, size, anchor, shard = start[order], size[order], anchor[order], shard[order]
+        start, size, anchor, gram = passages(data, ends, length, levels)
         owner = np.searchsorted(ends, start, side="right")
         ids = np.array([doc for doc, _ in docs], np.int64)[owner]
+        copies = _whole_copies(ids, start, size, data)
+        anchor[copies] = _KNOWN_COPY
+        shard = np.where(copies, ids % shards, (gram % np.uint64(shards)).astype(np.int64))
+        order = np.argsort(shard, kind="stable")
+        start, size, anchor, shard, owner, ids = (c[order] for c in (start, size, anchor, shard, owner, ids))
+        sent = np.where(anchor == _KNOWN_COPY, 0, size)
         columns = (ids, start - (ends - sizes)[owner], size, anchor)
         cuts = np.flatnonzero(np.diff(shard, prepend=-1, append=shards)).tolist()
         rows = []
         for a, b in zip(cuts, cuts[1:]):
             head = b"".join(c[a:b].astype(t).tobytes() for c, (_, t) in zip(columns, _FIELDS))
-            rows.append((shard[a], b - a, pack(head + _gather(data, start[a:b], size[a:b]).tobytes())))
+            rows.append((shard[a], b - a, pack(head + _gather(data, start[a:b], sent[a:b]).tobytes())))
         return pd.DataFrame(rows, columns=["shard", "n", "passages"])
 
     held, held_bytes = [], 0
@@ -146,10 +192,10 @@ def _may_repeat(found: dict[str, np.ndarray], data: np.ndarray, length: int) ->
     return candidates
 
 
-def _whole_copies(found: dict[str, np.ndarray], data: np.ndarray, kept: np.ndarray) -> np.ndarray:
-    """True for the passages in ``kept`` that stand as a whole in a smaller document."""
-    start = (np.cumsum(found["size"]) - found["size"])[kept]
-    doc, size = found["doc"][kept], found["size"][kept]
+def _whole_copies(doc: np.ndarray, start: np.ndarray, size: np.ndarray, data: np.ndarray) -> np.ndarray:
+    """True for the passages, given by their place in ``data``, that stand as a whole in a smaller document."""
+    if not len(doc):
+        return np.zeros(0, bool)
     steps = range(0, int(size.max()), 8)
     word = lambda at: words_at(data, start + np.minimum(at, size - 8))  # the last words of a passage overlap
     key = _hash(size.astype(np.uint64))
@@ -157,7 +203,7 @@ def _whole_copies(found: dict[str, np.ndarray], data: np.ndarray, kept: np.ndarr
         key = _hash(key ^ word(at))
     order = np.lexsort((doc, key))
     group = np.concatenate(([True], key[order][1:] != key[order][:-1]))
-    first = np.zeros(len(kept), np.int64)
+    first = np.zeros(len(doc), np.int64)
     first[order] = order[np.flatnonzero(group)][np.cumsum(group) - 1]
     copies = (doc > doc[first]) & (size == size[first])
     for at in steps:
@@ -186,13 +232,18 @@ def repeated_windows(doc: np.ndarray, size: np.ndarray, data: np.ndarray, length
 def _shard_repeats(rows: pd.DataFrame, length: int) -> pd.DataFrame:
     """Byte ranges ``(doc, first, last)`` of one shard that stand in a smaller document."""
     found, data = _unpack(rows)
+    known = found["anchor"] == _KNOWN_COPY
+    copied = [{name: column[known] for name, column in found.items()}]
+    found = {name: column[~known] for name, column in found.items()}
     kept = np.flatnonzero(_may_repeat(found, data, length))
-    if not len(kept):
-        return pd.DataFrame({name: np.zeros(0, np.int64) for name in ("doc", "begin", "end")})
-    copies = _whole_copies(found, data, kept)
-    whole, kept = kept[copies], kept[~copies]
     first = (np.cumsum(found["size"]) - found["size"])[kept]
+    copies = _whole_copies(found["doc"][kept], first, found["size"][kept], data)
+    copied.append({name: column[kept[copies]] for name, column in found.items()})
+    whole_doc, whole_start, whole_size = (np.concatenate([c[name] for c in copied]) for name in ("doc", "start", "size"))
+    first, kept = first[~copies], kept[~copies]
     doc, start, size = (found[name][kept] for name in ("doc", "start", "size"))
+    if not len(kept):
+        return pd.DataFrame({"doc": whole_doc, "begin": whole_start, "end": whole_start + whole_size})
     # UTF-8 never holds byte 255, so adding one leaves zero free to end each passage.
     passage_at = np.cumsum(size + 1) - size - 1
     ended = _gather(data, first, size + 1) + np.uint8(1)
@@ -202,7 +253,6 @@ def _shard_repeats(rows: pd.DataFrame, length: int) -> pd.DataFrame:
     begin, end = edges[::2], edges[1::2]
     owner = np.searchsorted(passage_at, begin, side="right") - 1
     shift = start[owner] - passage_at[owner]
-    whole_doc, whole_start, whole_size = (found[name][whole] for name in ("doc", "start", "size"))
     return pd.DataFrame(
         {
             "doc": np.concatenate((doc[owner], whole_doc)),
@@ -241,10 +291,11 @@ def remove_repeated_passages(
     ``kept`` (the bytes left, which may no longer be valid UTF-8) and ``kept_sha256``.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
-    total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    total, n_docs = rows.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0)), F.count(F.lit(1))).first()
     shards = int(total // shard_bytes) + 1
+    frequent = frequent_strings(rows, n_docs)
     ranges = (
-        rows.mapInPandas(lambda batches: _file_passages(batches, length, shards), "shard int, n int, passages binary")
+        rows.mapInPandas(lambda batches: _file_passages(batches, length, shards, frequent), "shard int, n int, passages binary")
         .groupBy("shard")
         .applyInPandas(lambda shard: _shard_repeats(shard, length), "doc long, begin long, end long")
         .groupBy("doc")
