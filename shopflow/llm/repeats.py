@@ -118,7 +118,7 @@ def _file_passages(
     A passage that stands as a whole in a smaller document of the chunk is known to
     be a copy. It needs no comparison, so it goes to any shard, without its bytes.
     """
-    pack = zstandard.ZstdCompressor(level=3).compress
+    pack = zstandard.ZstdCompressor(level=5).compress
     levels = np.zeros(1 << _GRAM_BITS, np.uint8)
     levels[frequent["bucket"].to_numpy(np.int64)] = frequent["level"]
 
@@ -304,7 +304,7 @@ def remove_repeated_passages(
 
     @F.pandas_udf("binary")
     def pack(texts: pd.Series) -> pd.Series:
-        compress = zstandard.ZstdCompressor(level=1).compress
+        compress = zstandard.ZstdCompressor(level=3).compress
         return texts.map(lambda text: compress((text or "").encode("utf-8", "replace")))
 
     @F.pandas_udf("n_bytes long, n_removed long, n_spans long, kept binary, kept_sha256 string")
