@@ -28,7 +28,7 @@ from shopflow.session import run_dir
 from shopflow.sinks.daily_sales import DailySales
 from shopflow.sinks.keyed import KeyedDimensionTable
 from shopflow.sinks.result_store import ResultStore
-from shopflow.sources.topics import read_topic_stream, topic_path
+from shopflow.sources.topics import read_topic_stream, stream_once, topic_path
 from shopflow.streaming import jobs
 
 TOPICS = ["user", "product", "order", "browse"]
@@ -54,7 +54,7 @@ def topic_source(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_dir(spark, "topic_source")
     queries = []
     for topic in TOPICS:
-        unique = _stream(spark, data_dir, topic).dropDuplicates(["topic", "partition", "offset"])
+        unique = stream_once(_stream(spark, data_dir, topic))
         queries.append(
             unique.writeStream.format("parquet")
             .option("checkpointLocation", f"{out}/checkpoint/{topic}")
@@ -260,7 +260,7 @@ def stream_sql_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validly timed browse stream named as a view and queried with SQL text."""
     out = run_dir(spark, "stream_sql_view")
     decoded = decode_messages(_stream(spark, data_dir, "browse"), MESSAGE_SCHEMAS["browse"])
-    kept = decoded.where(F.col("outcome") == "kept").dropDuplicates(["topic", "partition", "offset"])
+    kept = stream_once(decoded.where(F.col("outcome") == "kept"))
     timed = kept.withColumn("eventTimeTimestamp", event_time_millis("eventTime")).where(
         F.col("eventTimeTimestamp").isNotNull()
     )

@@ -8,7 +8,8 @@ Three ways in, one envelope out (``value, topic, partition, offset, timestamp``)
 * :func:`read_kafka_topic` reads a live Kafka topic (needs Spark's Kafka connector).
 
 Exports may hold a message more than once (a replayed read).
-:func:`distinct_messages` keeps one copy per ``(topic, partition, offset)``.
+:func:`distinct_messages` and, for streams, :func:`stream_once` keep one copy per
+``(topic, partition, offset)``.
 """
 
 from __future__ import annotations
@@ -82,6 +83,15 @@ def read_kafka_topic(
     )
 
 
+def stream_once(messages: DataFrame, may_repeat: bool = True) -> DataFrame:
+    """A message stream without copies of a message, also when they arrive far apart.
+
+    That takes state for every message ever seen. A live Kafka topic holds each offset once and
+    Spark never reads one twice, so pass ``may_repeat=False`` there: nothing is kept.
+    """
+    return messages.dropDuplicates(["topic", "partition", "offset"]) if may_repeat else messages
+
+
 def distinct_messages(messages: DataFrame, id_cols: list[str] | None = None) -> DataFrame:
     """One row per message; copies of a message are identical in every column.
 

@@ -27,6 +27,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from shopflow.functions.decode import KEPT, decode_messages
 from shopflow.operators.lookup import lookup_join
 from shopflow.schemas import MESSAGE_SCHEMAS, TOTALS_KEYS
+from shopflow.sources.topics import stream_once
 
 CHANGELOG_SCHEMA = (
     "partition INT, offset BIGINT, timestamp TIMESTAMP, is_add BOOLEAN, userName STRING, productType STRING, "
@@ -95,7 +96,7 @@ def streaming_changelog(orders: DataFrame, users: DataFrame, products: DataFrame
     """The retract changelog of an order message stream against fixed dimensions."""
     decoded = decode_messages(orders, MESSAGE_SCHEMAS["order"])
     accepted = decoded.where(F.col("outcome") == KEPT).drop("outcome", "value")
-    unique = accepted.dropDuplicates(["topic", "partition", "offset"])
+    unique = stream_once(accepted)
     keyed = unique.where(F.col("userID").isNotNull() & F.col("productID").isNotNull())
     prod = products.select(F.col("rowKey").alias("__pkey"), F.col("f.pname").alias("productName"),
                            F.col("f.pt").alias("productType"))

@@ -40,6 +40,7 @@ from shopflow.schemas import MESSAGE_SCHEMAS
 from shopflow.sinks.daily_sales import DailySales
 from shopflow.sinks.keyed import KeyedDimensionTable
 from shopflow.sinks.result_store import ResultStore
+from shopflow.sources.topics import stream_once
 
 # Processing-time interval at which live totals are flushed to the result store.
 FLUSH_INTERVAL = "10 seconds"
@@ -81,18 +82,23 @@ def _write_rejects(batch: DataFrame, batch_id: int, rejects_path: str | None) ->
 
 
 def start_rejects_stream(
-    messages: DataFrame, topic: str, rejects_path: str, checkpoint: str, trigger: dict | None = None
+    messages: DataFrame,
+    topic: str,
+    rejects_path: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    may_repeat: bool = True,
 ) -> StreamingQuery:
     """Quarantine a topic's undecodable messages, payload unchanged, and log each one.
 
     Rejects never stop the job. Each micro-batch's rejects are written under
     ``rejects_path/batch=<id>`` (a replayed batch rewrites only its own,
-    uncommitted folder); copies of a message are dropped with streaming
-    de-duplication on the message id.
+    uncommitted folder); copies of a message are dropped unless the source has
+    none (``may_repeat``).
     """
     decoded = decode_messages(messages, MESSAGE_SCHEMAS[topic])
     rejected = decoded.where(F.col("outcome") == REJECTED).select("topic", "partition", "offset", "value", "outcome")
-    deduped = rejected.dropDuplicates(["topic", "partition", "offset"])
+    deduped = stream_once(rejected, may_repeat)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         _write_rejects(batch, batch_id, rejects_path)
@@ -145,15 +151,15 @@ def start_dimension_stream(
 # Totals ----------------------------------------------------------------------
 
 
-def streaming_totals(orders: DataFrame, users: DataFrame, products: DataFrame) -> DataFrame:
+def streaming_totals(orders: DataFrame, users: DataFrame, products: DataFrame, may_repeat: bool = True) -> DataFrame:
     """Running totals of an order message stream against fixed dimensions (update mode).
 
-    Copies of a message are dropped with streaming de-duplication on the
-    message id; the running sums live in the state store.
+    Copies of a message are dropped unless the source has none (``may_repeat``);
+    the running sums live in the state store.
     """
     decoded = decode_messages(orders, MESSAGE_SCHEMAS["order"])
     accepted = decoded.where(F.col("outcome") == KEPT).drop("outcome", "value")
-    unique = accepted.dropDuplicates(["topic", "partition", "offset"])
+    unique = stream_once(accepted, may_repeat)
     keyed = unique.where(F.col("userID").isNotNull() & F.col("productID").isNotNull())
     prod = products.select(F.col("rowKey").alias("__pkey"), "f.pname", "f.pt")
     user = users.select(F.col("rowKey").alias("__ukey"), "f.uname")
@@ -179,6 +185,7 @@ def start_totals_stream(
     trigger: dict | None = None,
     on_batch: Callable[[DataFrame, int], None] | None = None,
     after_store_write: Callable[[int], None] | None = None,
+    may_repeat: bool = True,
 ) -> StreamingQuery:
     """Upsert the changed groups' absolute totals into the result store each micro-batch.
 
@@ -189,7 +196,7 @@ def start_totals_stream(
     """
     spark = orders.sparkSession
     store = ResultStore(spark, store_path)
-    totals = streaming_totals(orders, users, products)
+    totals = streaming_totals(orders, users, products, may_repeat)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -246,6 +253,7 @@ def start_browse_stream(
     out_path: str,
     checkpoint: str,
     trigger: dict | None = None,
+    may_repeat: bool = True,
 ) -> StreamingQuery:
     """Append enriched browse events to ``out_path`` (Parquet), insert-only.
 
@@ -254,7 +262,7 @@ def start_browse_stream(
     """
     decoded = decode_messages(events, MESSAGE_SCHEMAS["browse"])
     kept = decoded.where(F.col("outcome") == KEPT).drop("outcome", "value")
-    unique = kept.dropDuplicates(["topic", "partition", "offset"])
+    unique = stream_once(kept, may_repeat)
     timed = unique.where(event_time_millis("eventTime").isNotNull())
     enriched = enrich_browse_events(timed, users, products, user_salts=USER_SALTS)
     writer = (
@@ -276,6 +284,7 @@ def start_live_sales(
     checkpoint: str,
     rejects_path: str | None = None,
     trigger: dict | None = None,
+    may_repeat: bool = True,
 ) -> StreamingQuery:
     """One job over the union of the user, product and order topic streams.
 
@@ -363,8 +372,7 @@ def start_live_sales(
         store.write(batch_id, bind_result_schema(sums), checkpoint)
 
     # Copies of a message count once, also when they come in different batches.
-    once = messages.dropDuplicates(["topic", "partition", "offset"])
-    writer = once.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
+    writer = stream_once(messages, may_repeat).writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     return _trigger(writer, trigger).start()
 
 
