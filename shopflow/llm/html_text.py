@@ -27,7 +27,8 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL,
 )
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
-_HIDDEN = re.compile(r"""\bhidden\b(?!-)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.IGNORECASE)
+_HIDDEN = re.compile(r"""display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.IGNORECASE)
+_HIDDEN_ATTRIBUTE = re.compile(r"""(?:"[^"]*"|'[^']*'|[^"'])*?(?<![^\s"'])hidden(?![^\s=/])""", re.IGNORECASE)
 
 # Elements that hold other blocks, and those that only end the current block.
 CONTAINERS = frozenset(
@@ -36,14 +37,18 @@ CONTAINERS = frozenset(
 )
 BREAKS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd tr td th caption blockquote pre hr address figcaption summary option label".split())
 MAIN = frozenset(["article", "main"])
+WHOLE_PAGE = frozenset(["html", "body"])
+# First words of names that tell a container's state, such as has-sidebar, not its part in the page.
+STATES = frozenset("has no with without is".split())
+_IS_HIDDEN = "[hidden]"
 # Elements, and words in class or id names, that mark what surrounds an article.
 PAGE_PARTS = frozenset("head title header footer nav masthead navbar".split())
 ASIDES = frozenset(
     "aside form fieldset button select dialog menu ad ads advert advertisement banner promo sponsor sponsored"
     " breadcrumb breadcrumbs sidebar widget comment comments reply replies respond disqus notice notices cookie"
     " cookies consent popup modal share sharing social related recommended newsletter subscribe signup login search"
-    " pagination hidden".split()
-)
+    " pagination".split()
+) | {_IS_HIDDEN}
 
 
 @dataclass(frozen=True)
@@ -55,10 +60,18 @@ class Block:
 
 
 def _element(tag: str, attributes: str) -> str:
-    names = " ".join("".join(groups) for groups in _NAMES.findall(attributes)) if attributes else ""
-    if attributes and _HIDDEN.search(attributes):
-        names += " hidden"
-    return ".".join([tag, *re.findall(r"[a-z0-9]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", names).lower())])
+    """Tag and words of its names, joined by dots; ``[hidden]`` marks what readers never see."""
+    if not attributes:
+        return tag
+    words = [tag]
+    for name in " ".join("".join(groups) for groups in _NAMES.findall(attributes)).split():
+        parts = re.findall(r"[a-z0-9]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", name).lower())
+        words += ["-".join(parts)] if parts and parts[0] in STATES else parts
+        if name.lower() == "hidden" and tag not in MAIN:
+            words.append(_IS_HIDDEN)
+    if _HIDDEN.search(attributes) or ("hidden" in attributes.lower() and _HIDDEN_ATTRIBUTE.match(attributes)):
+        words.append(_IS_HIDDEN)
+    return ".".join(words)
 
 
 def page_blocks(html: str | None) -> Iterator[Block]:
@@ -140,13 +153,24 @@ def host_templates(pages: DataFrame, url_col: str = "url", html_col: str = "html
 
 
 def _is_surrounding(path: tuple[str, ...]) -> bool:
-    """Whether a slot lies in a menu, notice, advert or the like; an article may have a header of its own."""
+    """Whether a slot lies in a menu, notice, advert or the like; an article may have a header of its own.
+
+    Names of the whole page, of articles and of what encloses the main element say nothing about the text in them.
+    """
+    tags = [element.split(".", 1)[0] for element in path]
+    main = tags.index("main") if "main" in tags else -1
     inside = False
-    for element in path:
+    for depth, (tag, element) in enumerate(zip(tags, path)):
+        if tag in WHOLE_PAGE:
+            continue
         words = element.split(".")
+        if tag in MAIN or depth < main:
+            inside = inside or tag in MAIN
+            if _IS_HIDDEN in words:
+                return True
+            continue
         if not ASIDES.isdisjoint(words) or "nav" in words or "footer" in words:
             return True
-        inside = inside or words[0] in MAIN
         if not inside and not PAGE_PARTS.isdisjoint(words):
             return True
     return False

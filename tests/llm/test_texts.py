@@ -5,9 +5,10 @@ import re
 from string import ascii_letters, digits
 
 import numpy as np
+import pytest
 
 from shopflow.llm import queries
-from shopflow.llm.html_text import extract_main_text
+from shopflow.llm.html_text import extract_main_text, main_text
 from shopflow.llm.quality_model import fit_quality_model, score_quality
 from shopflow.llm.quality_rules import apply_quality_rules, ngram_log_ratios, repetition_counts
 from shopflow.llm.repeats import remove_repeated_passages
@@ -122,3 +123,21 @@ def test_main_text(spark):
     assert found[4].text == "a < b < c"
     assert [found[10 + i].text for i in range(4)] == [f"Text {i}" for i in range(4)]
     assert re.fullmatch(r"http://c\.d/0", found[10].url)
+
+
+@pytest.mark.parametrize(
+    "page, text",
+    [
+        ("<body class='has-sidebar'><article><p>Text</article>", "Text"),
+        ("<body class=no-sidebar id=comments><div><p>Text</div>", "Text"),
+        ("<main class='overflow-hidden'><p>Text</main>", "Text"),
+        ("<article class='comments-open'><p>Text</article>", "Text"),
+        ("<div class='page with-sidebar'><article><p>Text</article></div>", "Text"),
+        ("<div class='sidebar-left'><main><p>Text</main><p>Links</div>", "Text"),
+        ("<article><div class='overflow-hidden' title='a hidden gem'><p>Text</div></article>", "Text"),
+        ("<article><p>Text</p><div class='x hidden'>No</div><div hidden>No</div><div title='a' hidden=''>No</div></article>", "Text"),
+        ("<article><p>Text</p><div class='sidebar'>No</div></article><article hidden>No</article>", "Text"),
+    ],
+)
+def test_names_of_containers_around_an_article(page, text):
+    assert main_text(page, frozenset()) == text
