@@ -116,8 +116,27 @@ def _text_token(block: Block) -> str:
     return f"{'/'.join(block.path)}\t{crc32(block.text.encode('utf-8', 'replace')):08x}"
 
 
+def nested_texts(classes: list[list[str]]) -> list[str]:
+    """Texts that belong to the template made of the equivalence ``classes`` of one host.
+
+    An element lies in a slot of the nearest element around it that is of another class.
+    A class whose tokens lie in several slots met by chance and falls apart into one class per
+    slot. A text is part of the template when its class still holds an element there.
+    """
+    class_of = {token: n for n, tokens in enumerate(classes) for token in tokens if "\t" not in token}
+
+    def slot(token: str, n: int) -> str:
+        path = token.partition("\t")[0] if "\t" in token else token.rpartition("/")[0]
+        while path and class_of.get(path, n) == n:
+            path = path.rpartition("/")[0]
+        return path
+
+    held = {(n, slot(token, n)) for token, n in class_of.items()}
+    return [t for n, tokens in enumerate(classes) for t in tokens if "\t" in t and (n, slot(t, n)) in held]
+
+
 def host_templates(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
-    """Template of every host: ``host`` and its ``tokens``.
+    """Template texts of every host with three or more pages: ``host`` and ``texts``.
 
     A token's occurrence vector (its count on every page) is summed up as one
     hash, so tokens with equal vectors meet in an equivalence class without
@@ -134,6 +153,10 @@ def host_templates(pages: DataFrame, url_col: str = "url", html_col: str = "html
             ]
             yield pd.DataFrame(found, columns=["host", "page", "token", "n"])
 
+    @F.pandas_udf("array<string>")
+    def texts(hosts: pd.Series) -> pd.Series:
+        return hosts.map(nested_texts)
+
     occurrences = pages.select(
         url_host(F.col(url_col)).alias("host"), F.xxhash64(url_col, html_col).alias("page"), F.col(html_col).alias("html")
     ).mapInPandas(tokens, "host string, page long, token string, n int")
@@ -143,12 +166,13 @@ def host_templates(pages: DataFrame, url_col: str = "url", html_col: str = "html
     classes = vectors.groupBy("host", "pages", "vector").agg(
         F.collect_set(F.when(~F.contains("token", F.lit("\t")) | (F.col("pages") >= 3), F.col("token"))).alias("tokens")
     )
-    size = vectors.where("token = ''").select("host", F.col("pages").alias("host_pages"))
+    size = vectors.where("token = '' and pages >= 3").select("host", F.col("pages").alias("host_pages"))
     return (
         classes.join(size, "host")
         .where((2 * F.col("pages") >= F.col("host_pages")) & F.exists("tokens", lambda t: ~F.contains(t, F.lit("\t"))))
         .groupBy("host")
-        .agg(F.flatten(F.collect_list("tokens")).alias("tokens"))
+        .agg(F.collect_list("tokens").alias("classes"))
+        .select("host", texts("classes").alias("texts"))
     )
 
 
@@ -179,18 +203,17 @@ def _is_surrounding(path: tuple[str, ...]) -> bool:
 def main_text(html: str | None, template: frozenset[str]) -> str:
     """Text of the slots that hold the article, blocks joined by an empty line.
 
-    Where the page has an article or main element, only slots below it count.
-    Elsewhere every slot counts that surrounds nothing, without the texts that belong to the template.
+    Texts of the ``template`` fill no slot. Where the page has an article or main element, only slots below it count,
+    elsewhere every slot that surrounds nothing. Where the template would leave nothing,
+    most pages of the host are copies of one article, which is kept.
     """
-    kept, articles = [], []
+    articles, others = [], []
     for block in page_blocks(html):
-        if _is_surrounding(block.path):
-            continue
-        if any(element.split(".")[0] in MAIN for element in block.path):
-            articles.append(block.text)
-        elif not articles and _text_token(block) not in template:
-            kept.append(block.text)
-    return "\n\n".join(articles or kept)
+        if not _is_surrounding(block.path):
+            inside = any(element.split(".")[0] in MAIN for element in block.path)
+            (articles if inside else others).append((block.text, _text_token(block) in template))
+    varying = [text for text, fixed in articles or others if not fixed]
+    return "\n\n".join(varying or [text for text, _ in articles or others])
 
 
 def extract_main_text(
@@ -212,10 +235,9 @@ def extract_main_text(
         return pd.Series([main_text(h, frozenset(t)) for h, t in zip(htmls, templates)], dtype="object")
 
     templates = host_templates(pages, url_col, html_col).withColumnRenamed("host", "of_host")
-    texts = F.filter("tokens", lambda t: F.contains(t, F.lit("\t")))
     rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"))
     return (
         rows.join(templates, url_host(F.col("url")) == F.col("of_host"), "left")
-        .withColumn("text", extract("html", F.coalesce(texts, F.array().cast("array<string>"))))
+        .withColumn("text", extract("html", F.coalesce("texts", F.array().cast("array<string>"))))
         .select(F.col("id").alias(id_col), F.col("url").alias(url_col), "text", F.char_length("text").cast("long").alias("n_chars"))
     )

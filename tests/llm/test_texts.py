@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from shopflow.llm import queries
-from shopflow.llm.html_text import extract_main_text, main_text
+from shopflow.llm.html_text import extract_main_text, main_text, nested_texts
 from shopflow.llm.quality_model import fit_quality_model, score_quality
 from shopflow.llm.quality_rules import apply_quality_rules, ngram_log_ratios, repetition_counts
 from shopflow.llm.repeats import remove_repeated_passages
@@ -141,3 +141,18 @@ def test_main_text(spark):
 )
 def test_names_of_containers_around_an_article(page, text):
     assert main_text(page, frozenset()) == text
+
+
+def test_texts_repeated_inside_articles(spark):
+    article = "<body><article><h1>Title {0}</h1><div><p>Read this in our app</div><p>Text {0}</article></body>"
+    pages = [(i, f"http://a.b/{i}", article.format(i)) for i in range(4)]
+    pages += [(10 + i, f"http://copies.org/?{i}", article.format("x")) for i in range(4)]
+    found = {r.page_id: r.text for r in extract_main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert [found[i] for i in range(4)] == [f"Title {i}\n\nText {i}" for i in range(4)]
+    assert {found[10 + i] for i in range(4)} == {"Title x\n\nRead this in our app\n\nText x"}
+
+
+def test_classes_are_nested():
+    page = ["", "body", "body/article", "body/div.links"]
+    cards = ["body/div.links/div.card", "body/div.links/div.card\tmore", "body/article\tmet by chance"]
+    assert nested_texts([[*page, "body/article\tfixed"], cards]) == ["body/article\tfixed", "body/div.links/div.card\tmore"]
