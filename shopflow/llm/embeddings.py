@@ -37,6 +37,11 @@ def principal_axes(vectors: DataFrame, fit_rows: int = 10_000) -> dict[int, np.n
     }
 
 
+def _axes_for(axes: dict[int, np.ndarray], dims: int) -> np.ndarray:
+    """The fitted axes, or the given ones for a dimension count that the sample missed."""
+    return axes[dims] if dims in axes else np.eye(dims)
+
+
 def _unit(rows: np.ndarray) -> np.ndarray:
     rows = rows / np.abs(rows).max(axis=1, keepdims=True)  # squares neither overflow nor vanish
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
@@ -139,7 +144,7 @@ def _tile_links(classes: DataFrame, axes: dict[int, np.ndarray], threshold: floa
 
     @F.pandas_udf("int")
     def first_range(embeddings: pd.Series) -> pd.Series:
-        return embeddings.map(lambda e: math.floor(float(_unit(np.array([e], np.float64))[0] @ axes[len(e)][:, 0]) / reach * (1 - 1e-9)))
+        return embeddings.map(lambda e: math.floor(float(_unit(np.array([e], np.float64))[0] @ _axes_for(axes, len(e))[:, 0]) / reach * (1 - 1e-9)))
 
     ranged = classes.withColumn("range", first_range("embedding"))
     place = ["label", "dims", "range"]
@@ -169,7 +174,7 @@ def _tile_links(classes: DataFrame, axes: dict[int, np.ndarray], threshold: floa
         within = tile["next"].iat[0] == 0 and tile["a"].iat[0] == tile["b"].iat[0]
         labels, counts = np.arange(len(tile)), np.zeros(len(tile), np.int64)
         if within or (len(left) and len(right)):
-            rotation = axes[unit.shape[1]]
+            rotation = _axes_for(axes, unit.shape[1])
             for i, j in links_in_tile(unit[left], None if within else unit[right], rotation, threshold):
                 i, j = left[i], (left if within else right)[j]
                 np.add.at(counts, i, copies[j])

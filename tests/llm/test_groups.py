@@ -82,3 +82,12 @@ def test_embedding_groups(spark):
         assert row.n_links == (sum(linked(i, j) for j in usable) if i in usable else 0)
         assert row.kept == (row.vec_id == row.component_id)
     assert embedding_groups(table.limit(0)).count() == 0
+
+
+def test_embeddings_of_a_rare_length(spark):
+    vectors = np.random.default_rng(5).normal(size=(12_000, 12)).tolist()
+    rare = [[1.0, 2.0, 3.0], [1.0, 2.0, 3.01], [3.0, -2.0, 1.0]] * 2
+    rows = [(i, v, i % 8) for i, v in enumerate(vectors)] + [(20_000 + i, v + [1.0] * (i // 3), 0) for i, v in enumerate(rare)]
+    found = embedding_groups(spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int"))
+    groups = {r.vec_id: r.component_id for r in found.where("vec_id >= 20000").collect()}
+    assert groups == {20_000: 20_000, 20_001: 20_000, 20_002: 20_002, 20_003: 20_003, 20_004: 20_003, 20_005: 20_005}
