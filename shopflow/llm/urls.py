@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from html import unescape
+from urllib.parse import urljoin
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -46,16 +49,37 @@ def matching_rule(host: Column, path: Column, rules: list[UrlRule]) -> Column:
     return found
 
 
+def resolve_link(url: str, base: str, link: str) -> str | None:
+    """The absolute URL that a link in a page's markup leads to; None for a malformed one."""
+    link = unescape(link).strip()
+    if "://" in link.split("?")[0].split("#")[0]:
+        return link
+    try:
+        return urljoin(urljoin(url, unescape(base).strip()), link)
+    except ValueError:
+        return None
+
+
 def page_aliases(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
-    """Edges ``(url, alias)`` from canonical links and immediate refresh redirects in pages."""
+    """Edges ``(url, alias)`` from canonical links and immediate refresh redirects in pages.
+
+    Links are decoded and resolved against the page's base element and URL.
+    """
+
+    @F.pandas_udf("string")
+    def resolved(urls: pd.Series, bases: pd.Series, links: pd.Series) -> pd.Series:
+        return pd.Series([resolve_link(*row) for row in zip(urls, bases, links)], dtype="object")
+
     html = F.col(html_col)
     canonical = F.regexp_extract(html, r"(?i)<link\b(?=[^>]*\brel=[\"']?canonical\b)[^>]*\bhref=[\"']?([^\"'\s>]+)", 1)
     refresh = F.regexp_extract(
         html, r"(?i)<meta\b(?=[^>]*\bhttp-equiv=[\"']?refresh\b)[^>]*\burl=[\"']?([^\"'\s>]+)", 1
     )
-    return pages.select(F.col(url_col).alias("url"), F.explode(F.array(canonical, refresh)).alias("alias")).where(
-        "alias like '%://%' and url is not null"
-    )
+    base = F.regexp_extract(html, r"(?i)<base\b[^>]*\bhref=[\"']?([^\"'\s>]+)", 1)
+    links = pages.select(
+        F.col(url_col).alias("url"), base.alias("base"), F.explode(F.array(canonical, refresh)).alias("link")
+    ).where("link != '' and url is not null")
+    return links.select("url", resolved("url", "base", "link").alias("alias")).where("alias like '%://%'")
 
 
 def filter_urls(

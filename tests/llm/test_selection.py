@@ -33,6 +33,26 @@ def test_url_verdicts(spark):
     assert (found[7].host, found[8].path, found[9].path, found[3].rule) == ("", "", "", None)
 
 
+def test_aliases_from_relative_links(spark):
+    refresh, link = '<meta http-equiv="refresh" content="0; url={}">', '<link rel="canonical" href="{}">'
+    pages = [
+        (1, "http://example.com/x", refresh.format("/de/x")),
+        (2, "https://a.org/b/c?d", link.format("//example.com/e?f=1&amp;g=2")),
+        (3, "http://a.org/b/c", link.format("d?u=http://x.y/")),
+        (4, "http://a.org/b/c", '<base href="/de/">' + link.format("e")),
+        (5, "http://a.org/b/c", link.format("http://[x")),
+        (6, "http://a.org/b/c", link.format("//[x")),
+        (7, "http://a.org/", "<p>no link"),
+        (8, None, link.format("/x")),
+    ]
+    table = spark.createDataFrame(pages, "page_id long, url string, html string")
+    assert sorted(r.alias for r in page_aliases(table).collect()) == sorted([
+        "http://example.com/de/x", "https://example.com/e?f=1&g=2", "http://a.org/b/d?u=http://x.y/", "http://a.org/de/e", "http://[x",
+    ])
+    verdicts = filter_urls(table, [UrlRule("block", "example.com", "/de/")], page_aliases(table))
+    assert [r.page_id for r in verdicts.where("verdict = 'block'").collect()] == [1]
+
+
 def test_source_mixing(spark):
     rng = random.Random(1)
     rows = [(i, "w " * rng.randrange(40), rng.choice(["a", "b", "b", "c", None])) for i in range(3000)]
