@@ -8,6 +8,7 @@ runs as built-in SQL functions.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,16 +24,25 @@ PATTERNS = {
     "access": (r"AKIA[A-Z0-9]+", 0, 20),
     "hex": (r"[0-9a-f]{24,}", 0, 24),
 }
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{20,}"
-WORD = r"[A-Za-z0-9_]{4,}"
+CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{8,}"
+WORD = r"[A-Za-z0-9+/_=-]{4,64}"  # longer identifiers are counted in pieces
 ALPHABET = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789"
 _STATES = len(ALPHABET) + 1  # all other characters are one state
+_FULL_PAIRS = 19  # shorter strings need as much evidence as one with so many pairs
 _BACK_OFF = 20  # weight of a character's overall share, in pairs
 _SPAN = "array<struct<start:int,kind_no:int,end:int,kind:string,value:string>>"
 
 
-def _spans(text: Column, pattern: str, group: int, least: int, kind_no: int, kind: str) -> Column:
-    """Leftmost non-overlapping matches whose ``group`` has ``least`` characters, in code points.
+def _spans(
+    text: Column,
+    pattern: str,
+    group: int,
+    least: int,
+    kind_no: int,
+    kind: str,
+    accepts: Callable[[Column], Column] = lambda value: F.lit(True),
+) -> Column:
+    """Leftmost non-overlapping matches whose ``group`` has ``least`` characters and is accepted, in code points.
 
     The texts between matches give the positions.
     """
@@ -50,7 +60,7 @@ def _spans(text: Column, pattern: str, group: int, least: int, kind_no: int, kin
             F.lit(kind).alias("kind"),
             item["value"].alias("value"),
         )
-        found = F.when(F.length(item["value"]) >= least, F.array(span)).otherwise(F.array().cast(_SPAN))
+        found = F.when((F.length(item["value"]) >= least) & accepts(item["value"]), F.array(span)).otherwise(F.array().cast(_SPAN))
         return F.struct(end.alias("at"), F.concat(state["found"], found).alias("found"))
 
     start = F.struct(F.lit(0).alias("at"), F.array().cast(_SPAN).alias("found"))
@@ -64,19 +74,16 @@ def _pattern_spans(text: Column) -> Column:
 
 
 def identifier_samples(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """Labelled strings ``(value, is_random)`` from all texts that hold a known secret.
+    """Labelled strings ``(value, is_random)``: the identifiers of all texts, and made-up random strings.
 
-    The secrets found by pattern are the random strings, the words around them the ordinary ones.
+    Secrets found by pattern are left out. The random strings use letters of either or both cases and digits.
     """
-    holding = docs.select(F.col(text_col).alias("text")).where(
-        F.greatest(*[F.regexp("text", F.lit(pattern)) for pattern, _, _ in PATTERNS.values()])
-    )
-    holding = holding.withColumn("spans", _pattern_spans(F.col("text")))
-    secrets = F.transform("spans", lambda s: F.struct(s["value"].alias("value"), F.lit(True).alias("is_random")))
-    known = F.transform("spans", lambda s: s["value"])
-    words = F.filter(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)), lambda w: ~F.exists(known, lambda k: F.contains(k, w)))
-    words = F.transform(words, lambda w: F.struct(w.alias("value"), F.lit(False).alias("is_random")))
-    return holding.select(F.explode(F.concat(secrets, words)).alias("sample")).select("sample.*")
+    known = "|".join(f"(?:{pattern})" for pattern, _, _ in PATTERNS.values())
+    words = F.regexp_extract_all(F.regexp_replace(F.col(text_col), known, " "), F.lit(WORD), F.lit(0))
+    ordinary = docs.select(F.explode(words).alias("value"), F.lit(False).alias("is_random"))
+    made = docs.sparkSession.range(0, 4_000, 1, 1).select(F.randstr(F.lit(32), F.lit(1)).alias("value"))
+    cases = F.explode(F.array("value", F.lower("value"), F.upper("value")))
+    return ordinary.unionByName(made.select(cases.alias("value"), F.lit(True).alias("is_random")))
 
 
 def _state(character: Column) -> Column:
@@ -93,14 +100,16 @@ def random_string_ratios(samples: DataFrame) -> list[float]:
     pairs = F.transform(F.sequence(F.lit(1), F.length("value") - 1), lambda i: F.substring(F.col("value"), i, F.lit(2)))
     counts = (
         samples.where("length(value) > 1 and is_random is not null")
-        .select("is_random", F.explode(pairs).alias("pair"))
+        .groupBy("value", "is_random")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .select("is_random", "n", F.explode(pairs).alias("pair"))
         .groupBy("is_random", _state(F.substring("pair", 1, 1)).alias("a"), _state(F.substring("pair", 2, 1)).alias("b"))
-        .count()
+        .agg(F.sum("n").alias("n"))
         .collect()
     )
     pairs_seen = {label: [[0.0] * _STATES for _ in range(_STATES)] for label in (True, False)}
     for row in counts:
-        pairs_seen[row["is_random"]][row["a"]][row["b"]] += row["count"]
+        pairs_seen[row["is_random"]][row["a"]][row["b"]] += row["n"]
     likely, ordinary = (_log_transitions(pairs_seen[label]) for label in (True, False))
     return [r - o for rows in zip(likely, ordinary) for r, o in zip(*rows)]
 
@@ -113,18 +122,22 @@ def _log_transitions(pairs: list[list[float]]) -> list[list[float]]:
 
 
 def randomness(value: Column, ratios: list[float]) -> Column:
-    """Mean log-likelihood ratio of a string's character pairs; above zero it looks random."""
+    """Mean log-likelihood ratio of a string's character pairs; above zero it looks random.
+
+    Pairs that a short string lacks count as zero, since few pairs prove little.
+    """
     table = F.lit(ratios)
-    total = F.aggregate(
-        F.sequence(F.lit(1), F.length(value) - 1),
-        F.lit(0.0),
-        lambda total, i: total
-        + F.element_at(
-            table,
-            _state(F.substring(value, i, F.lit(1))) * _STATES + _state(F.substring(value, i + 1, F.lit(1))) + 1,
-        ),
-    )
-    return total / (F.length(value) - 1)
+
+    def step(state: Column, character: Column) -> Column:
+        ratio = F.element_at(table, state["before"] * _STATES + _state(character) + 1)
+        return F.struct(
+            _state(character).alias("before"),
+            (state["total"] + F.when(state["before"] >= 0, ratio).otherwise(0.0)).alias("total"),
+        )
+
+    start = F.struct(F.lit(-1).alias("before"), F.lit(0.0).alias("total"))
+    total = F.aggregate(F.split(value, ""), start, step, lambda state: state["total"])
+    return total / F.greatest(F.length(value) - 1, F.lit(_FULL_PAIRS))
 
 
 def find_secrets(
@@ -137,20 +150,18 @@ def find_secrets(
     """Add the secrets of every text as ``spans_col``, ordered by start.
 
     Each span has ``start`` and ``end`` (code points, end exclusive), ``kind``
-    and ``value``. Pattern matches always count. Strings of 20 or more
-    characters with a digit are added as ``random`` when their mean ratio exceeds
-    ``threshold`` and they overlap no pattern match. Null and empty texts have no spans. All
+    and ``value``. Pattern matches always count. Strings of eight or more
+    characters are added as ``random`` when their ``randomness`` exceeds ``threshold`` and they overlap no pattern match. Null and empty texts have no spans. All
     columns are kept, but one already named ``spans_col`` is replaced.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     known, others = "__known_spans", "__other_spans"
     found = docs.withColumn(known, _pattern_spans(text)).withColumn(
-        others, _spans(text, CANDIDATE, 0, 20, len(PATTERNS), "random")
+        others, _spans(text, CANDIDATE, 0, 0, len(PATTERNS), "random", lambda value: randomness(value, ratios) > threshold)
     )
     added = F.filter(
         others,
-        lambda c: (randomness(c["value"], ratios) > threshold)
-        & ~F.exists(known, lambda k: (k["start"] < c["end"]) & (c["start"] < k["end"])),
+        lambda c: ~F.exists(known, lambda k: (k["start"] < c["end"]) & (c["start"] < k["end"])),
     )
     return found.withColumn(spans_col, F.array_sort(F.concat(F.col(known), added))).drop(known, others)
 

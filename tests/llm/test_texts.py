@@ -156,3 +156,14 @@ def test_classes_are_nested():
     page = ["", "body", "body/article", "body/div.links"]
     cards = ["body/div.links/div.card", "body/div.links/div.card\tmore", "body/article\tmet by chance"]
     assert nested_texts([[*page, "body/article\tfixed"], cards]) == ["body/article\tfixed", "body/div.links/div.card\tmore"]
+
+
+def test_random_keys_without_known_secrets(spark, data_root):
+    # The keys are made up for this test.
+    keys = ["qXzKvTjWpLmBgRtHyUcN", "x7Qp2LmZ9vTk4RbW", "zqxjvkwpbgfhmtdcyrlw"]
+    docs = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet").select("doc_id", "text").where("text not rlike '[0-9a-f]{24}|AKIA|[:=]'")
+    added = spark.createDataFrame([(-1 - i, f"it ends with {key} here") for i, key in enumerate(keys)], "doc_id long, text string")
+    found = find_secrets(docs.union(added), random_string_ratios(identifier_samples(docs.union(added))))
+    spans = {r.doc_id: r.s for r in found.select("doc_id", span_list(found.spans).alias("s")).collect()}
+    assert [spans.pop(-1 - i) for i in range(3)] == [f"random:13:{13 + len(key)}" for key in keys]
+    assert sum(s != "" for s in spans.values()) <= 0.01 * len(spans)
