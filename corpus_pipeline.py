@@ -20,6 +20,16 @@ from shopflow.llm.simhash import simhash_groups
 from shopflow.session import run_dir
 
 
+def with_row_keys(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """The documents with a key of their own in ``row_key``; ids may be null or repeated.
+
+    The keys are written down, since computing them again could number the rows differently.
+    """
+    path = f"{run_dir(spark, 'corpus')}/rows"
+    docs.withColumn("row_key", F.monotonically_increasing_id()).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
@@ -28,9 +38,12 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def keep_first_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
-    groups = simhash_groups(docs, shingle_words=4, max_bits=4)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    """Keep one document of each near-duplicate group, that with the smallest id; null ids come last."""
+    keyed = with_row_keys(spark, docs)
+    groups = simhash_groups(keyed, shingle_words=4, max_bits=4, id_col="row_key").select("row_key", "component_id")
+    rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")
+    first = keyed.select("row_key", "doc_id").join(groups, "row_key").groupBy("component_id").agg(F.min(rank).alias("first"))
+    return keyed.join(first.select("first.row_key"), "row_key", "left_semi").select(*docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -42,9 +55,11 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat or drop documents so that the sources meet their target weights."""
-    copies = mix_sources(docs, queries.SOURCE_WEIGHTS).where("copies > 0").select("doc_id", "copies")
+    keyed = with_row_keys(spark, docs)
+    drawn = keyed.withColumn("drawn_by", F.coalesce("doc_id", F.xxhash64("text")))
+    mix = mix_sources(drawn, queries.SOURCE_WEIGHTS, id_col="row_key", order_col="drawn_by")
     return (
-        docs.join(copies, "doc_id")
+        keyed.join(mix.where("copies > 0").select("row_key", "copies"), "row_key")
         .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
         .select(*docs.columns)
     )

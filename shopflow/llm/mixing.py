@@ -70,6 +70,7 @@ def mix_sources(
     id_col: str = "doc_id",
     text_col: str = "text",
     source_col: str = "source",
+    order_col: str | None = None,
 ) -> DataFrame:
     """How often the mix takes each document.
 
@@ -77,8 +78,8 @@ def mix_sources(
     ordered by exponential keys divided by their quality weight (a weighted
     sample without replacement) and taken while the middle of a document lies
     within the remaining words, so a source misses its target by at most half a
-    document. Keys come from a hash of the id, so reruns agree; equal keys are
-    ordered by id. A null text has no words; a null source is a source of its own.
+    document. Keys come from a hash of ``order_col``, or else of the id, so reruns agree;
+    equal keys are ordered by id. Ids must differ. A null text has no words; a null source is a source of its own.
 
     Returns ``id_col``, ``size``, ``source_size``, ``target``, ``copies`` and
     ``taken`` (size times copies).
@@ -87,6 +88,7 @@ def mix_sources(
     sized = cut_lineage(
         docs.select(
             F.col(id_col).alias("id"),
+            F.col(order_col or id_col).alias("drawn_by"),
             F.col(source_col).alias("source"),
             word_count(text).alias("size"),
             text_quality(text, word_count(text)).alias("quality"),
@@ -103,7 +105,7 @@ def mix_sources(
         )
     )
     targets = source_targets(totals, weights, budget_share, max_epochs).withColumnRenamed("source", "of_source")
-    uniform = (F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(1 << 40)) + 0.5) / float(1 << 40)
+    uniform = (F.pmod(F.xxhash64("drawn_by", F.lit(seed)), F.lit(1 << 40)) + 0.5) / float(1 << 40)
     # Keys are cut where the source is expected to have equally many documents, whatever
     # their quality. Words are summed per range first, so no task ever orders a whole source.
     rank = F.aggregate(

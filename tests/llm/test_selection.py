@@ -106,3 +106,16 @@ def test_pipeline_stages_keep_the_columns(spark, data_root):
     for _, stage in corpus_pipeline.STAGES[:-1]:
         assert stage(spark, docs, folder).columns == docs.columns
     assert corpus_pipeline.run(spark, folder).count() > 0
+
+
+def test_pipeline_with_null_and_repeated_ids(spark):
+    words = lambda seed: " ".join(random.Random(seed).choices(["%x" % n for n in range(999)], k=60))
+    ids = [None, None, 7, 7, 7, 8, 9, 9]
+    texts = [words(0), words(1), words(2), words(2), words(2), words(2), words(3), words(4)]
+    rows = [(i, t, "en", "web", len(t)) for i, t in zip(ids, texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    kept = corpus_pipeline.keep_first_of_near_duplicates(spark, docs, "").collect()
+    assert sorted((r.text, r.doc_id or 0) for r in kept) == sorted(zip(map(words, range(5)), [0, 0, 7, 9, 9]))
+    mixed = corpus_pipeline.mix_to_target_weights(spark, docs, "").collect()
+    assert {r.doc_id for r in mixed} == {None, 7, 8, 9}
+    assert len(mixed) == 12 and all(sum(r.text == t for r in mixed) <= 2 * texts.count(t) for t in texts)
