@@ -4,17 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from zlib import crc32
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-VOCABULARY = 1 << 13  # hashed word keys
+VOCABULARY = 1 << 15  # hashed keys of words and character n-grams
 DIMENSIONS = 32
 NONZEROS = 4  # entries of +1 or -1 in a word key's index vector
-_CHUNK = 1 << 17  # words of a text that are handled at once
+NGRAM = 3  # characters
+LONGEST_WORD = 20  # longer runs without spaces are read n-gram by n-gram
+_CHUNK = 1 << 17  # characters that are handled at once; a word across the border counts as two
+_BOUNDARY = " \ue000 "  # the neighbour of a text's first and last word
+_FACTOR = 0x9E3779B97F4A7C15
 
 
 def _index_vectors() -> np.ndarray:
@@ -26,35 +29,112 @@ def _index_vectors() -> np.ndarray:
     return vectors
 
 
-def word_keys(text: str | None) -> Iterator[np.ndarray]:
-    """Hashed keys of a text's words, in chunks.
+def _powers(factor: int) -> np.ndarray:
+    return np.cumprod(np.append(np.uint64(1), np.full(_CHUNK, factor, np.uint64)))
 
-    A word is known by its last four bytes. Short words are their own keys;
-    longer ones share a vector with words of the same ending, so that words
-    never seen in training still have one.
+
+_UP, _DOWN = _powers(_FACTOR), _powers(pow(_FACTOR, -1, 1 << 64))
+
+
+def _runs(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Owner of every item, and its place there, when each owner has ``counts`` items."""
+    owner = np.repeat(np.arange(len(counts)), counts)
+    return owner, np.arange(len(owner)) - (np.cumsum(counts) - counts)[owner]
+
+
+class Words:
+    """Words of a piece of text, in order, with hashed keys of the whole words and of their character n-grams.
+
+    Every n-gram of a long run without spaces, as in Chinese or Thai, is a word of its own.
     """
-    words = (text or "").encode("utf-8", "replace").split()
-    for at in range(0, len(words), _CHUNK):
-        part = words[at : at + _CHUNK]
-        yield np.fromiter((crc32(w[-4:]) for w in part), np.int64, len(part)) % VOCABULARY
+
+    def __init__(self, text: str) -> None:
+        codes = np.frombuffer((text + " ").encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
+        blank = (codes <= 32) | (codes == 0x85) | (codes == 0xA0) | (codes == 0x3000)
+        codes[blank] = 32
+        edges = np.flatnonzero(np.diff(blank, prepend=True))
+        begin, end = edges[::2], edges[1::2]
+        long = end - begin > LONGEST_WORD
+        owner, place = _runs(np.where(long, end - begin - NGRAM + 1, 1))
+        self._hashes = np.append(np.uint64(0), np.cumsum(codes * _UP[: len(codes)]))
+        self._begin = begin[owner] + place
+        # A whole word includes the blank after it, which tells it from an n-gram.
+        self._end = np.where(long[owner], self._begin + NGRAM, end[owner] + 1)
+        self._n_grams = np.where(long[owner], 0, np.maximum(end[owner] - self._begin - NGRAM + 1, 0))
+        self.keys = self._keys(self._begin, self._end)
+
+    def _keys(self, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+        mixed = (self._hashes[end] - self._hashes[begin]) * _DOWN[begin]
+        return (((mixed ^ (mixed >> np.uint64(32))) * np.uint64(_FACTOR)) >> np.uint64(40)).astype(np.int64) % VOCABULARY
+
+    def n_grams(self, chosen: np.ndarray | slice = slice(None)) -> tuple[np.ndarray, np.ndarray]:
+        """Word number, among the chosen words, and key of each of their n-grams."""
+        owner, place = _runs(self._n_grams[chosen])
+        begin = self._begin[chosen][owner] + place
+        return owner, self._keys(begin, begin + NGRAM)
+
+    def distinct(self) -> tuple[np.ndarray, np.ndarray]:
+        """First places of the distinct words, and the number of each word among them."""
+        full = (self._hashes[self._end] - self._hashes[self._begin]) * _DOWN[self._begin]
+        return np.unique(full, return_index=True, return_inverse=True)[1:]
+
+    def vectors(self, table: np.ndarray) -> np.ndarray:
+        """For every word, the mean of its own vector and that of its n-grams."""
+        whole = table[self.keys]
+        owner, keys = self.n_grams()
+        counts = self._n_grams
+        holding = np.flatnonzero(counts)
+        if len(holding):
+            starts = (np.cumsum(counts) - counts)[holding]
+            parts = np.add.reduceat(table[keys], starts, axis=0) / counts[holding, None]
+            whole[holding] = (whole[holding] + parts) / 2
+        return whole
+
+
+def text_words(text: str | None) -> Iterator[Words]:
+    """The words of a text, in chunks."""
+    for at in range(0, len(text or ""), _CHUNK - 1):
+        words = Words(text[at : at + _CHUNK - 1])
+        if len(words.keys):
+            yield words
+
+
+def _joined(batches: Iterator[pd.DataFrame]) -> Iterator[str]:
+    """Texts put together, so that short ones are handled at once."""
+    held, size = [], 0
+    for batch in batches:
+        for text in batch["text"]:
+            if text:
+                held.append(text)
+                size += len(text) + len(_BOUNDARY)
+            if size >= _CHUNK // 2:
+                yield _BOUNDARY.join(held)
+                held, size = [], 0
+    yield _BOUNDARY.join(held)
 
 
 def word_vectors(docs: DataFrame, text_col: str = "text") -> np.ndarray:
     """Random-indexing vectors: the sum of the index vectors of all neighbouring words.
 
-    Every text of the corpus counts. A task adds up its own texts, Spark adds up the tasks,
+    A character n-gram has the sum over all words that contain it, so words never seen in training have
+    a vector, too. Every text of the corpus counts. A task adds up its own texts, Spark adds up the tasks,
     and the table has a fixed size. Vectors are centred and scaled to length one.
     """
-    index = _index_vectors()
     columns = [f"v{i}" for i in range(DIMENSIONS)]
 
     def gather(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        index = _index_vectors()
         total = np.zeros((VOCABULARY, DIMENSIONS), np.float64)
-        for batch in batches:
-            for text in batch["text"]:
-                for keys in word_keys(text):
-                    for word, other in ((keys[1:], keys[:-1]), (keys[:-1], keys[1:])):
-                        _add_rows(total, word, index[other])
+        for text in _joined(batches):
+            for words in text_words(text):
+                first, number = words.distinct()
+                around = np.zeros((len(first), DIMENSIONS), np.float64)
+                near = index[words.keys]
+                _add_rows(around, number[1:], near[:-1])
+                _add_rows(around, number[:-1], near[1:])
+                _add_rows(total, words.keys[first], around)
+                owner, keys = words.n_grams(first)
+                _add_rows(total, keys, around[owner])
         used = np.flatnonzero(np.abs(total).sum(axis=1))
         out = pd.DataFrame(np.rint(total[used]).astype(np.int64), columns=columns)
         out.insert(0, "word", used.astype(np.int32))
@@ -94,8 +174,8 @@ def pooled_vector(text: str | None, vectors: np.ndarray) -> np.ndarray:
     """Mean and spread of a text's word vectors, and how alike neighbours are; zeros without words."""
     total, squares = np.zeros(DIMENSIONS), np.zeros(DIMENSIONS)
     n, alike, same = 0, 0.0, 0
-    for keys in word_keys(text):
-        found = vectors[keys]
+    for words in text_words(text):
+        keys, found = words.keys, words.vectors(vectors)
         total += found.sum(axis=0, dtype=np.float64)
         squares += np.einsum("ij,ij->j", found, found)
         alike += float(np.einsum("ij,ij->", found[1:], found[:-1]))

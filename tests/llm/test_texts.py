@@ -9,7 +9,7 @@ import pytest
 
 from shopflow.llm import queries
 from shopflow.llm.html_text import extract_main_text, main_text, nested_texts
-from shopflow.llm.quality_model import fit_quality_model, score_quality
+from shopflow.llm.quality_model import fit_quality_model, pooled_vector, score_quality, text_words
 from shopflow.llm.quality_rules import apply_quality_rules, ngram_log_ratios, repetition_counts
 from shopflow.llm.repeats import remove_repeated_passages
 from shopflow.llm.secrets import find_secrets, identifier_samples, mask_spans, random_string_ratios, span_list
@@ -167,3 +167,22 @@ def test_random_keys_without_known_secrets(spark, data_root):
     spans = {r.doc_id: r.s for r in found.select("doc_id", span_list(found.spans).alias("s")).collect()}
     assert [spans.pop(-1 - i) for i in range(3)] == [f"random:13:{13 + len(key)}" for key in keys]
     assert sum(s != "" for s in spans.values()) <= 0.01 * len(spans)
+
+
+def test_quality_words_count_as_a_whole(spark):
+    keys = lambda text: [key for words in text_words(text) for key in words.keys.tolist()]
+    nation, station, again = keys("nation station\n nation")
+    assert nation == again != station
+    assert len(set(keys("\u4eca\u65e5\u306f" * 10))) == 3 and keys(None) == keys(" ") == []
+    # Sentences without spaces, made up of two sets of words over the same characters, that all end alike.
+    rng = random.Random(6)
+    characters = [chr(0x4E00 + k) for k in range(60)]
+    vocabulary = [["".join(rng.choices(characters, k=3)) for _ in range(40)] for _ in range(2)]
+    rows = [(i, "".join(rng.choices(vocabulary[i % 2], k=30)) + "\u3002") for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(300)], "doc_id long, quality int")
+    model = fit_quality_model(docs, labels)
+    held_out = score_quality(docs.where("doc_id >= 300"), model).collect()
+    assert sum((r.score > 0.5) == (r.doc_id % 2 == 1) for r in held_out) >= 95
+    unseen = pooled_vector("stationary", model.vectors)
+    assert unseen.shape == (66,) and np.isfinite(unseen).all()
