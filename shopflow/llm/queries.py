@@ -9,12 +9,15 @@ from shopflow.llm.embeddings import embedding_groups
 from shopflow.llm.html_text import extract_main_text
 from shopflow.llm.mixing import mix_sources
 from shopflow.llm.packing import pack_documents
+from shopflow.llm.phrases import collocations
 from shopflow.llm.quality_model import fit_quality_model, score_quality
 from shopflow.llm.quality_rules import apply_quality_rules, ngram_log_ratios
 from shopflow.llm.repeats import remove_repeated_passages
 from shopflow.llm.secrets import find_secrets, identifier_samples, random_string_ratios, span_list
 from shopflow.llm.simhash import simhash_groups
 from shopflow.llm.urls import UrlRule, filter_urls, page_aliases
+from shopflow.llm.warc import describe_records, read_archive, write_archive
+from shopflow.session import run_dir
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -114,3 +117,15 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def unrepeated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove from every document the 50-byte strings that stand in an earlier one."""
     return remove_repeated_passages(_table(spark, data_dir, "documents"), length=50).drop("kept")
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every page to a WARC archive that stores equal payloads once, and say what reading it back gives."""
+    archive = run_dir(spark, "warc")
+    write_archive(_table(spark, data_dir, "pages"), archive)
+    return describe_records(read_archive(spark, archive))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of two or three words that belong together most, in each language."""
+    return collocations(_table(spark, data_dir, "documents"), longest=3, least=10, top=2000)
