@@ -153,10 +153,3 @@ def decoded_records(messages: DataFrame, schema: T.StructType, value_col: str =
     """The kept messages with their decoded fields, without the raw value."""
     df = decode_messages(messages, schema, value_col)
     return df.where(F.col("outcome") == F.lit(KEPT)).drop("outcome", value_col)
-
-
-def rejected_records(messages: DataFrame, schema: T.StructType, value_col: str = "value") -> DataFrame:
-    """The messages that are neither skipped nor kept, with the raw value unchanged."""
-    df = decode_messages(messages, schema, value_col)
-    keep = [c for c in messages.columns]
-    return df.where(F.col("outcome") == F.lit(REJECTED)).select(*keep)

@@ -16,7 +16,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopflow.operators.lookup import null_safe_keys
 from shopflow.operators.ordering import DEFAULT_BUCKET_SECONDS, running_sums
 from shopflow.schemas import ARRIVAL_ORDER, TOTALS_KEYS
 
@@ -65,13 +64,15 @@ def retract_changelog(
     )
 
 
-def batch_changelog(before: DataFrame, after: DataFrame, keys: Sequence[str] = tuple(TOTALS_KEYS)) -> DataFrame:
+def changed_totals(changes: DataFrame, keys: Sequence[str] = tuple(TOTALS_KEYS)) -> DataFrame:
     """Changelog of one batch: retractions of the totals it replaces, and adds of the new ones.
 
-    ``after`` holds the new totals of the groups that changed, ``before`` the stored totals.
+    ``changes`` holds the new totals of the groups that changed and, in ``before``, the stored ones (null for a new group).
     """
-    replaced = before.join(after, null_safe_keys(before, after, keys), "left_semi")
-    return replaced.withColumn("is_add", F.lit(False)).unionByName(after.withColumn("is_add", F.lit(True)))
+    add = F.struct(F.lit(True).alias("is_add"), *MEASURES)
+    retract = F.struct(F.lit(False).alias("is_add"), *[f"before.{m}" for m in MEASURES])
+    rows = F.when(F.col("before").isNull(), F.array(add)).otherwise(F.array(retract, add))
+    return changes.select(*keys, F.explode(rows).alias("__c")).select(*keys, "__c.*")
 
 
 def changelog_upserts(changelog: DataFrame) -> DataFrame:

@@ -45,11 +45,10 @@ def valid_browse_events(shop: ShopData) -> DataFrame:
     return events.where(F.col("eventTimeTimestamp").isNotNull())
 
 
-def enrich_browse_events(events: DataFrame, users: DataFrame, products: DataFrame, user_salts: int = 1) -> DataFrame:
+def enrich_browse_events(events: DataFrame, users: DataFrame, products: DataFrame) -> DataFrame:
     """Join events to the user store (one row per key) and every matching product row.
 
     Repeated product keys fan an event out; misses drop it; null keys never match.
-    ``user_salts`` deals a busy user's events over that many tasks.
     """
     user_side = users.select(
         F.col("uid").alias("__uid"), F.col("f1.name").alias("userName"), F.col("f1.age").alias("userAge")
@@ -58,7 +57,7 @@ def enrich_browse_events(events: DataFrame, users: DataFrame, products: DataFram
         F.col("pid").alias("__pid"), "productName", "productCategory"
     )
     with_product = lookup_join(events, product_side, "productID", "__pid")
-    with_user = lookup_join(with_product, user_side, "userID", "__uid", salts=user_salts)
+    with_user = lookup_join(with_product, user_side, "userID", "__uid")
     return with_user.select(*ENRICHED_COLUMNS)
 
 
@@ -168,10 +167,3 @@ def browse_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = SESSI
         )
         .select("userID", F.timestamp_millis("start").alias("session_start"), "session_end", "events", "products", "purchases")
     )
-
-
-def stream_sql_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validly timed browse events named as a six-field view and selected with SQL."""
-    events = valid_browse_events(ShopData(spark, data_dir))
-    register_browse_view(events, "browse_events")
-    return spark.sql(BROWSE_VIEW_QUERY.format(view="browse_events"))

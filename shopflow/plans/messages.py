@@ -26,12 +26,6 @@ def _all_topics(shop: ShopData, make) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), [make(t) for t in TOPICS])
 
 
-def topic_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every distinct message of the four topics, envelope as delivered."""
-    shop = ShopData(spark, data_dir)
-    return _all_topics(shop, shop.distinct).select("value", "topic", "partition", "offset", "timestamp")
-
-
 def drop_empty_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct messages whose value is neither null nor empty; blank values stay."""
     shop = ShopData(spark, data_dir)
@@ -65,18 +59,6 @@ def event_type_normalization(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.select("partition", "offset", "eventType", F.lower("eventType").alias("normalizedType"))
 
 
-def reject_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct messages no decoder keeps and that are not skipped, with the raw value."""
-    shop = ShopData(spark, data_dir)
-    rejected = _all_topics(
-        shop,
-        lambda t: shop.outcomes(t, "value").where(F.col("outcome") == REJECTED).select(
-            "topic", "partition", "offset", "value"
-        ),
-    )
-    return rejected
-
-
 def message_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per topic: distinct messages and how many were skipped, rejected and kept."""
     shop = ShopData(spark, data_dir)

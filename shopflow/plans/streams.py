@@ -12,24 +12,27 @@ from __future__ import annotations
 from datetime import datetime, timezone
 from functools import reduce
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from shopflow.functions.sql import BROWSE_VIEW_QUERY, register_browse_view, register_lookup_function
 from shopflow.functions.decode import decode_messages
 from shopflow.functions.sql import register_time_format
 from shopflow.functions.times import event_time_millis
-from shopflow.operators.lookup import lookup_as_of
+from shopflow.operators.ordering import latest_per_key
 from shopflow.operators.totals import sales_totals
 from shopflow.plans.shop import ShopData, stage_decoded
-from shopflow.schemas import MESSAGE_SCHEMAS, TOTALS
+from shopflow.schemas import ENVELOPE, MESSAGE_SCHEMAS, TOTALS
 from shopflow.session import run_dir
+from shopflow.sinks.batches import read_batches, write_batch
 from shopflow.sinks.daily_sales import DailySales
 from shopflow.sinks.keyed import KeyedDimensionTable
-from shopflow.sinks.result_store import ResultStore
-from shopflow.sources.topics import read_topic_stream, stream_once, topic_path
+from shopflow.sinks.result_store import merge_totals, result_store
+from shopflow.sources.topics import read_topic_stream, topic_path
 from shopflow.streaming import jobs
+from shopflow.streaming.cache import CachedDimension, start_cached_lookup_stream
 
 TOPICS = ["user", "product", "order", "browse"]
 
@@ -52,19 +55,18 @@ def _await(query) -> None:
 def topic_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each topic read as a stream from its first message to its end; copies dropped."""
     out = run_dir(spark, "topic_source")
-    queries = []
-    for topic in TOPICS:
-        unique = stream_once(_stream(spark, data_dir, topic))
-        queries.append(
-            unique.writeStream.format("parquet")
-            .option("checkpointLocation", f"{out}/checkpoint/{topic}")
-            .trigger(availableNow=True)
-            .start(f"{out}/messages/{topic}")
-        )
-    for q in queries:  # the four topics are read concurrently
+
+    def land(topic: str):
+        def apply(batch: DataFrame, batch_id: int) -> None:
+            with jobs.new_messages(batch, batch_id, f"{out}/checkpoint/{topic}", may_repeat=True) as new:
+                write_batch(new, f"{out}/messages/{topic}", batch_id)
+
+        return jobs.start_batches(_stream(spark, data_dir, topic), apply, f"{out}/checkpoint/{topic}")
+
+    for q in [land(topic) for topic in TOPICS]:  # the four topics are read concurrently
         _await(q)
-    parts = [spark.read.parquet(f"{out}/messages/{t}") for t in TOPICS]
-    return reduce(lambda a, b: a.unionByName(b), parts).select("value", "topic", "partition", "offset", "timestamp")
+    parts = [read_batches(spark, f"{out}/messages/{t}", ENVELOPE).drop("batch") for t in TOPICS]
+    return reduce(lambda a, b: a.unionByName(b), parts)
 
 
 def reject_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,25 +120,45 @@ def fixed_dimensions(spark: SparkSession, data_dir: str, out: str) -> tuple[Data
     return spark.read.parquet(f"{out}/dims/users"), spark.read.parquet(f"{out}/dims/products")
 
 
-def run_order_totals(spark: SparkSession, data_dir: str, out: str, trigger: dict | None = None, **kwargs):
-    """Start the order totals stream (and its quarantine) against the final dimensions."""
-    users, products = fixed_dimensions(spark, data_dir, out)
-    orders = _stream(spark, data_dir, "order")
-    totals = jobs.start_totals_stream(
-        orders, users, products, f"{out}/store", f"{out}/checkpoint/totals", trigger=trigger, **kwargs
+def _start_totals(spark: SparkSession, data_dir: str, out: str, **kwargs) -> StreamingQuery:
+    """Start the order totals stream, with its quarantine, against the final dimensions under ``out``."""
+    users, products = (spark.read.parquet(f"{out}/dims/{name}") for name in ("users", "products"))
+    return jobs.start_totals_stream(
+        _stream(spark, data_dir, "order"), users, products, f"{out}/store", f"{out}/checkpoint", f"{out}/rejects", **kwargs
     )
-    rejects = jobs.start_rejects_stream(
-        _stream(spark, data_dir, "order"), "order", f"{out}/rejects", f"{out}/checkpoint/rejects", trigger=trigger
-    )
-    return totals, rejects
 
 
 def order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flagship stream: running sales totals upserted into the result store."""
     out = run_dir(spark, "order_totals")
-    for q in run_order_totals(spark, data_dir, out):
-        _await(q)
-    return ResultStore(spark, f"{out}/store").read()
+    fixed_dimensions(spark, data_dir, out)
+    _await(_start_totals(spark, data_dir, out))
+    return result_store(spark, f"{out}/store").read()
+
+
+class _Stop(Exception):
+    """Ends a stream on purpose."""
+
+
+def _stop_after_write(batch_id: int) -> None:
+    raise _Stop(f"stopped after the write of batch {batch_id}")
+
+
+def _run_into_stop(query: StreamingQuery) -> None:
+    try:
+        query.awaitTermination()
+    except StreamingQueryException as error:
+        if _Stop.__name__ not in str(error):
+            raise
+
+
+def resume_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order totals of a stream that stops once its first batch is in the store but not on record, and is started again."""
+    out = run_dir(spark, "resume_totals")
+    fixed_dimensions(spark, data_dir, out)
+    _run_into_stop(_start_totals(spark, data_dir, out, after_store_write=_stop_after_write))
+    _await(_start_totals(spark, data_dir, out))
+    return result_store(spark, f"{out}/store").read()
 
 
 def daily_type_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,34 +173,28 @@ def daily_type_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def update_mode_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each micro-batch's changed group totals as the streaming query emitted them."""
+    """Each micro-batch's changed group totals as the stream wrote them."""
     out = run_dir(spark, "update_mode_totals")
-
-    def record(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(
-            f"{out}/emitted/batch={batch_id}"
-        )
-
-    for q in run_order_totals(spark, data_dir, out, on_batch=record):
-        _await(q)
-    emitted = T.StructType(TOTALS.fields + [T.StructField("batch_id", T.LongType())])
-    return spark.read.schema(emitted).parquet(f"{out}/emitted").select(
-        "batch_id", *[f.name for f in TOTALS.fields]
-    )
+    fixed_dimensions(spark, data_dir, out)
+    _await(_start_totals(spark, data_dir, out))
+    return result_store(spark, f"{out}/store").written().select(F.col("batch").alias("batch_id"), *TOTALS.fieldNames())
 
 
 def live_flush(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals flushed to the store on a 10-second processing-time trigger while the stream runs."""
     out = run_dir(spark, "live_flush")
-    queries = run_order_totals(spark, data_dir, out, trigger={"processingTime": jobs.FLUSH_INTERVAL})
-    for q in queries:
-        q.processAllAvailable()
-        q.stop()
-    return ResultStore(spark, f"{out}/store").read()
+    fixed_dimensions(spark, data_dir, out)
+    query = _start_totals(spark, data_dir, out, trigger={"processingTime": jobs.FLUSH_INTERVAL})
+    query.processAllAvailable()
+    query.stop()
+    return result_store(spark, f"{out}/store").read()
 
 
 def totals_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Totals recomputed in batch from the whole history, replacing the result store whole."""
+    """Totals recomputed in batch from the whole history, as a new result store in place of the old one.
+
+    The new store has a folder of its own, which readers open once it is complete.
+    """
     out = run_dir(spark, "totals_backfill")
     shop = stage_decoded(ShopData(spark, data_dir), ["user", "product", "order"], f"{out}/decoded")
     rejects = reduce(
@@ -189,9 +205,8 @@ def totals_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
         ],
     )
     rejects.write.mode("overwrite").parquet(f"{out}/rejects")
-    store = ResultStore(spark, f"{out}/store")
-    totals = sales_totals(shop.orders(), shop.user_table(), shop.product_table())
-    store.replace(totals)
+    store = result_store(spark, f"{out}/store")
+    store.write(0, sales_totals(shop.orders(), shop.user_table(), shop.product_table()))
     return store.read()
 
 
@@ -199,17 +214,13 @@ def jdbc_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """New totals merged into the saved result store: matches replaced, others kept, new inserted."""
     out = run_dir(spark, "jdbc_upsert")
     shop = ShopData(spark, data_dir)
-    store = ResultStore(spark, f"{out}/store")
-    store.replace(shop.saved_totals())
-    new = sales_totals(shop.orders(), shop.user_table(), shop.product_table())
-    store.write(1, new)
-    return store.read()
+    sales_totals(shop.orders(), shop.user_table(), shop.product_table()).write.parquet(f"{out}/staged")
+    merge_totals(shop.saved_totals(), spark.read.parquet(f"{out}/staged")).write.parquet(f"{out}/store")
+    return spark.read.parquet(f"{out}/store")
 
 
 def keyed_upsert(spark: SparkSession, data_dir: str, cut: datetime = UPSERT_CUT) -> DataFrame:
     """User records applied to the keyed table in two batches, split at ``cut``."""
-    from shopflow.operators.ordering import latest_per_key
-
     out = run_dir(spark, "keyed_upsert")
     table = KeyedDimensionTable(spark, f"{out}/table", "user")
     accepted = ShopData(spark, data_dir).accepted_users().withColumn(
@@ -222,45 +233,42 @@ def keyed_upsert(spark: SparkSession, data_dir: str, cut: datetime = UPSERT_CUT)
     return table.keyed_rows()
 
 
+def _start_browse(spark: SparkSession, data_dir: str, out: str, **kwargs) -> StreamingQuery:
+    shop = ShopData(spark, data_dir)
+    return jobs.start_browse_stream(
+        _stream(spark, data_dir, "browse"), shop.browse_users(), shop.browse_products(), f"{out}/events", f"{out}/checkpoint", **kwargs
+    )
+
+
 def browse_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enriched browse events appended to an output folder by a stream."""
     out = run_dir(spark, "browse_enrichment")
-    shop = ShopData(spark, data_dir)
-    q = jobs.start_browse_stream(
-        _stream(spark, data_dir, "browse"),
-        shop.browse_users(),
-        shop.browse_products(),
-        f"{out}/events",
-        f"{out}/checkpoint",
-    )
-    _await(q)
-    return spark.read.parquet(f"{out}/events")
+    _await(_start_browse(spark, data_dir, out))
+    return spark.read.parquet(f"{out}/events").drop("batch")
+
+
+def append_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enriched browse events of a stream that stops once its first batch is written but not on record, and is started again."""
+    out = run_dir(spark, "append_sink")
+    _run_into_stop(_start_browse(spark, data_dir, out, after_write=_stop_after_write))
+    _await(_start_browse(spark, data_dir, out))
+    return spark.read.parquet(f"{out}/events").drop("batch")
 
 
 def live_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users, products and orders as one stream; each order meets the dimensions of its arrival."""
     out = run_dir(spark, "live_sales")
-    streams = [
-        _stream(spark, data_dir, t).withColumn("__source", F.lit(t)) for t in ("user", "product", "order")
-    ]
-    merged = reduce(lambda a, b: a.unionByName(b), streams)
-    q = jobs.start_live_sales(
-        merged,
-        f"{out}/users",
-        f"{out}/products",
-        f"{out}/store",
-        f"{out}/checkpoint",
-        rejects_path=f"{out}/rejects",
-    )
-    _await(q)
-    return ResultStore(spark, f"{out}/store", additive=True).read()
+    topics = {topic: _stream(spark, data_dir, topic) for topic in ("user", "product", "order")}
+    _await(jobs.start_live_sales(topics, *[f"{out}/{name}" for name in ("users", "products", "store", "checkpoint", "rejects")]))
+    return result_store(spark, f"{out}/store").read()
 
 
 def stream_sql_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validly timed browse stream named as a view and queried with SQL text."""
     out = run_dir(spark, "stream_sql_view")
     decoded = decode_messages(_stream(spark, data_dir, "browse"), MESSAGE_SCHEMAS["browse"])
-    kept = stream_once(decoded.where(F.col("outcome") == "kept"))
+    # One row of state per message: the view must be a stream, so its copies cannot be dropped batch by batch.
+    kept = decoded.where(F.col("outcome") == "kept").dropDuplicates(["topic", "partition", "offset"])
     timed = kept.withColumn("eventTimeTimestamp", event_time_millis("eventTime")).where(
         F.col("eventTimeTimestamp").isNotNull()
     )
@@ -301,23 +309,11 @@ def sql_scalar_function(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lookup_join_cached(spark: SparkSession, data_dir: str, ttl_seconds: int = CACHE_TTL_SECONDS) -> DataFrame:
-    """Orders joined to a user table cached for up to ``ttl_seconds`` of message time.
-
-    The cache is reloaded at every multiple of the TTL: an order at time ``t``
-    sees the table as it stood at ``floor(t / ttl) * ttl``, never older than the
-    TTL. Computed as an as-of join in which each order asks at its reload instant.
-    """
-    shop = ShopData(spark, data_dir)
-    width = ttl_seconds * 1_000_000
-    orders = shop.orders().where(F.col("userID").isNotNull())
-    asked = orders.select(
-        "partition",
-        "offset",
-        "userID",
-        F.col("timestamp").alias("__arrived"),
-        F.timestamp_micros(F.floor(F.unix_micros("timestamp") / width) * width).alias("timestamp"),
-    )
-    enriched = lookup_as_of(asked, shop.accepted_users(), "userID", "uid", ["uname"], "__user")
-    return enriched.where(F.col("__user").isNotNull()).select(
-        "partition", "offset", "userID", F.col("__user.uname").alias("uname")
-    )
+    """Orders streamed against user records that are cached and reloaded once they are ``ttl_seconds`` old."""
+    out = run_dir(spark, "lookup_join_cached")
+    users = CachedDimension(ShopData(spark, data_dir).accepted_users, ttl_seconds)
+    try:
+        _await(start_cached_lookup_stream(_stream(spark, data_dir, "order"), users, f"{out}/rows", f"{out}/checkpoint"))
+    finally:
+        users.release()
+    return spark.read.parquet(f"{out}/rows").drop("batch")

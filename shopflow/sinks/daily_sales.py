@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shopflow.sinks.versioned import VersionedKeyedTable, summed
+from shopflow.sinks.batches import RunningSums, held
 
 _KEYS = ["productType", "buyDate", "userName"]
 _SCHEMA = T.StructType(
@@ -25,26 +25,27 @@ class DailySales:
     """The summary table; ``apply`` takes a batch's changelog, ``read`` gives the sales."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = VersionedKeyedTable(spark, path, _SCHEMA, summed(_KEYS))
+        self.sums = RunningSums(spark, path, _SCHEMA, _KEYS, part_by="buyDate")
 
-    def apply(self, batch_id: int, changelog: DataFrame, stream: str = "") -> bool:
+    def apply(self, batch_id: int, changelog: DataFrame) -> None:
         """Take retracted totals out of the summary and new ones in; idempotent per batch."""
         sign = F.when(F.col("is_add"), 1).otherwise(-1)
         known = lambda measure: F.sum(F.when(F.col(measure).isNotNull(), sign))
-        changes = changelog.groupBy(*_KEYS).agg(
+        added = changelog.groupBy(*_KEYS).agg(
             F.sum(sign).alias("groups"),
             known("productCount").alias("counted"),
             known("totalMoney").alias("priced"),
             F.sum(sign * F.col("productCount")).alias("productCount"),
             F.sum(sign * F.col("totalMoney")).alias("totalMoney"),
         )
-        return self.table.commit(batch_id, changes, stream)
+        with held(added):
+            self.sums.write(batch_id, self.sums.changes(batch_id, added))
 
     def read(self) -> DataFrame:
         """``productType, buyDate, productCount, totalMoney, buyers``; a measure no group knows is null."""
         measure = lambda name, known: F.when(F.sum(known) > 0, F.sum(name)).alias(name)
         return (
-            self.table.read()
+            self.sums.read()
             .where("groups > 0")
             .groupBy("productType", "buyDate")
             .agg(measure("productCount", "counted"), measure("totalMoney", "priced"), F.count("userName").alias("buyers"))

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shopflow.sinks.versioned import VersionedKeyedTable, distinct_rows, latest_by_arrival
+from shopflow.operators.ordering import latest_per_key
+from shopflow.sinks.batches import part_of, read_batches, write_batch
 
 _ARRIVAL = T.StructType(
     [
@@ -48,31 +49,32 @@ _LAYOUT = {"user": ("uid", STORED_USERS), "product": ("pid", STORED_PRODUCTS)}
 class KeyedDimensionTable:
     """A user or product table: one row per id, last arrival wins.
 
-    With ``history`` it keeps every record of an id, so that facts arriving late
-    still find the record before them.
+    A batch writes only its own rows, dealt into parts by id. All records of an id stay on disk, so facts that
+    arrive late still find the record before them.
     """
 
-    def __init__(self, spark: SparkSession, path: str, topic: str, history: bool = False):
-        self.key, schema = _LAYOUT[topic]
-        self.attributes = [f.name for f in schema.fields if f.name not in (self.key, "__arrival")]
-        rule = distinct_rows if history else latest_by_arrival(self.key, "__arrival")
-        self.table = VersionedKeyedTable(spark, path, schema, rule)
+    def __init__(self, spark: SparkSession, path: str, topic: str):
+        self.spark = spark
+        self.path = path
+        self.key, self.schema = _LAYOUT[topic]
+        self.attributes = [f.name for f in self.schema.fields if f.name not in (self.key, "__arrival")]
 
-    def upsert(self, batch_id: int, rows: DataFrame, stream: str = "") -> bool:
+    def upsert(self, batch_id: int, rows: DataFrame) -> None:
         """Apply rows (key, attributes, ``__arrival``) as batch ``batch_id``; idempotent."""
-        return self.table.commit(batch_id, rows, stream)
+        write_batch(rows.select(*self.schema.fieldNames()), self.path, batch_id, [self.key])
 
-    def read_before(self, batch_id: int, keys: DataFrame, stream: str = "") -> DataFrame:
-        """Stored rows of the ids in ``keys`` (one column), as left by the batches before ``batch_id``."""
-        return self.table.read_before(batch_id, stream).join(keys.toDF(self.key), self.key, "left_semi")
-
-    def stored(self) -> DataFrame:
-        return self.table.read()
+    def records_before(self, batch_id: int, keys: DataFrame) -> DataFrame:
+        """Records of the ids in ``keys`` (one column) from the batches before ``batch_id``; opens only their parts."""
+        keys = keys.toDF(self.key)
+        parts = [row[0] for row in keys.select(part_of(self.key)).distinct().collect()]
+        records = read_batches(self.spark, self.path, self.schema, batch_id, parts).select(*self.schema.fieldNames())
+        return records.join(keys, self.key, "left_semi")
 
     def keyed_rows(self) -> DataFrame:
         """The table as readers see it: ``rowKey`` and the column family ``f``."""
-        rows = self.stored()
-        return rows.select(
+        rows = read_batches(self.spark, self.path, self.schema)
+        latest = latest_per_key(rows, [self.key], ["__arrival"], self.attributes)
+        return latest.select(
             F.col(self.key).alias("rowKey"),
             F.struct(F.col(self.key), *[F.col(a) for a in self.attributes]).alias("f"),
         )

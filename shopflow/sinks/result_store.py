@@ -1,9 +1,7 @@
-"""The result store of the sales totals, and upserts into it.
+"""The result store of the sales totals, and merges into it.
 
-Two back ends:
-
-* :class:`ResultStore` keeps the store as a versioned keyed Parquet table in the
-  cluster's shared folder.
+* :func:`result_store` keeps running totals in the cluster's shared folder, written by one stream.
+* :func:`merge_totals` puts new totals in place of stored ones, as tables.
 * :func:`jdbc_upsert` stages rows in a database table in parallel, then merges
   them with one set-based statement, run by a caller-supplied function in one
   transaction.
@@ -15,41 +13,25 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shopflow.operators.lookup import null_safe_keys
 from shopflow.schemas import TOTALS, TOTALS_KEYS
-from shopflow.sinks.versioned import VersionedKeyedTable, newest_rows, summed
+from shopflow.sinks.batches import RunningSums
 
 MEASURES = ["productCount", "totalMoney"]
 
 
-class ResultStore:
-    """Sales totals keyed by the four group columns, changed per batch.
-
-    A store is either *upserted* with absolute totals or, with ``additive``,
-    *added to*: then every batch brings sums and readers see their totals.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, additive: bool = False):
-        rule = summed(TOTALS_KEYS) if additive else newest_rows(TOTALS_KEYS)
-        self.table = VersionedKeyedTable(spark, path, TOTALS, rule)
+def result_store(spark: SparkSession, path: str) -> RunningSums:
+    """Totals per user name, product type, product name and day; a batch opens only the days it sells on."""
+    return RunningSums(spark, path, TOTALS, TOTALS_KEYS, part_by="buyDate")
 
-    def write(self, batch_id: int, rows: DataFrame, stream: str = "") -> bool:
-        """Apply a batch; False if the store already holds it.
 
-        Totals replace both measures of every stored row of their group
-        (null matches null); in an additive store they are added to them.
-        """
-        return self.table.commit(batch_id, rows, stream)
+def merge_totals(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """Stored totals with those of ``new`` in place of all rows of the same group (null matches null).
 
-    def replace(self, rows: DataFrame) -> None:
-        """Swap the whole store for ``rows``."""
-        self.table.replace(rows)
-
-    def read_before(self, batch_id: int, stream: str = "") -> DataFrame:
-        """The totals as a batch finds them."""
-        return self.table.read_before(batch_id, stream)
-
-    def read(self) -> DataFrame:
-        return self.table.read()
+    Stored rows of other groups stay as they are, repeated ones included.
+    """
+    kept = stored.join(new, null_safe_keys(stored, new, TOTALS_KEYS), "left_anti")
+    return kept.unionByName(new)
 
 
 def merge_statement(target: str, staging: str, keys: Sequence[str] = tuple(TOTALS_KEYS)) -> str:

@@ -8,7 +8,7 @@ Three ways in, one envelope out (``value, topic, partition, offset, timestamp``)
 * :func:`read_kafka_topic` reads a live Kafka topic (needs Spark's Kafka connector).
 
 Exports may hold a message more than once (a replayed read).
-:func:`distinct_messages` and, for streams, :func:`stream_once` keep one copy per
+:func:`distinct_messages` and, for streams, :class:`SeenOffsets` keep one copy per
 ``(topic, partition, offset)``.
 """
 
@@ -16,10 +16,13 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.window import WindowSpec
 
 from shopflow.schemas import ENVELOPE
+from shopflow.sinks.batches import read_batches, write_batch
 
 # Table name of each topic's export, by short topic name.
 TOPIC_TABLES = {
@@ -83,13 +86,62 @@ def read_kafka_topic(
     )
 
 
-def stream_once(messages: DataFrame, may_repeat: bool = True) -> DataFrame:
-    """A message stream without copies of a message, also when they arrive far apart.
+# Offsets that are compared within one task; ranges end where a block of them does.
+OFFSET_BLOCK = 1 << 20
 
-    That takes state for every message ever seen. A live Kafka topic holds each offset once and
-    Spark never reads one twice, so pass ``may_repeat=False`` there: nothing is kept.
+_RANGES = T.StructType(
+    [
+        T.StructField("topic", T.StringType()),
+        T.StructField("partition", T.IntegerType()),
+        T.StructField("first", T.LongType()),
+        T.StructField("last", T.LongType()),
+    ]
+)
+
+
+class SeenOffsets:
+    """The offsets that a stream has read, as ranges, to drop copies that arrive later.
+
+    Every batch writes the ranges known after it. Their number grows with the gaps in the offsets (and by one in a million
+    offsets), not with the messages. A live Kafka topic holds each offset once and Spark never reads one twice, so
+    streams over it need none of this.
     """
-    return messages.dropDuplicates(["topic", "partition", "offset"]) if may_repeat else messages
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+
+    def _before(self, batch_id: int) -> DataFrame:
+        ranges = read_batches(self.spark, self.path, _RANGES, batch_id)
+        return ranges.where(F.col("batch") == batch_id - 1).drop("batch")
+
+    def unseen(self, batch_id: int, messages: DataFrame) -> DataFrame:
+        """One copy of each message that no earlier batch held."""
+        known = self._before(batch_id).select("topic", "partition", F.col("first").alias("offset"), F.col("last").alias("__last"))
+        both = messages.withColumn("__last", F.col("offset")).withColumn("__sent", F.lit(True))
+        both = both.unionByName(known.withColumn("__sent", F.lit(False)), allowMissingColumns=True)
+        # A known range comes before the message at its first offset.
+        reached = both.withColumn("__reach", F.max("__last").over(_in_block("__sent").rowsBetween(Window.unboundedPreceding, -1)))
+        new = F.col("__reach").isNull() | (F.col("__reach") < F.col("offset"))
+        return reached.where(F.col("__sent") & new).select(*messages.columns)
+
+    def add(self, batch_id: int, messages: DataFrame) -> None:
+        """Note the offsets of a batch; only then does the next batch know them."""
+        sent = messages.select("topic", "partition", "offset", F.col("offset").alias("__last"))
+        known = self._before(batch_id).toDF("topic", "partition", "offset", "__last")
+        order = _in_block()
+        ranges = known.unionByName(sent)
+        ranges = ranges.withColumn("__reach", F.max("__last").over(order.rowsBetween(Window.unboundedPreceding, -1)))
+        apart = F.col("__reach").isNull() | (F.col("__reach") < F.col("offset") - 1)
+        run = F.sum(F.when(apart, 1).otherwise(0)).over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        ranges = ranges.withColumn("__run", run).groupBy("topic", "partition", F.floor(F.col("offset") / OFFSET_BLOCK).alias("__block"), "__run").agg(
+            F.min("offset").alias("first"), F.max("__last").alias("last")
+        )
+        write_batch(ranges.select(*_RANGES.fieldNames()), self.path, batch_id)
+
+
+def _in_block(*ties: str) -> WindowSpec:
+    return Window.partitionBy("topic", "partition", F.floor(F.col("offset") / OFFSET_BLOCK)).orderBy("offset", *ties)
 
 
 def distinct_messages(messages: DataFrame, id_cols: list[str] | None = None) -> DataFrame:

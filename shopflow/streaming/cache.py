@@ -16,9 +16,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shopflow.functions.decode import KEPT, decode_messages
-from shopflow.operators.lookup import lookup_join
+from shopflow.functions.decode import decode_messages
+from shopflow.operators.lookup import lookup_as_of
 from shopflow.schemas import MESSAGE_SCHEMAS
+from shopflow.sinks.batches import write_batch
+from shopflow.streaming.jobs import kept_records, new_messages, start_batches
 
 
 class CachedDimension:
@@ -53,21 +55,20 @@ def start_cached_lookup_stream(
     out_path: str,
     checkpoint: str,
     trigger: dict | None = None,
+    may_repeat: bool = True,
 ) -> StreamingQuery:
-    """Join each micro-batch of order messages to the cached user table and append the rows.
+    """Join each micro-batch of order messages to cached user records and append the rows.
 
-    Rows carry ``partition, offset, userID, uname``; each batch's output is written
-    under its batch id, so a replayed batch rewrites only its own folder.
+    The cache holds accepted user records with their arrival. An order takes the user's last record that
+    arrived before it and that the cache knows, so its user name is never older than the cache, and a replay of old orders does not
+    see later names. Rows carry ``partition, offset, userID, uname``.
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        decoded = decode_messages(batch, MESSAGE_SCHEMAS["order"])
-        kept = decoded.where((F.col("outcome") == KEPT) & F.col("userID").isNotNull()).drop("outcome", "value")
-        table = users.get().select(F.col("rowKey").alias("__ukey"), "f.uname")
-        rows = lookup_join(kept.distinct(), table, "userID", "__ukey")
-        rows.select("partition", "offset", "userID", "uname").write.mode("overwrite").parquet(
-            f"{out_path}/batch={batch_id}"
-        )
+        with new_messages(batch, batch_id, checkpoint, may_repeat) as new:
+            found = lookup_as_of(new, users.get(), "userID", "uid", ["uname"], "__user").where(F.col("__user").isNotNull())
+            write_batch(found.select("partition", "offset", "userID", "__user.uname"), out_path, batch_id)
 
-    writer = orders.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
-    return writer.trigger(**(trigger or {"availableNow": True})).start()
+    kept = kept_records(decode_messages(orders, MESSAGE_SCHEMAS["order"])).where(F.col("userID").isNotNull())
+    named = kept.select("topic", "partition", "offset", "timestamp", "userID")
+    return start_batches(named, apply, checkpoint, trigger)

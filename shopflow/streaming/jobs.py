@@ -1,8 +1,8 @@
 """Structured Streaming jobs of the shop.
 
 * :func:`start_dimension_stream` keeps a keyed user or product table current.
-* :func:`start_totals_stream` keeps the sales totals in a result store
-  (streaming aggregation in update mode; the state lives in the checkpoint).
+* :func:`start_totals_stream` keeps the sales totals in a result store.
+* :func:`start_daily_sales_stream` also keeps sales per product type and day.
 * :func:`start_rejects_stream` quarantines undecodable messages of a topic.
 * :func:`start_browse_stream` appends enriched browse events to a folder.
 * :func:`start_live_sales` runs users, products and orders as one stream, so
@@ -10,14 +10,20 @@
 
 Every job takes its source stream, its output locations and a checkpoint
 folder; a restart with the same checkpoint continues where the last run
-stopped. Writes are idempotent per micro-batch id, so a batch that is replayed
-after a failure changes nothing.
+stopped. The checkpoint holds the read positions. All else that a job must
+remember (totals, dimensions, offsets seen) it writes per micro-batch, and a
+batch reads only what earlier batches wrote. So one that is replayed after a
+failure changes nothing.
+
+Sources without copies of messages, such as Kafka topics, pass ``may_repeat=False``.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,35 +31,51 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shopflow.functions.decode import KEPT, REJECTED, decode_messages
 from shopflow.functions.times import event_time_millis
-from shopflow.operators.changelog import batch_changelog
-from shopflow.operators.dimensions import (
-    PRODUCT_ATTRIBUTES,
-    USER_ATTRIBUTES,
-    accepted_products,
-    accepted_users,
-)
-from shopflow.operators.lookup import lookup_as_of, lookup_join
-from shopflow.operators.ordering import latest_per_key
-from shopflow.operators.totals import bind_result_schema, order_measures, sum_measures
+from shopflow.operators.changelog import changed_totals
+from shopflow.operators.dimensions import accepted_products, accepted_users
+from shopflow.operators.lookup import lookup_as_of
+from shopflow.operators.totals import group_totals, order_measures, sales_totals
 from shopflow.plans.browse import enrich_browse_events
 from shopflow.schemas import MESSAGE_SCHEMAS
+from shopflow.sinks.batches import held, write_batch
 from shopflow.sinks.daily_sales import DailySales
 from shopflow.sinks.keyed import KeyedDimensionTable
-from shopflow.sinks.result_store import ResultStore
-from shopflow.sources.topics import stream_once
+from shopflow.sinks.result_store import result_store
+from shopflow.sources.topics import SeenOffsets
 
 # Processing-time interval at which live totals are flushed to the result store.
 FLUSH_INTERVAL = "10 seconds"
 
-# Tasks over which a stream deals the facts of one user when it looks up the user.
-USER_SALTS = 4
-
 # Topic rank in a merged stream: on equal timestamps users, then products, then orders.
 TOPIC_RANK = {"user": 0, "product": 1, "order": 2}
 
 
-def _trigger(writer, trigger: dict | None):
-    return writer.trigger(**(trigger or {"availableNow": True}))
+def start_batches(
+    stream: DataFrame, apply: Callable[[DataFrame, int], None], checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
+    """Run ``apply`` on every micro-batch; by default until all that is there has been read."""
+    writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
+    return writer.trigger(**(trigger or {"availableNow": True})).start()
+
+
+def decoded_once(messages: DataFrame, topic: str) -> DataFrame:
+    """A topic stream's messages decoded; only rejected ones keep their raw value."""
+    decoded = decode_messages(messages, MESSAGE_SCHEMAS[topic])
+    return decoded.withColumn("value", F.when(F.col("outcome") == REJECTED, F.col("value")))
+
+
+@contextmanager
+def new_messages(batch: DataFrame, batch_id: int, checkpoint: str, may_repeat: bool) -> Iterator[DataFrame]:
+    """The batch without copies; the offsets seen are kept beside the checkpoint."""
+    seen = SeenOffsets(batch.sparkSession, f"{checkpoint}-offsets")
+    with held(seen.unseen(batch_id, batch) if may_repeat else batch) as new:
+        if may_repeat:
+            seen.add(batch_id, new)
+        yield new
+
+
+def kept_records(messages: DataFrame) -> DataFrame:
+    return messages.where(F.col("outcome") == KEPT).drop("outcome", "value")
 
 
 def _log_partition(rows) -> None:
@@ -63,19 +85,13 @@ def _log_partition(rows) -> None:
         logger.warning("rejected message %s/%s/%s: %r", row["topic"], row["partition"], row["offset"], row["value"])
 
 
-def _write_rejects(batch: DataFrame, batch_id: int, rejects_path: str | None) -> None:
-    """Write a batch's rejected messages under its batch id, then log each payload.
-
-    The rejects table is written per batch id (a replay overwrites its own,
-    uncommitted output); logging runs on the executors, so no payload travels
-    to the driver.
-    """
+def write_rejects(messages: DataFrame, batch_id: int, rejects_path: str | None) -> None:
+    """Keep a batch's rejected messages with their payload, and log each from the executor that holds it."""
     if rejects_path is None:
         return
-    rejected = batch.where(F.col("outcome") == REJECTED).select("topic", "partition", "offset", "value")
-    out = f"{rejects_path}/batch={batch_id}"
-    rejected.write.mode("overwrite").parquet(out)
-    batch.sparkSession.read.parquet(out).foreachPartition(_log_partition)
+    rejected = messages.where(F.col("outcome") == REJECTED).select("topic", "partition", "offset", "value")
+    write_batch(rejected, rejects_path, batch_id)
+    rejected.foreachPartition(_log_partition)
 
 
 # Quarantine ------------------------------------------------------------------
@@ -89,27 +105,23 @@ def start_rejects_stream(
     trigger: dict | None = None,
     may_repeat: bool = True,
 ) -> StreamingQuery:
-    """Quarantine a topic's undecodable messages, payload unchanged, and log each one.
-
-    Rejects never stop the job. Each micro-batch's rejects are written under
-    ``rejects_path/batch=<id>`` (a replayed batch rewrites only its own,
-    uncommitted folder); copies of a message are dropped unless the source has
-    none (``may_repeat``).
-    """
-    decoded = decode_messages(messages, MESSAGE_SCHEMAS[topic])
-    rejected = decoded.where(F.col("outcome") == REJECTED).select("topic", "partition", "offset", "value", "outcome")
-    deduped = stream_once(rejected, may_repeat)
+    """Quarantine a topic's undecodable messages, payload unchanged, and log each one. Rejects never stop the job."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        _write_rejects(batch, batch_id, rejects_path)
+        with new_messages(batch, batch_id, checkpoint, may_repeat) as new:
+            write_rejects(new, batch_id, rejects_path)
 
-    writer = deduped.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
-    return _trigger(writer, trigger).start()
+    rejected = decoded_once(messages, topic).where(F.col("outcome") == REJECTED)
+    return start_batches(rejected, apply, checkpoint, trigger)
 
 
 # Dimensions ------------------------------------------------------------------
 
 
+def _arrived(records: DataFrame) -> DataFrame:
+    return records.withColumn("__arrival", F.struct("timestamp", "partition", "offset"))
+
+
 def start_dimension_stream(
     messages: DataFrame,
     topic: str,
@@ -120,60 +132,21 @@ def start_dimension_stream(
 ) -> StreamingQuery:
     """Keep the keyed ``user`` or ``product`` table current from its topic stream.
 
-    Each micro-batch: decode, quarantine rejects, keep the last accepted record
-    per id in arrival order, and upsert it. A stored row is replaced only by a
-    record that arrived later, so the table does not depend on how the stream
-    was cut into batches; replaying a committed batch is a no-op.
+    The table shows whichever record of an id arrived last, so it does not depend on how the
+    stream was cut into batches, and copies of a message change nothing.
     """
-    spark = messages.sparkSession
-    table = KeyedDimensionTable(spark, table_path, topic)
+    table = KeyedDimensionTable(messages.sparkSession, table_path, topic)
     accept = accepted_users if topic == "user" else accepted_products
-    key = "uid" if topic == "user" else "pid"
-    attrs = list((USER_ATTRIBUTES if topic == "user" else PRODUCT_ATTRIBUTES).values())
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        # The batch feeds both the rejects and the upsert; read its source once.
-        batch.persist()
-        try:
-            decoded = decode_messages(batch, MESSAGE_SCHEMAS[topic])
-            _write_rejects(decoded, batch_id, rejects_path)
-            kept = decoded.where(F.col("outcome") == KEPT).drop("outcome", "value").distinct()
-            accepted = accept(kept).withColumn("__arrival", F.struct("timestamp", "partition", "offset"))
-            latest = latest_per_key(accepted, [key], ["__arrival"], [*attrs, "__arrival"])
-            table.upsert(batch_id, latest, checkpoint)
-        finally:
-            batch.unpersist()
-
-    writer = messages.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
-    return _trigger(writer, trigger).start()
-
-
-# Totals ----------------------------------------------------------------------
+        with new_messages(batch.distinct(), batch_id, checkpoint, may_repeat=False) as new:
+            write_rejects(new, batch_id, rejects_path)
+            table.upsert(batch_id, _arrived(accept(kept_records(new))))
 
+    return start_batches(decoded_once(messages, topic), apply, checkpoint, trigger)
 
-def streaming_totals(orders: DataFrame, users: DataFrame, products: DataFrame, may_repeat: bool = True) -> DataFrame:
-    """Running totals of an order message stream against fixed dimensions (update mode).
 
-    Copies of a message are dropped unless the source has none (``may_repeat``);
-    the running sums live in the state store.
-    """
-    decoded = decode_messages(orders, MESSAGE_SCHEMAS["order"])
-    accepted = decoded.where(F.col("outcome") == KEPT).drop("outcome", "value")
-    unique = stream_once(accepted, may_repeat)
-    keyed = unique.where(F.col("userID").isNotNull() & F.col("productID").isNotNull())
-    prod = products.select(F.col("rowKey").alias("__pkey"), "f.pname", "f.pt")
-    user = users.select(F.col("rowKey").alias("__ukey"), "f.uname")
-    joined = lookup_join(lookup_join(keyed, prod, "productID", "__pkey"), user, "userID", "__ukey", salts=USER_SALTS)
-    measured = order_measures(joined)
-    grouped = measured.groupBy(
-        F.col("uname").alias("userName"),
-        F.col("pt").alias("productType"),
-        F.col("pname").alias("productName"),
-        "buyDate",
-    ).agg(*sum_measures())
-    return bind_result_schema(
-        grouped.withColumnRenamed("__qty", "productCount").withColumnRenamed("__rev", "totalMoney")
-    )
+# Totals ----------------------------------------------------------------------
 
 
 def start_totals_stream(
@@ -182,43 +155,32 @@ def start_totals_stream(
     products: DataFrame,
     store_path: str,
     checkpoint: str,
+    rejects_path: str | None = None,
     trigger: dict | None = None,
-    on_batch: Callable[[DataFrame, int], None] | None = None,
+    on_changes: Callable[[DataFrame, int], None] | None = None,
     after_store_write: Callable[[int], None] | None = None,
     may_repeat: bool = True,
 ) -> StreamingQuery:
-    """Upsert the changed groups' absolute totals into the result store each micro-batch.
+    """Upsert the changed groups' absolute totals into the result store each micro-batch, against fixed dimensions.
 
+    A batch's orders are summed per user, product and day before they meet the dimensions.
     Live runs use ``trigger={"processingTime": FLUSH_INTERVAL}`` so the store is
-    written at most every 10 seconds. ``on_batch`` sees each batch's changed
-    rows (for an audit log); ``after_store_write`` runs once the store holds a
-    batch, before Spark records the batch as done.
+    written at most every 10 seconds. ``on_changes`` sees each batch's new totals and the ones they replace;
+    ``after_store_write`` runs once the store holds a batch, before Spark records the batch as done.
     """
-    spark = orders.sparkSession
-    store = ResultStore(spark, store_path)
-    totals = streaming_totals(orders, users, products, may_repeat)
+    store = result_store(orders.sparkSession, store_path)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            if on_batch is not None:
-                on_batch(batch, batch_id)
-            if not store.write(batch_id, batch, checkpoint):
-                # A replay of a batch the store already holds: the store must not
-                # change, but the batch still has to run so that the aggregation's
-                # state stores commit this batch's version.
-                batch.write.format("noop").mode("overwrite").save()
-        finally:
-            batch.unpersist()
+        with new_messages(batch, batch_id, checkpoint, may_repeat) as new:
+            write_rejects(new, batch_id, rejects_path)
+            with held(sales_totals(kept_records(new), users, products)) as sums, held(store.changes(batch_id, sums)) as changes:
+                if on_changes is not None:
+                    on_changes(changes, batch_id)
+                store.write(batch_id, changes)
         if after_store_write is not None:
             after_store_write(batch_id)
 
-    writer = (
-        totals.writeStream.outputMode("update")
-        .foreachBatch(apply)
-        .option("checkpointLocation", checkpoint)
-    )
-    return _trigger(writer, trigger).start()
+    return start_batches(decoded_once(orders, "order"), apply, checkpoint, trigger)
 
 
 def start_daily_sales_stream(
@@ -230,17 +192,13 @@ def start_daily_sales_stream(
     checkpoint: str,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Keep the totals and, from their adds and retractions, the sales per product type and day.
-
-    Both tables know their last batch, so a stop between the two writes neither loses nor repeats a change.
-    """
-    store = ResultStore(orders.sparkSession, store_path)
+    """Keep the totals and, from their adds and retractions, the sales per product type and day."""
     summary = DailySales(orders.sparkSession, summary_path)
 
-    def summarize(batch: DataFrame, batch_id: int) -> None:
-        summary.apply(batch_id, batch_changelog(store.read_before(batch_id, checkpoint), batch), checkpoint)
+    def summarize(changes: DataFrame, batch_id: int) -> None:
+        summary.apply(batch_id, changed_totals(changes))
 
-    return start_totals_stream(orders, users, products, store_path, checkpoint, trigger, on_batch=summarize)
+    return start_totals_stream(orders, users, products, store_path, checkpoint, trigger=trigger, on_changes=summarize)
 
 
 # Browse ----------------------------------------------------------------------
@@ -253,31 +211,26 @@ def start_browse_stream(
     out_path: str,
     checkpoint: str,
     trigger: dict | None = None,
+    after_write: Callable[[int], None] | None = None,
     may_repeat: bool = True,
 ) -> StreamingQuery:
-    """Append enriched browse events to ``out_path`` (Parquet), insert-only.
+    """Append enriched browse events to ``out_path`` (Parquet), insert-only: complete batches are never written again."""
 
-    The file sink records each committed batch in its metadata log, so a
-    restart from the checkpoint neither loses nor repeats output rows.
-    """
-    decoded = decode_messages(events, MESSAGE_SCHEMAS["browse"])
-    kept = decoded.where(F.col("outcome") == KEPT).drop("outcome", "value")
-    unique = stream_once(kept, may_repeat)
-    timed = unique.where(event_time_millis("eventTime").isNotNull())
-    enriched = enrich_browse_events(timed, users, products, user_salts=USER_SALTS)
-    writer = (
-        enriched.writeStream.format("parquet")
-        .outputMode("append")
-        .option("checkpointLocation", checkpoint)
-    )
-    return _trigger(writer, trigger).start(out_path)
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        with new_messages(batch, batch_id, checkpoint, may_repeat) as new:
+            write_batch(enrich_browse_events(new, users, products), out_path, batch_id)
+        if after_write is not None:
+            after_write(batch_id)
+
+    kept = kept_records(decode_messages(events, MESSAGE_SCHEMAS["browse"]))
+    return start_batches(kept.where(event_time_millis("eventTime").isNotNull()), apply, checkpoint, trigger)
 
 
 # Users, products and orders as one stream --------------------------------------
 
 
 def start_live_sales(
-    messages: DataFrame,
+    topics: dict[str, DataFrame],
     user_table_path: str,
     product_table_path: str,
     store_path: str,
@@ -286,103 +239,47 @@ def start_live_sales(
     trigger: dict | None = None,
     may_repeat: bool = True,
 ) -> StreamingQuery:
-    """One job over the union of the user, product and order topic streams.
+    """One job over the ``user``, ``product`` and ``order`` topic streams.
 
-    Each micro-batch, in order:
+    Each micro-batch, decoded once:
 
-    1. decodes the batch and quarantines rejects;
-    2. gives each order the user and product records current when it arrived:
-       all records of the previous batches plus the batch's own earlier ones (users and products before orders on equal timestamps);
+    1. quarantines rejects;
+    2. gives each order the user and product records current when it arrived: those of earlier batches
+       for its ids, and the batch's own earlier ones (users and products before orders on equal timestamps);
     3. upserts the batch's records into both keyed tables;
-    4. adds the batch's sums to the result store, whose readers see each group's total.
+    4. writes the new absolute totals of the groups it touches to the result store.
 
-    Every write is keyed by the batch id, so a replayed batch changes nothing.
-    Orders whose user or product came before nothing are dropped for good.
+    Orders whose user or product had no record before them are dropped for good.
     """
-    spark = messages.sparkSession
-    users_table = KeyedDimensionTable(spark, user_table_path, "user", history=True)
-    products_table = KeyedDimensionTable(spark, product_table_path, "product", history=True)
-    store = ResultStore(spark, store_path, additive=True)
+    spark = topics["order"].sparkSession
+    users_table = KeyedDimensionTable(spark, user_table_path, "user")
+    products_table = KeyedDimensionTable(spark, product_table_path, "product")
+    store = result_store(spark, store_path)
+
+    def as_of(orders: DataFrame, table: KeyedDimensionTable, records: DataFrame, topic: str, names: list[str], batch_id: int) -> DataFrame:
+        """Orders with a record of their id before them, in struct ``__<topic>``."""
+        orders = orders.where(F.col(f"{topic}ID").isNotNull())
+        known = table.records_before(batch_id, orders.select(f"{topic}ID")).unionByName(records.select(*table.schema.fieldNames()))
+        found = lookup_as_of(
+            orders, known.select(table.key, *names, "__arrival.*"), f"{topic}ID", table.key, names, f"__{topic}",
+            fact_rank=TOPIC_RANK["order"], version_rank=TOPIC_RANK[topic],
+        )
+        return found.where(F.col(f"__{topic}").isNotNull())
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            # Runs every partition, so a replayed batch also commits the state of the de-duplication.
-            batch.write.format("noop").mode("overwrite").save()
-            _apply(batch, batch_id)
-        finally:
-            batch.unpersist()
-
-    def _apply(batch: DataFrame, batch_id: int) -> None:
-        by_topic = {}
-        try:
-            for topic in ("user", "product", "order"):
-                part = batch.where(F.col("__source") == topic).drop("__source")
-                decoded = decode_messages(part, MESSAGE_SCHEMAS[topic])
-                _write_rejects(decoded, batch_id, f"{rejects_path}/{topic}" if rejects_path else None)
-                # Decoded once per batch: the records feed lookups, upserts and sums.
-                by_topic[topic] = decoded.where(F.col("outcome") == KEPT).drop("outcome", "value").distinct().persist()
-            _apply_records(by_topic, batch_id)
-        finally:
-            for records in by_topic.values():
-                records.unpersist()
-
-    def _apply_records(by_topic: dict[str, DataFrame], batch_id: int) -> None:
-        users = accepted_users(by_topic["user"]).withColumn("__arrival", F.struct("timestamp", "partition", "offset"))
-        products = accepted_products(by_topic["product"]).withColumn(
-            "__arrival", F.struct("timestamp", "partition", "offset")
-        )
-        orders = by_topic["order"]
-        # Only the ids this batch's orders name need their earlier versions.
-        before_users = users_table.read_before(batch_id, orders.select("userID"), checkpoint)
-        before_products = products_table.read_before(batch_id, orders.select("productID"), checkpoint)
-        user_versions = before_users.select("uid", "uname", "__arrival").unionByName(
-            users.select("uid", "uname", "__arrival")
-        )
-        product_versions = before_products.select("pid", "pname", "pt", "__arrival").unionByName(
-            products.select("pid", "pname", "pt", "__arrival")
-        )
-        with_user = lookup_as_of(
-            orders.where(F.col("userID").isNotNull()),
-            user_versions.select("uid", "uname", "__arrival.*"),
-            "userID", "uid", ["uname"], "__user",
-            fact_rank=TOPIC_RANK["order"], version_rank=TOPIC_RANK["user"],
-        )
-        with_both = lookup_as_of(
-            with_user.where(F.col("__user").isNotNull() & F.col("productID").isNotNull()),
-            product_versions.select("pid", "pname", "pt", "__arrival.*"),
-            "productID", "pid", ["pname", "pt"], "__product",
-            fact_rank=TOPIC_RANK["order"], version_rank=TOPIC_RANK["product"],
-        )
-        matched = with_both.where(F.col("__product").isNotNull())
-        sums = (
-            order_measures(matched)
-            .groupBy(
-                F.col("__user.uname").alias("userName"),
-                F.col("__product.pt").alias("productType"),
-                F.col("__product.pname").alias("productName"),
-                "buyDate",
-            )
-            .agg(*sum_measures())
-            .withColumnRenamed("__qty", "productCount")
-            .withColumnRenamed("__rev", "totalMoney")
-        )
-        users_table.upsert(batch_id, users, checkpoint)
-        products_table.upsert(batch_id, products, checkpoint)
-        store.write(batch_id, bind_result_schema(sums), checkpoint)
-
-    # Copies of a message count once, also when they come in different batches.
-    writer = stream_once(messages, may_repeat).writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
-    return _trigger(writer, trigger).start()
-
-
-__all__ = [
-    "FLUSH_INTERVAL",
-    "start_browse_stream",
-    "start_daily_sales_stream",
-    "start_dimension_stream",
-    "start_live_sales",
-    "start_rejects_stream",
-    "start_totals_stream",
-    "streaming_totals",
-]
+        with new_messages(batch, batch_id, checkpoint, may_repeat) as new:
+            write_rejects(new, batch_id, rejects_path)
+            of = lambda topic: kept_records(new.where(F.col("__source") == topic))
+            users, products = _arrived(accepted_users(of("user"))), _arrived(accepted_products(of("product")))
+            orders = of("order").select("userID", "productID", "productCount", "money", "buyDate", "timestamp", "partition", "offset")
+            matched = as_of(orders, users_table, users, "user", ["uname"], batch_id)
+            matched = as_of(matched, products_table, products, "product", ["pname", "pt"], batch_id)
+            sums = group_totals(order_measures(matched).select("__user.uname", "__product.*", "buyDate", "__qty", "__rev"))
+            users_table.upsert(batch_id, users)
+            products_table.upsert(batch_id, products)
+            with held(sums):
+                store.write(batch_id, store.changes(batch_id, sums))
+
+    decoded = [decoded_once(messages, topic).withColumn("__source", F.lit(topic)) for topic, messages in topics.items()]
+    merged = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), decoded)
+    return start_batches(merged, apply, checkpoint, trigger)

@@ -3,7 +3,6 @@
 import os
 import tempfile
 from datetime import datetime, timezone
-from functools import reduce
 
 from pyspark.sql import functions as F
 
@@ -12,7 +11,7 @@ from shopflow.plans import sales
 from shopflow.plans.reference_sql import DAILY_TYPE_SALES_SQL
 from shopflow.plans.shop import ShopData
 from shopflow.sinks.daily_sales import DailySales
-from shopflow.sinks.result_store import ResultStore
+from shopflow.sinks.result_store import result_store
 from shopflow.sources.topics import read_topic_stream
 from shopflow.streaming import jobs
 
@@ -36,12 +35,8 @@ def test_live_sales_over_three_batches_equals_replay(spark, small_dir):
     topics = {"user": "user_topic", "product": "product_topic", "order": "order_topic"}
     for table in topics.values():
         _land(spark, small_dir, work, table)
-    streams = [
-        read_topic_stream(spark, os.path.join(work, table), max_files_per_trigger=1).withColumn("__source", F.lit(t))
-        for t, table in topics.items()
-    ]
     q = jobs.start_live_sales(
-        reduce(lambda a, b: a.unionByName(b), streams),
+        {t: read_topic_stream(spark, os.path.join(work, table), max_files_per_trigger=1) for t, table in topics.items()},
         os.path.join(work, "users"),
         os.path.join(work, "products"),
         os.path.join(work, "store"),
@@ -49,7 +44,7 @@ def test_live_sales_over_three_batches_equals_replay(spark, small_dir):
     )
     q.awaitTermination()
     assert len(q.recentProgress) == 3
-    got = ResultStore(spark, os.path.join(work, "store"), additive=True).read().collect()
+    got = result_store(spark, os.path.join(work, "store")).read().collect()
     expected = sales.live_sales(spark, small_dir).collect()
     only_got, only_expected = diff_rows(got, expected)
     assert not only_got and not only_expected, (only_got[:3], only_expected[:3])

@@ -72,6 +72,10 @@ CHECKS = {
     "product_dimension_stream": (streams.product_dimension, ref.PRODUCT_DIMENSION_SQL),
     "browse_enrichment_stream": (streams.browse_enrichment, ref.BROWSE_ENRICHMENT_SQL),
     "live_flush": (streams.live_flush, ref.ORDER_TOTALS_SQL),
+    "order_totals_stream": (streams.order_totals, ref.ORDER_TOTALS_SQL),
+    "live_sales_stream": (streams.live_sales, ref.LIVE_SALES_SQL),
+    "resume_totals": (streams.resume_totals, ref.ORDER_TOTALS_SQL),
+    "append_sink": (streams.append_sink, ref.BROWSE_ENRICHMENT_SQL),
 }
 
 

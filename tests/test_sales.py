@@ -12,7 +12,7 @@ from shopflow.operators.dimensions import (
 )
 from shopflow.operators.totals import conflicting_keys, label_collisions, sales_totals
 from shopflow.schemas import ORDER_MESSAGE, PRODUCT_MESSAGE, TOTALS_KEYS, USER_MESSAGE
-from shopflow.sinks.result_store import ResultStore
+from shopflow.sinks.result_store import result_store
 from shopflow.sources.topics import distinct_messages, read_topic_stream
 from shopflow.streaming.jobs import start_totals_stream
 from shopflow.plans import messages
@@ -53,15 +53,13 @@ def test_replayed_copies_count_once(spark):
 def test_stream_of_a_source_without_copies_keeps_only_the_totals(spark, tmp_path):
     _, users, products = _inputs(spark)
     frame(spark, order_messages()).write.parquet(f"{tmp_path}/orders")
-    state = {}
     for may_repeat in (True, False):
-        out = f"{tmp_path}/{may_repeat}"
+        out = tmp_path / str(may_repeat)
         stream = read_topic_stream(spark, f"{tmp_path}/orders")
         q = start_totals_stream(stream, users, products, f"{out}/store", f"{out}/checkpoint", may_repeat=may_repeat)
         q.awaitTermination()
-        assert _as_dict(ResultStore(spark, f"{out}/store").read()) == EXPECTED_TOTALS
-        state[may_repeat] = [operator["operatorName"] for operator in q.lastProgress["stateOperators"]]
-    assert state == {True: ["stateStoreSave", "dedupe"], False: ["stateStoreSave"]}
+        assert _as_dict(result_store(spark, f"{out}/store").read()) == EXPECTED_TOTALS
+        assert (out / "checkpoint-offsets").exists() == may_repeat
 
 
 def test_exact_cents(spark):

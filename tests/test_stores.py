@@ -1,74 +1,89 @@
-"""Versioned tables and the live stream over batches that repeat or lag each other."""
+"""Tables written by batches and the live stream over batches that repeat or lag each other."""
 
 import json
 import os
+import random
 import tempfile
 from datetime import datetime, timedelta, timezone
-from functools import reduce
 
 import pytest
 from pyspark.sql import functions as F
 
 from shopflow.functions.decode import decode_messages
 from shopflow.functions.times import time_format
-from shopflow.operators.lookup import lookup_join
 from shopflow.operators.ordering import running_sums
 from shopflow.operators.totals import order_measures
 from shopflow.schemas import MESSAGE_SCHEMAS, TOTALS
-from shopflow.sinks.result_store import ResultStore
-from shopflow.sources.topics import read_topic_stream
+from shopflow.sinks.batches import read_batches, write_batch
+from shopflow.sinks.result_store import merge_totals, result_store
+from shopflow.sources.topics import SeenOffsets, read_topic_stream
 from shopflow.streaming import jobs
 
 START = datetime(2026, 5, 3, tzinfo=timezone.utc)
 
 
-def totals(spark, count):
-    return spark.createDataFrame([("u", "t", "p", "d", count, 1.0)], TOTALS)
+def totals(spark, *rows):
+    return spark.createDataFrame([(*row, 1.0) for row in rows], TOTALS)
 
 
-def stored(path, spark):
-    return [r.productCount for r in ResultStore(spark, path, additive=True).read().collect()]
+def stored(store):
+    return {(r.userName, r.buyDate): r.productCount for r in store.read().collect()}
 
 
-def test_batches_are_named_by_their_stream(spark):
-    path = tempfile.mkdtemp(prefix="store-test-")
-    store = ResultStore(spark, path, additive=True)
-    assert store.write(0, totals(spark, 5), "first") and not store.write(0, totals(spark, 5), "first")
-    assert stored(path, spark) == [5]
-    assert store.write(0, totals(spark, 1), "second")
-    assert stored(path, spark) == [6]
-    store.replace(totals(spark, 2))
-    assert stored(path, spark) == [2]
-    assert store.write(1, totals(spark, 3), "first")
-    assert stored(path, spark) == [5]
-
-
-def test_a_batch_writes_only_its_own_rows(spark):
-    path = tempfile.mkdtemp(prefix="store-test-")
-    rows = [(f"u{i}", "t", None, "d", i, 1.0) for i in range(100)]
-    store = ResultStore(spark, path)
-    store.replace(spark.createDataFrame(rows + rows[:1], TOTALS))
-    for batch in range(3):
-        store.table.compact_after = 3 if batch < 2 else 2
-        before = sorted(store.read().collect(), key=str)
-        assert store.write(batch, spark.createDataFrame([("u0", "t", None, "d", 1000 + batch, None)], TOTALS))
-        assert spark.read.parquet(f"{path}/data/version={batch + 1}").count() == 1
-        assert sorted(store.read_before(batch).collect(), key=str) == before
-    found = {r.userName: r.productCount for r in store.read().collect()}
-    assert found == {f"u{i}": i or 1002 for i in range(100)}
-    assert store.read().count() == spark.read.parquet(f"{path}/data/version=4").count() == 100  # compacted
+def test_sums_grow_by_batches_and_replays_change_nothing(spark):
+    store = result_store(spark, tempfile.mkdtemp(prefix="store-test-") + "/new")
+    assert stored(store) == {}
+    first = totals(spark, ("u", "t", "p", "d1", 5), ("u", "t", "p", None, 7), (None, "t", "p", "d1", None))
+    second = totals(spark, ("u", "t", "p", "d1", -2), ("v", "t", "p", "d2", 1), ("u", "t", "p", None, None))
+    for batch_id, rows in [(0, first), (0, first), (1, second), (1, second), (0, first)]:
+        store.write(batch_id, store.changes(batch_id, rows))
+    assert stored(store) == {("u", "d1"): 3, ("u", None): 7, (None, "d1"): None, ("v", "d2"): 1}
+    changes = {r.userName: r.before for r in store.changes(1, second).where("buyDate is not null").collect()}
+    assert changes["u"].productCount == 5 and changes["v"] is None
+    assert store.written().where("batch = 1").count() == 3  # only the groups that the batch touched
+
+
+def test_an_incomplete_batch_is_written_again(spark, tmp_path):
+    (tmp_path / "batch=0").mkdir()
+    for rows in (totals(spark, ("u", "t", "p", "d", 1)), totals(spark, ("u", "t", "p", "d", 2))):
+        write_batch(rows, str(tmp_path), 0)
+    assert [r.productCount for r in read_batches(spark, str(tmp_path), TOTALS).collect()] == [1]
+
+
+def test_merged_totals_replace_whole_groups(spark):
+    old = totals(spark, ("a", None, "p", "d", 1), ("a", None, "p", "d", 2), ("b", "t", None, "d", 3), ("b", "t", None, "d", 3), ("B", "t", None, "d", 4))
+    merged = merge_totals(old, totals(spark, ("a", None, "p", "d", 9), ("c", "t", "p", "d", 8)))
+    assert sorted((r.userName, r.productCount) for r in merged.collect()) == [("B", 4), ("a", 9), ("b", 3), ("b", 3), ("c", 8)]
 
 
 def test_read_errors_do_not_pass_for_an_empty_store(spark, monkeypatch):
     path = tempfile.mkdtemp(prefix="store-test-")
-    ResultStore(spark, path, additive=True).write(0, totals(spark, 5))
 
     def broken(*args, **kwargs):
         raise OSError("storage is away")
 
     monkeypatch.setattr("pyspark.sql.readwriter.DataFrameReader.load", broken)
     with pytest.raises(OSError):
-        ResultStore(spark, path, additive=True).write(1, totals(spark, 1))
+        result_store(spark, path).read()
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_messages_are_new_once(spark, monkeypatch, seed):
+    monkeypatch.setattr("shopflow.sources.topics.OFFSET_BLOCK", 16)
+    rng, seen = random.Random(seed), SeenOffsets(spark, tempfile.mkdtemp(prefix="offsets-test-"))
+    read, start = set(), 0
+    for batch_id in range(5):
+        rows = [("t", rng.randrange(2), start + rng.randrange(40)) for _ in range(60)] + rng.sample(sorted(read), min(len(read), 20))
+        batch = spark.createDataFrame([(*row, "x") for row in rows], "topic string, partition int, offset long, value string")
+        for _ in range(2):  # the second time as a replay
+            new = seen.unseen(batch_id, batch)
+            assert sorted(tuple(r)[:3] for r in new.collect()) == sorted(set(rows) - read)
+            seen.add(batch_id, new)
+        read, start = read | set(rows), start + 25
+    ranges = seen._before(5).collect()
+    assert sorted((r.topic, r.partition, o) for r in ranges for o in range(r.first, r.last + 1)) == sorted(read)
+    ends = sum((t, p, o + 1) not in read or (o + 1) % 16 == 0 for t, p, o in read)
+    assert len(ranges) == ends  # one per gap or block, whatever the number of messages
 
 
 def test_live_sales_with_repeated_and_lagging_orders(spark):
@@ -89,32 +104,13 @@ def test_live_sales_with_repeated_and_lagging_orders(spark):
                 if (t, b) == (topic, batch)
             ]
             spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{work}/{topic}")
-    streams = [
-        read_topic_stream(spark, f"{work}/{t}", max_files_per_trigger=1).withColumn("__source", F.lit(t))
-        for t in ("user", "product", "order")
-    ]
-    merged = reduce(lambda a, b: a.unionByName(b), streams)
+    topics = {t: read_topic_stream(spark, f"{work}/{t}", max_files_per_trigger=1) for t in ("user", "product", "order")}
     paths = [os.path.join(work, name) for name in ("users", "products", "store", "checkpoint")]
-    jobs.start_live_sales(merged, *paths).awaitTermination()
-    found = ResultStore(spark, paths[2], additive=True).read().collect()
+    jobs.start_live_sales(topics, *paths).awaitTermination()
+    found = result_store(spark, paths[2]).read().collect()
     assert [(r.userName, r.productCount, r.totalMoney) for r in found] == [("old", 4, 12.0)]
 
 
-def test_salts_spread_a_hot_key(spark):
-    facts = spark.range(2000).select(F.when(F.col("id") < 1000, 7).otherwise(F.col("id")).alias("k"), "id")
-    dim = spark.range(1500).select(F.col("id").alias("rowKey"), (F.col("id") * 2).alias("twice"))
-    joined = lookup_join(facts, dim.hint("merge"), "k", salts=4)
-    assert joined.columns == ["k", "id", "rowKey", "twice"]
-    plain = lookup_join(facts, dim, "k")
-    assert sorted(joined.collect()) == sorted(plain.collect())
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    try:
-        hot = lookup_join(facts, dim.hint("merge"), "k", salts=4).where("k = 7")
-        assert hot.select(F.spark_partition_id()).distinct().count() > 1
-    finally:
-        spark.conf.set("spark.sql.adaptive.enabled", "true")
-
-
 def test_running_sums_carry_over_exactly(spark):
     rows = [(i % 3, START + timedelta(seconds=i), i, 0.1 * (i % 7)) for i in range(3000)]
     df = spark.createDataFrame(rows, "k int, timestamp timestamp, offset long, x double").repartition(5)
