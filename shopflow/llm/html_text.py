@@ -166,7 +166,7 @@ def host_templates(pages: DataFrame, url_col: str = "url", html_col: str = "html
     classes = vectors.groupBy("host", "pages", "vector").agg(
         F.collect_set(F.when(~F.contains("token", F.lit("\t")) | (F.col("pages") >= 3), F.col("token"))).alias("tokens")
     )
-    size = vectors.where("token = '' and pages >= 3").select("host", F.col("pages").alias("host_pages"))
+    size = pages.groupBy(url_host(F.col(url_col)).alias("host")).agg(F.count(F.lit(1)).alias("host_pages")).where("host_pages >= 3")
     return (
         classes.join(size, "host")
         .where((2 * F.col("pages") >= F.col("host_pages")) & F.exists("tokens", lambda t: ~F.contains(t, F.lit("\t"))))
@@ -203,17 +203,19 @@ def _is_surrounding(path: tuple[str, ...]) -> bool:
 def main_text(html: str | None, template: frozenset[str]) -> str:
     """Text of the slots that hold the article, blocks joined by an empty line.
 
-    Texts of the ``template`` fill no slot. Where the page has an article or main element, only slots below it count,
-    elsewhere every slot that surrounds nothing. Where the template would leave nothing,
-    most pages of the host are copies of one article, which is kept.
+    An article or main element is a slot of the template as a whole: all its text counts but that of parts that
+    surround an article. On pages without one, the slots are what the ``template`` leaves. Where that is
+    nothing, most pages of the host are copies of one article, which is kept.
     """
     articles, others = [], []
     for block in page_blocks(html):
         if not _is_surrounding(block.path):
-            inside = any(element.split(".")[0] in MAIN for element in block.path)
-            (articles if inside else others).append((block.text, _text_token(block) in template))
-    varying = [text for text, fixed in articles or others if not fixed]
-    return "\n\n".join(varying or [text for text, _ in articles or others])
+            if any(element.split(".")[0] in MAIN for element in block.path):
+                articles.append(block.text)
+            else:
+                others.append((block.text, _text_token(block) in template))
+    varying = [text for text, fixed in others if not fixed]
+    return "\n\n".join(articles or varying or [text for text, _ in others])
 
 
 def extract_main_text(

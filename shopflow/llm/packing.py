@@ -66,7 +66,7 @@ def pack_documents(
 
     Words count as tokens. A document longer than the largest capacity is cut
     into pieces of that capacity and a rest. Pieces are dealt at random (by a
-    hash) into shards of at most about ``shard_tokens``; each shard is packed on its own, so only
+    hash of id and piece, of the text where the id is null) into shards of at most about ``shard_tokens``; each shard is packed on its own, so only
     its last bins can be poorly filled. Documents without words, null texts
     included, give one row with null bin columns; repeated documents are packed
     as often as they occur.
@@ -75,17 +75,20 @@ def pack_documents(
     ``shard``, ``bin``, ``bin_offset`` and ``bin_capacity``.
     """
     largest = max(capacities)
-    sized = docs.select(F.col(id_col).alias("id"), word_count(F.col(text_col)).alias("size"))
+    # Documents without an id are dealt by their text.
+    dealt_by = F.when(F.col(id_col).isNull(), F.xxhash64(text_col)).alias("dealt_by")
+    sized = docs.select(F.col(id_col).alias("id"), word_count(F.col(text_col)).alias("size"), dealt_by)
     tokens, documents = sized.agg(F.coalesce(F.sum("size"), F.lit(0)), F.count(F.lit(1))).first()
     shards = max(tokens // shard_tokens, documents // SHARD_DOCUMENTS) + 1
     pieces = sized.select(
-        "id", "size", F.explode(F.sequence(F.lit(0), F.greatest(F.ceil(F.col("size") / largest) - 1, F.lit(0)))).alias("piece")
+        "id", "size", "dealt_by", F.explode(F.sequence(F.lit(0), F.greatest(F.ceil(F.col("size") / largest) - 1, F.lit(0)))).alias("piece")
     ).select(
         "id",
         F.col("piece").cast("int").alias("piece"),
         (F.col("piece") * largest).cast("long").alias("piece_start"),
         F.least(F.lit(largest), F.col("size") - F.col("piece") * largest).cast("int").alias("piece_length"),
-    ).withColumn("shard", F.pmod(F.xxhash64("id", "piece"), F.lit(shards)).cast("int"))
+        F.pmod(F.xxhash64("id", "piece", "dealt_by"), F.lit(shards)).cast("int").alias("shard"),
+    )
 
     def pack_shard(shard: pd.DataFrame) -> pd.DataFrame:
         shard = shard.sort_values(["piece_length", "id", "piece"], ascending=[False, True, True], ignore_index=True)

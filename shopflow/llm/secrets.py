@@ -13,6 +13,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopflow.llm.columns import free_name
+
 # Kinds in the order in which spans with the same start are listed: pattern, group that
 # holds the secret, least length of that group.
 PATTERNS = {
@@ -155,7 +157,7 @@ def find_secrets(
     columns are kept, but one already named ``spans_col`` is replaced.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    known, others = "__known_spans", "__other_spans"
+    known, others = free_name(docs, "known_spans"), free_name(docs, "other_spans")
     found = docs.withColumn(known, _pattern_spans(text)).withColumn(
         others, _spans(text, CANDIDATE, 0, 0, len(PATTERNS), "random", lambda value: randomness(value, ratios) > threshold)
     )

@@ -119,3 +119,22 @@ def test_pipeline_with_null_and_repeated_ids(spark):
     mixed = corpus_pipeline.mix_to_target_weights(spark, docs, "").collect()
     assert {r.doc_id for r in mixed} == {None, 7, 8, 9}
     assert len(mixed) == 12 and all(sum(r.text == t for r in mixed) <= 2 * texts.count(t) for t in texts)
+
+
+def test_pipeline_stages_keep_columns_of_any_name(spark, data_root):
+    from pyspark.sql import functions as F
+
+    folder = f"{data_root}/sf0.001"
+    docs = spark.read.parquet(f"{folder}/documents.parquet").limit(60)
+    own = ["row_key", "copy", "copies", "Score", "spans", "known_spans", "key", "id", "component_id", "size"]
+    docs = docs.select("*", *[F.concat(F.lit(f"{name} "), F.col("doc_id").cast("string")).alias(name) for name in own])
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, folder)
+        assert kept.columns == docs.columns, name
+        rows = kept.collect()
+        assert rows and all(row[column] == f"{column} {row.doc_id}" for row in rows for column in own), name
+
+
+def test_documents_without_ids_spread_over_shards(spark):
+    docs = spark.createDataFrame([(None, f"text number {i}") for i in range(400)], "doc_id long, text string")
+    assert pack_documents(docs, [8, 16], shard_tokens=30).select("shard").distinct().count() > 20

@@ -143,13 +143,18 @@ def test_names_of_containers_around_an_article(page, text):
     assert main_text(page, frozenset()) == text
 
 
-def test_texts_repeated_inside_articles(spark):
-    article = "<body><article><h1>Title {0}</h1><div><p>Read this in our app</div><p>Text {0}</article></body>"
-    pages = [(i, f"http://a.b/{i}", article.format(i)) for i in range(4)]
-    pages += [(10 + i, f"http://copies.org/?{i}", article.format("x")) for i in range(4)]
+def test_texts_repeated_on_a_host(spark):
+    # Articles keep text that other pages have, too; elsewhere the template of the host decides.
+    report = "<body><article><h1>Report</h1><div>All quiet.</div><p>Printed on day {0}</p><div class=notice>Read our app</div></article>"
+    section = "<body><section><h2>Summary</h2><p>Text {0}</p></section><div><p>Made with care</p></div>"
+    pages = [(i, f"http://a.b/{i}", report.format(i)) for i in range(4)]
+    pages += [(10 + i, f"http://c.d/{i}", f"<main><section><h2>Summary</h2></section>{'<p>More' * i}</main>") for i in range(4)]
+    pages += [(20 + i, f"http://e.f/{i}", section.format(i)) for i in range(4)]
     found = {r.page_id: r.text for r in extract_main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
-    assert [found[i] for i in range(4)] == [f"Title {i}\n\nText {i}" for i in range(4)]
-    assert {found[10 + i] for i in range(4)} == {"Title x\n\nRead this in our app\n\nText x"}
+    assert [found[i] for i in range(4)] == [f"Report\n\nAll quiet.\n\nPrinted on day {i}" for i in range(4)]
+    assert [found[10 + i] for i in range(4)] == ["\n\n".join(["Summary"] + ["More"] * i) for i in range(4)]
+    assert [found[20 + i] for i in range(4)] == [f"Summary\n\nText {i}" for i in range(4)]
+    assert main_text(section.format(0), frozenset()) == "Summary\n\nText 0\n\nMade with care"
 
 
 def test_classes_are_nested():
