@@ -33,6 +33,9 @@ _PIECE_END = re.compile(rb"[.,;:!?\x0A-\x0D]+")
 _WORD_END = re.compile(rb"[.,;:!?\x09-\x0D\x20]")
 
 
+Prefix = tuple[str, bytes]  # language and words
+
+
 def _slices(text: str) -> Iterator[bytes]:
     """A text in UTF-8, long ones in several slices that end between words."""
     data, start = text.encode("utf-8", "surrogatepass"), 0
@@ -45,28 +48,38 @@ def _slices(text: str) -> Iterator[bytes]:
     yield data[start:]
 
 
-def _text(phrase: bytes) -> str:
-    return phrase.decode("utf-8", "surrogatepass")
+class _Numbers(dict):
+    """Numbers words as they come, from 1 on; the word ``end`` is 0."""
+
+    def __init__(self, end: bytes, words: list[bytes]):
+        super().__init__({end: 0})
+        self.words = words
+
+    def __missing__(self, word: bytes) -> int:
+        self.words.append(word)
+        self[word] = len(self.words) - 1
+        return self[word]
+
+    def of(self, words: list[bytes]) -> np.ndarray:
+        return np.fromiter(map(self.__getitem__, words), np.int32, len(words))
 
 
 class _Stretch:
     """Words of a stretch of text as numbers; a language has numbers of its own, 0 ends a piece."""
 
     def __init__(self, parts: list[tuple[str, list[bytes]]]):
-        self.words: list[tuple[str, bytes]] = [("", b"")]
-        numbers: dict[str, dict[bytes, int]] = {}
+        self.words: list[bytes] = [b""]
+        self.langs: list[str] = [""]
+        numbers: dict[str, _Numbers] = {}
         found = []
         for lang, tokens in parts:
-            known = numbers.setdefault(lang, {_BREAK: 0})
-            for token in set(tokens) - known.keys():
-                known[token] = len(self.words)
-                self.words.append((lang, token))
-            found.append(np.fromiter(map(known.__getitem__, tokens), np.int32, len(tokens)))
+            found.append(numbers.setdefault(lang, _Numbers(_BREAK, self.words)).of(tokens))
+            self.langs += [lang] * (len(self.words) - len(self.langs))
         self.numbers = np.concatenate(found)
 
-    def phrase(self, numbers: np.ndarray) -> tuple[str, str]:
-        """Language and text of the words with these numbers."""
-        return self.words[numbers[0]][0], _text(b" ".join([self.words[n][1] for n in numbers]))
+    def prefix(self, numbers: list[int]) -> Prefix:
+        """Language and words with these numbers."""
+        return self.langs[numbers[0]], b" ".join([self.words[n] for n in numbers])
 
     def suffixes(self, depth: int, starts: int) -> np.ndarray:
         """The first ``depth`` words of the suffixes at the first ``starts`` places, ended by 0; one per column."""
@@ -107,14 +120,18 @@ def _runs(columns: np.ndarray) -> np.ndarray:
 
 def _counted(columns: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """The different columns in order, and how often each occurs."""
-    order = np.lexsort(columns[::-1])
+    bits = int(columns.max(initial=0)).bit_length()
+    if bits * len(columns) < 64:  # one number per column sorts faster
+        order = np.argsort(sum(row.astype(np.int64) << bits * i for i, row in enumerate(columns[::-1])))
+    else:
+        order = np.lexsort(columns[::-1])
     columns = columns[:, order]
     first = _runs(columns)
     counts = np.ones(len(order), np.int64) if counts is None else counts[order]
     return columns[:, first], np.add.reduceat(counts, first) if len(first) else counts
 
 
-Prefixes = dict[tuple[str, str], int]  # language and phrase, and how many suffixes start with it
+Prefixes = dict[Prefix, int]  # how many suffixes start with each
 
 
 def _below(wide: Prefixes, stretch: _Stretch, columns: np.ndarray, length: int) -> np.ndarray:
@@ -122,7 +139,7 @@ def _below(wide: Prefixes, stretch: _Stretch, columns: np.ndarray, length: int)
     if not length or not wide:
         return np.full(columns.shape[1], not length)
     first = _runs(columns[:length])
-    found = [stretch.phrase(column) in wide for column in columns[:length, first].T]
+    found = [stretch.prefix(column) in wide for column in columns[:length, first].T.tolist()]
     return np.repeat(np.array(found, bool), np.diff(np.append(first, columns.shape[1])))
 
 
@@ -133,12 +150,12 @@ def _prefix_counts(texts: DataFrame, length: int, wide: Prefixes) -> DataFrame:
         for stretch, starts in _stretches(batches, length):
             columns, counts = _counted(stretch.suffixes(length, starts))
             chosen = np.flatnonzero((columns[-1] != 0) & _below(wide, stretch, columns, length - 1))
-            phrases = [stretch.phrase(column) for column in columns[:, chosen].T]
-            langs, phrases = zip(*phrases) if phrases else ((), ())
-            arrays = [pa.array(langs, pa.string()), pa.array(phrases, pa.string()), pa.array(counts[chosen])]
+            found = [stretch.prefix(column) for column in columns[:, chosen].T.tolist()]
+            langs, phrases = zip(*found) if found else ((), ())
+            arrays = [pa.array(langs, pa.string()), pa.array(phrases, pa.binary()), pa.array(counts[chosen])]
             yield pa.RecordBatch.from_arrays(arrays, ["lang", "phrase", "f"])
 
-    return texts.mapInArrow(count, "lang string, phrase string, f long").groupBy("lang", "phrase").agg(F.sum("f").alias("f"))
+    return texts.mapInArrow(count, "lang string, phrase binary, f long").groupBy("lang", "phrase").agg(F.sum("f").alias("f"))
 
 
 def _pack(numbers: np.ndarray) -> bytes:
@@ -164,7 +181,7 @@ def _packed_suffixes(texts: DataFrame, depth: int, wide: Prefixes, parts: int) -
         for length in range(1, depth + 1):
             rest = columns[:length, open_]
             first = _runs(rest)
-            hashed = [zlib.crc32("\n".join(stretch.phrase(c)).encode("utf-8", "surrogatepass")) % parts for c in rest[:, first].T]
+            hashed = [zlib.crc32(stretch.prefix(column)[1]) % parts for column in rest[:, first].T.tolist()]
             part[open_] = np.repeat(np.array(hashed, np.int64), np.diff(np.append(first, len(open_))))
             open_ = open_[_below(wide, stretch, columns[:, open_], length)]
         return part
@@ -172,8 +189,7 @@ def _packed_suffixes(texts: DataFrame, depth: int, wide: Prefixes, parts: int) -
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for stretch, starts in _stretches(batches, depth):
             columns, counts = _counted(stretch.suffixes(depth, starts))
-            langs = sorted({lang for lang, _ in stretch.words[1:]})
-            lang_of = np.array([0] + [langs.index(lang) for lang, _ in stretch.words[1:]])
+            langs, lang_of = np.unique(stretch.langs, return_inverse=True)
             bins = parted(stretch, columns) * len(langs) + lang_of[columns[0]]
             order = np.argsort(bins, kind="stable")
             columns, counts, bins = columns[:, order], counts[order], bins[order]
@@ -181,9 +197,9 @@ def _packed_suffixes(texts: DataFrame, depth: int, wide: Prefixes, parts: int) -
             rows = []
             for begin, end in zip(edges, np.append(edges[1:], len(bins))):
                 used, numbers = np.unique(np.append(0, columns[:, begin:end]), return_inverse=True)
-                words = zstandard.compress(b"\n".join([stretch.words[n][1] for n in used]), 3)
+                words = zstandard.compress(b"\n".join([stretch.words[n] for n in used.tolist()]), 3)
                 part, lang = divmod(int(bins[begin]), len(langs))
-                rows.append((part, langs[lang], words, _pack(numbers[1:]), _pack(counts[begin:end])))
+                rows.append((part, str(langs[lang]), words, _pack(numbers[1:]), _pack(counts[begin:end])))
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), _PACKED.types)], schema=_PACKED)
 
@@ -199,23 +215,21 @@ def _tree_counts(packed: DataFrame, depth: int, least: int, wide: Prefixes) -> D
     def grow(part: pd.DataFrame) -> pd.DataFrame:
         found = []
         for lang, rows in part.groupby("lang"):
-            numbers: dict[bytes, int] = {b"": 0}
+            numbers = _Numbers(b"", [b""])
             columns, counts = [], []
             for words, suffixes, n in zip(rows["words"], rows["suffixes"], rows["counts"]):
-                words = zstandard.decompress(words).split(b"\n")
-                known = np.array([numbers.setdefault(word, len(numbers)) for word in words], np.int32)
-                columns.append(known[_unpack(suffixes)].reshape(depth, -1))
+                columns.append(numbers.of(zstandard.decompress(words).split(b"\n"))[_unpack(suffixes)].reshape(depth, -1))
                 counts.append(_unpack(n))
             leaves, totals = _counted(np.concatenate(columns, axis=1), np.concatenate(counts).astype(np.int64))
-            words = list(numbers)
             found.append((lang, "", 0, int(totals.sum())))
             for length in range(1, depth + 1):
                 first = _runs(leaves[:length])
                 sums = np.add.reduceat(totals, first)
-                for at in np.flatnonzero((sums >= least) & (leaves[length - 1, first] != 0)):
-                    phrase = _text(b" ".join([words[n] for n in leaves[:length, first[at]]]))
+                often = (sums >= least) & (leaves[length - 1, first] != 0)
+                for column, n in zip(leaves[:length, first[often]].T.tolist(), sums[often].tolist()):
+                    phrase = b" ".join([numbers.words[number] for number in column])
                     if (lang, phrase) not in wide:  # parts share those; their totals are known
-                        found.append((lang, phrase, length, int(sums[at])))
+                        found.append((lang, phrase.decode("utf-8", "surrogatepass"), length, n))
         return pd.DataFrame(found, columns=["lang", "phrase", "length", "f"])
 
     return packed.groupBy("part").applyInPandas(grow, "lang string, phrase string, length int, f long")
@@ -237,10 +251,10 @@ def phrase_counts(docs: DataFrame, depth: int, least: int, group_suffixes: int =
         total = total or found["n"] or 0
         if not found["wide"]:
             break
-        wide |= {(row["lang"], row["phrase"]): row["f"] for row in found["wide"]}
+        wide |= {(row["lang"], bytes(row["phrase"])): row["f"] for row in found["wide"]}
     parts = 2 * total // group_suffixes + 1
     counts = _tree_counts(_packed_suffixes(texts, depth, wide, parts), depth, least, wide)
-    trunk = [(*prefix, prefix[1].count(" ") + 1, f) for prefix, f in wide.items() if f >= least]
+    trunk = [(lang, words.decode("utf-8", "surrogatepass"), words.count(b" ") + 1, f) for (lang, words), f in wide.items() if f >= least]
     trunk = docs.sparkSession.createDataFrame(trunk, counts.schema)
     counts = cut_lineage(counts)
     totals = counts.where("length = 0").groupBy("lang", "phrase", "length").agg(F.sum("f").alias("f"))

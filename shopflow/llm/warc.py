@@ -82,8 +82,9 @@ def write_archive(
     named = F.coalesce(F.col("id").cast("string"), F.lit(""))
     holders = firsts.select("digest", F.coalesce(F.col("first_id").cast("string"), F.lit("")).alias("named"))
     stored = records.withColumn("named", named).join(holders, ["digest", "named"], "left_semi")
-    # Rows repeated with one id would store their payload again.
-    stored.select("digest", "payload").dropDuplicates(["digest"]).write.parquet(f"{path}/payloads")
+    # Rows repeated with one id would store their payload again. Both keys, as the join has already dealt by them.
+    stored = stored.dropDuplicates(["digest", "named"]).select("digest", "payload")
+    stored.write.option("compression", "zstd").parquet(f"{path}/payloads")
     told = records.drop("payload").withColumn("date", F.lit(date)).join(firsts, "digest")
     revisit = (F.col("n_bytes") >= least_shared_bytes) & ~F.col("id").eqNullSafe(F.col("first_id"))
     told.withColumn("revisit", revisit).select("digest", _head(F.col("first_id")).alias("head")).write.parquet(

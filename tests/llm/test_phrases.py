@@ -62,8 +62,8 @@ def test_stretches_lose_no_phrase(rows, monkeypatch):
         found = Counter()
         for part, starts in phrases._stretches(iter([batch]), 3):
             columns, counts = phrases._counted(part.suffixes(3, starts))
-            for column, n in zip(columns.T, counts.tolist()):
-                found[part.phrase(column)] += n
+            for column, n in zip(columns.T.tolist(), counts.tolist()):
+                found[part.prefix(column)] += n
         return found
 
     assert counted(1_000_000, 8_000_000) == counted(7, 20) == counted(3, 1)
