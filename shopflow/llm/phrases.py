@@ -29,7 +29,7 @@ STRETCH = 1_000_000  # words that are sorted at once
 _SLICE = 8_000_000  # bytes of a text that are split into words at once
 _BREAK = b"\xff"  # between pieces; no byte of a UTF-8 text
 
-_PIECE_END = re.compile(rb"[.,;:!?\x0A-\x0D]+")
+_TRANSLATED = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ.,;:!?\n\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz" + 10 * _BREAK)
 _WORD_END = re.compile(rb"[.,;:!?\x09-\x0D\x20]")
 
 
@@ -56,14 +56,21 @@ class _Numbers(dict):
         self.words = words
 
     def __missing__(self, word: bytes) -> int:
+        number = self[word] = len(self.words)
         self.words.append(word)
-        self[word] = len(self.words) - 1
-        return self[word]
+        return number
 
     def of(self, words: list[bytes]) -> np.ndarray:
         return np.fromiter(map(self.__getitem__, words), np.int32, len(words))
 
 
+def _mixed(hashes: np.ndarray) -> np.ndarray:
+    mixed = hashes[0]
+    for row in hashes[1:]:
+        mixed = mixed * np.uint64(0x9E3779B97F4A7C15) + row
+    return mixed
+
+
 class _Stretch:
     """Words of a stretch of text as numbers; a language has numbers of its own, 0 ends a piece."""
 
@@ -76,6 +83,11 @@ class _Stretch:
             found.append(numbers.setdefault(lang, _Numbers(_BREAK, self.words)).of(tokens))
             self.langs += [lang] * (len(self.words) - len(self.langs))
         self.numbers = np.concatenate(found)
+        self._hashes = np.fromiter(map(zlib.crc32, self.words), np.uint64, len(self.words))
+
+    def hashes(self, prefixes: np.ndarray) -> np.ndarray:
+        """A hash of each column's words."""
+        return _mixed(self._hashes[prefixes])
 
     def prefix(self, numbers: list[int]) -> Prefix:
         """Language and words with these numbers."""
@@ -99,7 +111,7 @@ def _stretches(batches: Iterator[pa.RecordBatch], depth: int) -> Iterator[tuple[
     for batch in batches:
         for lang, text in zip(*(column.to_pylist() for column in batch.columns)):
             for piece in _slices(text):
-                tokens = _PIECE_END.sub(b" \xff ", piece.lower()).split()
+                tokens = piece.translate(_TRANSLATED).replace(_BREAK, b" \xff ").split()
                 for at in range(0, len(tokens), STRETCH):
                     parts.append((lang, tokens[at : at + STRETCH]))
                     size += len(parts[-1][1])
@@ -139,8 +151,12 @@ def _below(wide: Prefixes, stretch: _Stretch, columns: np.ndarray, length: int)
     if not length or not wide:
         return np.full(columns.shape[1], not length)
     first = _runs(columns[:length])
-    found = [stretch.prefix(column) in wide for column in columns[:length, first].T.tolist()]
-    return np.repeat(np.array(found, bool), np.diff(np.append(first, columns.shape[1])))
+    words = [prefix[1].split(b" ") for prefix in wide]
+    hashes = [[zlib.crc32(word) for word in prefix] for prefix in words if len(prefix) == length]
+    found = np.isin(stretch.hashes(columns[:length, first]), _mixed(np.array(hashes, np.uint64).reshape(-1, length).T))
+    for at in np.flatnonzero(found).tolist():  # other prefixes may have the same hash
+        found[at] = stretch.prefix(columns[:length, first[at]].tolist()) in wide
+    return np.repeat(found, np.diff(np.append(first, columns.shape[1])))
 
 
 def _prefix_counts(texts: DataFrame, length: int, wide: Prefixes) -> DataFrame:
@@ -150,8 +166,10 @@ def _prefix_counts(texts: DataFrame, length: int, wide: Prefixes) -> DataFrame:
         for stretch, starts in _stretches(batches, length):
             columns, counts = _counted(stretch.suffixes(length, starts))
             chosen = np.flatnonzero((columns[-1] != 0) & _below(wide, stretch, columns, length - 1))
-            found = [stretch.prefix(column) for column in columns[:, chosen].T.tolist()]
-            langs, phrases = zip(*found) if found else ((), ())
+            numbers = columns[:, chosen].tolist()
+            langs = [stretch.langs[n] for n in numbers[0]]
+            words = [[stretch.words[n] for n in row] for row in numbers]
+            phrases = words[0] if length == 1 else [b" ".join(phrase) for phrase in zip(*words)]
             arrays = [pa.array(langs, pa.string()), pa.array(phrases, pa.binary()), pa.array(counts[chosen])]
             yield pa.RecordBatch.from_arrays(arrays, ["lang", "phrase", "f"])
 
@@ -179,10 +197,7 @@ def _packed_suffixes(texts: DataFrame, depth: int, wide: Prefixes, parts: int) -
         """Part of each suffix: a hash of its shortest prefix that is not wide."""
         part, open_ = np.zeros(columns.shape[1], np.int64), np.arange(columns.shape[1])
         for length in range(1, depth + 1):
-            rest = columns[:length, open_]
-            first = _runs(rest)
-            hashed = [zlib.crc32(stretch.prefix(column)[1]) % parts for column in rest[:, first].T.tolist()]
-            part[open_] = np.repeat(np.array(hashed, np.int64), np.diff(np.append(first, len(open_))))
+            part[open_] = stretch.hashes(columns[:length, open_]) % np.uint64(parts)
             open_ = open_[_below(wide, stretch, columns[:, open_], length)]
         return part
 

@@ -8,7 +8,8 @@ repeated windows with a suffix array.
 
 A passage that a large part of the corpus shares does not fill one shard:
 windows that reach beyond it are anchored in what surrounds it, and of those
-within it each chunk of text sends one copy.
+within it each chunk of text sends one copy. Nor does a text that repeats itself, such as one long line of
+dashes: a document sends equal passages once, with the places where they stand.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ SHARD_BYTES = 8 << 20  # text per shard; its passages take about four times as m
 _CHUNK_BYTES = 2 << 20  # text whose windows are filed together
 _FIELDS = (("doc", np.int64), ("start", np.int32), ("size", np.uint16), ("anchor", np.uint16))
 _KNOWN_COPY = np.iinfo(np.uint16).max  # in place of an anchor: a repeated passage that travels without its bytes
+_MORE_PLACES = _KNOWN_COPY - 1  # in place of an anchor: places at equal distances where the passage before stands again
 _GRAM_BITS = 22  # frequent strings are known by so many bits of their hash
 
 
@@ -122,20 +124,30 @@ def _file_passages(
     levels = np.zeros(1 << _GRAM_BITS, np.uint8)
     levels[frequent["bucket"].to_numpy(np.int64)] = frequent["level"]
 
-    def file(docs: list[tuple[int, bytes]]) -> pd.DataFrame:
-        data = np.frombuffer(b"".join(text for _, text in docs), np.uint8)
-        sizes = np.array([len(text) for _, text in docs], np.int64)
+    def file(docs: list[tuple[int, int, bytes]]) -> pd.DataFrame:
+        data = np.frombuffer(b"".join(text for *_, text in docs), np.uint8)
+        sizes = np.array([len(text) for *_, text in docs], np.int64)
         ends = np.cumsum(sizes)
         start, size, anchor, gram = passages(data, ends, length, levels)
         owner = np.searchsorted(ends, start, side="right")
-        ids = np.array([doc for doc, _ in docs], np.int64)[owner]
-        copies = _whole_copies(ids, start, size, data)
+        ids = np.array([doc for doc, *_ in docs], np.int64)[owner]
+        place = start + (np.array([base for _, base, _ in docs], np.int64) - ends + sizes)[owner]
+        # Equal passages of a document are compared once; the others only say where they stand.
+        first = _first_equal(ids, start, size, data, within=True)
+        own = np.flatnonzero(first == np.arange(len(first)))
+        runs_of, runs_at, runs = _place_runs(first, place)
+        copies = own[_whole_copies(ids[own], start[own], size[own], data)]
         anchor[copies] = _KNOWN_COPY
-        shard = np.where(copies, ids % shards, (gram % np.uint64(shards)).astype(np.int64))
-        order = np.argsort(shard, kind="stable")
-        start, size, anchor, shard, owner, ids = (c[order] for c in (start, size, anchor, shard, owner, ids))
-        sent = np.where(anchor == _KNOWN_COPY, 0, size)
-        columns = (ids, start - (ends - sizes)[owner], size, anchor)
+        shard = (gram % np.uint64(shards)).astype(np.int64)
+        shard[copies] = ids[copies] % shards
+        # Every passage is followed by its further places.
+        rows = [np.concatenate(c) for c in (
+            (own, runs_of), (ids[own], runs), (place[own], runs_at), (size[own], 0 * runs), (anchor[own], 0 * runs + _MORE_PLACES), (start[own], 0 * runs),
+        )]
+        order = np.lexsort((rows[4] == _MORE_PLACES, rows[0], shard[rows[0]]))
+        of, *columns, start = (c[order] for c in rows)
+        shard = shard[of]
+        sent = np.where(columns[3] == _KNOWN_COPY, 0, columns[2])
         cuts = np.flatnonzero(np.diff(shard, prepend=-1, append=shards)).tolist()
         rows = []
         for a, b in zip(cuts, cuts[1:]):
@@ -147,16 +159,35 @@ def _file_passages(
     for batch in batches:
         for doc, text in zip(batch["doc"].tolist(), batch["text"]):
             text = text.encode("utf-8", "replace") if text else b""
-            if len(text) >= length:
-                held.append((doc, text))
-                held_bytes += len(text)
-            if held_bytes >= _CHUNK_BYTES:
-                yield file(held)
-                held, held_bytes = [], 0
+            # Long texts are filed in pieces; every window lies in one of them.
+            for at in range(0, len(text) - length + 1, _CHUNK_BYTES):
+                held.append((doc, at, text[at : at + _CHUNK_BYTES + length - 1]))
+                held_bytes += len(held[-1][2])
+                if held_bytes >= _CHUNK_BYTES:
+                    yield file(held)
+                    held, held_bytes = [], 0
     if held:
         yield file(held)
 
 
+def _place_runs(first: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Places of the passages that equal an earlier one, joined where their distance stays the same.
+
+    Returns the passage they equal, the first place, and distance and number in one integer.
+    """
+    again = np.flatnonzero(first != np.arange(len(first)))
+    again = again[np.argsort(first[again], kind="stable")]
+    of, at = first[again], place[again]
+    new = np.concatenate(([True], of[1:] != of[:-1]))[: len(of)]
+    step = np.where(new, 0, np.diff(at, prepend=0))
+    # A run goes on while the distance to the place before is that of the run's first two.
+    ahead = np.append(step[1:], 0)
+    starts = new | (~np.append(True, new[:-1])[: len(new)] & (step != np.append(0, step[:-1])[: len(step)]))
+    begin = np.flatnonzero(starts)
+    count = np.diff(np.append(begin, len(of)))
+    return of[begin], at[begin], np.where(count > 1, ahead[begin], 0) << 32 | count
+
+
 def _unpack(rows: pd.DataFrame) -> tuple[dict[str, np.ndarray], np.ndarray]:
     unpack = zstandard.ZstdDecompressor().decompress
     columns, texts = {name: [] for name, _ in _FIELDS}, []
@@ -192,24 +223,34 @@ def _may_repeat(found: dict[str, np.ndarray], data: np.ndarray, length: int) ->
     return candidates
 
 
-def _whole_copies(doc: np.ndarray, start: np.ndarray, size: np.ndarray, data: np.ndarray) -> np.ndarray:
-    """True for the passages, given by their place in ``data``, that stand as a whole in a smaller document."""
+def _first_equal(doc: np.ndarray, start: np.ndarray, size: np.ndarray, data: np.ndarray, within: bool = False) -> np.ndarray:
+    """For each passage, given by its place in ``data``, an equal one in the smallest document that has it, or itself.
+
+    ``within`` looks for equal ones in the same document only.
+    """
     if not len(doc):
-        return np.zeros(0, bool)
+        return np.zeros(0, np.int64)
     steps = range(0, int(size.max()), 8)
     word = lambda at: words_at(data, start + np.minimum(at, size - 8))  # the last words of a passage overlap
-    key = _hash(size.astype(np.uint64))
+    key = _hash(size.astype(np.uint64) ^ (doc.astype(np.uint64) << np.uint64(16) if within else np.uint64(0)))
     for at in steps:
         key = _hash(key ^ word(at))
     order = np.lexsort((doc, key))
     group = np.concatenate(([True], key[order][1:] != key[order][:-1]))
     first = np.zeros(len(doc), np.int64)
     first[order] = order[np.flatnonzero(group)][np.cumsum(group) - 1]
-    copies = (doc > doc[first]) & (size == size[first])
+    equal = size == size[first]
+    if within:
+        equal &= doc == doc[first]
     for at in steps:
         words = word(at)
-        copies &= words == words[first]
-    return copies
+        equal &= words == words[first]
+    return np.where(equal, first, np.arange(len(first)))
+
+
+def _whole_copies(doc: np.ndarray, start: np.ndarray, size: np.ndarray, data: np.ndarray) -> np.ndarray:
+    """True for the passages, given by their place in ``data``, that stand as a whole in a smaller document."""
+    return doc > doc[_first_equal(doc, start, size, data)]
 
 
 def repeated_windows(doc: np.ndarray, size: np.ndarray, data: np.ndarray, length: int) -> np.ndarray:
@@ -232,32 +273,51 @@ def repeated_windows(doc: np.ndarray, size: np.ndarray, data: np.ndarray, length
 def _shard_repeats(rows: pd.DataFrame, length: int) -> pd.DataFrame:
     """Byte ranges ``(doc, first, last)`` of one shard that stand in a smaller document."""
     found, data = _unpack(rows)
+    more = found["anchor"] == _MORE_PLACES
+    places = {"of": np.cumsum(~more)[more] - 1, "at": found["start"][more], "step": found["doc"][more] >> 32, "n": found["doc"][more] & 0xFFFFFFFF}
+    found = {name: column[~more] for name, column in found.items()}
+    doc, start, size = (found[name] for name in ("doc", "start", "size"))
     known = found["anchor"] == _KNOWN_COPY
-    copied = [{name: column[known] for name, column in found.items()}]
-    found = {name: column[~known] for name, column in found.items()}
+    compared = np.flatnonzero(~known)
+    found = {name: column[compared] for name, column in found.items()}
     kept = np.flatnonzero(_may_repeat(found, data, length))
     first = (np.cumsum(found["size"]) - found["size"])[kept]
     copies = _whole_copies(found["doc"][kept], first, found["size"][kept], data)
-    copied.append({name: column[kept[copies]] for name, column in found.items()})
-    whole_doc, whole_start, whole_size = (np.concatenate([c[name] for c in copied]) for name in ("doc", "start", "size"))
-    first, kept = first[~copies], kept[~copies]
-    doc, start, size = (found[name][kept] for name in ("doc", "start", "size"))
-    if not len(kept):
-        return pd.DataFrame({"doc": whole_doc, "begin": whole_start, "end": whole_start + whole_size})
-    # UTF-8 never holds byte 255, so adding one leaves zero free to end each passage.
-    passage_at = np.cumsum(size + 1) - size - 1
-    ended = _gather(data, first, size + 1) + np.uint8(1)
-    ended[passage_at + size] = 0
-    hit = repeated_windows(doc, size + 1, ended, length)
-    edges = np.flatnonzero(np.diff(hit.astype(np.int8), prepend=0, append=0))
-    begin, end = edges[::2], edges[1::2]
-    owner = np.searchsorted(passage_at, begin, side="right") - 1
-    shift = start[owner] - passage_at[owner]
+    whole = np.concatenate((np.flatnonzero(known), compared[kept[copies]]))
+    first, kept = first[~copies], compared[kept[~copies]]
+    passage, begin, end = whole, 0 * whole, size[whole]
+    if len(kept):
+        # UTF-8 never holds byte 255, so adding one leaves zero free to end each passage.
+        passage_at = np.cumsum(size[kept] + 1) - size[kept] - 1
+        ended = _gather(data, first, size[kept] + 1) + np.uint8(1)
+        ended[passage_at + size[kept]] = 0
+        hit = repeated_windows(doc[kept], size[kept] + 1, ended, length)
+        edges = np.flatnonzero(np.diff(hit.astype(np.int8), prepend=0, append=0))
+        owner = np.searchsorted(passage_at, edges[::2], side="right") - 1
+        passage = np.concatenate((passage, kept[owner]))
+        begin = np.concatenate((begin, edges[::2] - passage_at[owner]))
+        end = np.concatenate((end, edges[1::2] - passage_at[owner] + length - 1))
+    return _at_all_places(doc, start, passage, begin, end, places)
+
+
+def _at_all_places(
+    doc: np.ndarray, start: np.ndarray, passage: np.ndarray, begin: np.ndarray, end: np.ndarray, places: dict[str, np.ndarray]
+) -> pd.DataFrame:
+    """Ranges within passages as ranges of their documents, at every place where the passage stands."""
+    low, high = (np.searchsorted(places["of"], passage, side) for side in ("left", "right"))
+    found = np.repeat(np.arange(len(passage)), high - low)
+    run = np.arange(len(found)) - np.repeat(np.cumsum(high - low) - (high - low), high - low) + low[found]
+    at, step, n = (places[name][run] for name in ("at", "step", "n"))
+    joined = step <= (end - begin)[found]  # ranges that touch are one
+    times = np.where(joined, 1, n)
+    nth = np.arange(int(times.sum())) - np.repeat(np.cumsum(times) - times, times)
+    found, at, step, reach = (np.repeat(c, times) for c in (found, at, step, np.where(joined, step * (n - 1), 0)))
+    at = at + nth * step
     return pd.DataFrame(
         {
-            "doc": np.concatenate((doc[owner], whole_doc)),
-            "begin": np.concatenate((begin + shift, whole_start)),
-            "end": np.concatenate((end + shift + length - 1, whole_start + whole_size)),
+            "doc": np.concatenate((doc[passage], doc[passage[found]])),
+            "begin": np.concatenate((start[passage] + begin, at + begin[found])),
+            "end": np.concatenate((start[passage] + end, at + reach + end[found])),
         }
     )
 

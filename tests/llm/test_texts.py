@@ -43,6 +43,14 @@ def test_repeated_passages(spark):
     assert remove_repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_passages_of_texts_that_repeat_themselves(spark):
+    line = "".join(random.Random(1).choices("abcdef ", k=79)) + "\n"
+    texts = ["-" * 60, "-" * 5_000_000 + "end", line * 60_000, "x" + line * 60_000 + "y", "ab" * 30 + line[:49], "ab" * 3_000_000]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: bytes(r.kept).decode() for r in remove_repeated_passages(docs, shard_bytes=1_000_000).collect()}
+    assert found == {0: texts[0], 1: "end", 2: texts[2], 3: "xy", 4: texts[4], 5: ""}
+
+
 def test_secrets(spark):
     # The credentials are made up for this test.
     random_key = "q7Zx0PbT4vLm9KdR2sWy8HcN"
