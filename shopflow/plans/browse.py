@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shopflow.functions.sql import BROWSE_VIEW_QUERY, register_browse_view
 from shopflow.functions.times import event_time_millis
 from shopflow.operators.lookup import lookup_join
 from shopflow.plans.shop import ShopData
