@@ -11,16 +11,22 @@ from shopflow.llm.mixing import word_count
 
 SHARD_TOKENS = 50_000_000  # tokens that one task packs on its own
 SHARD_DOCUMENTS = 1_000_000  # and documents, where they are short
-SEQUENCE_OVERHEAD = 16  # tokens that a sequence costs beside its length
+ATTENTION_TOKENS = 25_000  # length at which attention costs a model as much as all its other work
 
 
-def pack(lengths: np.ndarray, capacities: list[int], overhead: int = SEQUENCE_OVERHEAD) -> tuple[np.ndarray, ...]:
+def sequence_cost(capacity: int, attention_tokens: int = ATTENTION_TOKENS) -> float:
+    """What training on a sequence costs, in tokens: its length, and attention, which grows with the square."""
+    return capacity * (1 + capacity / attention_tokens)
+
+
+def pack(lengths: np.ndarray, capacities: list[int], attention_tokens: int = ATTENTION_TOKENS) -> tuple[np.ndarray, ...]:
     """Pack pieces, longest first, each into the open bin that it fills best.
 
-    When no open bin has room, a new one is opened with the permitted capacity
-    whose cost per token it can expect to hold is least: while many tokens
-    remain that is a long bin, near the end a short one. Each bin is finally
-    reduced to the smallest capacity that holds its contents.
+    When no open bin has room, a new one is opened. Long bins cost more
+    attention, short ones leave more room unused, so each permitted capacity is
+    tried on the lengths still to be packed: the piece, then always the longest
+    that fits. The capacity with the least cost per token held is opened. Each
+    bin is finally reduced to the smallest capacity that holds its contents.
 
     Returns for each piece its bin, its offset there and the bin's capacity.
     ``lengths`` must lie between 1 and the largest capacity.
@@ -29,11 +35,24 @@ def pack(lengths: np.ndarray, capacities: list[int], overhead: int = SEQUENCE_OV
     order = np.argsort(-lengths, kind="stable")
     bins, offsets = np.zeros(len(lengths), np.int64), np.zeros(len(lengths), np.int64)
     filled: list[int] = []
-    opened: list[int] = []
     by_room: list[list[int]] = [[] for _ in range(sizes[-1] + 1)]
     rooms = 0  # bit r is set while a bin with exactly r free tokens is open
-    left = int(lengths.sum())
+    left = np.bincount(lengths, minlength=sizes[-1] + 1).tolist()
+    waiting = sum(1 << length for length, n in enumerate(left) if n)  # bit l is set while a piece of l tokens is left
+
+    def cost_per_token(capacity: int) -> float:
+        room, longest = capacity - length, length
+        while fitting := waiting & ((2 << min(room, longest)) - 1):
+            longest = fitting.bit_length() - 1
+            room -= longest * min(left[longest], room // longest)
+            longest -= 1
+        held = capacity - room
+        return sequence_cost(next(c for c in sizes if c >= held), attention_tokens) / held
+
     for i, length in zip(order.tolist(), lengths[order].tolist()):
+        left[length] -= 1
+        if not left[length]:
+            waiting ^= 1 << length
         fitting = rooms >> length
         if fitting:
             room = length + (fitting & -fitting).bit_length() - 1
@@ -41,13 +60,11 @@ def pack(lengths: np.ndarray, capacities: list[int], overhead: int = SEQUENCE_OV
             if not by_room[room]:
                 rooms ^= 1 << room
         else:
-            room = min((c for c in sizes if c >= length), key=lambda c: ((c + overhead) / min(c, left), c))
+            room = min((c for c in sizes if c >= length), key=cost_per_token)
             chosen = len(filled)
             filled.append(0)
-            opened.append(room)
         bins[i], offsets[i] = chosen, filled[chosen]
         filled[chosen] += length
-        left -= length
         if room > length:
             by_room[room - length].append(chosen)
             rooms |= 1 << (room - length)
@@ -66,8 +83,9 @@ def pack_documents(
 
     Words count as tokens. A document longer than the largest capacity is cut
     into pieces of that capacity and a rest. Pieces are dealt at random (by a
-    hash of id and piece, of the text where the id is null) into shards of at most about ``shard_tokens``; each shard is packed on its own, so only
-    its last bins can be poorly filled. Documents without words, null texts
+    hash of id and piece, of the text where the id is null) into shards of at most
+    about ``shard_tokens``; each shard is packed on its own, so only its last bins
+    can be poorly filled. Documents without words, null texts
     included, give one row with null bin columns; repeated documents are packed
     as often as they occur.
 
