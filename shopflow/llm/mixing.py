@@ -16,10 +16,10 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
-def text_quality(text: Column, words: Column) -> Column:
-    """Sampling weight from 1/16 to 1, in steps of 1/16: lower the more symbols a text has per word."""
-    symbols = F.coalesce(F.regexp_count(text, F.lit(r"[#*$%&|<>{}!\\]")), F.lit(0))
-    return F.ceil(F.lit(16.0) / (1.0 + symbols / F.greatest(words, F.lit(1)))) / 16
+def quality_step(quality: Column) -> Column:
+    """A quality from 0 to 1 as a sampling weight from 1/16 to 1, in steps of 1/16; unknown quality counts as 0."""
+    known = F.when(F.isnan(quality), 0.0).otherwise(F.coalesce(quality, F.lit(0.0)))
+    return F.least(F.greatest(F.ceil(known * 16), F.lit(1)), F.lit(16)) / 16
 
 
 def source_targets(
@@ -71,12 +71,13 @@ def mix_sources(
     text_col: str = "text",
     source_col: str = "source",
     order_col: str | None = None,
+    quality_col: str | None = None,
 ) -> DataFrame:
     """How often the mix takes each document.
 
     A source is taken in complete epochs first. For the rest, its documents are
     ordered by exponential keys divided by their quality weight (a weighted
-    sample without replacement) and taken while the middle of a document lies
+    sample without replacement; without ``quality_col``, from 0 to 1, all weigh the same) and taken while the middle of a document lies
     within the remaining words, so a source misses its target by at most half a
     document. Keys come from a hash of ``order_col``, or else of the id, so reruns agree;
     equal keys are ordered by id. Ids must differ. A null text has no words; a null source is a source of its own.
@@ -91,7 +92,7 @@ def mix_sources(
             F.col(order_col or id_col).alias("drawn_by"),
             F.col(source_col).alias("source"),
             word_count(text).alias("size"),
-            text_quality(text, word_count(text)).alias("quality"),
+            quality_step(F.col(quality_col) if quality_col else F.lit(1.0)).alias("quality"),
         )
     )
     totals = (

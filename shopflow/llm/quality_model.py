@@ -299,3 +299,28 @@ def score_quality(docs: DataFrame, model: QualityModel, text_col: str = "text",
         return pd.Series(model.probabilities(pooled) if len(texts) else [], dtype="float64")
 
     return docs.withColumn(score_col, score(F.col(text_col)))
+
+
+def rate_quality(
+    docs: DataFrame,
+    labels: DataFrame,
+    score_col: str,
+    fit_rows: int = 20_000,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+) -> DataFrame:
+    """Add the probability of good quality, from a model that has read ``fit_rows`` labelled documents only.
+
+    Word vectors come from the same sample as the network, so the corpus is read once
+    for its scores. Sampling weights need no finer model. Rows and columns are kept.
+    """
+    sample = (
+        labels.select(F.col(id_col).alias("id"), "quality")
+        .where("id is not null and quality in (0, 1)")
+        .orderBy(F.xxhash64("id"), "id", "quality")
+        .limit(fit_rows)
+    )
+    read = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    read = read.join(F.broadcast(sample.select("id")), "id", "left_semi")
+    model = fit_quality_model(read, sample, fit_rows, id_col="id")
+    return score_quality(docs, model, text_col, score_col)

@@ -10,7 +10,7 @@ from shopflow.llm.html_text import extract_main_text
 from shopflow.llm.mixing import mix_sources
 from shopflow.llm.packing import pack_documents
 from shopflow.llm.phrases import collocations
-from shopflow.llm.quality_model import fit_quality_model, score_quality
+from shopflow.llm.quality_model import fit_quality_model, rate_quality, score_quality
 from shopflow.llm.quality_rules import apply_quality_rules, ngram_log_ratios
 from shopflow.llm.repeats import remove_repeated_passages
 from shopflow.llm.secrets import find_secrets, identifier_samples, random_string_ratios, span_list
@@ -48,8 +48,10 @@ SOURCE_WEIGHTS = [5.0, 2.0, 1.0]
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Take 150% of all words, shared 5:2:1 in turn over the sources, none more than twice."""
-    mix = mix_sources(_table(spark, data_dir, "documents"), SOURCE_WEIGHTS, budget_share=1.5, max_epochs=2.0)
+    """Take 150% of all words, shared 5:2:1 in turn over the sources, none more than twice, good documents first."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text", "source")
+    rated = rate_quality(docs, _table(spark, data_dir, "labels"), score_col="quality")
+    mix = mix_sources(rated, SOURCE_WEIGHTS, budget_share=1.5, max_epochs=2.0, quality_col="quality")
     return mix.select("doc_id", "size", "source_size", "target", "taken")
 
 

@@ -1,12 +1,15 @@
 """URL verdicts, source mixing, packing and the pipeline."""
 
+import math
 import random
 
 import numpy as np
+import xxhash
 
 import corpus_pipeline
 from shopflow.llm.mixing import mix_sources
-from shopflow.llm.packing import pack, pack_documents
+from shopflow.llm.packing import pack, pack_documents, sequence_cost
+from shopflow.llm.quality_model import rate_quality
 from shopflow.llm.urls import UrlRule, filter_urls, page_aliases
 
 RULES = [UrlRule("block", "bad.org", "/"), UrlRule("allow", "bad.org", "/fine/"), UrlRule("allow", "good.org", "/")]
@@ -76,6 +79,44 @@ def test_source_mixing(spark):
     assert mix_sources(docs.limit(0), [1.0]).count() == 0
 
 
+def test_source_mixing_equals_a_plain_walk_through_the_keys(spark):
+    rng = random.Random(6)
+    quality = [None, float("nan"), -1.0, 0.0, 0.03, 0.5, 0.51, 1.0, 7.0]
+    rows = [(i, "w " * rng.randrange(50), rng.choice("aaab"), rng.choice(quality)) for i in range(2000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, quality double")
+    found = {r.doc_id: r for r in mix_sources(docs, [1.0, 3.0], budget_share=0.8, quality_col="quality").collect()}
+    step = {None: 1, -1.0: 1, 0.0: 1, 0.03: 1, 0.5: 8, 0.51: 9, 1.0: 16, 7.0: 16}
+
+    def key(i, q):
+        seed = xxhash.xxh64(i.to_bytes(8, "little"), 42).intdigest()
+        drawn = xxhash.xxh64(bytes(4), seed).intdigest() % (1 << 40)
+        return -math.log((drawn + 0.5) / (1 << 40)) / (step.get(q, 1) / 16)
+
+    for source in "ab":
+        own = sorted((key(i, q), i, len(text) // 2) for i, text, s, q in rows if s == source)
+        size, target = sum(n for _, _, n in own), found[own[0][1]].target
+        epochs, before = int(target // size), 0
+        for _, i, n in own:
+            more = before + n / 2 <= target - epochs * size
+            assert (found[i].copies, found[i].size) == (epochs + more, n)
+            before += n
+    share = lambda q: np.mean([found[i].copies for i, _, s, own in rows if s == "a" and own == q])
+    assert share(1.0) > share(0.5) > share(0.0)
+
+
+def test_quality_rating_prefers_what_is_labelled_good(spark):
+    rng = random.Random(8)
+    good, bad = ["river", "stone", "walked", "evening"], ["buy", "now", "cheap", "click"]
+    rows = [(i, " ".join(rng.choices(good if i % 2 else bad, k=30)), "mine") for i in range(400)] + [(None, None, "mine")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, id string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(0, 400, 3)] + [(None, 1), (7, None)], "doc_id long, quality int")
+    rated = rate_quality(docs, labels, "score", fit_rows=100).collect()
+    assert len(rated) == 401 and all(r.id == "mine" and 0 <= r.score <= 1 for r in rated)
+    assert all((r.score > 0.5) == bool(r.doc_id % 2) for r in rated if r.doc_id is not None)
+    assert {r.score for r in rate_quality(docs, labels.limit(0), "score").collect()} == {0.5}
+    assert rate_quality(docs.limit(0), labels, "score").count() == 0
+
+
 def test_pack_fills_bins():
     rng = np.random.default_rng(2)
     for _ in range(20):
@@ -89,6 +130,48 @@ def test_pack_fills_bins():
     assert lengths.sum() / capacity[np.unique(bins, return_index=True)[1]].sum() > 0.9
 
 
+def packed_cost(lengths, capacities, attention_tokens):
+    bins, _, capacity = pack(lengths, capacities, attention_tokens)
+    return sum(sequence_cost(c, attention_tokens) for c in capacity[np.unique(bins, return_index=True)[1]])
+
+
+def cheapest_cost(lengths, capacities, attention_tokens):
+    """Least cost over all ways to share the pieces out among sequences."""
+    best = float("inf")
+
+    def place(i, sums):
+        nonlocal best
+        if i == len(lengths):
+            best = min(best, sum(sequence_cost(min(c for c in capacities if c >= s), attention_tokens) for s in sums))
+            return
+        for at in range(len(sums)):
+            if sums[at] + lengths[i] <= max(capacities):
+                place(i + 1, sums[:at] + [sums[at] + lengths[i]] + sums[at + 1 :])
+        place(i + 1, sums + [lengths[i]])
+
+    place(0, [])
+    return best
+
+
+def test_pack_costs_little_more_than_the_best_packing():
+    rng = np.random.default_rng(4)
+    ratios = []
+    for _ in range(60):
+        lengths = rng.integers(1, 101, rng.integers(1, 8))
+        ratios.append(packed_cost(lengths, [25, 50, 100], 300) / cheapest_cost(lengths.tolist(), [25, 50, 100], 300))
+    assert min(ratios) > 1 - 1e-9 and max(ratios) < 1.4 and np.mean(ratios) < 1.05
+
+
+def test_pack_with_several_lengths_costs_less_than_with_one():
+    rng = np.random.default_rng(3)
+    for lengths in (rng.integers(1, 1000, 2000), rng.integers(300, 700, 2000), np.clip(rng.lognormal(5, 1, 2000).astype(int), 1, 1024)):
+        assert packed_cost(lengths, [128, 256, 512, 1024], 3000) < packed_cost(lengths, [1024], 3000)
+    # Where attention is cheap, only unused room counts: pairs of 400 and 100 tokens fill 500 exactly.
+    pairs = np.array([400, 100] * 50)
+    bins, _, capacity = pack(pairs, [500, 900], 10**9)
+    assert len(np.unique(bins)) == 50 and set(capacity) == {500}
+
+
 def test_pack_documents(spark):
     rows = [(1, "w " * 250), (2, None), (3, ""), (4, "w " * 30), (4, "w " * 30)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
@@ -108,7 +191,7 @@ def test_pipeline_stages_keep_the_columns(spark, data_root):
     assert corpus_pipeline.run(spark, folder).count() > 0
 
 
-def test_pipeline_with_null_and_repeated_ids(spark):
+def test_pipeline_with_null_and_repeated_ids(spark, tmp_path):
     words = lambda seed: " ".join(random.Random(seed).choices(["%x" % n for n in range(999)], k=60))
     ids = [None, None, 7, 7, 7, 8, 9, 9]
     texts = [words(0), words(1), words(2), words(2), words(2), words(2), words(3), words(4)]
@@ -116,7 +199,8 @@ def test_pipeline_with_null_and_repeated_ids(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
     kept = corpus_pipeline.keep_first_of_near_duplicates(spark, docs, "").collect()
     assert sorted((r.text, r.doc_id or 0) for r in kept) == sorted(zip(map(words, range(5)), [0, 0, 7, 9, 9]))
-    mixed = corpus_pipeline.mix_to_target_weights(spark, docs, "").collect()
+    spark.createDataFrame([(7, 1), (9, 0)], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    mixed = corpus_pipeline.mix_to_target_weights(spark, docs, str(tmp_path)).collect()
     assert {r.doc_id for r in mixed} == {None, 7, 8, 9}
     assert len(mixed) == 12 and all(sum(r.text == t for r in mixed) <= 2 * texts.count(t) for t in texts)
 
