@@ -16,7 +16,7 @@ from shopflow.llm import queries
 from shopflow.llm.columns import free_name
 from shopflow.llm.mixing import mix_sources
 from shopflow.llm.packing import pack_documents
-from shopflow.llm.quality_model import fit_quality_model, score_quality
+from shopflow.llm.quality_model import fit_quality_model, rate_quality, score_quality
 from shopflow.llm.secrets import find_secrets, identifier_samples, mask_spans, random_string_ratios
 from shopflow.llm.simhash import simhash_groups
 from shopflow.session import run_dir
@@ -62,10 +62,15 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Repeat or drop documents so that the sources meet their target weights; a null source is one of its own."""
+    """Repeat or drop documents so that the sources meet their target weights; a null source is one of its own.
+
+    Where a source is taken in part, documents that the quality classifier finds better are likelier to be in.
+    """
     keyed, key = with_row_keys(spark, docs)
-    drawn = keyed.select(F.col(key).alias("key"), "text", "source", F.coalesce("doc_id", F.xxhash64("text")).alias("drawn_by"))
-    mix = mix_sources(drawn, queries.SOURCE_WEIGHTS, id_col="key", order_col="drawn_by")
+    drawn_by = F.coalesce("doc_id", F.xxhash64("text")).alias("drawn_by")
+    drawn = keyed.select(F.col(key).alias("key"), "doc_id", "text", "source", drawn_by)
+    rated = rate_quality(drawn, spark.read.parquet(f"{data_dir}/labels.parquet"), score_col="quality")
+    mix = mix_sources(rated, queries.SOURCE_WEIGHTS, id_col="key", order_col="drawn_by", quality_col="quality")
     copies = F.explode(F.sequence(F.lit(1), F.col("copies")))
     return keyed.join(mix.where("copies > 0").select(F.col("key").alias(key), copies.alias(free_name(keyed, "copy"))), key).select(*docs.columns)
 
