@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import re
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,7 +16,8 @@ DIMENSIONS = 32
 NONZEROS = 4  # entries of +1 or -1 in a word key's index vector
 NGRAM = 3  # characters
 LONGEST_WORD = 20  # longer runs without spaces are read n-gram by n-gram
-_CHUNK = 1 << 17  # characters that are handled at once; a word across the border counts as two
+_CHUNK = 1 << 17  # characters that are handled at once
+_UP_TO_BLANK = re.compile("(?s:.*)[\\x00-\\x20\\x85\\xa0\\u3000]")
 _BOUNDARY = " \ue000 "  # the neighbour of a text's first and last word
 _FACTOR = 0x9E3779B97F4A7C15
 
@@ -67,7 +69,7 @@ class Words:
         mixed = (self._hashes[end] - self._hashes[begin]) * _DOWN[begin]
         return (((mixed ^ (mixed >> np.uint64(32))) * np.uint64(_FACTOR)) >> np.uint64(40)).astype(np.int64) % VOCABULARY
 
-    def n_grams(self, chosen: np.ndarray | slice = slice(None)) -> tuple[np.ndarray, np.ndarray]:
+    def n_grams(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Word number, among the chosen words, and key of each of their n-grams."""
         owner, place = _runs(self._n_grams[chosen])
         begin = self._begin[chosen][owner] + place
@@ -78,25 +80,34 @@ class Words:
         full = (self._hashes[self._end] - self._hashes[self._begin]) * _DOWN[self._begin]
         return np.unique(full, return_index=True, return_inverse=True)[1:]
 
-    def vectors(self, table: np.ndarray) -> np.ndarray:
-        """For every word, the mean of its own vector and that of its n-grams."""
-        whole = table[self.keys]
-        owner, keys = self.n_grams()
-        counts = self._n_grams
-        holding = np.flatnonzero(counts)
-        if len(holding):
-            starts = (np.cumsum(counts) - counts)[holding]
-            parts = np.add.reduceat(table[keys], starts, axis=0) / counts[holding, None]
-            whole[holding] = (whole[holding] + parts) / 2
+    def starting_before(self, places: np.ndarray) -> np.ndarray:
+        """How many words begin before each of the given characters."""
+        return np.searchsorted(self._begin, places)
+
+    def vectors(self, table: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+        """For every chosen word, the mean of its own vector and that of its n-grams."""
+        counts, begin = self._n_grams[chosen], self._begin[chosen]
+        order = np.argsort(-counts, kind="stable")
+        counts, begin = counts[order], begin[order]
+        parts = np.zeros((len(order), table.shape[1]), table.dtype)
+        for place in range(counts.max(initial=0)):  # words with most n-grams come first
+            at = begin[: np.count_nonzero(counts > place)] + place
+            parts[: len(at)] += table[self._keys(at, at + NGRAM)]
+        whole, holding = table[self.keys[chosen]], np.count_nonzero(counts)
+        inside = order[:holding]
+        whole[inside] = (whole[inside] + parts[:holding] / counts[:holding, None].astype(table.dtype)) / 2
         return whole
 
 
-def text_words(text: str | None) -> Iterator[Words]:
-    """The words of a text, in chunks."""
-    for at in range(0, len(text or ""), _CHUNK - 1):
-        words = Words(text[at : at + _CHUNK - 1])
-        if len(words.keys):
-            yield words
+def text_chunks(text: str | None) -> Iterator[str]:
+    """A text in chunks that end between words; only a longer run without spaces is cut inside."""
+    text, at = text or "", 0
+    while len(text) - at >= _CHUNK:
+        blank = _UP_TO_BLANK.match(text, at, at + _CHUNK - 1)
+        end = blank.end() if blank else at + _CHUNK - 1
+        yield text[at:end]
+        at = end
+    yield text[at:]
 
 
 def _joined(batches: Iterator[pd.DataFrame]) -> Iterator[str]:
@@ -126,7 +137,7 @@ def word_vectors(docs: DataFrame, text_col: str = "text") -> np.ndarray:
         index = _index_vectors()
         total = np.zeros((VOCABULARY, DIMENSIONS), np.float64)
         for text in _joined(batches):
-            for words in text_words(text):
+            for words in map(Words, text_chunks(text)):
                 first, number = words.distinct()
                 around = np.zeros((len(first), DIMENSIONS), np.float64)
                 near = index[words.keys]
@@ -170,22 +181,45 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return np.divide(vectors, length, out=np.zeros_like(vectors), where=length > 0)
 
 
-def pooled_vector(text: str | None, vectors: np.ndarray) -> np.ndarray:
-    """Mean and spread of a text's word vectors, and how alike neighbours are; zeros without words."""
-    total, squares = np.zeros(DIMENSIONS), np.zeros(DIMENSIONS)
-    n, alike, same = 0, 0.0, 0
-    for words in text_words(text):
-        keys, found = words.keys, words.vectors(vectors)
-        total += found.sum(axis=0, dtype=np.float64)
-        squares += np.einsum("ij,ij->j", found, found)
-        alike += float(np.einsum("ij,ij->", found[1:], found[:-1]))
-        same += int((keys[1:] == keys[:-1]).sum())
-        n += len(keys)
-    if not n:
-        return np.zeros(2 * DIMENSIONS + 2)
+def _together(texts: Sequence[str | None]) -> Iterator[tuple[list[int], list[int], str]]:
+    """Chunks of texts put together: the text each comes from, where it begins, and all of them as one string."""
+    owners, begins, held, size = [], [], [], 0
+    for owner, text in enumerate(texts):
+        for chunk in text_chunks(text):
+            if size + len(chunk) >= _CHUNK:
+                yield owners, begins, " ".join(held)
+                owners, begins, held, size = [], [], [], 0
+            owners.append(owner)
+            begins.append(size)
+            held.append(chunk)
+            size += len(chunk) + 1
+    yield owners, begins, " ".join(held)
+
+
+def pooled_vectors(texts: Sequence[str | None], vectors: np.ndarray) -> np.ndarray:
+    """Mean and spread of each text's word vectors, and how alike neighbours are; zeros without words.
+
+    Many texts are read at once, so that a word they share is looked up once.
+    """
+    total, squares = np.zeros((len(texts), DIMENSIONS)), np.zeros((len(texts), DIMENSIONS))
+    n, alike, same = np.zeros((len(texts), 1)), np.zeros((len(texts), 1)), np.zeros((len(texts), 1))
+    for owners, begins, joined in _together(texts):
+        words = Words(joined)
+        if not len(words.keys):
+            continue
+        first, number = words.distinct()
+        every = words.vectors(vectors, first)[number]
+        bounds = words.starting_before(np.array([*begins, len(joined) + 1])).tolist()
+        for owner, start, end in zip(owners, bounds, bounds[1:]):
+            found, keys = every[start:end], words.keys[start:end]
+            total[owner] += found.sum(axis=0, dtype=np.float64)
+            squares[owner] += np.einsum("ij,ij->j", found, found)
+            alike[owner] += np.einsum("ij,ij->", found[1:], found[:-1])
+            same[owner] += np.count_nonzero(keys[1:] == keys[:-1])
+            n[owner] += end - start
+    n = np.maximum(n, 1)
     mean = total / n
-    spread = np.sqrt(np.maximum(squares / n - mean**2, 0))
-    return np.concatenate((mean, spread, [alike / n, same / n]))
+    return np.hstack((mean, np.sqrt(np.maximum(squares / n - mean**2, 0)), alike / n, same / n))
 
 
 @dataclass
@@ -248,7 +282,7 @@ def train_network(pooled: np.ndarray, labels: np.ndarray, vectors: np.ndarray, u
 def _pool_column(vectors: np.ndarray):
     @F.pandas_udf("array<double>")
     def pool(texts: pd.Series) -> pd.Series:
-        return pd.Series([pooled_vector(t, vectors) for t in texts])
+        return pd.Series(list(pooled_vectors(texts, vectors)))
 
     return pool
 
@@ -295,8 +329,7 @@ def score_quality(docs: DataFrame, model: QualityModel, text_col: str = "text",
 
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
-        pooled = np.array([pooled_vector(t, model.vectors) for t in texts]).reshape(len(texts), -1)
-        return pd.Series(model.probabilities(pooled) if len(texts) else [], dtype="float64")
+        return pd.Series(model.probabilities(pooled_vectors(texts, model.vectors)), dtype="float64")
 
     return docs.withColumn(score_col, score(F.col(text_col)))
 

@@ -9,7 +9,7 @@ import pytest
 
 from shopflow.llm import queries
 from shopflow.llm.html_text import extract_main_text, main_text, nested_texts
-from shopflow.llm.quality_model import fit_quality_model, pooled_vector, score_quality, text_words
+from shopflow.llm.quality_model import DIMENSIONS, VOCABULARY, Words, fit_quality_model, pooled_vectors, score_quality, text_chunks
 from shopflow.llm.quality_rules import apply_quality_rules, ngram_log_ratios, repetition_counts
 from shopflow.llm.repeats import remove_repeated_passages
 from shopflow.llm.secrets import find_secrets, identifier_samples, mask_spans, random_string_ratios, span_list
@@ -183,7 +183,7 @@ def test_random_keys_without_known_secrets(spark, data_root):
 
 
 def test_quality_words_count_as_a_whole(spark):
-    keys = lambda text: [key for words in text_words(text) for key in words.keys.tolist()]
+    keys = lambda text: [key for words in map(Words, text_chunks(text)) for key in words.keys.tolist()]
     nation, station, again = keys("nation station\n nation")
     assert nation == again != station
     assert len(set(keys("\u4eca\u65e5\u306f" * 10))) == 3 and keys(None) == keys(" ") == []
@@ -197,5 +197,35 @@ def test_quality_words_count_as_a_whole(spark):
     model = fit_quality_model(docs, labels)
     held_out = score_quality(docs.where("doc_id >= 300"), model).collect()
     assert sum((r.score > 0.5) == (r.doc_id % 2 == 1) for r in held_out) >= 95
-    unseen = pooled_vector("stationary", model.vectors)
+    unseen = pooled_vectors(["stationary"], model.vectors)[0]
     assert unseen.shape == (66,) and np.isfinite(unseen).all()
+
+
+def test_texts_are_pooled_alike_alone_and_together():
+    rng = np.random.default_rng(9)
+    vectors = rng.normal(size=(VOCABULARY, DIMENSIONS)).astype(np.float32)
+    words = ["river", "a", "unbelievable", "\u6c34", "x" * 25, "of", "of"]
+    texts = [" ".join(rng.choice(words, n)) for n in (1, 5, 300, 40_000)] + [None, "", " \n", "one"]
+    together = pooled_vectors(texts, vectors)
+    assert np.allclose(together, [pooled_vectors([t], vectors)[0] for t in texts], atol=1e-6)
+    assert not together[4:7].any()
+
+    def word_vector(word):  # the mean of the whole word and of its n-grams
+        keys = lambda text: Words(text)._keys(np.array([0]), np.array([len(text)]))[0]
+        parts = [vectors[keys(word[i : i + 3])] for i in range(len(word) - 2)]
+        whole = vectors[keys(word + " ")]
+        return (whole + np.mean(parts, axis=0)) / 2 if parts else whole
+
+    found = np.array([word_vector(w) for w in ("river", "a", "river", "river")], np.float64)
+    pooled = pooled_vectors(["river a\nriver river"], vectors)[0]
+    assert np.allclose(pooled[:DIMENSIONS], found.mean(axis=0), atol=1e-5)
+    assert np.allclose(pooled[DIMENSIONS:-2], found.std(axis=0), atol=1e-4)
+    assert np.allclose(pooled[-2:], [(found[1:] * found[:-1]).sum() / 4, 1 / 4], atol=1e-4)
+
+
+def test_long_texts_are_cut_between_words():
+    text = "".join(f"word{i} " + "\n" * (i % 3) for i in range(60_000))
+    chunks = list(text_chunks(text))
+    assert len(chunks) > 3 and "".join(chunks) == text
+    assert [w for c in chunks for w in c.split()] == text.split()
+    assert "".join(text_chunks("y" * 300_000)) == "y" * 300_000
