@@ -50,14 +50,8 @@ def _variant_schema(schema: T.StructType) -> T.StructType:
     return T.StructType(fields)
 
 
-def _field(raw: Column, data_type: T.DataType) -> tuple[Column, Column]:
-    """Return (typed value, absent) for one declared field held as a VARIANT.
-
-    The field is acceptable when it is absent (missing or JSON null) or its
-    typed value is non-null.
-    """
-    kind = F.schema_of_variant(raw)
-    absent = raw.isNull() | (kind == F.lit("VOID"))
+def _typed(raw: Column, kind: Column, data_type: T.DataType) -> Column:
+    """Typed value of one declared field held as a VARIANT of the given kind; null if it does not fit."""
     as_text = F.try_variant_get(raw, "$", "string")
     if isinstance(data_type, T.IntegerType):
         from_number = F.try_variant_get(raw, "$", "int")
@@ -73,7 +67,7 @@ def _field(raw: Column, data_type: T.DataType) -> tuple[Column, Column]:
         value = F.when(kind == "STRING", as_text)
     else:
         raise TypeError(f"unsupported message field type: {data_type.simpleString()}")
-    return value.cast(data_type), absent
+    return value.cast(data_type)
 
 
 def decode_messages(
@@ -87,10 +81,12 @@ def decode_messages(
     message is rejected, else ``malformed`` or ``field:<name>`` for the first
     declared field (in schema order) whose value does not fit its type.
 
-    The parse and the typed values are each produced by a one-row generator.
-    A generator is a barrier to predicate push-down, so a later filter on
-    ``outcome`` cannot be rewritten into a predicate that re-parses the JSON or
-    re-casts a field once per mention; each message is parsed and cast once.
+    The parse, the fields' JSON kinds and the typed values are each produced by a
+    one-row generator. A generator is a barrier to predicate push-down, so a later
+    filter on ``outcome`` cannot be rewritten into a predicate that re-parses the
+    JSON or re-casts a field once per mention; each message is parsed and cast once.
+    Within a generator Spark evaluates an expression once per mention, so the kinds,
+    which every typed value asks for several times, have one of their own.
     """
     value = F.col(value_col)
     parsed = F.from_json(
@@ -104,17 +100,19 @@ def decode_messages(
             "allowNonNumericNumbers": "false",
         },
     )
-    tmp, rec = "__parsed", "__typed"
-    df = messages.select(*messages.columns, F.explode(F.array(parsed)).alias(tmp))
-    parts = [(F.col(tmp).isNotNull() & F.col(tmp)[_CORRUPT].isNull()).alias("__well_formed")]
-    for i, field in enumerate(schema.fields):
-        typed, absent = _field(F.col(tmp)[field.name], field.dataType)
-        parts += [typed.alias(f"v{i}"), absent.alias(f"a{i}")]
-    df = df.select(*messages.columns, F.explode(F.array(F.struct(*parts))).alias(rec))
+    columns, fields = messages.columns, list(enumerate(schema.fields))
+    raw, kinds, typed = F.col("__parsed"), F.col("__kinds"), F.col("__typed")
+    df = messages.select(*columns, F.explode(F.array(parsed)).alias("__parsed"))
+    found = [(raw.isNotNull() & raw[_CORRUPT].isNull()).alias("well_formed")]
+    found += [F.schema_of_variant(raw[f.name]).alias(f"k{i}") for i, f in fields]
+    df = df.select(*columns, "__parsed", F.explode(F.array(F.struct(*found))).alias("__kinds"))
+    values = [_typed(raw[f.name], kinds[f"k{i}"], f.dataType).alias(f"v{i}") for i, f in fields]
+    df = df.select(*columns, "__kinds", F.explode(F.array(F.struct(*values))).alias("__typed"))
+    # A field is acceptable when it is absent (missing or JSON null) or its typed value is non-null.
     checks = [
-        F.col(f"{rec}.a{i}") | F.col(f"{rec}.v{i}").isNotNull() for i in range(len(schema.fields))
+        kinds[f"k{i}"].isNull() | (kinds[f"k{i}"] == "VOID") | typed[f"v{i}"].isNotNull() for i, _ in fields
     ]
-    all_ok = reduce(lambda a, b: a & b, checks, F.col(f"{rec}.__well_formed"))
+    all_ok = reduce(lambda a, b: a & b, checks, kinds["well_formed"])
     skipped = value.isNull() | (value == F.lit(""))
     outcome = (
         F.when(skipped, F.lit(SKIPPED))
@@ -129,17 +127,16 @@ def decode_messages(
             *[F.when(~check, F.lit(f"field:{f.name}")) for check, f in zip(checks, schema.fields)],
             F.lit(MALFORMED),
         )
-        well_formed = F.col(f"{rec}.__well_formed")
         reason = F.when(
             F.col("outcome") == F.lit(REJECTED),
-            F.when(well_formed, first_bad).otherwise(F.lit(MALFORMED)),
+            F.when(kinds["well_formed"], first_bad).otherwise(F.lit(MALFORMED)),
         )
         extra = [reason.alias("reason")]
     return df.select(
-        *messages.columns,
+        *columns,
         "outcome",
         *extra,
-        *[F.when(kept, F.col(f"{rec}.v{i}")).alias(f.name) for i, f in enumerate(schema.fields)],
+        *[F.when(kept, typed[f"v{i}"]).alias(f.name) for i, f in fields],
     )
 
 

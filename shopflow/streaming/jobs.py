@@ -256,10 +256,13 @@ def start_live_sales(
     products_table = KeyedDimensionTable(spark, product_table_path, "product")
     store = result_store(spark, store_path)
 
-    def as_of(orders: DataFrame, table: KeyedDimensionTable, records: DataFrame, topic: str, names: list[str], batch_id: int) -> DataFrame:
+    def known(table: KeyedDimensionTable, records: DataFrame, ids: DataFrame, batch_id: int) -> DataFrame:
+        """The batch's own records and those that earlier batches brought for these ids."""
+        return table.records_before(batch_id, ids.dropna().distinct()).unionByName(records.select(*table.schema.fieldNames()))
+
+    def as_of(orders: DataFrame, table: KeyedDimensionTable, known: DataFrame, topic: str, names: list[str]) -> DataFrame:
         """Orders with a record of their id before them, in struct ``__<topic>``."""
         orders = orders.where(F.col(f"{topic}ID").isNotNull())
-        known = table.records_before(batch_id, orders.select(f"{topic}ID")).unionByName(records.select(*table.schema.fieldNames()))
         found = lookup_as_of(
             orders, known.select(table.key, *names, "__arrival.*"), f"{topic}ID", table.key, names, f"__{topic}",
             fact_rank=TOPIC_RANK["order"], version_rank=TOPIC_RANK[topic],
@@ -272,13 +275,17 @@ def start_live_sales(
             of = lambda topic: kept_records(new.where(F.col("__source") == topic))
             users, products = _arrived(accepted_users(of("user"))), _arrived(accepted_products(of("product")))
             orders = of("order").select("userID", "productID", "productCount", "money", "buyDate", "timestamp", "partition", "offset")
-            matched = as_of(orders, users_table, users, "user", ["uname"], batch_id)
-            matched = as_of(matched, products_table, products, "product", ["pname", "pt"], batch_id)
-            sums = group_totals(order_measures(matched).select("__user.uname", "__product.*", "buyDate", "__qty", "__rev"))
-            users_table.upsert(batch_id, users)
-            products_table.upsert(batch_id, products)
-            with held(sums):
-                store.write(batch_id, store.changes(batch_id, sums))
+            with (
+                held(known(users_table, users, orders.select("userID"), batch_id)) as known_users,
+                held(known(products_table, products, orders.select("productID"), batch_id)) as known_products,
+            ):
+                matched = as_of(orders, users_table, known_users, "user", ["uname"])
+                matched = as_of(matched, products_table, known_products, "product", ["pname", "pt"])
+                sums = group_totals(order_measures(matched).select("__user.uname", "__product.*", "buyDate", "__qty", "__rev"))
+                users_table.upsert(batch_id, users)
+                products_table.upsert(batch_id, products)
+                with held(sums):
+                    store.write(batch_id, store.changes(batch_id, sums))
 
     decoded = [decoded_once(messages, topic).withColumn("__source", F.lit(topic)) for topic, messages in topics.items()]
     merged = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), decoded)

@@ -3,8 +3,10 @@
 import random
 from datetime import datetime, timedelta, timezone
 
+import pytest
 from pyspark.sql import functions as F
 
+from shopflow.operators.lookup import lookup_as_of
 from shopflow.operators.ordering import carry_latest, latest_per_key, next_in_order, running_sums
 
 T0 = datetime(2026, 5, 3, tzinfo=timezone.utc)
@@ -77,3 +79,27 @@ def test_latest_per_key(spark):
     for r in _sorted(rows):
         expected[r[0]] = r[3]
     assert got == expected
+
+
+@pytest.mark.parametrize("few", [0, 20, 1000])
+@pytest.mark.parametrize("fact_rank", [0, 2])
+def test_lookup_as_of_matches_brute_force(spark, monkeypatch, few, fact_rank):
+    monkeypatch.setattr("shopflow.operators.lookup.FEW_VERSIONS", few)
+    facts, versions = _rows(150, seed=13), _rows(90, seed=17)
+    frames = [spark.createDataFrame(rows, SCHEMA) for rows in (facts, versions)]
+    got = lookup_as_of(*frames, "k", "k", ["v", "src"], "found", fact_rank=fact_rank, version_rank=1, bucket_seconds=7)
+    assert got.columns == [*frames[0].columns, "found"]
+    expected = {}
+    for key, at, _, offset, *_ in facts:
+        before = [v for v in _sorted(versions) if key is not None and v[0] == key and (v[1], 1) < (at, fact_rank)]
+        expected[offset] = before[-1][4:] if before else None
+    rows = got.collect()
+    assert len(rows) == len(facts)
+    assert {r.offset: None if r.found is None else tuple(r.found) for r in rows} == expected
+
+
+def test_lookup_as_of_reads_its_facts_once(spark):
+    facts = spark.range(1000).selectExpr("id % 7 k", "timestamp_seconds(id) timestamp", "0 partition", "id offset")
+    versions = spark.createDataFrame([r for r in _rows(50)], SCHEMA).withColumn("k", F.col("v").cast("long"))
+    found = lookup_as_of(facts, versions, "k", "k", ["src"], "found")
+    assert found._jdf.queryExecution().executedPlan().toString().count("Range (") == 1
