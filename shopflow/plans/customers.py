@@ -6,10 +6,11 @@ The order flow numbers users and products; the browse flow names them
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shopflow.operators.ordering import carry_latest, running_sums
+from shopflow.functions.decode import KEPT
+from shopflow.functions.times import event_time_millis
 from shopflow.operators.totals import order_measures, sum_measures
 from shopflow.plans.browse import valid_browse_events
 from shopflow.plans.shop import ShopData
@@ -60,50 +61,76 @@ def customer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def browse_number(prefix: str, name: str) -> Column:
+    """The number in the browse flow's name of a user or product; null if it names none."""
+    number = F.substring(F.col(name), len(prefix) + 2, 11).try_cast("int")
+    return F.when(F.col(name) == F.concat(F.lit(f"{prefix}_"), number.cast("string")), number)
+
+
+# Width of the time buckets that split a busy user and product's orders and events.
+LINK_BUCKET_SECONDS = 3600
+
+
 def browse_order_link(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order with the browse events of the same user and product, and the latest one before it.
 
     Events and orders are put into one sequence per user and product, events
     first on equal times, and counted along it. No order is paired with each
-    of its events, and a busy sequence is split by time.
+    of its events, and a busy sequence is split by time. Messages are dealt out
+    once, by their place in that sequence: copies are dropped there, too.
     """
     shop = ShopData(spark, data_dir)
-    pair, order = ["user", "product"], ["timestamp", "is_order", "partition", "offset"]
-    events = valid_browse_events(shop).select(
-        F.col("userID").alias("user"),
-        F.col("productID").alias("product"),
-        F.timestamp_millis("eventTimeTimestamp").alias("timestamp"),
-        "partition",
-        "offset",
-        "eventType",
-        F.lit(False).alias("is_order"),
+    kept = lambda topic: shop.decoded(topic).where(F.col("outcome") == KEPT)
+    message = ["timestamp", "topic", "partition", "offset"]
+    sent = F.struct(
+        browse_number("user", "userID").alias("userID"),
+        browse_number("product", "productID").alias("productID"),
+        F.timestamp_millis(event_time_millis("eventTime")).alias("timestamp"),
     )
-    orders = shop.orders().select(
-        browse_name("user", "userID").alias("user"),
-        browse_name("product", "productID").alias("product"),
-        "timestamp",
-        "partition",
-        "offset",
-        "userID",
-        "productID",
-        F.lit(True).alias("is_order"),
+    events = (
+        kept("browse")
+        .select(F.explode(F.array(sent)).alias("sent"), *message[1:], "eventType")  # read once, not in every filter below
+        .select("sent.*", *message[1:], "eventType", F.lit(False).alias("is_order"))
+        .where("timestamp is not null")
+    )
+    orders = kept("order").select("userID", "productID", *message, F.lit(None).cast("string").alias("eventType"), F.lit(True).alias("is_order"))
+    place = ["userID", "productID", "bucket"]
+    rows = (
+        orders.unionByName(events)
+        .where("userID is not null and productID is not null")
+        .withColumn("bucket", F.coalesce(F.floor(F.unix_seconds("timestamp") / LINK_BUCKET_SECONDS), F.lit(0)))
+        .repartition(*place)
+        .distinct()
+    )
+    event = F.when(~F.col("is_order"), F.struct("timestamp", "partition", "offset", "eventType"))
+    pair = Window.partitionBy("userID", "productID")
+    earlier = pair.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    buckets = (
+        rows.groupBy(*place)
+        .agg(F.count(event).alias("n"), F.max(event).alias("last"))
+        .select(
+            *place,
+            F.sum("n").over(pair).alias("events"),
+            F.sum("n").over(earlier).alias("carried"),
+            F.last("last", ignorenulls=True).over(earlier).alias("carried_last"),
+        )
+        .where("events > 0")
     )
-    both = orders.unionByName(events, allowMissingColumns=True).where("user is not null and product is not null")
-    counted = running_sums(both, pair, order, {"seen": F.when(~F.col("is_order"), 1)})
-    latest = carry_latest(counted, pair, order, ~F.col("is_order"), ["partition", "offset", "eventType"], "latest")
-    per_pair = events.groupBy(*pair).agg(F.count(F.lit(1)).alias("events"))
+    so_far = Window.partitionBy(*place).orderBy("timestamp", "is_order", "partition", "offset").rowsBetween(Window.unboundedPreceding, 0)
+    counted = rows.withColumn("seen", F.count(event).over(so_far)).withColumn("last", F.last(event, ignorenulls=True).over(so_far))
+    latest = F.coalesce("last", "carried_last")
     return (
-        latest.where("is_order")
-        .join(per_pair, pair)
+        counted.where("is_order")
+        .join(buckets, place)
         .select(
             "partition",
             "offset",
             "userID",
             "productID",
             "events",
-            F.coalesce("seen", F.lit(0)).cast("long").alias("events_before"),
-            F.col("latest.partition").alias("last_partition"),
-            F.col("latest.offset").alias("last_offset"),
-            F.col("latest.eventType").alias("last_type"),
+            (F.col("seen") + F.coalesce("carried", F.lit(0))).alias("events_before"),
+            latest["partition"].alias("last_partition"),
+            latest["offset"].alias("last_offset"),
+            latest["eventType"].alias("last_type"),
         )
     )
