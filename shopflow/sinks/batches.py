@@ -51,11 +51,15 @@ def part_of(*columns: str) -> Column:
     return F.pmod(F.xxhash64(*columns), F.lit(PARTS)).cast("int")
 
 
+def batch_complete(spark: SparkSession, path: str, batch_id: int) -> bool:
+    return path_exists(spark, f"{path}/{BATCH}={batch_id}/_SUCCESS")
+
+
 def write_batch(rows: DataFrame, path: str, batch_id: int, part_by: Sequence[str] = ()) -> None:
     """Write a batch's rows, unless that batch is already complete; ``part_by`` deals them into parts."""
-    folder = f"{path}/{BATCH}={batch_id}"
-    if path_exists(rows.sparkSession, f"{folder}/_SUCCESS"):
+    if batch_complete(rows.sparkSession, path, batch_id):
         return
+    folder = f"{path}/{BATCH}={batch_id}"
     if part_by:
         rows.withColumn(PART, part_of(*part_by)).write.mode("overwrite").partitionBy(PART).parquet(folder)
     else:
@@ -114,6 +118,10 @@ class RunningSums:
         )
         return sums.where("__new").drop("__new")
 
+    def holds(self, batch_id: int) -> bool:
+        """Whether a batch's sums are all stored."""
+        return batch_complete(self.spark, self.path, batch_id)
+
     def write(self, batch_id: int, sums: DataFrame) -> None:
         """Store the new sums of a batch's keys."""
         write_batch(sums.select(*self.schema.fieldNames()), self.path, batch_id, [self.part_by])

@@ -167,16 +167,22 @@ def start_totals_stream(
     Live runs use ``trigger={"processingTime": FLUSH_INTERVAL}`` so the store is
     written at most every 10 seconds. ``on_changes`` sees each batch's new totals and the ones they replace;
     ``after_store_write`` runs once the store holds a batch, before Spark records the batch as done.
+
+    The store is written last, so a batch that it holds is not computed again when Spark replays it after a stop.
     """
     store = result_store(orders.sparkSession, store_path)
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
+    def total(batch: DataFrame, batch_id: int) -> None:
         with new_messages(batch, batch_id, checkpoint, may_repeat) as new:
             write_rejects(new, batch_id, rejects_path)
             with held(sales_totals(kept_records(new), users, products)) as sums, held(store.changes(batch_id, sums)) as changes:
                 if on_changes is not None:
                     on_changes(changes, batch_id)
                 store.write(batch_id, changes)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        if not store.holds(batch_id):
+            total(batch, batch_id)
         if after_store_write is not None:
             after_store_write(batch_id)
 

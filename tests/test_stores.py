@@ -111,6 +111,33 @@ def test_live_sales_with_repeated_and_lagging_orders(spark):
     assert [(r.userName, r.productCount, r.totalMoney) for r in found] == [("old", 4, 12.0)]
 
 
+def test_a_stored_batch_is_not_computed_again_after_a_stop(spark):
+    work = tempfile.mkdtemp(prefix="resume-test-")
+    schema = "value string, topic string, partition int, offset long, timestamp timestamp"
+    order = json.dumps({"orderID": 1, "userID": 1, "productID": 2, "productCount": 2, "money": 3.0, "buyDate": "d"})
+    users = spark.sql("select 1 rowKey, named_struct('uname', 'u') f")
+    products = spark.sql("select 2 rowKey, named_struct('pname', 'p', 'pt', 't') f")
+    computed = []
+
+    def run(**kwargs):
+        query = jobs.start_totals_stream(
+            read_topic_stream(spark, f"{work}/orders", max_files_per_trigger=1), users, products, f"{work}/store", f"{work}/checkpoint",
+            on_changes=lambda changes, batch_id: computed.append(batch_id), **kwargs,
+        )
+        query.awaitTermination()
+
+    def stop(batch_id):
+        raise RuntimeError("stopped by the test")
+
+    spark.createDataFrame([(order, "order", 0, 0, START)], schema).coalesce(1).write.parquet(f"{work}/orders")
+    with pytest.raises(Exception, match="stopped by the test"):
+        run(after_store_write=stop)
+    spark.createDataFrame([(order, "order", 0, 1, START)], schema).coalesce(1).write.mode("append").parquet(f"{work}/orders")
+    run()
+    assert computed == [0, 1]
+    assert [(r.userName, r.productCount) for r in result_store(spark, f"{work}/store").read().collect()] == [("u", 4)]
+
+
 def test_running_sums_carry_over_exactly(spark):
     rows = [(i % 3, START + timedelta(seconds=i), i, 0.1 * (i % 7)) for i in range(3000)]
     df = spark.createDataFrame(rows, "k int, timestamp timestamp, offset long, x double").repartition(5)
