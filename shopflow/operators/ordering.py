@@ -17,6 +17,8 @@ a later one.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -131,7 +133,11 @@ def running_sums(
     chunks = chunks.select(
         _KEY, _BUCKET, *[F.sum(f"__s_{name}").over(w_chunks).alias(f"__c_{name}") for name in measures]
     )
-    out = _join_back(b, chunks)
+    # Only buckets with a sum before them are sent back: none for a key whose rows lie in one bucket.
+    carried = reduce(or_, [F.col(f"__c_{name}").isNotNull() for name in measures])
+    # Keys are read back from their struct, so rows carry them once and both uses of the rows share one shuffle.
+    out = b.withColumns({k: F.col(f"{_KEY}.{k}") for k in keys})
+    out = _join_back(out, chunks.where(carried))
     for name in measures:
         carry = F.col(f"__c_{name}")
         out = out.withColumn(name, _add_nullable(carry, F.col(f"__t_{name}")))

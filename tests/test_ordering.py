@@ -45,6 +45,26 @@ def test_running_sums_match_brute_force(spark):
     assert got == expected
 
 
+def test_running_sums_keep_null_keys_times_and_repeated_rows(spark):
+    rows = [("a", None, 0, 1, 4, True), ("a", T0, 0, 2, 1, True), ("a", T0 + timedelta(seconds=90), 0, 3, None, True)]
+    rows += [(None, *r[1:]) for r in rows] + [("b", None, 0, 1, None, False)] * 2
+    df = spark.createDataFrame(rows, SCHEMA)
+    got = running_sums(df, ["k"], ORDER, {"s": F.col("v")}, bucket_seconds=60)
+    assert got.columns == [*df.columns, "s", "s_before"]
+    sums = [(4, None), (5, 4), (5, 5)]
+    expected = [(*r, *s) for r, s in zip(rows, [*sums, *sums, (None, None), (None, None)])]
+    found = [(r.k, r.offset, r.s, r.s_before) for r in got.collect()]
+    assert sorted(found, key=str) == sorted([(r[0], r[3], *r[6:]) for r in expected], key=str)
+
+
+def test_running_sums_read_and_shuffle_their_rows_once(spark):
+    rows = spark.range(1000).selectExpr("cast(id % 7 as string) k", "timestamp_seconds(id) timestamp", "id offset", "id v")
+    sums = running_sums(rows, ["k"], ["timestamp", "offset"], {"s": F.col("v")}).select("k", "offset", "s", "s_before")
+    assert sums.count() == len(sums.collect()) == 1000
+    final_plan = sums._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+    assert final_plan.count("Range (") == 1
+
+
 def test_carry_latest_matches_brute_force(spark):
     rows = _rows(seed=11)
     df = spark.createDataFrame(rows, SCHEMA)
