@@ -23,7 +23,8 @@ def matched_orders(shop: ShopData) -> DataFrame:
     orders = shop.orders().where(F.col("userID").isNotNull() & F.col("productID").isNotNull())
     products = shop.product_table().select(F.col("rowKey").alias("__pkey"), "f.pname", "f.pt")
     users = shop.user_table().select(F.col("rowKey").alias("__ukey"), "f.uname")
-    joined = lookup_join(lookup_join(orders, products, "productID", "__pkey"), users, "userID", "__ukey", broadcast=False)
+    # Users first: their join is the one that shuffles orders, which then have no product texts to carry yet.
+    joined = lookup_join(lookup_join(orders, users, "userID", "__ukey", broadcast=False), products, "productID", "__pkey")
     return joined.select(
         "partition",
         "offset",
