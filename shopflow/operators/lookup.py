totals_reconciliation: both sides share one decoded and shuffled order topic

Symptom: totals_reconciliation wrote 551 MB of shuffle for 60 MB of input and read 4.88 million rows, though the three topics hold 2.44 million.
Evidence: orders were decoded and shuffled twice, 81 MB and half of the run's CPU time each. The as-of lookup compares arrival times, so Spark filtered its orders for a time first; that filter alone made them differ from the orders of the recomputation, and the shuffle could not be shared.
Fix: the comparison counts as false where a time is missing, which gives the same matches but no filter ahead of the shuffle.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2094 -> 1340 s, shuffle 4.55 -> 3.72 GB, spill 0.00 -> 0.00 GB, read 1.23 -> 0.68 GB, longest task 63 -> 63 s, peak JVM execution memory of a task 809 -> 809 MB; at 6 GB of input CPU 10893 -> 6627 s, shuffle 31.14 -> 24.65 GB, spill 0.00 -> 0.00 GB, read 7.38 -> 4.06 GB, longest task 118 -> 116 s, peak JVM execution memory of a task 570 -> 648 MB; with hot keys, at 1 GB of input CPU 2041 -> 1381 s, shuffle 4.55 -> 3.72 GB, spill 0.00 -> 0.00 GB, read 1.23 -> 0.68 GB, longest task 62 -> 65 s, peak JVM execution memory of a task 809 -> 809 MB.

@@ -86,7 +86,9 @@ def _lookup_by_span(facts: DataFrame, versions: DataFrame, value_cols: Sequence[
     )
     at, start, end = F.col("timestamp"), F.col("__from"), F.col("__until")
     within = (start <= at) & (end.isNull() | (at < end)) if versions_first else (start < at) & (end.isNull() | (at <= end))
-    return facts.join(spans, (F.col("__key") == F.col("__version_key")) & within, "left")
+    # Without a bare comparison Spark does not filter the facts for a time first. So a job that also uses them elsewhere reads and
+    # shuffles them once.
+    return facts.join(spans, (F.col("__key") == F.col("__version_key")) & F.coalesce(within, F.lit(False)), "left")
 
 
 def _lookup_by_scan(

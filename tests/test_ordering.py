@@ -123,3 +123,10 @@ def test_lookup_as_of_reads_its_facts_once(spark):
     versions = spark.createDataFrame([r for r in _rows(50)], SCHEMA).withColumn("k", F.col("v").cast("long"))
     found = lookup_as_of(facts, versions, "k", "k", ["src"], "found")
     assert found._jdf.queryExecution().executedPlan().toString().count("Range (") == 1
+
+
+def test_facts_without_a_time_find_no_version(spark):
+    versions = spark.createDataFrame([("a", T0, 0, 1, 5, True)], SCHEMA)
+    facts = spark.createDataFrame([("a", None, 0, 1, 0, True), ("a", T0, 0, 2, 0, True), (None, T0, 0, 3, 0, True)], SCHEMA)
+    found = {r.offset: r.found for r in lookup_as_of(facts, versions, "k", "k", ["v"], "found").collect()}
+    assert {offset: values and values.v for offset, values in found.items()} == {1: None, 2: 5, 3: None}

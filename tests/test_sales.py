@@ -15,7 +15,7 @@ from shopflow.schemas import ORDER_MESSAGE, PRODUCT_MESSAGE, TOTALS_KEYS, USER_M
 from shopflow.sinks.result_store import result_store
 from shopflow.sources.topics import distinct_messages, read_topic_stream
 from shopflow.streaming.jobs import start_totals_stream
-from shopflow.plans import messages
+from shopflow.plans import messages, sales
 
 
 def _inputs(spark, copies=1):
@@ -159,3 +159,10 @@ def test_event_types_differ_by_more_than_case(spark, small_dir):
     rows = messages.event_type_normalization(spark, small_dir).collect()
     assert len({(r.partition, r.offset) for r in rows}) == len(rows) > 0
     assert all(r.normalizedType == (r.eventType and r.eventType.lower()) for r in rows)
+
+
+def test_reconciliation_decodes_and_shuffles_each_topic_once(spark, small_dir):
+    found = sales.totals_reconciliation(spark, small_dir)
+    assert found.collect()
+    final_plan = found._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+    assert final_plan.count("FileScan parquet") == 3
