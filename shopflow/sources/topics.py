live_sales: the offsets of a batch become ranges without being shuffled

Symptom: live_sales reads the topics once, but then repeats stages over the batch it holds; it wrote 404 MB of shuffle for 60 MB of input.
Evidence: to remember which messages it has seen, a stream shuffled the offsets of all messages twice (34 MB each), as Spark took the block of an offset in each of the two windows for another column. Dropping copies had already dealt the messages out by that block.
Fix: the block is a column of its own, kept in the held batch. Offsets become ranges where they lie, and only the ranges meet those of earlier batches.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1296 -> 1279 s, shuffle 3.42 -> 2.71 GB, spill 0.00 -> 0.00 GB, read 17.93 -> 12.23 GB, longest task 28 -> 28 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 4820 -> 4133 s, shuffle 19.60 -> 15.35 GB, spill 5.20 -> 1.66 GB, read 105.69 -> 72.43 GB, longest task 44 -> 44 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 1395 -> 1189 s, shuffle 3.42 -> 2.71 GB, spill 0.00 -> 0.00 GB, read 17.93 -> 12.23 GB, longest task 34 -> 23 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -88,6 +88,8 @@ def read_kafka_topic(
 
 # Offsets that are compared within one task; ranges end where a block of them does.
 OFFSET_BLOCK = 1 << 20
+# Column with the number of a message's block of offsets.
+BLOCK = "__block"
 
 _RANGES = T.StructType(
     [
@@ -116,32 +118,41 @@ class SeenOffsets:
         return ranges.where(F.col("batch") == batch_id - 1).drop("batch")
 
     def unseen(self, batch_id: int, messages: DataFrame) -> DataFrame:
-        """One copy of each message that no earlier batch held."""
+        """One copy of each message that no earlier batch held, with the number of its block of offsets in ``__block``."""
         known = self._before(batch_id).select("topic", "partition", F.col("first").alias("offset"), F.col("last").alias("__last"))
         both = messages.withColumn("__last", F.col("offset")).withColumn("__sent", F.lit(True))
-        both = both.unionByName(known.withColumn("__sent", F.lit(False)), allowMissingColumns=True)
+        both = _with_block(both.unionByName(known.withColumn("__sent", F.lit(False)), allowMissingColumns=True))
         # A known range comes before the message at its first offset.
         reached = both.withColumn("__reach", F.max("__last").over(_in_block("__sent").rowsBetween(Window.unboundedPreceding, -1)))
         new = F.col("__reach").isNull() | (F.col("__reach") < F.col("offset"))
-        return reached.where(F.col("__sent") & new).select(*messages.columns)
+        return reached.where(F.col("__sent") & new).select(*messages.columns, BLOCK)
 
     def add(self, batch_id: int, messages: DataFrame) -> None:
-        """Note the offsets of a batch; only then does the next batch know them."""
-        sent = messages.select("topic", "partition", "offset", F.col("offset").alias("__last"))
-        known = self._before(batch_id).toDF("topic", "partition", "offset", "__last")
-        order = _in_block()
-        ranges = known.unionByName(sent)
-        ranges = ranges.withColumn("__reach", F.max("__last").over(order.rowsBetween(Window.unboundedPreceding, -1)))
-        apart = F.col("__reach").isNull() | (F.col("__reach") < F.col("offset") - 1)
-        run = F.sum(F.when(apart, 1).otherwise(0)).over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-        ranges = ranges.withColumn("__run", run).groupBy("topic", "partition", F.floor(F.col("offset") / OFFSET_BLOCK).alias("__block"), "__run").agg(
-            F.min("offset").alias("first"), F.max("__last").alias("last")
-        )
-        write_batch(ranges.select(*_RANGES.fieldNames()), self.path, batch_id)
-
-
-def _in_block(*ties: str) -> WindowSpec:
-    return Window.partitionBy("topic", "partition", F.floor(F.col("offset") / OFFSET_BLOCK)).orderBy("offset", *ties)
+        """Note the offsets of a batch, as :meth:`unseen` gave it; only then does the next batch know them.
+
+        The batch's offsets become ranges where its blocks lie; only these ranges are shuffled to meet the known ones.
+        """
+        sent = merged_ranges(messages.select("topic", "partition", BLOCK, F.col("offset").alias("first"), F.col("offset").alias("last")))
+        known = _with_block(self._before(batch_id), "first")
+        write_batch(merged_ranges(known.unionByName(sent)).select(*_RANGES.fieldNames()), self.path, batch_id)
+
+
+def _with_block(rows: DataFrame, offset: str = "offset") -> DataFrame:
+    return rows.withColumn(BLOCK, F.floor(F.col(offset) / OFFSET_BLOCK))
+
+
+def _in_block(*ties: str, offset: str = "offset") -> WindowSpec:
+    return Window.partitionBy("topic", "partition", BLOCK).orderBy(offset, *ties)
+
+
+def merged_ranges(ranges: DataFrame) -> DataFrame:
+    """Ranges of offsets, joined within their block where one follows or overlaps another."""
+    order = _in_block(offset="first")
+    ranges = ranges.withColumn("__reach", F.max("last").over(order.rowsBetween(Window.unboundedPreceding, -1)))
+    apart = F.col("__reach").isNull() | (F.col("__reach") < F.col("first") - 1)
+    run = F.sum(F.when(apart, 1).otherwise(0)).over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    runs = ranges.withColumn("__run", run).groupBy("topic", "partition", BLOCK, "__run")
+    return runs.agg(F.min("first").alias("first"), F.max("last").alias("last")).drop("__run")
 
 
 def distinct_messages(messages: DataFrame, id_cols: list[str] | None = None) -> DataFrame:

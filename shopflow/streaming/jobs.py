@@ -41,7 +41,7 @@ from shopflow.sinks.batches import held, write_batch
 from shopflow.sinks.daily_sales import DailySales
 from shopflow.sinks.keyed import KeyedDimensionTable
 from shopflow.sinks.result_store import result_store
-from shopflow.sources.topics import SeenOffsets
+from shopflow.sources.topics import BLOCK, SeenOffsets
 
 # Processing-time interval at which live totals are flushed to the result store.
 FLUSH_INTERVAL = "10 seconds"
@@ -71,7 +71,7 @@ def new_messages(batch: DataFrame, batch_id: int, checkpoint: str, may_repeat: b
     with held(seen.unseen(batch_id, batch) if may_repeat else batch) as new:
         if may_repeat:
             seen.add(batch_id, new)
-        yield new
+        yield new.drop(BLOCK)
 
 
 def kept_records(messages: DataFrame) -> DataFrame:

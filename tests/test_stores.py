@@ -14,9 +14,9 @@ from shopflow.functions.times import time_format
 from shopflow.operators.ordering import running_sums
 from shopflow.operators.totals import order_measures
 from shopflow.schemas import MESSAGE_SCHEMAS, TOTALS
-from shopflow.sinks.batches import read_batches, write_batch
+from shopflow.sinks.batches import held, read_batches, write_batch
 from shopflow.sinks.result_store import merge_totals, result_store
-from shopflow.sources.topics import SeenOffsets, read_topic_stream
+from shopflow.sources.topics import SeenOffsets, merged_ranges, read_topic_stream
 from shopflow.streaming import jobs
 
 START = datetime(2026, 5, 3, tzinfo=timezone.utc)
@@ -86,6 +86,16 @@ def test_messages_are_new_once(spark, monkeypatch, seed):
     assert len(ranges) == ends  # one per gap or block, whatever the number of messages
 
 
+def test_offsets_of_a_held_batch_become_ranges_without_a_shuffle(spark):
+    seen = SeenOffsets(spark, tempfile.mkdtemp(prefix="offsets-test-") + "/new")
+    batch = spark.range(1000).selectExpr("'t' topic", "cast(id % 3 as int) partition", "id offset").where("id <> 500").repartition(5)
+    with held(seen.unseen(0, batch)) as new:
+        ranges = merged_ranges(new.select("topic", "partition", "__block", F.expr("offset div 3 first"), F.expr("offset div 3 last")))
+        assert sorted((r.partition, r.first, r.last) for r in ranges.collect()) == [(0, 0, 333), (1, 0, 332), (2, 0, 165), (2, 167, 332)]
+        final_plan = ranges._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+        assert "Exchange" not in final_plan.partition("InMemoryRelation")[0]
+
+
 def test_live_sales_with_repeated_and_lagging_orders(spark):
     work = tempfile.mkdtemp(prefix="live-test-")
     user = lambda name: {"userID": 1, "userName": name, "sex": "m", "address": "a"}
