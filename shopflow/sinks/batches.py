live_sales: a first batch is not scanned to look up earlier rows

Symptom: a stream's first batch, which holds all the history there is, was scanned again and again for the ids and days it names.
Evidence: the ids and days tell which parts of the stored tables to open, but before the first batch nothing is stored. The empty tables were still joined, because Spark could not see that they were empty.
Fix: parts are looked up only once a table exists, and a missing table is read as a relation that Spark knows to be empty, so it drops the joins.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1296 -> 1279 s, shuffle 3.42 -> 2.71 GB, spill 0.00 -> 0.00 GB, read 17.93 -> 12.23 GB, longest task 28 -> 28 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 4820 -> 4133 s, shuffle 19.60 -> 15.35 GB, spill 5.20 -> 1.66 GB, read 105.69 -> 72.43 GB, longest task 44 -> 44 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 1395 -> 1189 s, shuffle 3.42 -> 2.71 GB, spill 0.00 -> 0.00 GB, read 17.93 -> 12.23 GB, longest task 34 -> 23 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -51,6 +51,13 @@ def part_of(*columns: str) -> Column:
     return F.pmod(F.xxhash64(*columns), F.lit(PARTS)).cast("int")
 
 
+def parts_to_read(spark: SparkSession, path: str, rows: DataFrame, column: str) -> list[int]:
+    """Parts of a table that can hold the rows' values of a column; before its first batch, ``rows`` are not read for that."""
+    if not path_exists(spark, path):
+        return []
+    return [row[0] for row in rows.select(part_of(column)).distinct().collect()]
+
+
 def batch_complete(spark: SparkSession, path: str, batch_id: int) -> bool:
     return path_exists(spark, f"{path}/{BATCH}={batch_id}/_SUCCESS")
 
@@ -75,7 +82,8 @@ def read_batches(
     """
     columns = [*schema.fields, T.StructField(BATCH, T.LongType())]
     if not path_exists(spark, path):
-        return spark.createDataFrame([], T.StructType(columns))
+        # Spark sees from the limit that there are no rows, and leaves out the joins and scans that they would need.
+        return spark.createDataFrame([], T.StructType(columns)).limit(0)
     if parts is not None:
         columns.append(T.StructField(PART, T.IntegerType()))
     rows = spark.read.schema(T.StructType(columns)).parquet(path)
@@ -107,7 +115,7 @@ class RunningSums:
 
         A sum without any value is null; ``before`` is null for a new key. One aggregation, no join.
         """
-        parts = [row[0] for row in added.select(part_of(self.part_by)).distinct().collect()]
+        parts = parts_to_read(self.spark, self.path, added, self.part_by)
         earlier = self._latest(read_batches(self.spark, self.path, self.schema, batch_id, parts))
         both = earlier.withColumn("__new", F.lit(False)).unionByName(added.withColumn("__new", F.lit(True)))
         old = F.struct(*self.measures)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopflow.operators.ordering import latest_per_key
-from shopflow.sinks.batches import part_of, read_batches, write_batch
+from shopflow.sinks.batches import parts_to_read, read_batches, write_batch
 
 _ARRIVAL = T.StructType(
     [
@@ -66,7 +66,7 @@ class KeyedDimensionTable:
     def records_before(self, batch_id: int, keys: DataFrame) -> DataFrame:
         """Records of the ids in ``keys`` (one column) from the batches before ``batch_id``; opens only their parts."""
         keys = keys.toDF(self.key)
-        parts = [row[0] for row in keys.select(part_of(self.key)).distinct().collect()]
+        parts = parts_to_read(self.spark, self.path, keys, self.key)
         records = read_batches(self.spark, self.path, self.schema, batch_id, parts).select(*self.schema.fieldNames())
         return records.join(keys, self.key, "left_semi")
 

@@ -15,6 +15,7 @@ from shopflow.operators.ordering import running_sums
 from shopflow.operators.totals import order_measures
 from shopflow.schemas import MESSAGE_SCHEMAS, TOTALS
 from shopflow.sinks.batches import held, read_batches, write_batch
+from shopflow.sinks.keyed import KeyedDimensionTable
 from shopflow.sinks.result_store import merge_totals, result_store
 from shopflow.sources.topics import SeenOffsets, merged_ranges, read_topic_stream
 from shopflow.streaming import jobs
@@ -96,6 +97,12 @@ def test_offsets_of_a_held_batch_become_ranges_without_a_shuffle(spark):
         assert "Exchange" not in final_plan.partition("InMemoryRelation")[0]
 
 
+def test_nothing_is_read_to_find_earlier_rows_of_a_first_batch(spark):
+    path = tempfile.mkdtemp(prefix="store-test-") + "/new"
+    ids = spark.range(5).select(F.raise_error(F.lit("ids were read")).cast("int").alias("userID"))
+    assert KeyedDimensionTable(spark, path, "user").records_before(0, ids).collect() == []
+
+
 def test_live_sales_with_repeated_and_lagging_orders(spark):
     work = tempfile.mkdtemp(prefix="live-test-")
     user = lambda name: {"userID": 1, "userName": name, "sex": "m", "address": "a"}
