totals_reconciliation: order sums meet users before products

Symptom: order sums were shuffled to the user join with the product's name and type on every row.
Evidence: that shuffle wrote 56 MB for 1.5 million sums; the product table is broadcast there, so only the user join shuffles them.
Fix: the user join comes first, and product texts are added after it, in all totals.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2094 -> 1340 s, shuffle 4.55 -> 3.72 GB, spill 0.00 -> 0.00 GB, read 1.23 -> 0.68 GB, longest task 63 -> 63 s, peak JVM execution memory of a task 809 -> 809 MB; at 6 GB of input CPU 10893 -> 6627 s, shuffle 31.14 -> 24.65 GB, spill 0.00 -> 0.00 GB, read 7.38 -> 4.06 GB, longest task 118 -> 116 s, peak JVM execution memory of a task 570 -> 648 MB; with hot keys, at 1 GB of input CPU 2041 -> 1381 s, shuffle 4.55 -> 3.72 GB, spill 0.00 -> 0.00 GB, read 1.23 -> 0.68 GB, longest task 62 -> 65 s, peak JVM execution memory of a task 809 -> 809 MB.

@@ -61,9 +61,10 @@ def matched_order_sums(
     )
     prod = products.select(F.col("rowKey").alias("__pkey"), "f.pname", "f.pt")
     user = users.select(F.col("rowKey").alias("__ukey"), "f.uname")
-    with_product = lookup_join(partial, prod, "productID", "__pkey", broadcast_products)
-    with_user = lookup_join(with_product, user, "userID", "__ukey", broadcast=False)
-    return with_user.select("uname", "pt", "pname", "buyDate", "__qty", "__rev")
+    # Users first: usually the larger table, whose join shuffles the sums; they then have no product texts to carry yet.
+    with_user = lookup_join(partial, user, "userID", "__ukey", broadcast=False)
+    with_product = lookup_join(with_user, prod, "productID", "__pkey", broadcast_products)
+    return with_product.select("uname", "pt", "pname", "buyDate", "__qty", "__rev")
 
 
 def group_totals(sums: DataFrame, exact_cents: bool = False) -> DataFrame:

@@ -166,3 +166,9 @@ def test_reconciliation_decodes_and_shuffles_each_topic_once(spark, small_dir):
     assert found.collect()
     final_plan = found._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
     assert final_plan.count("FileScan parquet") == 3
+
+
+def test_orders_take_product_texts_after_the_user_join(spark):
+    plan = sales_totals(*_inputs(spark))._jdf.queryExecution().optimizedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join Inner" in line]
+    assert ["__pkey" in joins[0], "__ukey" in joins[1]] == [True, True]  # the outer join comes first
